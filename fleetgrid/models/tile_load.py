@@ -1,8 +1,14 @@
-"""Forecasting how many vehicles will report from each map tile in each hour."""
+"""Forecasting how many vehicles will report from each map tile in each hour.
+
+A *slot* is an hour of a working day or of a weekend day. The forecast is the tile's mean load, plus
+the rhythm of the whole fleet in that slot, plus the tile's own departure from that rhythm. How far
+each of the two can be trusted is learned by predicting every training hour from the others.
+"""
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetgrid.functions.clock import HOUR, is_weekend, period_number, period_start, utc_hour
@@ -12,60 +18,70 @@ from fleetgrid.operators.fixes import track_points
 from fleetgrid.sources.scratch import stage
 from fleetgrid.sources.tables import Tables
 
-# How many observed hours the fleet-wide rhythm is worth, and how many sightings a flat rhythm is worth to it.
-_FLEET_PRIOR_HOURS = 6
-_FLAT_PRIOR_SIGHTINGS = 3
+# Each effect is averaged together with this many hours of no effect; one tile is far noisier than the fleet.
+_DAMPING_HOURS = {"fleet_effect": 0.25, "own_effect": 6.0}
 
 
 def forecast_loads(timed: DataFrame, training_start: datetime, training_end: datetime, hours_ahead: int) -> DataFrame:
-    """Per tile with training points and hour after the training period, the ``actual`` load and its ``forecast``.
-
-    The load is the number of distinct devices. The forecast is the tile's mean load in the same slot,
-    an hour of a working day or of a weekend day, pulled towards the tile's share of the whole fleet's
-    load in that slot, since a quiet tile's own history is mostly noise.
-    """
+    """Per tile with training points and later hour the ``actual`` distinct devices and their ``forecast``."""
     first, end = (int(instant.timestamp()) // HOUR for instant in (training_start, training_end))
-    hours = timed.withColumns({**square(TILE), "hour": period_number("gps_time", HOUR)})
-    in_range = hours.where(F.col("hour").between(first, end + hours_ahead - 1))
-    loads = stage(
-        in_range.groupBy("x", "y", "hour").agg(F.count_distinct("device").alias("actual")),
-        total=F.sum(F.when(F.col("hour") < end, F.col("actual"))),
-    )
-    training = loads.frame.where(F.col("hour") < end).withColumn("slot", _slot())
-
-    if_flat = F.col("slot_hours") * ((loads.measures["total"] or 0) / (end - first))
-    rhythm = (
-        timed.sparkSession.range(first, end, numPartitions=1)
-        .toDF("hour")
-        .groupBy(_slot().alias("slot"))
-        .agg(F.count("*").alias("slot_hours"))
-        .join(training.groupBy("slot").agg(F.sum("actual").alias("fleet")), "slot", "left")
-        .withColumn("rhythm", (F.zeroifnull("fleet") + _FLAT_PRIOR_SIGHTINGS) / (if_flat + _FLAT_PRIOR_SIGHTINGS))
-    )
-    tiles = (
-        training.groupBy("x", "y", "slot")
-        .agg(F.sum("actual").alias("seen"))
-        .groupBy("x", "y")
-        .agg((F.sum("seen") / (end - first)).alias("level"), F.map_from_entries(F.collect_list(F.struct("slot", "seen"))).alias("seen"))
-    )
-    prior = _FLEET_PRIOR_HOURS * F.col("level") * F.coalesce("rhythm", F.lit(1.0))
-    forecast = (F.zeroifnull(F.try_element_at("seen", F.col("slot"))) + prior) / (F.zeroifnull("slot_hours") + _FLEET_PRIOR_HOURS)
-    # The rhythm has one row for each of at most 48 slots.
-    return (
-        tiles.withColumn("hour", F.explode(F.sequence(F.lit(end).cast("long"), F.lit(end + hours_ahead - 1))))
-        .withColumn("slot", _slot())
-        .join(F.broadcast(rhythm), "slot", "left")
-        .select("x", "y", "hour", forecast.alias("forecast"))
-        .join(loads.frame.where(F.col("hour") >= end), ["x", "y", "hour"], "left")
-        .select("x", "y", period_start(F.col("hour"), HOUR).alias("hour_start"), F.zeroifnull("actual").alias("actual"), "forecast")
-    )
+    hours = _with_effects(_hourly_loads(timed, first, end, end + hours_ahead))
+    effects = list(_DAMPING_HOURS)
+    products = [[F.sum(F.when(F.col("is_training"), F.col(a) * F.col(b))) for b in (*effects, "excess")] for a in effects]
+    hours = stage(hours, **{f"sum{i}{j}": total for i, row in enumerate(products) for j, total in enumerate(row)})
+
+    equations = np.array([total or 0.0 for total in hours.measures.values()]).reshape(len(effects), -1)
+    weights = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=None)[0].clip(0, 1.5).round(6)
+    forecast = F.col("level") + sum(float(weight) * F.col(effect) for weight, effect in zip(weights, effects))
+    later = hours.frame.where("NOT is_training")
+    return later.select("x", "y", "hour_start", "actual", F.greatest(forecast, F.lit(0.0)).alias("forecast"))
 
 
 def forecast_tile_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each tile's hourly number of vehicles for the four days after the training period."""
-    return forecast_loads(track_points(Tables(spark, data_dir).flat_fixes()), TRAINING_START, TRAINING_END, hours_ahead=96)
+    timed = track_points(Tables(spark, data_dir).flat_fixes())
+    return forecast_loads(timed, TRAINING_START, TRAINING_END, hours_ahead=96)
+
+
+def _hourly_loads(timed: DataFrame, first: int, end: int, horizon: int) -> DataFrame:
+    """Every hour of every tile with training points; ``rhythm`` is the fleet's load then over its mean."""
+    placed = timed.withColumns({**square(TILE), "hour": period_number("gps_time", HOUR)})
+    is_training = F.col("hour") < end
+    per_hour = placed.where(F.col("hour").between(first, horizon - 1)).groupBy("x", "y", "hour")
+    loads = stage(per_hour.agg(F.count_distinct("device").alias("actual")), total=F.sum(F.when(is_training, F.col("actual"))))
+    training = loads.frame.where(is_training)
+    one_row_per_hour = training.groupBy("hour").agg(F.sum("actual").alias("fleet"))
+    return (
+        training.select("x", "y")
+        .distinct()
+        .withColumn("hour", F.explode(F.sequence(F.lit(first).cast("long"), F.lit(horizon - 1))))
+        .join(loads.frame, ["x", "y", "hour"], "left")
+        .join(F.broadcast(one_row_per_hour), "hour", "left")
+        .select(
+            "x",
+            "y",
+            period_start(F.col("hour"), HOUR).alias("hour_start"),
+            is_training.alias("is_training"),
+            F.zeroifnull("actual").alias("actual"),
+            (F.zeroifnull("fleet") * (end - first) / F.lit(loads.measures["total"])).alias("rhythm"),
+        )
+    )
+
+
+def _with_effects(hours: DataFrame) -> DataFrame:
+    """Add the tile's ``level``, the hour's ``excess`` over it, and the effects seen in the slot's other training hours."""
+    tile = Window.partitionBy("x", "y")
+    slot = Window.partitionBy("x", "y", "slot").orderBy("hour_start").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def in_training(value: Column) -> Column:
+        return F.when(F.col("is_training"), value)
 
+    def over_other_hours(value: Column) -> Column:
+        return F.zeroifnull(F.sum(in_training(value)).over(slot)) - F.zeroifnull(in_training(value))
 
-def _slot() -> Column:
-    start = period_start(F.col("hour"), HOUR)
-    return utc_hour(start) + F.when(is_weekend(start), 24).otherwise(0)
+    level, actual, in_step = F.col("level"), F.col("actual"), F.col("level") * F.col("rhythm")
+    seen = {"fleet_effect": in_step - level, "own_effect": actual - in_step}
+    effects = {name: over_other_hours(seen[name]) / (over_other_hours(F.lit(1)) + damping) for name, damping in _DAMPING_HOURS.items()}
+    return hours.withColumns(
+        {"level": F.avg(in_training(actual)).over(tile), "slot": F.struct(is_weekend("hour_start"), utc_hour("hour_start"))}
+    ).withColumns({"excess": actual - level, **effects})

@@ -62,7 +62,10 @@ def infer_uses(timed: DataFrame, owners: DataFrame, held_out: Column) -> DataFra
         return unknown.select("device", "label", F.lit(None).cast("string").alias("predicted"))
 
     indexer = StringIndexer(inputCol="label", outputCol="class", stringOrderType="alphabetAsc").fit(training)
-    forest = RandomForestClassifier(labelCol="class", numTrees=50, maxDepth=7, seed=0).fit(indexer.transform(training))
+    # A two-class model holds on to the session in its summary, which Spark 4.1 then fails to send to the tasks.
+    classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(indexer.labels), 3)}}
+    examples = indexer.transform(training).withMetadata("class", classes)
+    forest = RandomForestClassifier(labelCol="class", numTrees=50, maxDepth=7, seed=0).fit(examples)
     namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
     return namer.transform(forest.transform(unknown)).select("device", "label", "predicted")
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgrid.functions.tuple_text import is_blank
-from fleetgrid.session import temporary_setting
+from fleetgrid.session import temporary_settings
 from fleetgrid.sources.scratch import stage
 
 _NUMBER_ARRAY = r"\A(VOID|ARRAY<(VOID|BIGINT|DOUBLE|DECIMAL\(\d+,\d+\))>)\z"
@@ -20,6 +20,12 @@ def parse_dump(lines: DataFrame) -> DataFrame:
     Nested and flat lines get the typed fields of their document; corrupt and mistyped ones keep
     their ``line_text``. Of a repeated member the last counts. Each line is parsed once.
     """
+    settings = {"spark.sql.variant.allowDuplicateKeys": "true", "spark.sql.session.timeZone": "UTC"}
+    with temporary_settings(lines.sparkSession, settings):
+        return stage(_classified(lines)).frame
+
+
+def _classified(lines: DataFrame) -> DataFrame:
     line, document = F.col("line_text"), F.col("document")
     entries = F.try_variant_get(document, "$.Data", "array<variant>")
     well_typed = (
@@ -40,7 +46,7 @@ def parse_dump(lines: DataFrame) -> DataFrame:
         "fix": _fix(document),
         "data": F.transform(entries, lambda entry: F.when(~_is_absent(entry), _fix(entry))),
     }
-    parsed = (
+    return (
         lines.withColumn("wrapped", _wrapped(line))
         .withColumn("document", _sole_object(F.col("wrapped"), line))
         .withColumn("devicecode", _device_code(document, line))
@@ -53,8 +59,6 @@ def parse_dump(lines: DataFrame) -> DataFrame:
             *[F.when(is_loaded, value).alias(name) for name, value in fields.items()],
         )
     )
-    with temporary_setting(lines.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
-        return stage(parsed).frame
 
 
 def _wrapped(line: Column) -> Column:

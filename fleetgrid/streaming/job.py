@@ -2,7 +2,6 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from contextlib import ExitStack
 from typing import Any, ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetgrid.functions.clock import HOUR, seconds_between
 from fleetgrid.operators.fixes import rejects
-from fleetgrid.session import temporary_setting
+from fleetgrid.session import temporary_settings
 from fleetgrid.sources.folders import Folder
 from fleetgrid.sources.loads import AppendTable, UpsertTable
 
@@ -50,9 +49,7 @@ class StreamJob(ABC):
         """Start the queries with the arguments of ``DataStreamWriter.trigger``."""
         if (self.folder / "finished").exists():
             raise RuntimeError(f"the job in {self.folder.path} has been finished and cannot be resumed")
-        with ExitStack() as scope:
-            for key, value in self.settings.items():
-                scope.enter_context(temporary_setting(self.folder.spark, key, value))
+        with temporary_settings(self.folder.spark, self.settings):
             return [
                 writer.option("checkpointLocation", f"{self.folder.path}/checkpoints/{name}").trigger(**trigger).start()
                 for name, writer in self.writers().items()

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgrid.session import temporary_setting
+from fleetgrid.session import temporary_settings
 from fleetgrid.sources.folders import Folder
 from fleetgrid.sources.scratch import ScratchFolder
 from fleetgrid.streaming.job import StreamJob
@@ -29,7 +29,7 @@ def replay(
     queues = [_Queue(documents, delivery, feeds / str(number)) for number, documents in enumerate(collections)]
 
     # The next delivery follows at once, so batches that only move the watermark would be wasted.
-    with temporary_setting(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+    with temporary_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
         for number in range(deliveries):
             job = make_job(*[queue.deliver(number) for queue in queues], job_folder)
             job.catch_up()

@@ -1,13 +1,20 @@
-"""Helpers for the tests: a SQL database over a folder of tables, and order-free comparison of results."""
+"""Helpers for the tests: building tables, querying them by SQL, and comparing results in any order."""
 
 import math
-from datetime import UTC, datetime
+import re
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
+from fleetgrid.plans.common_sql import FLAT_POINTS
 from fleetgrid.sources.tables import TABLE_SCHEMAS
 
 # Results of sums and of trigonometry, whose last digits depend on the order of evaluation.
@@ -15,6 +22,80 @@ INEXACT_COLUMNS = frozenset(
     "share top_share entropy_bits z_score shift km km_before km_after mean_seconds median_kmh score cosine".split()
 )
 
+# Spark spells magnitudes below 0.001 with an exponent of its own style; the value must still be identical.
+_EXPONENT_FORM = re.compile(r"\d\.\d+E-\d+")
+
+
+def at(seconds: float) -> datetime:
+    """The instant so many seconds after the start of Monday, 3 March 2025."""
+    return datetime(2025, 3, 3, tzinfo=UTC) + timedelta(seconds=seconds)
+
+
+def flat_document(doc_id, device, lon, lat, seconds=0, delay=0, speed=0.0) -> dict:
+    """A flat document taken at ``seconds`` that arrives ``delay`` seconds later."""
+    return {
+        "doc_id": doc_id,
+        "devicecode": device,
+        "gps": {"coordinates": [lon, lat]},
+        "gps_time": at(seconds),
+        "speed_kmh": speed,
+        "received_at": at(seconds + delay),
+    }
+
+
+def arrow_table(rows: list, schema: str) -> pa.Table:
+    """Tuples or dicts as a table of the given Spark schema."""
+    arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
+    records = [row if isinstance(row, dict) else dict(zip(arrow_schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, arrow_schema)
+
+
+def frame(spark: SparkSession, rows: list, schema: str) -> DataFrame:
+    """Tuples or dicts as a DataFrame."""
+    return spark.createDataFrame(arrow_table(rows, schema), DataType.fromDDL(schema))
+
+
+def write_tables(folder: Path, **tables: list) -> str:
+    """Write a folder of tables; those that are not given have no rows."""
+    folder.mkdir(exist_ok=True)
+    for name, schema in TABLE_SCHEMAS.items():
+        pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def from_points(data_dir: str, query: str, points: str = FLAT_POINTS) -> pd.DataFrame:
+    """The result of a SQL query that may use ``points``, ``map_points`` and ``track_points``."""
+    return sql_database(data_dir).sql(f"WITH {points} FROM ({query})").df()
+
+
+def to_pandas(result: DataFrame) -> pd.DataFrame:
+    """A result with its instants in UTC."""
+    return result.toArrow().to_pandas(date_as_object=False)
+
+
+def metres_between(lon_a, lat_a, lon_b, lat_b):
+    """The haversine distance, for numbers or arrays."""
+    lon_a, lat_a, lon_b, lat_b = map(np.radians, (lon_a, lat_a, lon_b, lat_b))
+    haversine = np.sin((lat_b - lat_a) / 2) ** 2 + np.cos(lat_a) * np.cos(lat_b) * np.sin((lon_b - lon_a) / 2) ** 2
+    return 2 * 6_371_000 * np.arcsin(np.sqrt(haversine))
+
+
+def components_of(nodes, links) -> list[list]:
+    """The connected components by a plain search, each sorted."""
+    neighbours = {node: [] for node in nodes}
+    for a, b in links:
+        neighbours[a].append(b)
+        neighbours[b].append(a)
+    found = []
+    while neighbours:
+        members, pending = [], [next(iter(neighbours))]
+        while pending:
+            if (node := pending.pop()) in neighbours:
+                members.append(node)
+                pending += neighbours.pop(node)
+        found.append(sorted(members))
+    return sorted(found)
+
 
 def sql_database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with one view per table of the folder."""
@@ -39,6 +120,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for got, wanted in zip(rows_of(actual), rows_of(expected)):
         for name, a, b in zip(actual.column_names, got, wanted):
+            if name == "blocks":
+                a = _EXPONENT_FORM.sub(lambda number: repr(float(number[0])), a)
             is_inexact = name in INEXACT_COLUMNS and a is not None and b is not None
             is_same = math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) if is_inexact else a == b
             assert is_same, f"{name} differs: {got} instead of {wanted}"
