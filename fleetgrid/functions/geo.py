@@ -1,10 +1,16 @@
-"""The map grid that all devices share, and distances on the globe."""
+"""The map grid that all devices share, and distances on the globe.
+
+A *position* is given as the name of a struct column with ``lon`` and ``lat``, or as ``HERE``.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
 
+# The row's own position.
+HERE = "struct(lon, lat)"
+
 # Squares per degree of the three map resolutions: about 11 km, 1.1 km and 110 m wide.
 TILE = 10
 CELL = 100
@@ -13,10 +19,9 @@ SPOT = 1000
 _Y_BITS = 20
 
 
-def square(per_degree: int, position: Column | None = None) -> dict[str, Column]:
-    """The indexes ``x`` and ``y`` of the map square that holds a position (by default the row's)."""
-    position = here() if position is None else position
-    return {"x": F.floor(position["lon"] * per_degree), "y": F.floor(position["lat"] * per_degree)}
+def square(per_degree: int, position: str = HERE) -> dict[str, Column]:
+    """The indexes ``x`` and ``y`` of the map square that holds a position."""
+    return {"x": F.expr(f"floor({position}.lon * {per_degree})"), "y": F.expr(f"floor({position}.lat * {per_degree})")}
 
 
 def square_id(x: Column | str = "x", y: Column | str = "y") -> Column:
@@ -24,10 +29,12 @@ def square_id(x: Column | str = "x", y: Column | str = "y") -> Column:
     return F.shiftleft(x, _Y_BITS) + F.try_add(y, F.lit(1 << (_Y_BITS - 1)))
 
 
-def square_of_id(number: Column | str, prefix: str = "") -> list[Column]:
+def square_of_id(number: str, prefix: str = "") -> list[Column]:
     """The columns ``x`` and ``y`` of a :func:`square_id`, their names preceded by ``prefix``."""
-    y = F.pmod(number, F.lit(1 << _Y_BITS)) - (1 << (_Y_BITS - 1))
-    return [F.shiftright(number, _Y_BITS).alias(f"{prefix}x"), y.alias(f"{prefix}y")]
+    return [
+        F.expr(f"shiftright({number}, {_Y_BITS}) AS {prefix}x"),
+        F.expr(f"pmod({number}, {1 << _Y_BITS}) - {1 << (_Y_BITS - 1)} AS {prefix}y"),
+    ]
 
 
 def cell_id() -> Column:
@@ -35,23 +42,21 @@ def cell_id() -> Column:
     return square_id(**square(CELL))
 
 
-def here() -> Column:
-    """The row's own position as a struct of ``lon`` and ``lat``."""
-    return F.struct("lon", "lat")
-
-
-def great_circle_km(a: Column, b: Column) -> Column:
-    """The haversine distance between two structs of ``lon`` and ``lat``; null if either is null."""
-    along = F.sin(F.radians(b["lat"] - a["lat"]) / 2)
-    across = F.sin(F.radians(b["lon"] - a["lon"]) / 2)
-    haversine = along * along + F.cos(F.radians(a["lat"])) * F.cos(F.radians(b["lat"])) * across * across
-    return 2 * EARTH_RADIUS_KM * F.atan2(F.sqrt(haversine), F.sqrt(F.abs(1 - haversine)))
+def great_circle_km(a: str, b: str = HERE) -> Column:
+    """The haversine distance between two positions; null if either is null."""
+    haversine = F.expr(
+        f"pow(sin(radians({b}.lat - {a}.lat) / 2), 2)"
+        f" + cos(radians({a}.lat)) * cos(radians({b}.lat)) * pow(sin(radians({b}.lon - {a}.lon) / 2), 2)"
+    )
+    # Rounding can lift the haversine of antipodes above 1, where the arc sine has no value.
+    angle = F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
+    return F.when(F.expr(f"{a}.lon + {b}.lon IS NOT NULL"), angle * (2 * EARTH_RADIUS_KM))
 
 
-def in_rectangle(position: Column) -> Column:
+def in_rectangle(position: str = HERE) -> Column:
     """True if a position lies in the row's rectangle, which excludes its upper borders."""
-    lon, lat = position["lon"], position["lat"]
-    return (F.col("lo_lon") <= lon) & (lon < F.col("hi_lon")) & (F.col("lo_lat") <= lat) & (lat < F.col("hi_lat"))
+    lon, lat = f"{position}.lon", f"{position}.lat"
+    return F.expr(f"lo_lon <= {lon} AND {lon} < hi_lon AND lo_lat <= {lat} AND {lat} < hi_lat")
 
 
 def offsets_within(reach: int) -> Column:

@@ -12,8 +12,10 @@ from numbers import Real
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fleetgrid.functions.columns import double
+
 # Keeps the index of an absurdly distant value clear of 64-bit overflow.
-_LARGEST_INDEX = float(2**62)
+_LARGEST_INDEX = double(2**62)
 
 
 def is_valid_step(step: object) -> bool:
@@ -21,56 +23,71 @@ def is_valid_step(step: object) -> bool:
     return isinstance(step, Real) and math.isfinite(step) and step > 0
 
 
-@dataclass(frozen=True)
-class Steps:
-    """The size of a block in degrees."""
+def edge_count(axis: str, step: str) -> Column:
+    """The number of edges of the row's box on the axis 'lon' or 'lat'; 0 if it is flat or inverted there."""
+    return F.expr(f"greatest(ceil((hi_{axis} - lo_{axis}) / {step}), 0)")
 
-    lon: float
-    lat: float
 
-    def __post_init__(self) -> None:
-        if not (is_valid_step(self.lon) and is_valid_step(self.lat)):
-            raise ValueError(f"grid steps must be positive and finite, got lon={self.lon!r}, lat={self.lat!r}")
+@dataclass(frozen=True)
+class Axis:
+    """Expressions for one axis of the row's grid.
 
+    For the axis 'lon' they read the grid's origin from ``lo_lon``, its number of edges from ``n_lon``,
+    a point's value from ``lon`` and the number of an edge from the column named by ``index``.
+    """
 
-def edge_count(lo: Column, hi: Column, step: Column | float) -> Column:
-    """The number of edges from ``lo`` up to but excluding ``hi``; 0 for a flat or inverted axis."""
-    return F.greatest(F.ceil((hi - lo) / step), F.lit(0))
+    name: str
+    index: str
+    step: float
 
+    def edge_count(self) -> Column:
+        """The number of edges that the row's box has room for."""
+        return edge_count(self.name, double(self.step))
 
-def edge(lo: Column, index: Column, step: float) -> Column:
-    """The lower edge of block number ``index``."""
-    return lo + index * _pitch(lo, step)
+    def edge(self) -> Column:
+        """The position of the row's edge."""
+        return F.expr(self._edge(self.index))
 
+    def edges(self) -> Column:
+        """All edges as an array in rising order."""
+        count = f"n_{self.name}"
+        return F.expr(f"if({count} > 0, transform(sequence(0, {count} - 1), k -> {self._edge('k')}), array())")
 
-def edges(lo: Column, count: Column, step: float) -> Column:
-    """The first ``count`` edges as an array in rising order."""
-    listed = F.transform(F.sequence(F.lit(0), count - 1), lambda index: edge(lo, index, step))
-    return F.when(count > 0, listed).otherwise(F.array())
+    def nearest_edge(self) -> Column:
+        """The number of the edge nearest to the point. Only the two blocks that meet there can hold it."""
+        quotient = f"try_divide({self.name} - lo_{self.name}, {self._pitch})"
+        return F.expr(f"floor(least(greatest({quotient}, 0D), {_LARGEST_INDEX}) + 0.5D)")
 
+    def holding_offsets(self) -> Column:
+        """Which of the blocks below (-1) and above (0) the row's edge hold the point; null if neither."""
+        below, above = self._holds(f"({self.index} - 1)"), self._holds(self.index)
+        return F.expr(f"if({below}, if({above}, array(-1, 0), array(-1)), if({above}, array(0), NULL))")
 
-def holding_indexes(value: Column, lo: Column, count: Column, step: float) -> Column:
-    """The indexes of the blocks that hold ``value`` on one axis, or null if there is none.
+    @property
+    def _pitch(self) -> str:
+        """The distance between edges: the step as it survives being added to the origin."""
+        return f"((lo_{self.name} + {double(self.step)}) - lo_{self.name})"
 
-    A division finds the block to within one place and the exact half-open test decides among the
-    three candidates, so the cost of a point does not depend on the size of the grid.
-    """
-    quotient = F.try_divide(value - lo, _pitch(lo, step))
-    nearest = F.floor(F.least(F.greatest(quotient, F.lit(0.0)), F.lit(_LARGEST_INDEX)))
+    def _edge(self, number: str) -> str:
+        return f"(lo_{self.name} + {number} * {self._pitch})"
 
-    def if_holding(index: Column) -> Column:
-        start = edge(lo, index, step)
-        return F.when((start <= value) & (value < start + step) & (index >= 0) & (index < count), index)
+    def _holds(self, block: str) -> str:
+        value, edge = self.name, self._edge(block)
+        return f"{edge} <= {value} AND {value} < {edge} + {double(self.step)} AND 0 <= {block} AND {block} < n_{value}"
 
-    below, at, above = if_holding(nearest - 1), if_holding(nearest), if_holding(nearest + 1)
-    return F.sequence(F.least(below, at, above), F.greatest(below, at, above))
 
+@dataclass(frozen=True)
+class Steps:
+    """The size of a block in degrees."""
 
-def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
-    """Integer division of non-negative numbers that stays exact beyond 2**53."""
-    return F.call_function("div", dividend, F.lit(divisor))
+    lon: float
+    lat: float
 
+    def __post_init__(self) -> None:
+        if not (is_valid_step(self.lon) and is_valid_step(self.lat)):
+            raise ValueError(f"grid steps must be positive and finite, got lon={self.lon!r}, lat={self.lat!r}")
 
-def _pitch(lo: Column, step: float) -> Column:
-    """The distance between edges: the step as it survives being added to ``lo``."""
-    return (lo + step) - lo
+    @property
+    def axes(self) -> tuple[Axis, Axis]:
+        """The longitude axis, whose blocks are numbered ``i``, and the latitude axis with ``j``."""
+        return Axis("lon", "i", self.lon), Axis("lat", "j", self.lat)

@@ -10,9 +10,13 @@ from enum import StrEnum
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fleetgrid.functions.columns import double
+
 # The device code that older exports write in place of a bad row.
 PLACEHOLDER_DEVICE = "0000"
 
+_ENTRY_POSITION = "entry -> struct(get(entry.gps.coordinates, 0) AS lon, get(entry.gps.coordinates, 1) AS lat)"
+
 
 class ZeroRule(StrEnum):
     """What to do with zero coordinates, which trackers send while they have no satellite fix.
@@ -26,38 +30,24 @@ class ZeroRule(StrEnum):
     EXACT = "exact"
     AXIS = "axis"
 
-    def keeps(self, lon: Column | str = "lon", lat: Column | str = "lat") -> Column:
+    def keeps(self) -> Column:
         """True for the finite positions that the rule lets through."""
-        if self is ZeroRule.KEEP:
-            return F.lit(True)
-        if self is ZeroRule.EXACT:
-            return (F.abs(lon) > 0) | (F.abs(lat) > 0)
-        return (F.abs(lon) >= 1) & (F.abs(lat) >= 1)
+        return F.expr(_passes(self, "lon", "lat"))
 
 
-def all_finite(*values: Column | str) -> Column:
+def all_finite(*columns: str) -> Column:
     """True if none of the values is null, NaN or infinite; never null itself."""
-    finite = F.lit(True)
-    for value in values:
-        finite &= F.isnotnull(value) & (F.abs(value) <= sys.float_info.max)
-    return finite
+    return F.expr(_finite(*columns))
 
 
 def names_device(code: str = "device") -> Column:
     """True if the code is neither null nor the placeholder. Codes are never trimmed or folded."""
-    return F.isnotnull(code) & (F.col(code) != PLACEHOLDER_DEVICE)
-
+    return F.expr(f"{code} IS NOT NULL AND {code} != '{PLACEHOLDER_DEVICE}'")
 
-def entry_position(entry: Column) -> Column:
-    """The struct of ``lon`` and ``lat`` of an entry of a nested document; further coordinates are ignored."""
-    coordinates = entry["gps"]["coordinates"]
-    return F.struct(F.get(coordinates, 0).alias("lon"), F.get(coordinates, 1).alias("lat"))
 
-
-def has_position(rule: ZeroRule = ZeroRule.AXIS, position: Column | None = None) -> Column:
-    """True if a position (by default the row's) is finite and passes the zero rule."""
-    lon, lat = ("lon", "lat") if position is None else (position["lon"], position["lat"])
-    return all_finite(lon, lat) & rule.keeps(lon, lat)
+def has_position(rule: ZeroRule = ZeroRule.AXIS) -> Column:
+    """True if the row's position is finite and passes the zero rule."""
+    return all_finite("lon", "lat") & rule.keeps()
 
 
 def is_point(rule: ZeroRule = ZeroRule.AXIS) -> Column:
@@ -67,28 +57,51 @@ def is_point(rule: ZeroRule = ZeroRule.AXIS) -> Column:
 
 def is_map_point() -> Column:
     """True for a point that also lies within the range of longitudes and latitudes."""
-    return is_point() & (F.abs("lon") <= 180) & (F.abs("lat") <= 90)
+    return is_point() & F.expr("abs(lon) <= 180 AND abs(lat) <= 90")
 
 
 def fault(rule: ZeroRule = ZeroRule.AXIS) -> Column:
     """The first reason why a fix is not a point, or null if it is one."""
-    return (
-        F.when(~names_device(), "no_device")
-        .when(~F.col("has_data"), "no_data")
-        .when(F.isnull("coordinates"), "no_gps")
-        .when(F.size("coordinates") < 2, "short")
-        .when(~all_finite("lon", "lat"), "not_finite")
-        .when(rule.keeps(), None)
-        .when(~ZeroRule.EXACT.keeps(), "zero_pair")
-        .otherwise("zero_axis")
-    )
+    of_position = f"""
+        CASE WHEN NOT has_data THEN 'no_data'
+             WHEN {_finite("lon", "lat")} AND {_passes(rule, "lon", "lat")} THEN NULL
+             WHEN coordinates IS NULL THEN 'no_gps'
+             WHEN size(coordinates) < 2 THEN 'short'
+             WHEN NOT ({_finite("lon", "lat")}) THEN 'not_finite'
+             WHEN lon = 0 AND lat = 0 THEN 'zero_pair'
+             ELSE 'zero_axis'
+        END"""
+    return F.when(names_device(), F.expr(of_position)).otherwise("no_device")
+
+
+def entry_positions(entries: str) -> Column:
+    """The ``lon`` and ``lat`` of each entry of a nested document; further coordinates are ignored."""
+    return F.expr(f"transform({entries}, {_ENTRY_POSITION})")
+
+
+def entry_points(entries: str, rule: ZeroRule = ZeroRule.AXIS) -> Column:
+    """Those of the :func:`entry_positions` that are finite and pass the zero rule."""
+    is_usable = f"{_finite('p.lon', 'p.lat')} AND {_passes(rule, 'p.lon', 'p.lat')}"
+    return F.expr(f"filter(transform({entries}, {_ENTRY_POSITION}), p -> {is_usable})")
 
 
 def is_moving() -> Column:
     """True for a plausible driving speed; trackers send -1 or 999.9 when they have none."""
-    return F.col("speed_kmh").between(5, 300)
+    return F.expr("speed_kmh >= 5 AND speed_kmh <= 300")
 
 
 def is_standing() -> Column:
     """True for a fix taken at rest."""
-    return F.col("speed_kmh") == 0
+    return F.expr("speed_kmh = 0")
+
+
+def _finite(*values: str) -> str:
+    return " AND ".join(f"{value} IS NOT NULL AND abs({value}) <= {double(sys.float_info.max)}" for value in values)
+
+
+def _passes(rule: ZeroRule, lon: str, lat: str) -> str:
+    return {
+        ZeroRule.KEEP: "true",
+        ZeroRule.EXACT: f"({lon} != 0 OR {lat} != 0)",
+        ZeroRule.AXIS: f"(abs({lon}) >= 1 AND abs({lat}) >= 1)",
+    }[rule]

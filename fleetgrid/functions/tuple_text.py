@@ -10,57 +10,74 @@ The lines look like Python literals, but they are only ever matched against patt
 evaluated. Spark prints a double so that it reads back as the identical double.
 """
 
+import operator
 import re
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-POINT_LAYOUT = "( CODE , ( NUMBER , NUMBER ) )"
-BOX_LAYOUT = "( CODE , ( ( NUMBER , NUMBER ) , ( NUMBER , NUMBER ) ) )"
-
 # Possessive quantifiers keep the matching of very long broken lines linear.
 _SPACE = r"[ \t\r]*+"
-_TOKENS = {
-    "CODE": r"'[^'\\]*+'",
-    "NUMBER": r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+",
-}
+_CODE = r"'[^'\\]*+'"
+_NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """A line format whose ``payload`` is brackets and commas around the names of numeric columns."""
+
+    payload: str
+
+    @property
+    def numbers(self) -> list[str]:
+        """The names of the numbers in the order in which they stand in a line."""
+        return re.findall(r"\w+", self.payload)
+
+    def line(self) -> Column:
+        """The line for the row's device and numbers."""
+        pieces = re.split(r"(\w+)", self.payload)
+        return device_line(F.concat(*[F.col(piece) if piece in self.numbers else F.lit(piece) for piece in pieces]))
+
+    def parse(self, line: str) -> Column:
+        """A struct of ``device`` and the numbers if the column ``line`` has exactly this layout, else null."""
+        tokens = re.findall(r"\w+|\S", self.payload)
+        payload = [_NUMBER if token in self.numbers else re.escape(token) for token in tokens]
+        pattern = _SPACE.join([r"\A", r"\(", _CODE, ",", *payload, r"\)", r"\z"])
+        numbers = []
+        # Commas are counted from the end, since the code may have some of its own.
+        for place, name in enumerate(self.numbers, start=-len(self.numbers)):
+            field = f"substring_index(substring_index({line}, ',', {place}), ',', 1)"
+            numbers.append(F.expr(f"double(substring_index(substring_index({field}, '(', -1), ')', 1)) AS {name}"))
+        return F.when(F.col(line).rlike(pattern), F.struct(line_device(line).alias("device"), *numbers))
+
+
+POINT_LAYOUT = Layout("(lon, lat)")
+BOX_LAYOUT = Layout("((lo_lon, lo_lat), (hi_lon, hi_lat))")
 
 
 def is_writable(code: str = "device") -> Column:
     """True if the code can stand between quotes on one line without escaping."""
-    return ~F.col(code).rlike(r"['\\\r\n]")
+    return ~reduce(operator.or_, [F.col(code).contains(character) for character in "'\\\r\n"])
 
 
-def is_blank(line: Column) -> Column:
+def is_blank(line: str) -> Column:
     """True for a line that is empty or only white space."""
-    return line.rlike(r"\A[ \t\r\n]*+\z")
+    return F.col(line).rlike(r"\A[ \t\r\n]*+\z")
 
 
 def device_line(payload: Column) -> Column:
     """The line ``('CODE', payload)`` for the row's device."""
-    return pair_text(F.concat(F.lit("'"), "device", F.lit("'")), payload)
-
+    return F.concat(F.lit("('"), "device", F.lit("', "), payload, F.lit(")"))
 
-def pair_text(first: Column, second: Column, brackets: str = "()") -> Column:
-    """Two values between brackets, with a comma and a space between them."""
-    return F.concat(F.lit(brackets[0]), first.cast("string"), F.lit(", "), second.cast("string"), F.lit(brackets[1]))
 
-
-def line_device(line: Column) -> Column:
+def line_device(line: str) -> Column:
     """The code between the quotes of a well-formed line."""
-    return F.split_part(line, F.lit("'"), F.lit(2))
+    return F.substring_index(F.substring_index(line, "'", 2), "'", -1)
 
 
-def line_payload(line: Column) -> Column:
+def line_payload(line: str) -> Column:
     """The payload of a line that :func:`device_line` wrote."""
-    tail = F.substring_index(line, "'", -1)
-    return F.substring(tail, len(", ") + 1, F.length(tail) - len(", )"))
-
-
-def parse_line(line: Column, layout: str) -> Column:
-    """A struct of ``device`` and ``numbers`` if the line has exactly the given layout, else null."""
-    tokens = [_TOKENS.get(token, re.escape(token)) for token in layout.split()]
-    pattern = _SPACE.join([r"\A", *tokens, r"\z"])
-    numbers = F.regexp_extract_all(F.substring_index(line, "'", -1), F.lit(_TOKENS["NUMBER"]), 0)
-    fields = F.struct(line_device(line).alias("device"), numbers.cast("array<double>").alias("numbers"))
-    return F.when(line.rlike(pattern), fields)
+    start = F.length(F.substring_index(line, "'", 2)) + len("', ") + 1
+    return F.substring(line, start, F.length(line) - start)

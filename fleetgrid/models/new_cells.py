@@ -34,7 +34,11 @@ def likely_new_cells(timed: DataFrame, training_end: datetime, limit: int) -> Da
         .unionByName(_most_used(own, cells, limit), allowMissingColumns=True)
         .unionByName(own, allowMissingColumns=True)
         .groupBy("device", "x", "y")
-        .agg(F.round(F.sum("pull"), 9).alias("pull"), F.max("devices").alias("devices"), F.count("count").alias("visited"))
+        .agg(
+            F.round(F.sum("pull"), 9).alias("pull"),
+            F.max("devices").alias("devices"),
+            F.count("count").alias("visited"),
+        )
         .where("visited = 0")
     )
     order = [F.desc_nulls_last(F.col("pull") * F.col("devices")), F.desc("devices"), "x", "y"]
@@ -62,5 +66,5 @@ def _most_used(own: DataFrame, cells: DataFrame, limit: int) -> DataFrame:
     """Per device enough of the most used cells that ``limit`` remain even if all its own are among them."""
     by_use = Sequences.of(cells.selectExpr("*", "0 AS fleet", "-devices AS disuse"), ["fleet"], ["disuse", "x", "y"])
     chart = stage(by_use.annotate(rank=total_before(F.lit(1))).rows.select("rank", "x", "y", "devices"))
-    needed = own.groupBy("device").count().select("device", F.explode(F.sequence(F.lit(0), F.col("count") + limit - 1)).alias("rank"))
+    needed = own.groupBy("device").count().selectExpr("device", f"explode(sequence(0, count + {limit - 1})) AS rank")
     return lookup_join(needed, chart, ["rank"]).drop("rank")

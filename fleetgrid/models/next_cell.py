@@ -2,16 +2,15 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetgrid.functions.geo import CELL, square_of_id
 from fleetgrid.models.periods import TRAINING_END
 from fleetgrid.operators.fixes import track_points
 from fleetgrid.operators.ranking import top_per_group
-from fleetgrid.operators.sequences import following
 from fleetgrid.operators.skew import lookup_join
-from fleetgrid.operators.tracks import visits
+from fleetgrid.operators.tracks import legs, visits
 from fleetgrid.sources.scratch import Staged, stage
 from fleetgrid.sources.tables import Tables
 
@@ -31,29 +30,34 @@ def learn_steps(moves: DataFrame) -> Staged:
 
     A vote is the step's share in its context, damped where the context has been seen only a few times.
     """
-    seen = _in_contexts(moves).groupBy("context", "weight", (F.col("next_cell") - F.col("cell")).alias("step")).count()
-    totals = seen.groupBy("context").agg(F.sum("count").alias("total"))
-    frequent = top_per_group(seen, ["context"], [F.desc("count"), "step"], _STEPS_PER_CONTEXT).join(totals, "context")
-    return stage(frequent.selectExpr("context", "step", "weight * count / (total + 1.5) AS vote"))
+    seen = _in_contexts(moves).groupBy("context", "weight", F.expr("next_cell - cell AS step")).count()
+    # A context has one row per distinct step, which the size of the map bounds.
+    by_frequency = Window.partitionBy("context").orderBy(F.desc("count"), "step")
+    all_steps = by_frequency.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = seen.withColumns({"place": F.row_number().over(by_frequency), "total": F.sum("count").over(all_steps)})
+    frequent = ranked.where(F.col("place") <= _STEPS_PER_CONTEXT)
+    return stage(frequent.selectExpr("context", "step", "weight * count / (total + 1.5D) AS vote"))
 
 
 def predict_steps(moves: DataFrame, model: Staged) -> DataFrame:
     """Add the ``predicted_cell`` with the most votes; without any, the vehicle is expected to turn back."""
-    votes = lookup_join(_in_contexts(moves), model, ["context"], "left")
-    tallied = votes.groupBy(*moves.columns, "step").agg(F.round(F.sum("vote"), 9).alias("votes"))
+    votes = lookup_join(_in_contexts(moves).select("doc_id", "context"), model, ["context"])
+    tallied = votes.repartition("doc_id").groupBy("doc_id", "step").agg(F.expr("sum(floor(vote * 1e9)) AS votes"))
     best = top_per_group(tallied, ["doc_id"], [F.desc("votes"), "step"], 1)
-    return best.select(*moves.columns, F.expr("coalesce(cell + step, previous_cell, cell)").alias("predicted_cell"))
+    predicted = "coalesce(cell + step, previous_cell, cell) AS predicted_cell"
+    return moves.join(best, "doc_id", "left").selectExpr(*moves.columns, predicted)
 
 
 def next_cells(timed: DataFrame, training_end: datetime) -> DataFrame:
     """Learn from the moves made before ``training_end``, and predict the move that ends each later visit."""
-    ahead = visits(timed).annotate(next_cell=following(F.col("cell")), next_time=following(F.col("gps_time"))).rows
-    known = ["doc_id", "device", "lon", "lat", "previous_cell", "cell", "next_cell"]
-    moves = stage(ahead.where(F.isnotnull("next_cell")).select(*known, "gps_time", "next_time")).frame
+    known = ["doc_id", "gps_time", "lon", "lat", "previous_cell", "cell"]
+    entries = stage(visits(timed).select("device", *known)).frame
+    linked = legs(entries, *known).where("before IS NOT NULL")
+    moves = stage(linked.selectExpr("device", "before.*", "cell AS next_cell", "gps_time AS next_time")).frame
     model = learn_steps(moves.where(F.col("next_time") < F.lit(training_end)))
-    return predict_steps(moves.where(F.col("gps_time") >= F.lit(training_end)).select(*known), model).select(
-        "doc_id", "device", *square_of_id("cell"), *square_of_id("next_cell", "next_"), *square_of_id("predicted_cell", "pred_")
-    )
+    predicted = predict_steps(moves.where(F.col("gps_time") >= F.lit(training_end)), model)
+    cells = [*square_of_id("cell"), *square_of_id("next_cell", "next_"), *square_of_id("predicted_cell", "pred_")]
+    return predicted.select("doc_id", "device", *cells)
 
 
 def predict_next_cell(spark: SparkSession, data_dir: str) -> DataFrame:

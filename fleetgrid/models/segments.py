@@ -29,9 +29,11 @@ def segments_by_hours(timed: DataFrame, segments: int, min_moving: int) -> DataF
     else:
         assigned = profiles.frame.withColumn("segment", F.lit(0))
 
-    one_row_per_segment = assigned.groupBy("segment").agg(F.array(*[F.expr(f"avg(profile[{hour}])") for hour in _HOURS]).alias("mean"))
+    mean = F.array(*[F.expr(f"avg(profile[{hour}])") for hour in _HOURS])
+    one_row_per_segment = assigned.groupBy("segment").agg(mean.alias("mean"))
     distance = F.sqrt(F.expr(" + ".join(f"pow(profile[{hour}] - mean[{hour}], 2)" for hour in _HOURS)))
-    return assigned.join(F.broadcast(one_row_per_segment), "segment").select("device", "moving", "segment", distance.alias("distance"))
+    with_means = assigned.join(F.broadcast(one_row_per_segment), "segment")
+    return with_means.select("device", "moving", "segment", distance.alias("distance"))
 
 
 def segment_devices(spark: SparkSession, data_dir: str) -> DataFrame:

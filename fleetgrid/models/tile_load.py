@@ -27,7 +27,7 @@ def forecast_loads(timed: DataFrame, training_start: datetime, training_end: dat
     first, end = (int(instant.timestamp()) // HOUR for instant in (training_start, training_end))
     hours = _with_effects(_hourly_loads(timed, first, end, end + hours_ahead))
     effects = list(_DAMPING_HOURS)
-    products = [[F.sum(F.when(F.col("is_training"), F.col(a) * F.col(b))) for b in (*effects, "excess")] for a in effects]
+    products = [[F.expr(f"sum({a} * {b}) FILTER (WHERE is_training)") for b in (*effects, "excess")] for a in effects]
     hours = stage(hours, **{f"sum{i}{j}": total for i, row in enumerate(products) for j, total in enumerate(row)})
 
     equations = np.array([total or 0.0 for total in hours.measures.values()]).reshape(len(effects), -1)
@@ -48,7 +48,8 @@ def _hourly_loads(timed: DataFrame, first: int, end: int, horizon: int) -> DataF
     placed = timed.withColumns({**square(TILE), "hour": period_number("gps_time", HOUR)})
     is_training = F.col("hour") < end
     per_hour = placed.where(F.col("hour").between(first, horizon - 1)).groupBy("x", "y", "hour")
-    loads = stage(per_hour.agg(F.count_distinct("device").alias("actual")), total=F.sum(F.when(is_training, F.col("actual"))))
+    counted = per_hour.agg(F.count_distinct("device").alias("actual"))
+    loads = stage(counted, total=F.sum(F.when(is_training, F.col("actual"))))
     training = loads.frame.where(is_training)
     one_row_per_hour = training.groupBy("hour").agg(F.sum("actual").alias("fleet"))
     return (
@@ -69,9 +70,10 @@ def _hourly_loads(timed: DataFrame, first: int, end: int, horizon: int) -> DataF
 
 
 def _with_effects(hours: DataFrame) -> DataFrame:
-    """Add the tile's ``level``, the hour's ``excess`` over it, and the effects seen in the slot's other training hours."""
+    """Add the tile's ``level``, the hour's ``excess`` over it, and the effects in the slot's other training hours."""
     tile = Window.partitionBy("x", "y")
-    slot = Window.partitionBy("x", "y", "slot").orderBy("hour_start").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_order = Window.partitionBy("x", "y", "slot").orderBy("hour_start")
+    slot = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def in_training(value: Column) -> Column:
         return F.when(F.col("is_training"), value)
@@ -81,7 +83,10 @@ def _with_effects(hours: DataFrame) -> DataFrame:
 
     level, actual, in_step = F.col("level"), F.col("actual"), F.col("level") * F.col("rhythm")
     seen = {"fleet_effect": in_step - level, "own_effect": actual - in_step}
-    effects = {name: over_other_hours(seen[name]) / (over_other_hours(F.lit(1)) + damping) for name, damping in _DAMPING_HOURS.items()}
-    return hours.withColumns(
-        {"level": F.avg(in_training(actual)).over(tile), "slot": F.struct(is_weekend("hour_start"), utc_hour("hour_start"))}
-    ).withColumns({"excess": actual - level, **effects})
+    others = over_other_hours(F.lit(1))
+    effects = {name: over_other_hours(seen[name]) / (others + damping) for name, damping in _DAMPING_HOURS.items()}
+    return (
+        hours.withColumn("level", F.avg(in_training(actual)).over(tile))
+        .withColumn("slot", F.struct(is_weekend("hour_start"), utc_hour("hour_start")))
+        .withColumns({"excess": actual - level, **effects})
+    )

@@ -16,6 +16,8 @@ from fleetgrid.operators.tracks import trips
 from fleetgrid.sources.scratch import stage
 from fleetgrid.sources.tables import Tables
 
+_FOREST = {"numTrees": 30, "maxDepth": 8, "minInstancesPerNode": 5, "featureSubsetStrategy": "0.7", "seed": 0}
+
 
 def trip_durations(trip_rows: DataFrame, training_end: datetime) -> DataFrame:
     """Train on the trips that end before ``training_end``, and predict those that start from then on.
@@ -25,14 +27,13 @@ def trip_durations(trip_rows: DataFrame, training_end: datetime) -> DataFrame:
     """
     is_training = F.col("ended_at") < F.lit(training_end)
     actual = seconds_between("started_at", "ended_at")
-    measured = trip_rows.withColumns(
-        {"actual_seconds": actual, "label": F.log1p(actual), "direct_km": great_circle_km(F.col("origin"), F.col("destination"))}
-    )
+    direct_km = great_circle_km("origin", "destination")
+    measured = trip_rows.withColumns({"actual_seconds": actual, "label": F.log1p(actual), "direct_km": direct_km})
     all_trips = stage(measured.drop("points", "km", "top_kmh"), training=F.count_if(is_training))
     described = _with_features(all_trips.frame, is_training)
     later = described.where(F.col("started_at") >= F.lit(training_end))
     if all_trips.measures["training"]:
-        forest = RandomForestRegressor(numTrees=30, maxDepth=8, minInstancesPerNode=5, featureSubsetStrategy="0.7", seed=0)
+        forest = RandomForestRegressor(**_FOREST)
         later = forest.fit(described.where(is_training).select("features", "label")).transform(later)
     else:
         later = later.withColumn("prediction", F.lit(0.0))

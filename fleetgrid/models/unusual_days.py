@@ -39,6 +39,7 @@ def unusual_days(timed: DataFrame, steps: Steps, threshold: float = 3.0, min_oth
     # Both windows below hold at most one row per calendar day.
     other_days_alike = F.count("*").over(Window.partitionBy("device", "trait", "value")) - 1
     points = F.sum(F.when(F.col("trait") == "block", F.col("count")))
+    surprise = F.expr("sum(count * log2((other_days + 0.5D) / (alike + 0.5D)))")
     days = (
         with_group_totals(tallies, ["device"], other_days=F.count_distinct("fix_date") - 1)
         .withColumn("alike", other_days_alike)
@@ -49,12 +50,12 @@ def unusual_days(timed: DataFrame, steps: Steps, threshold: float = 3.0, min_oth
                 (F.expr(f"sum(if(trait = '{trait}' AND alike = 0, count, 0))") / points).alias(f"new_{trait}_share")
                 for trait in ("block", "hour")
             ],
-            (F.expr("sum(count * log2((other_days + 0.5) / (alike + 0.5)))") / (points + _USUAL_POINTS)).alias("surprise_bits"),
+            (surprise / (points + _USUAL_POINTS)).alias("surprise_bits"),
         )
     )
 
     bits, all_days = F.col("surprise_bits"), Window.partitionBy("device")
-    mean, mean_square = (F.try_divide(F.sum(value).over(all_days) - value, F.col("other_days")) for value in (bits, bits * bits))
+    mean, mean_square = (F.try_divide(F.sum(term).over(all_days) - term, "other_days") for term in (bits, bits * bits))
     score = (bits - mean) / F.sqrt(mean_square - mean * mean + _LEAST_SPREAD**2)
     scored = days.withColumn("score", F.when(F.col("other_days") >= min_other_days, score)).drop("other_days")
     return scored.withColumn("is_unusual", F.coalesce(F.col("score") >= threshold, F.lit(False)))

@@ -55,7 +55,8 @@ def driving_habits(timed: DataFrame) -> DataFrame:
 def infer_uses(timed: DataFrame, owners: DataFrame, held_out: Column) -> DataFrame:
     """Train a random forest on the labelled devices that are not ``held_out``, and predict the others."""
     is_training = F.isnotnull("label") & ~held_out
-    devices = stage(driving_habits(timed).join(declared_uses(owners), "device", "left"), training=F.count_if(is_training))
+    labelled = driving_habits(timed).join(declared_uses(owners), "device", "left")
+    devices = stage(labelled, training=F.count_if(is_training))
     described = devices.frame.withColumn("features", array_to_vector("habits"))
     training, unknown = described.where(is_training), described.where(~is_training)
     if not devices.measures["training"]:

@@ -7,11 +7,11 @@ are never shuffled.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgrid.functions.grid import Steps, edge, edge_count, edges, holding_indexes, whole_quotient
-from fleetgrid.functions.tuple_text import pair_text
+from fleetgrid.functions.columns import evaluated_once
+from fleetgrid.functions.grid import Steps
 from fleetgrid.operators.boxes import bounding_boxes
 from fleetgrid.operators.skew import lookup_join
 from fleetgrid.session import shuffle_partitions
@@ -30,21 +30,12 @@ _STRIP_BLOCKS = 16_384
 
 def grid_shapes(boxes: DataFrame, steps: Steps) -> DataFrame:
     """Replace the upper corner of each box by ``n_lon`` and ``n_lat``, its grid's edges per axis."""
-    return boxes.withColumns(
-        {
-            "n_lon": edge_count(F.col("lo_lon"), F.col("hi_lon"), steps.lon),
-            "n_lat": edge_count(F.col("lo_lat"), F.col("hi_lat"), steps.lat),
-        }
-    ).drop("hi_lon", "hi_lat")
+    return boxes.withColumns({f"n_{axis.name}": axis.edge_count() for axis in steps.axes}).drop("hi_lon", "hi_lat")
 
 
 def axis_edges(boxes: DataFrame, steps: Steps) -> DataFrame:
     """Per box the arrays ``lons`` and ``lats`` of its grid's edges."""
-    return grid_shapes(boxes, steps).select(
-        "device",
-        edges(F.col("lo_lon"), F.col("n_lon"), steps.lon).alias("lons"),
-        edges(F.col("lo_lat"), F.col("n_lat"), steps.lat).alias("lats"),
-    )
+    return grid_shapes(boxes, steps).select("device", *[axis.edges().alias(f"{axis.name}s") for axis in steps.axes])
 
 
 def grid_size() -> Column:
@@ -57,12 +48,16 @@ def is_listable() -> Column:
     return F.coalesce(grid_size() <= MAX_LISTED_BLOCKS, F.lit(False))
 
 
+def unlistable(shapes: DataFrame) -> DataFrame:
+    """The devices whose grid no string can hold, as rejects; only absurd boxes or steps cause them."""
+    return shapes.where(~is_listable()).select("device", F.lit("grid_too_large").alias("reason"))
+
+
 @dataclass(frozen=True)
 class Grids:
-    """Distinct grids, each with ``device``, ``lo_lon``, ``lo_lat``, ``n_lon`` and ``n_lat``.
+    """Grids, each with a number ``grid``, its ``device``, ``lo_lon``, ``lo_lat``, ``n_lon`` and ``n_lat``.
 
-    Every frame of blocks that the methods take or return has these columns too, along with any
-    further column of ``shapes``.
+    The blocks of a grid are numbered by ``serial`` from 0, in the order of ``i``, then ``j``.
     """
 
     shapes: Staged
@@ -70,8 +65,8 @@ class Grids:
 
     @classmethod
     def over(cls, boxes: DataFrame, steps: Steps) -> "Grids":
-        """The grids over one box per device."""
-        return cls(stage(grid_shapes(boxes, steps)), steps)
+        """One grid over each box."""
+        return cls(stage(grid_shapes(boxes, steps).withColumn("grid", F.monotonically_increasing_id())), steps)
 
     @classmethod
     def around(cls, points: DataFrame, steps: Steps) -> "Grids":
@@ -80,110 +75,125 @@ class Grids:
 
     def locate(self, points: DataFrame) -> DataFrame:
         """Each point with its grid, once per block ``i``, ``j`` that holds it, or once with null indexes."""
-        holding = {
-            index: holding_indexes(F.col(axis), F.col(f"lo_{axis}"), F.col(f"n_{axis}"), step)
-            for index, axis, step in (("i", "lon", self.steps.lon), ("j", "lat", self.steps.lat))
-        }
+        key_size = "points" if "points" in self.shapes.frame.columns else None
         return (
-            lookup_join(points, self.shapes, ["device"], key_size="points" if "points" in self._keys else None)
-            .withColumns(holding)
-            .withColumn("i", F.explode_outer(F.when(F.isnotnull("j"), F.col("i"))))
-            .withColumn("j", F.explode_outer(F.when(F.isnotnull("i"), F.col("j"))))
+            lookup_join(points, self.shapes, ["device"], key_size=key_size)
+            .withColumns({axis.index: axis.nearest_edge() for axis in self.steps.axes})
+            .withColumns({f"{axis.index}_offsets": axis.holding_offsets() for axis in self.steps.axes})
+            .selectExpr("*", "explode_outer(if(j_offsets IS NULL, NULL, i_offsets)) AS i_offset")
+            .selectExpr("*", "explode_outer(if(i_offsets IS NULL, NULL, j_offsets)) AS j_offset")
+            .withColumns({"i": F.expr("i + i_offset"), "j": F.expr("j + j_offset")})
+            .drop("i_offsets", "j_offsets", "i_offset", "j_offset")
         )
 
+    def occupied(self, points: DataFrame) -> DataFrame:
+        """For one grid per device: the non-empty blocks with their edges and ``ct``, the points they hold."""
+        return self._with_edges(self._held(points)).groupBy(*BLOCK_COLUMNS[:-1]).agg(F.count("*").alias("ct"))
+
     def count(self, points: DataFrame) -> DataFrame:
-        """The non-empty blocks with their edges and ``ct``, the number of points they hold."""
-        held = self.locate(points.select("device", "lon", "lat")).where(F.isnotnull("i"))
-        return self._with_edges(held.groupBy(*self._keys, "i", "j").agg(F.count("*").alias("ct")))
+        """The non-empty blocks as ``grid``, ``serial`` and ``ct``, for :meth:`all_blocks` and :meth:`listings`."""
+        serial = F.expr("try_add(try_multiply(i, n_lat), j) AS serial")
+        return self._held(points).groupBy("grid", serial).agg(F.count("*").alias("ct"))
 
     def all_blocks(self, counts: DataFrame | None = None) -> DataFrame:
-        """Every block of every grid, with ``ct`` from ``counts`` or else 0.
+        """Every block of every grid with its indexes and edges, and with ``ct`` if ``counts`` are given.
 
         Grids are generated in strips of bounded length, so a box that a stray fix has stretched is
         spread over many tasks.
         """
-        return self._fill(counts, spread_by=[*self._keys, "strip"])
+        strips = _strips(self.shapes.frame.where("n_lon > 0 AND n_lat > 0"), _STRIP_BLOCKS, counts)
+        last = f"least(start + {_STRIP_BLOCKS}, n_lon * n_lat) - 1"
+        blocks = strips.selectExpr("*", f"explode(sequence(start, {last})) AS serial")
+        if counts is not None:
+            blocks = blocks.selectExpr("*", "zeroifnull(get(cts, int(serial - start))) AS ct")
+        return self._with_edges(blocks.selectExpr("*", "serial DIV n_lat AS i", "serial % n_lat AS j").drop("cts"))
 
     def listings(self, counts: DataFrame, brackets: str) -> DataFrame:
-        """Per listable grid the text ``blocks`` of all its blocks and counts, ordered by ``i``, then ``j``."""
-        entry = pair_text(pair_text(F.col("b_lon"), F.col("b_lat"), brackets), F.col("ct"), brackets)
-        listed = (
-            self._fill(counts, spread_by=self._keys, only=is_listable())
-            .withColumn("entry", entry)
-            .groupBy(*self._keys)
-            .agg(F.expr("concat('[', listagg(entry, ', ') WITHIN GROUP (ORDER BY i, j), ']') AS blocks"))
-        )
-        return listed.unionByName(self.shapes.frame.where(grid_size() == 0).withColumn("blocks", F.lit("[]")))
-
-    def unlistable(self) -> DataFrame:
-        """The devices whose grid no string can hold, as rejects; only absurd boxes or steps cause them."""
-        return self.shapes.frame.where(~is_listable()).select("device", F.lit("grid_too_large").alias("reason"))
-
-    @property
-    def _keys(self) -> list[str]:
-        return self.shapes.frame.columns
-
-    def _fill(self, counts: DataFrame | None, spread_by: list[str], only: Column | None = None) -> DataFrame:
-        """Number the blocks of a grid serially, mark strip starts and counted blocks, and fill the gaps."""
-        serial = F.col("serial")
-        strip_starts = F.explode(F.sequence(F.lit(0), F.col("n_lon") * F.col("n_lat") - 1, F.lit(_STRIP_BLOCKS)))
-        marks = self.shapes.frame.where((F.col("n_lon") > 0) & (F.col("n_lat") > 0)).select(
-            *self._keys, strip_starts.alias("serial"), F.lit(0).cast("long").alias("ct")
+        """Per listable grid its ``device`` and ``blocks``, the text of all its blocks and their counts.
+
+        Each edge is turned into text once per grid, not once per block.
+        """
+        left, right = brackets
+        no_edges_if_empty = {name: F.expr(f"if(n_lon * n_lat = 0, 0, {name})") for name in ("n_lon", "n_lat")}
+        shapes = self.shapes.frame.where(is_listable()).withColumns(no_edges_if_empty)
+        texts = evaluated_once(
+            lon_texts=f"transform(lons, edge -> concat('{left}{left}', edge, ', '))",
+            lat_texts=f"transform(lats, edge -> concat(edge, '{right}, '))",
         )
-        if counts is not None:
-            counted = counts.withColumn("serial", F.col("i") * F.col("n_lat") + F.col("j"))
-            marks = marks.unionByName(counted.select(*marks.columns))
-        if only is not None:
-            marks = marks.where(only)
-
-        next_mark = F.lead(serial).over(Window.partitionBy(*self._keys, "strip").orderBy(serial, "ct"))
-        strip_end = F.least((F.col("strip") + 1) * _STRIP_BLOCKS, grid_size())
-        blocks = (
-            marks.withColumn("strip", whole_quotient(serial, _STRIP_BLOCKS))
-            .repartition(shuffle_partitions(marks.sparkSession), *spread_by)
-            .withColumn("until", F.coalesce(next_mark, strip_end))
-            .where(serial < F.col("until"))
-            .withColumn("block", F.explode(F.sequence(serial, F.col("until") - 1)))
-            .select(
-                *self._keys,
-                whole_quotient(F.col("block"), F.col("n_lat")).alias("i"),
-                (F.col("block") % F.col("n_lat")).alias("j"),
-                F.when(F.col("block") == serial, F.col("ct")).otherwise(0).alias("ct"),
-            )
+        endings = "transform(lat_texts, (lat, j) -> concat(lat, zeroifnull(get(cts, int(i * n_lat + j)))))"
+        column = f"concat(lon, array_join({endings}, concat('{right}, ', lon)), '{right}')"
+        return (
+            _strips(shapes, MAX_LISTED_BLOCKS, counts)
+            .withColumns({f"{axis.name}s": axis.edges() for axis in self.steps.axes})
+            .select("*", texts)
+            .selectExpr("device", f"concat('[', array_join(transform(lon_texts, (lon, i) -> {column}), ', '), ']')")
+            .toDF("device", "blocks")
         )
-        return self._with_edges(blocks)
+
+    def _held(self, points: DataFrame) -> DataFrame:
+        return self.locate(points.select("device", "lon", "lat")).where("i IS NOT NULL")
 
     def _with_edges(self, blocks: DataFrame) -> DataFrame:
-        return blocks.withColumns(
-            {
-                "b_lon": edge(F.col("lo_lon"), F.col("i"), self.steps.lon),
-                "b_lat": edge(F.col("lo_lat"), F.col("j"), self.steps.lat),
-            }
-        )
+        return blocks.withColumns({f"b_{axis.name}": axis.edge() for axis in self.steps.axes})
 
 
 def occupied_blocks(points: DataFrame, steps: Steps) -> DataFrame:
     """The non-empty blocks of each device's grid over its own points. The full grid is never listed."""
-    return Grids.around(points, steps).count(points).select(*BLOCK_COLUMNS)
+    return Grids.around(points, steps).occupied(points)
 
 
-def decode_listings(listings: DataFrame) -> DataFrame:
-    """Turn ``device`` and ``blocks``, in either kind of brackets, back into one row per block."""
-    text = F.substring("blocks", 2, F.length("blocks") - 2)
+def decode_listings(listings: DataFrame, brackets: str) -> DataFrame:
+    """Turn ``device`` and ``blocks`` back into one row per block."""
+    left, right = brackets
     # A listing has no indexes, but the first column of the grid is the entries that start like the first.
-    opening = F.concat(F.substring_index(text, ",", 1), F.lit(","))
-    n_lat = whole_quotient(F.octet_length(text) - F.octet_length(F.replace(text, opening)), F.octet_length(opening))
-    entries = (
-        listings.where(F.col("blocks") != "[]")
-        .withColumn("n_lat", n_lat)
-        .select("device", "n_lat", F.posexplode(F.split(text, r", (?=[\[(])")).alias("serial", "entry"))
-        .withColumn("numbers", F.split("entry", r"[\[\](), ]+"))
+    n_lat = _occurrences("substring(substring_index(blocks, ' ', 1), 2)")
+    entries = F.split(F.expr("substring(blocks, 4)"), rf"\Q{right}, {left}{left}\E")
+    return (
+        listings.where("blocks != '[]'")
+        .select("*", evaluated_once(n_lat=n_lat))
+        .select("device", "n_lat", F.posexplode(entries).alias("serial", "entry"))
+        .selectExpr(
+            "device",
+            "serial DIV n_lat AS i",
+            "serial % n_lat AS j",
+            "double(substring_index(entry, ',', 1)) AS b_lon",
+            f"double(substring_index(substring_index(entry, '{right}', 1), ' ', -1)) AS b_lat",
+            f"bigint(substring_index(substring_index(entry, ' ', -1), '{right}', 1)) AS ct",
+        )
+    )
+
+
+def listing_totals(documents: DataFrame) -> DataFrame:
+    """Add to each JSON listing ``n_blocks``, its length, and ``counted``, the sum of its counts."""
+    counts = r"regexp_extract_all(blocks, r'\], ([1-9][0-9]*+)')"
+    return documents.selectExpr(
+        "*",
+        f"({_occurrences("', '")} + 1) DIV 3 AS n_blocks",
+        f"aggregate({counts}, 0L, (total, ct) -> total + bigint(ct)) AS counted",
     )
-    return entries.select(
-        "device",
-        whole_quotient(F.col("serial"), F.col("n_lat")).alias("i"),
-        (F.col("serial") % F.col("n_lat")).alias("j"),
-        F.col("numbers")[1].cast("double").alias("b_lon"),
-        F.col("numbers")[2].cast("double").alias("b_lat"),
-        F.col("numbers")[3].cast("long").alias("ct"),
+
+
+def _occurrences(text: str) -> str:
+    return f"(octet_length(blocks) - octet_length(replace(blocks, {text}))) DIV octet_length({text})"
+
+
+def _strips(shapes: DataFrame, length: int, counts: DataFrame | None) -> DataFrame:
+    """One row per ``length`` blocks of a grid from the serial ``start`` on, with the array ``cts`` of their counts.
+
+    The array ends with the last count above zero. The number of tasks is fixed, since Spark would
+    otherwise merge these few rows into one task, not knowing how far they expand.
+    """
+    tasks, keys = shuffle_partitions(shapes.sparkSession), ["grid", "start"]
+    starts = f"explode(sequence(0, greatest(n_lon * n_lat - 1, 0), {length})) AS start"
+    strips = shapes.selectExpr("*", starts).repartition(tasks, *keys)
+    if counts is None:
+        return strips
+    marks = (
+        counts.selectExpr("*", f"serial - serial % {length} AS start")
+        .repartition(tasks, *keys)
+        .groupBy(*keys)
+        .agg(F.expr("sort_array(collect_list(struct(serial, ct))) AS marks"))
     )
+    gap = "int(mark.serial - coalesce(get(marks, k - 1).serial + 1, start))"
+    cts = f"flatten(transform(marks, (mark, k) -> concat(array_repeat(0L, {gap}), array(mark.ct))))"
+    return strips.join(marks.hint("merge"), keys, "left").select(*strips.columns, evaluated_once(cts=cts))

@@ -1,28 +1,26 @@
 """Bounding boxes: the least and greatest longitude and latitude, each axis on its own."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgrid.functions.grid import whole_quotient
 from fleetgrid.operators.ranking import order_statistics
 from fleetgrid.operators.sequences import Sequences, greatest_before, least_before
 from fleetgrid.operators.skew import lookup_join
-from fleetgrid.sources.scratch import Staged
+from fleetgrid.sources.scratch import Staged, stage
 
 CORNERS = ("lo_lon", "lo_lat", "hi_lon", "hi_lat")
 BOX_SCHEMA = "device string, lo_lon double, lo_lat double, hi_lon double, hi_lat double"
 
-_EXTREME = {"lo": F.min, "hi": F.max}
-
 
 def corners(where: Column | None = None) -> list[Column]:
     """Aggregates for the box around a group's positions, optionally only those that meet ``where``."""
     aggregates = []
     for corner in CORNERS:
         end, axis = corner.split("_")
-        value = F.col(axis) if where is None else F.when(where, F.col(axis))
         # Adding zero turns -0.0 into 0.0, so that the result does not depend on row order.
-        aggregates.append((_EXTREME[end](value) + 0.0).alias(corner))
+        value = F.expr(f"{axis} + 0D")
+        extreme = F.min if end == "lo" else F.max
+        aggregates.append(extreme(value if where is None else F.when(where, value)).alias(corner))
     return aggregates
 
 
@@ -32,17 +30,31 @@ def bounding_boxes(points: DataFrame) -> DataFrame:
 
 
 def trimmed_boxes(points: DataFrame, one_in: int) -> DataFrame:
-    """One box per device that leaves out one in ``one_in`` of its points at each end of each axis."""
-    ends = order_statistics(
-        points.select("device", F.posexplode(F.array("lon", "lat")).alias("axis", "value")),
-        ["device", "axis"],
-        "value",
-        lo=lambda size: whole_quotient(size, one_in) + 1,
-        hi=lambda size: size - whole_quotient(size, one_in),
+    """One box per device that leaves out one in ``one_in`` of its points at each end of each axis.
+
+    A histogram of at most 36,001 bands per axis shows in which bands the two cuts lie. Only the values
+    from there outwards, a small part of all, are then sorted.
+    """
+    keys = ["device", "is_lon"]
+    values = points.selectExpr("device", "stack(2, true, lon, false, lat) AS (is_lon, value)")
+    values = values.selectExpr("*", "floor(least(greatest(value, -180), 180) * 100) AS band")
+    axis = Window.partitionBy(*keys)
+    cuts = (
+        values.groupBy(*keys, "band")
+        .count()
+        .withColumns({"total": F.sum("count").over(axis), "so_far": F.sum("count").over(axis.orderBy("band"))})
+        .selectExpr("*", f"total DIV {one_in} AS trimmed")
+        .groupBy(*keys, "total", "trimmed")
+        .agg(
+            F.expr("min(band) FILTER (WHERE so_far > trimmed) AS lo_band"),
+            F.expr("min(band) FILTER (WHERE so_far >= total - trimmed) AS hi_band"),
+        )
     )
-    on_axis = {"lon": F.col("axis") == 0, "lat": F.col("axis") == 1}
+    outer = lookup_join(values, stage(cuts), keys, key_size="total").where("band <= lo_band OR band >= hi_band")
+    ends = order_statistics(outer, [*keys, "trimmed"], "value", lo="trimmed + 1", hi="size - trimmed")
+    on_axis = {"lon": "is_lon", "lat": "NOT is_lon"}
     return ends.groupBy("device").agg(
-        *[F.max(F.when(on_axis[axis], F.col(end))).alias(f"{end}_{axis}") for end in ("lo", "hi") for axis in on_axis]
+        *[F.expr(f"max({corner[:2]}) FILTER (WHERE {on_axis[corner[3:]]}) AS {corner}") for corner in CORNERS]
     )
 
 

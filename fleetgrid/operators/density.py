@@ -74,9 +74,8 @@ def _within(reach: float, difference: str) -> Column:
 def _adjacent_cubes(cubes: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` of a device's cubes that may hold neighbours, met in buckets of a few cubes."""
     buckets = [f"bucket_{axis}" for axis in _AXES]
-    homes = cubes.selectExpr(
-        "device", "node AS b", "cube AS other", *[f"shiftright(cube.{axis}, {_BUCKET_BITS}) AS bucket_{axis}" for axis in _AXES]
-    )
+    home = [f"shiftright(cube.{axis}, {_BUCKET_BITS}) AS bucket_{axis}" for axis in _AXES]
+    homes = cubes.selectExpr("device", "node AS b", "cube AS other", *home)
     seekers = cubes.selectExpr("device", "node AS a", "cube")
     for axis, bucket in zip(_AXES, buckets):
         ends = [F.shiftright(F.col(f"cube.{axis}") + way * _CUBES_IN_REACH, _BUCKET_BITS) for way in (-1, 1)]
@@ -114,7 +113,8 @@ def _touching_cubes(core: DataFrame, adjacent: DataFrame, reach: float, side: fl
         parts = parted.groupBy("node", *parent, "part").agg(
             F.count("*").alias("spots"),
             F.min("at").alias("sample"),
-            *[F.struct(*[end(f"at.{axis}").alias(axis) for axis in _AXES]).alias(end.__name__) for end in (F.min, F.max)],
+            F.expr("struct(min(at.x) AS x, min(at.y) AS y, min(at.z) AS z) AS min"),
+            F.expr("struct(max(at.x) AS x, max(at.y) AS y, max(at.z) AS z) AS max"),
         )
         for end in "ab":
             keys = {"node": end} | ({"parent": f"parent_{end}"} if depth else {})

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgrid.functions.grid import whole_quotient
+from fleetgrid.functions.columns import whole_quotient
 from fleetgrid.operators.sequences import Sequences, total_before
 from fleetgrid.session import shuffle_partitions
 from fleetgrid.sources.scratch import stage
@@ -79,7 +79,8 @@ def _sharing_a_slab(items: DataFrame, group: Sequence[str], dimensions: int) ->
     by_slab = by_slab.repartition(shuffle_partitions(items.sparkSession), *keys)
     conditions = [f"point.{key} = probe.{key}" for key in keys]
     for d in range(dimensions):
-        conditions.append(f"point.rank{d} < probe.rank{d} AND (probe.dimension <= {d} OR point.slab{d} < probe.slab{d})")
+        conditions.append(f"point.rank{d} < probe.rank{d}")
+        conditions.append(f"(probe.dimension <= {d} OR point.slab{d} < probe.slab{d})")
     probes, points = by_slab.where("is_probe").alias("probe"), by_slab.where("NOT is_probe").alias("point")
     return probes.join(points, F.expr(" AND ".join(conditions))).select("probe.item", "point.weight")
 
@@ -104,9 +105,6 @@ def _cuts(slab: str, last_slab: int) -> Column:
     Slabs ``a < b`` have exactly one border in common: ``b`` cut off at the highest binary digit in
     which the two differ. Slabs ``a >= b`` have none.
     """
-    return F.array(
-        *[
-            F.expr(f"if((getbit({slab}, {digit}) = 1) = is_probe, shiftleft(shiftright({slab}, {digit}) | 1, {digit}), NULL)")
-            for digit in range(last_slab.bit_length())
-        ]
-    )
+    borders = [f"shiftleft(shiftright({slab}, {digit}) | 1, {digit})" for digit in range(last_slab.bit_length())]
+    used = [f"if((getbit({slab}, {digit}) = 1) = is_probe, {border}, NULL)" for digit, border in enumerate(borders)]
+    return F.array(*map(F.expr, used))

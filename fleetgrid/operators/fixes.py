@@ -8,6 +8,7 @@ A *fix* is one reported position, good or bad. Both collections are brought to t
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgrid.functions.columns import evaluated_once
 from fleetgrid.functions.positions import ZeroRule, is_map_point, is_point
 
 # Points that are equal in these columns are copies of one fix.
@@ -16,13 +17,13 @@ SAME_FIX = ("device", "gps_time", "lon", "lat")
 
 def flat_fixes(documents: DataFrame) -> DataFrame:
     """One fix per flat document."""
-    return _as_fixes(documents, "flat", pos=F.lit(0), prefix="")
+    return _as_fixes(documents, "flat", pos="0", prefix="")
 
 
 def nested_fixes(documents: DataFrame) -> DataFrame:
     """One fix per entry of ``data``; a document without entries gives one with ``has_data`` false."""
     entries = documents.select("doc_id", "devicecode", "received_at", F.posexplode_outer("data").alias("pos", "entry"))
-    return _as_fixes(entries, "nested", pos=F.col("pos"), prefix="entry.")
+    return _as_fixes(entries, "nested", pos="pos", prefix="entry.")
 
 
 def points(fixes: DataFrame, rule: ZeroRule = ZeroRule.AXIS) -> DataFrame:
@@ -56,18 +57,16 @@ def distinct_points(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*SAME_FIX).agg(F.min("doc_id").alias("doc_id"))
 
 
-def _as_fixes(rows: DataFrame, source: str, pos: Column, prefix: str) -> DataFrame:
-    coordinates = F.col(f"{prefix}gps.coordinates")
-    return rows.select(
-        F.lit(source).alias("source"),
+def _as_fixes(rows: DataFrame, source: str, pos: str, prefix: str) -> DataFrame:
+    fixes = rows.selectExpr(
+        f"'{source}' AS source",
         "doc_id",
-        F.coalesce(pos, F.lit(0)).alias("pos"),
-        F.col("devicecode").alias("device"),
-        pos.isNotNull().alias("has_data"),
-        coordinates.alias("coordinates"),
-        F.get(coordinates, 0).alias("lon"),
-        F.get(coordinates, 1).alias("lat"),
-        F.col(f"{prefix}gps_time").alias("gps_time"),
-        F.col(f"{prefix}speed_kmh").alias("speed_kmh"),
+        f"coalesce({pos}, 0) AS pos",
+        "devicecode AS device",
+        f"{pos} IS NOT NULL AS has_data",
+        f"{prefix}gps.coordinates",
+        f"{prefix}gps_time",
+        f"{prefix}speed_kmh",
         "received_at",
     )
+    return fixes.select("*", evaluated_once(lon="get(coordinates, 0)", lat="get(coordinates, 1)"))

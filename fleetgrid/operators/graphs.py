@@ -1,37 +1,53 @@
 """Connected components and PageRank on tables of links from node ``a`` to node ``b``.
 
 Every iteration is staged in the shared folder, so lineage stays short and a lost executor costs at
-most one iteration. Iterations that nothing reads any more are discarded.
+most one iteration.
 """
 
+import sys
+from collections.abc import Iterator
+from itertools import batched, count
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgrid.operators.skew import lookup_join, with_group_totals
 from fleetgrid.sources.scratch import Staged, stage
 
+# A task holds this many Arrow batches of links at a time: a million links with Spark's default batch size.
+_BATCHES_IN_MEMORY = 100
+
+# The helper travels with the tasks, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` that is linked to another with its ``component``, named after one of its members.
 
-    In each pass every node joins the neighbour that comes first in a fresh pseudo-random order, and
-    the joined nodes are contracted into one. The graph shrinks by a constant factor per pass however
-    long its chains are (Boegeholz, Brand and Todor, "In-database connected component analysis").
+    In each pass the nodes get a fresh pseudo-random order. Each task finds the components of its own
+    links, and every node is contracted into the first node that any task connects it with. The graph
+    shrinks by a constant factor per pass, however long its chains and however large its hubs are
+    (after Boegeholz, Brand and Todor, "In-database connected component analysis").
     """
-    graph = stage(_undirected(links))
     labels = None
-    contraction = 0
-    while graph.rows:
-        leaders = _elect_leaders(graph.frame, seed=contraction)
-        contracted = stage(_undirected(_follow(_follow(graph.frame, "a", leaders), "b", leaders)))
-        graph.discard()
-        graph, contraction = contracted, contraction + 1
+    for seed in count():
+        ranked = _undirected(links).selectExpr("a", "b", f"xxhash64(a, {seed})", f"xxhash64(b, {seed})")
+        trees = stage(ranked.mapInArrow(_local_trees, "node bigint, root bigint, rank bigint"))
+        roots = trees.frame.groupBy(F.col("node").alias("follower")).agg(
+            F.expr("min_by(root, rank) AS leader"), F.expr("min(root) != max(root) AS joins_trees")
+        )
+        leaders = stage(roots, unsettled=F.count_if("joins_trees"))
         if labels is None:
             labels = leaders.frame.selectExpr("follower AS node", "leader AS component")
         else:
             labels = _follow(labels, "component", leaders)
             labels = labels if leaders.is_broadcastable else stage(labels).frame
-    return graph.frame.selectExpr("a AS node", "b AS component") if labels is None else labels
+        if not leaders.measures["unsettled"]:
+            return labels
+        links = _follow(_follow(trees.frame.selectExpr("node AS a", "root AS b"), "a", leaders), "b", leaders)
 
 
 def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
@@ -52,7 +68,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
         return lookup_join(rows, received, ["a"], "left").withColumn("score", base + F.zeroifnull("mass"))
 
     for _ in range(iterations):
-        passed_on = scored(shares).groupBy(F.col("b").alias("a")).agg(F.sum(F.col("score") * F.col("share")).alias("mass"))
+        passed_on = scored(shares).groupBy(F.col("b").alias("a")).agg(F.expr("sum(score * share) AS mass"))
         earlier, received = received, stage(passed_on, total=F.zeroifnull(F.sum("mass")))
         base = (1 - received.measures["total"]) / size
         if earlier is not None:
@@ -64,16 +80,19 @@ def _undirected(links: DataFrame) -> DataFrame:
     return links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _elect_leaders(graph: DataFrame, seed: int) -> Staged:
-    """Point each node at the first of itself and its neighbours, then two steps further along the pointers."""
-    neighbours = graph.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (follower, candidate)")
-    first = F.min_by("candidate", F.xxhash64("candidate", F.lit(seed)))
-    pointers = stage(neighbours.groupBy("follower").agg(first.alias("leader")))
-    chased = pointers.frame.selectExpr("follower AS node", "leader AS target")
-    chased = _follow(_follow(chased, "target", pointers), "target", pointers)
-    leaders = stage(chased.selectExpr("node AS follower", "target AS leader"))
-    pointers.discard()
-    return leaders
+def _local_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each node of some links with the lowest-ranked node that these links connect it with, and that rank."""
+    for some in batched(batches, _BATCHES_IN_MEMORY):
+        a, b, rank_a, rank_b = (column.to_numpy() for column in pa.Table.from_batches(some).columns)
+        # The hash of a single 64-bit number is one-to-one, so ranks identify nodes.
+        ranks, firsts, ends = np.unique(np.concatenate([rank_a, rank_b]), return_index=True, return_inverse=True)
+        nodes, ends = np.concatenate([a, b])[firsts], ends.reshape(2, -1)
+        root = np.arange(len(nodes))
+        while (root[ends[0]] != root[ends[1]]).any():
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+        yield pa.record_batch({"node": nodes, "root": nodes[root], "rank": ranks[root]})
 
 
 def _follow(rows: DataFrame, column: str, leaders: Staged) -> DataFrame:

@@ -2,10 +2,10 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgrid.functions.geo import EARTH_RADIUS_KM, great_circle_km, here
+from fleetgrid.functions.geo import EARTH_RADIUS_KM, HERE, great_circle_km
 from fleetgrid.operators.ranking import top_per_group
 from fleetgrid.operators.rectangles import RectangleIndex
 from fleetgrid.sources.scratch import stage
@@ -16,8 +16,8 @@ _SQUARE_WIDTHS = [4.0**-level for level in range(1, 6)]
 
 def latest_positions(points: DataFrame) -> DataFrame:
     """Each device's timed point with the latest ``gps_time``, then the greatest ``doc_id``."""
-    latest = F.max(F.struct("gps_time", "doc_id", "lon", "lat")).alias("latest")
-    return points.groupBy("device").agg(latest).select("device", "latest.doc_id", "latest.gps_time", "latest.lon", "latest.lat")
+    latest = points.groupBy("device").agg(F.max(F.struct("gps_time", "doc_id", "lon", "lat")).alias("latest"))
+    return latest.select("device", "latest.doc_id", "latest.gps_time", "latest.lon", "latest.lat")
 
 
 def nearest_positions(places: DataFrame, positions: DataFrame, key: str, limit: int, max_metres: int) -> DataFrame:
@@ -27,34 +27,36 @@ def nearest_positions(places: DataFrame, positions: DataFrame, key: str, limit:
     holds ``limit`` positions bounds the search, so a place in a full town looks only a street far.
     """
     positions = stage(positions.select("device", "lon", "lat")).frame
-    filled = _in_squares(positions, here()).groupBy("width", "x", "y").count().where(F.col("count") >= limit)
+    filled = _in_squares(positions, HERE).groupBy("width", "x", "y").count().where(F.col("count") >= limit)
     diagonal = F.when(F.isnotnull("count"), F.col("width") * (math.sqrt(2) * _METRES_PER_DEGREE))
     # One metre more takes in every position that rounds to the same distance.
     searches = (
-        _in_squares(places, F.col("centre"))
+        _in_squares(places, "centre")
         .join(filled, ["width", "x", "y"], "left")
         .groupBy(key, "centre")
         .agg(((F.least(F.min(diagonal), F.lit(max_metres)) + 1) / _METRES_PER_DEGREE).alias("radius"))
     )
-    metres = F.floor(great_circle_km(F.col("centre"), here()) * 1000 + 0.5)
+    metres = F.floor(great_circle_km("centre") * 1000 + 0.5)
     near = RectangleIndex.of(_around(searches)).containing(positions).select(key, "device", metres.alias("metres"))
     nearest = top_per_group(near.where(F.col("metres") <= max_metres), [key], ["metres", "device"], limit)
     return nearest.select(key, "place", "device", "metres")
 
 
-def _in_squares(rows: DataFrame, position: Column) -> DataFrame:
-    squares = {"x": F.floor(position["lon"] / F.col("width")), "y": F.floor(position["lat"] / F.col("width"))}
-    return rows.withColumn("width", F.explode(F.lit(_SQUARE_WIDTHS))).withColumns(squares)
+def _in_squares(rows: DataFrame, position: str) -> DataFrame:
+    squares = f"floor({position}.lon / width) AS x", f"floor({position}.lat / width) AS y"
+    return rows.withColumn("width", F.explode(F.lit(_SQUARE_WIDTHS))).selectExpr("*", *squares)
 
 
 def _around(searches: DataFrame) -> DataFrame:
     """Rectangles that cover each circle: two across the date line, and a full band around a pole."""
-    lat, radius = F.col("centre.lat"), F.col("radius")
-    covers_pole = F.abs(lat) + radius >= 90
-    lon = F.when(covers_pole, 0.0).otherwise(F.col("centre.lon")) + F.col("turn")
-    half_width = F.when(covers_pole, 181.0).otherwise(F.degrees(F.asin(F.sin(F.radians(radius)) / F.cos(F.radians(lat)))))
-    return (
-        searches.withColumn("turn", F.explode(F.when(covers_pole, F.lit([0])).otherwise(F.lit([-360, 0, 360]))))
-        .withColumns({"lo_lon": lon - half_width, "lo_lat": lat - radius, "hi_lon": lon + half_width, "hi_lat": lat + radius})
-        .where("lo_lon <= 180 AND hi_lon >= -180")
+    covers_pole = "abs(centre.lat) + radius >= 90"
+    middles = f"if({covers_pole}, array(0D), array(centre.lon - 360, centre.lon, centre.lon + 360))"
+    half_width = f"if({covers_pole}, 181, degrees(asin(sin(radians(radius)) / cos(radians(centre.lat)))))"
+    rectangles = searches.selectExpr("*", f"explode({middles}) AS middle", f"{half_width} AS half_width").selectExpr(
+        *searches.columns,
+        "middle - half_width AS lo_lon",
+        "centre.lat - radius AS lo_lat",
+        "middle + half_width AS hi_lon",
+        "centre.lat + radius AS hi_lat",
     )
+    return rectangles.where("lo_lon <= 180 AND hi_lon >= -180")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetgrid.operators.ranking import top_per_group
 from fleetgrid.operators.sequences import Sequences, total_before
-from fleetgrid.operators.skew import blocked_join, lookup_join, with_group_totals
+from fleetgrid.operators.skew import blocked_join, lookup_join, staged_join, with_group_totals
 from fleetgrid.sources.scratch import Staged, stage
 
 _SQUARE = ["x", "y"]
@@ -16,21 +16,25 @@ _SIGNATURE_WORDS = 4
 _SMALL_CROWD = 32
 
 
-def smaller_footprints(pairs: DataFrame, footprints: Staged) -> DataFrame:
+def staged_pairs(pairs: DataFrame) -> Staged:
+    """Stage distinct pairs of holders ``a``, ``b``, whose footprints have ``size_a`` and ``size_b`` squares."""
+    return stage(pairs.distinct().selectExpr("*", "if(size_a <= size_b, a, b) AS holder"))
+
+
+def smaller_footprints(pairs: Staged, footprints: Staged) -> DataFrame:
     """Each pair once per square of its smaller footprint, with the other one as the ``holder`` to look it up for.
 
-    ``footprints`` lists the distinct ``x``, ``y`` of each ``holder``. The pairs of holders ``a``, ``b``
-    carry their numbers of squares as ``size_a`` and ``size_b``. A huge footprint is thus never expanded
-    for its many small partners.
+    ``footprints`` lists the distinct ``x``, ``y`` of each ``holder``. A huge footprint is thus never
+    expanded for its many small partners.
     """
-    oriented = pairs.selectExpr("*", "if(size_a <= size_b, a, b) AS holder")
-    return lookup_join(oriented, footprints, ["holder"]).withColumn("holder", F.expr("if(size_a <= size_b, b, a)"))
+    return staged_join(pairs, footprints, ["holder"]).withColumn("holder", F.expr("if(size_a <= size_b, b, a)"))
 
 
-def shared_squares(pairs: DataFrame, footprints: Staged) -> DataFrame:
-    """Add to each pair the number of squares that its footprints have ``shared``, possibly 0."""
-    hits = lookup_join(smaller_footprints(pairs, footprints), footprints, ["holder", *_SQUARE], "semi")
-    return hits.unionByName(pairs, allowMissingColumns=True).groupBy(*pairs.columns).agg(F.count("x").alias("shared"))
+def shared_squares(pairs: Staged, footprints: Staged) -> DataFrame:
+    """The pairs whose footprints have squares in common, with the number of those ``shared``."""
+    probes = smaller_footprints(pairs, footprints)
+    hits = lookup_join(probes, footprints, ["holder", *_SQUARE], "semi")
+    return hits.groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("shared"))
 
 
 def similar_footprints(footprints: Staged, threshold: Fraction, min_size: int) -> DataFrame:
@@ -45,8 +49,8 @@ def similar_footprints(footprints: Staged, threshold: Fraction, min_size: int) -
         f"word{word}": F.expr(f"bit_or(if(({bit}) DIV 64 = {word}, shiftleft(1L, int(({bit}) % 64)), 0))")
         for word in range(_SIGNATURE_WORDS)
     }
-    members = with_group_totals(footprints.frame, ["holder"], size=F.count("*"), **words).where(F.col("size") >= min_size)
-    members = with_group_totals(members, _SQUARE, holders=F.count("*"))
+    members = with_group_totals(footprints.frame, ["holder"], size=F.count("*"), **words)
+    members = with_group_totals(members.where(F.col("size") >= min_size), _SQUARE, holders=F.count("*"))
     ranked = Sequences.of(members, ["holder"], ["holders", *_SQUARE]).annotate(rarer=total_before(F.lit(1))).rows
 
     # As the larger of a pair a footprint shares `threshold` of its squares, as the smaller one more.
@@ -65,7 +69,7 @@ def similar_footprints(footprints: Staged, threshold: Fraction, min_size: int) -
     candidates = blocked_join(*sides, _SQUARE, "crowd", is_possible).selectExpr(
         "a.holder AS a", "b.holder AS b", "a.size AS size_a", "b.size AS size_b"
     )
-    verified = shared_squares(stage(candidates.distinct()).frame, footprints)
+    verified = shared_squares(staged_pairs(candidates), footprints)
     measured = verified.selectExpr("a", "b", "shared", "size_a + size_b - shared AS combined")
     return measured.where(_reaches("shared", threshold, "combined"))
 
@@ -79,12 +83,13 @@ def repeated_meetings(sightings: DataFrame, min_slots: int) -> DataFrame:
     """
     sightings = stage(sightings.distinct()).frame
     crowds = stage(sightings.groupBy(*_MEETING).agg(F.count("*").alias("crowd")).where("crowd > 1"))
-    in_company = lookup_join(sightings, crowds, _MEETING, key_size="crowd").withColumn("rank", F.struct("crowd", *_MEETING))
+    in_company = lookup_join(sightings, crowds, _MEETING, key_size="crowd")
+    in_company = in_company.withColumn("rank", F.struct("crowd", *_MEETING))
     largest = top_per_group(in_company, ["device"], [F.desc("rank")], min_slots)
     cutoffs = stage(largest.where(F.col("place") == min_slots).selectExpr("device", "rank AS cutoff"))
-    is_deferred = (F.col("rank") > F.col("cutoff")) & (F.col("crowd") > _SMALL_CROWD)
+    is_deferred = f"rank > cutoff AND crowd > {_SMALL_CROWD} AS is_deferred"
     regulars = stage(
-        lookup_join(in_company, cutoffs, ["device"]).select("device", *_MEETING, "crowd", is_deferred.alias("is_deferred")),
+        lookup_join(in_company, cutoffs, ["device"]).selectExpr("device", *_MEETING, "crowd", is_deferred),
         deferred=F.count_if("is_deferred"),
     )
 
@@ -98,11 +103,10 @@ def repeated_meetings(sightings: DataFrame, min_slots: int) -> DataFrame:
         to_check = lookup_join(candidates, deferred, ["device"]).withColumn("device", F.col("other"))
         confirmed = lookup_join(to_check, regulars, ["device", *_MEETING], "semi")
         meetings = meetings.unionByName(confirmed.select(*meetings.columns))
-    return (
-        meetings.groupBy("a", "b")
-        .agg(F.count_distinct("slot").alias("slots"), F.min("slot").alias("first_slot"), F.max("slot").alias("last_slot"))
-        .where(F.col("slots") >= min_slots)
+    per_pair = meetings.groupBy("a", "b").agg(
+        F.count_distinct("slot").alias("slots"), F.min("slot").alias("first_slot"), F.max("slot").alias("last_slot")
     )
+    return per_pair.where(F.col("slots") >= min_slots)
 
 
 def _reaches(amount: str, fraction: Fraction, whole: str) -> Column:

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetgrid.functions.columns import evaluated_once
 from fleetgrid.functions.positions import names_device
-from fleetgrid.operators.sequences import Sequences, previous, total_before
-from fleetgrid.operators.skew import lookup_join
+from fleetgrid.operators.sequences import Sequences, last_known, total_before
+from fleetgrid.operators.skew import crowded_devices, lookup_join
 from fleetgrid.sources.scratch import stage
 
 _NEVER = 2**63 - 1
+_FEW_BINDINGS = 16
 
 
 def current_bindings(owners: DataFrame) -> DataFrame:
@@ -26,30 +28,50 @@ def friendships(links: DataFrame) -> DataFrame:
 def with_owner(points: DataFrame, owners: DataFrame) -> DataFrame:
     """The timed points with the ``user_id`` that owned their device then; points without one are left out.
 
-    Among overlapping bindings the latest start wins, then the greatest ``binding_id``. The changes of
-    owner are sorted in between the points, so no point is ever paired with a binding.
+    Among overlapping bindings the latest start wins, then the greatest ``binding_id``. The usual handful
+    of bindings is tried on each point. For a device with many, the changes of owner are sorted in
+    between its points instead.
     """
-    changes = _owner_changes(owners).select(
-        "device", "micros", F.lit(False).alias("is_point"), F.col("slot").alias("serial"), F.struct("user_id").alias("owner")
+    bindings = owners.selectExpr(
+        "devicecode AS device",
+        "struct(unix_micros(bound_at) AS since, binding_id, user_id) AS claim",
+        f"coalesce(unix_micros(unbound_at), {_NEVER}) AS until",
+    ).where(names_device() & F.expr("claim.user_id IS NOT NULL AND claim.since < until"))
+    timed = points.withColumn("micros", F.unix_micros("gps_time"))
+    crowded = crowded_devices(bindings, _FEW_BINDINGS)
+    if crowded.rows:
+        of_crowded = [lookup_join(rows, crowded, ["device"], "semi") for rows in (timed, bindings)]
+        tested = _owners_by_testing(timed, lookup_join(bindings, crowded, ["device"], "anti"))
+        owned = tested.unionByName(_owners_by_sorting(*of_crowded))
+    else:
+        owned = _owners_by_testing(timed, bindings)
+    return owned.where("user_id IS NOT NULL").drop("micros")
+
+
+def _owners_by_testing(points: DataFrame, bindings: DataFrame) -> DataFrame:
+    lists = stage(bindings.groupBy("device").agg(F.expr("collect_list(struct(claim, until)) AS bindings")))
+    owner = "array_max(filter(bindings, b -> b.claim.since <= micros AND micros < b.until)).claim.user_id"
+    return lookup_join(points, lists, ["device"]).select(*points.columns, evaluated_once(user_id=owner))
+
+
+def _owners_by_sorting(points: DataFrame, bindings: DataFrame) -> DataFrame:
+    changes = _owner_changes(bindings).selectExpr(
+        "device", "micros", "false AS is_point", "slot AS serial", "struct(user_id) AS owner"
     )
-    timed = points.withColumns({"micros": F.unix_micros("gps_time"), "is_point": F.lit(True), "serial": F.col("doc_id")})
-    merged = Sequences.of(timed.unionByName(changes, allowMissingColumns=True), ["device"], ["micros", "is_point", "serial"])
-    owned = merged.annotate(owner=previous(F.col("owner"))).rows.where(F.col("is_point") & F.isnotnull("owner.user_id"))
-    return owned.select(*points.columns, "owner.user_id")
+    merged = points.selectExpr("*", "true AS is_point", "doc_id AS serial")
+    merged = merged.unionByName(changes, allowMissingColumns=True)
+    in_order = Sequences.of(merged, ["device"], ["micros", "is_point", "serial"])
+    owned = in_order.annotate(owner=last_known(F.col("owner"))).rows
+    return owned.where("is_point").select(*points.columns, "owner.user_id")
 
 
-def _owner_changes(owners: DataFrame) -> DataFrame:
+def _owner_changes(bindings: DataFrame) -> DataFrame:
     """The owner, or null, from each start and end of a binding on.
 
     These events cut a device's time into slots, numbered from 1. A binding's range of slots is stored
     as a few aligned spans of 1, 2, 4, ... slots, and a slot looks up the spans that it lies in. The
     work is thus ``n log n`` even if all of a device's ``n`` bindings overlap.
     """
-    bindings = owners.select(
-        F.col("devicecode").alias("device"),
-        F.struct(F.unix_micros("bound_at").alias("since"), "binding_id", "user_id").alias("claim"),
-        F.coalesce(F.unix_micros("unbound_at"), F.lit(_NEVER)).alias("until"),
-    ).where(names_device() & F.isnotnull("claim.user_id") & (F.col("claim.since") < F.col("until")))
     events = bindings.select("device", "claim", F.explode(F.array("claim.since", "until")).alias("micros"))
     numbered = Sequences.of(events, ["device"], ["micros", "claim"]).annotate(slot=total_before(F.lit(1)))
     slots = stage(numbered.rows.withColumn("slot", F.col("slot") + 1)).frame

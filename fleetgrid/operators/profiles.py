@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgrid.operators.overlap import smaller_footprints
+from fleetgrid.operators.overlap import smaller_footprints, staged_pairs
 from fleetgrid.operators.ranking import top_per_group
 from fleetgrid.operators.sequences import Sequences
 from fleetgrid.operators.skew import lookup_join, with_group_totals
@@ -23,12 +23,11 @@ def nearest_profiles(counts: DataFrame, limit: int, orderings: int = 8) -> DataF
     profiles = stage(normed.selectExpr("holder", "x", "y", "size", "count / norm AS weight"))
 
     proposed = _sorted_neighbours(profiles.frame, orderings).unionByName(_square_leaders(profiles.frame, limit))
-    pairs = (
-        proposed.selectExpr("least(one, other) AS first", "greatest(one, other) AS second")
-        .selectExpr("first.holder AS a", "second.holder AS b", "first.size AS size_a", "second.size AS size_b")
-        .distinct()
+    pairs = proposed.selectExpr("least(one, other) AS first", "greatest(one, other) AS second").selectExpr(
+        "first.holder AS a", "second.holder AS b", "first.size AS size_a", "second.size AS size_b"
     )
-    terms = smaller_footprints(stage(pairs).frame, profiles).selectExpr("a", "b", "holder", "x", "y", "weight AS factor")
+    terms = smaller_footprints(staged_pairs(pairs), profiles)
+    terms = terms.selectExpr("a", "b", "holder", "x", "y", "weight AS factor")
     scored = (
         lookup_join(terms, profiles, ["holder", "x", "y"])
         .groupBy("a", "b")

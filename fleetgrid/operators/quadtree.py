@@ -1,90 +1,84 @@
 """A quadtree over each device's points, built without iterating over its levels.
 
 Where a block is halved depends only on the root block, so every point can work out its path down to
-the greatest depth on its own. Counting the prefixes of these paths then shows which blocks split.
+the greatest depth on its own. Its leaf is then the first block on that path that is within capacity.
 A path is kept as a number with two bits per level: upper longitude, then upper latitude.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgrid.operators.boxes import CORNERS, bounding_boxes
 from fleetgrid.operators.skew import lookup_join
 from fleetgrid.sources.scratch import stage
 
-# One task counts a subtree of this many levels, which has at most 4 ** 9 distinct paths.
-_SUBTREE_LEVELS = 9
+MAX_DEPTH = 12
 
+# The blocks of this depth are worked on apart, so no task gets more than 4 ** 9 paths of one device.
+_SUBTREE_DEPTH = 3
 
-def quadtree_leaves(points: DataFrame, capacity: int, max_depth: int) -> DataFrame:
+
+def quadtree_leaves(points: DataFrame, capacity: int, max_depth: int = MAX_DEPTH) -> DataFrame:
     """The non-empty unsplit blocks, with ``block_path``, their corners and ``ct``.
 
     The root spans the device's points. A block splits in four at its middle if it has more than
     ``capacity`` points and lies above ``max_depth``; a value on the middle goes to the upper half.
     """
-    if not 1 <= max_depth <= 31:
-        raise ValueError(f"max_depth must be between 1 and 31, got {max_depth}")
+    if not _SUBTREE_DEPTH < max_depth <= MAX_DEPTH:
+        raise ValueError(f"max_depth must be between {_SUBTREE_DEPTH + 1} and {MAX_DEPTH}, got {max_depth}")
     roots = stage(bounding_boxes(points))
-    splits = F.col("points") > capacity
     rooted = lookup_join(points.select("device", "lon", "lat"), roots, ["device"], key_size="points")
-    paths = _full_paths(rooted.where(splits), max_depth)
-    leaves = _children_of_split_blocks(paths, capacity, max_depth).where(f"ct <= {capacity} OR depth = {max_depth}")
+    blocks = _deepest_blocks(rooted, max_depth)
+    for depths in (range(_SUBTREE_DEPTH, max_depth), range(_SUBTREE_DEPTH)):
+        blocks = _merge_within_capacity(blocks, depths, capacity)
 
-    bounded = lookup_join(stage(leaves).frame, roots, ["device"])
+    leaves = lookup_join(stage(blocks).frame, roots, ["device"], key_size="points")
     for level in range(1, max_depth + 1):
-        upper = {
-            axis: F.expr(f"if({level} <= depth, getbit(path, 2 * (depth - {level}) + {bit}) = 1, NULL)")
-            for axis, bit in (("lon", 1), ("lat", 0))
-        }
-        bounded = bounded.withColumns(_halves(upper))
-    block_path = F.concat(F.lit("r"), F.lpad(F.conv("path", 10, 4), F.col("depth"), F.lit("0")))
-    whole = roots.frame.where(~splits).selectExpr("device", "'r' AS block_path", *CORNERS, "points AS ct")
-    return whole.unionByName(bounded.select("device", block_path.alias("block_path"), *CORNERS, "ct"))
+        digit = f"if({level} <= depth, shiftright(path, 2 * (depth - {level})) & 3, NULL)"
+        leaves = leaves.withColumns(_halves({"lon": f"{digit} >= 2", "lat": f"{digit} % 2 = 1"}))
+    return leaves.selectExpr("device", "concat('r', lpad(conv(path, 10, 4), depth, '0')) AS block_path", *CORNERS, "ct")
 
 
-def _middle(axis: str) -> Column:
-    return F.expr(f"(lo_{axis} + hi_{axis}) / 2")
+def _middle(axis: str) -> str:
+    return f"(lo_{axis} + hi_{axis}) * 0.5D"
 
 
-def _halves(upper: dict[str, Column]) -> dict[str, Column]:
+def _halves(upper: dict[str, str]) -> dict[str, Column]:
     """The corners of the upper or lower half on each axis; unchanged where the choice is null."""
     corners = {}
     for axis, is_upper in upper.items():
-        corners[f"lo_{axis}"] = F.when(is_upper, _middle(axis)).otherwise(F.col(f"lo_{axis}"))
-        corners[f"hi_{axis}"] = F.when(~is_upper, _middle(axis)).otherwise(F.col(f"hi_{axis}"))
+        corners[f"lo_{axis}"] = F.expr(f"if({is_upper}, {_middle(axis)}, lo_{axis})")
+        corners[f"hi_{axis}"] = F.expr(f"if(NOT {is_upper}, {_middle(axis)}, hi_{axis})")
     return corners
 
 
-def _full_paths(rooted: DataFrame, max_depth: int) -> DataFrame:
-    """Each device's distinct paths down to ``max_depth``, with their numbers of points."""
-    upper = {axis: F.col(axis) >= _middle(axis) for axis in ("lon", "lat")}
-    descent = _halves(upper) | {"path": F.col("path") * 4 + upper["lon"].cast("int") * 2 + upper["lat"].cast("int")}
-    rooted = rooted.withColumn("path", F.lit(0).cast("long"))
+def _deepest_blocks(rooted: DataFrame, max_depth: int) -> DataFrame:
+    """Each device's non-empty blocks of the greatest ``depth``, by their ``path``, with ``ct``."""
+    upper = {axis: f"{axis} >= {_middle(axis)}" for axis in ("lon", "lat")}
+    longer_path = F.expr(f"shiftleft(path, 2) | if({upper['lon']}, 2, 0) | if({upper['lat']}, 1, 0)")
+    descent = _halves(upper) | {"path": longer_path}
+    # Without checks for null, the code of all levels together stays small enough for the JVM to compile it.
+    never_null = [f"zeroifnull({name}) AS {name}" for name in ("lon", "lat", *CORNERS)]
+    rooted = rooted.selectExpr("device", "0 AS path", *never_null)
     for _ in range(max_depth):
         rooted = rooted.withColumns(descent)
-    return rooted.groupBy("device", "path").agg(F.count("*").alias("ct"))
-
-
-def _children_of_split_blocks(paths: DataFrame, capacity: int, max_depth: int) -> DataFrame:
-    """The non-empty children of all blocks over capacity; the ancestors of such a block are over it too.
-
-    The deep levels are counted where their subtree lies, so only the few blocks above the subtrees
-    and those over capacity are shuffled.
-    """
-    top_levels = max(max_depth - _SUBTREE_LEVELS, 0)
-    quarters = [f"quarter{digit}" for digit in range(4)]
-    over_capacity = F.expr(" + ".join(quarters)) > capacity
-    digit = f"shiftright(path, 2 * ({max_depth} - depth - 1)) & 3"
-    blocks = (
-        paths.withColumn("subtree", F.shiftright("path", 2 * (max_depth - top_levels)))
-        .repartition("device", "subtree")
-        .withColumn("depth", F.explode(F.lit(list(range(max_depth)))))
-        .groupBy("device", "subtree", "depth", F.expr(f"shiftright(path, 2 * ({max_depth} - depth)) AS block"))
-        .agg(*[F.expr(f"sum(if(({digit}) = {number}, ct, 0)) AS {name}") for number, name in enumerate(quarters)])
-        .where((F.col("depth") < top_levels) | over_capacity)
-        .groupBy("device", "depth", "block")
-        .agg(*[F.sum(name).alias(name) for name in quarters])
-        .where(over_capacity)
+    return rooted.groupBy("device", "path").agg(F.count("*").alias("ct")).withColumn("depth", F.lit(max_depth))
+
+
+def _merge_within_capacity(blocks: DataFrame, depths: range, capacity: int) -> DataFrame:
+    """Replace deeper blocks by their highest ancestor at one of ``depths`` that is within capacity, if any."""
+    ancestors = [f"ancestor{depth}" for depth in depths]
+    blocks = blocks.selectExpr("*", *[f"shiftright(path, 2 * (depth - {d})) AS ancestor{d}" for d in depths])
+    fitting_depths = []
+    for known, depth in enumerate(depths, start=1):
+        # Ordered by the remaining ancestors, all these windows are served by a single sort.
+        window = Window.partitionBy("device", *ancestors[:known]).orderBy(*ancestors[known:], "path")
+        total = F.sum("ct").over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        fitting_depths.append(F.when(total <= capacity, depth))
+    return (
+        blocks.withColumn("leaf_depth", F.coalesce(*fitting_depths, "depth"))
+        .withColumns({"path": F.expr("shiftright(path, 2 * (depth - leaf_depth))"), "depth": F.col("leaf_depth")})
+        .groupBy("device", ancestors[0], "depth", "path")
+        .agg(F.sum("ct").alias("ct"))
+        .drop(ancestors[0])
     )
-    children = blocks.select("device", "depth", "block", F.posexplode(F.array(*quarters)).alias("digit", "ct"))
-    return children.where("ct > 0").selectExpr("device", "depth + 1 AS depth", "block * 4 + digit AS path", "ct")

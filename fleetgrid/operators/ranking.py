@@ -1,14 +1,17 @@
 """The best rows of a group, and exact order statistics."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgrid.operators.sequences import Sequences, total_before
-from fleetgrid.operators.skew import with_group_totals
+from fleetgrid.operators.sequences import Sequences, group_total, total_before
 from fleetgrid.sources.scratch import stage
 
+# The ranks of the two middle values, which are the same in a group of odd size.
+LOWER_MEDIAN = "(size + 1) DIV 2"
+UPPER_MEDIAN = "size DIV 2 + 1"
+
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 in the column ``place``.
@@ -20,15 +23,13 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column
     return rows.withColumn("place", place).where(F.col("place") <= limit)
 
 
-def order_statistics(rows: DataFrame, group: Sequence[str], value: str, **ranks: Callable[[Column], Column]) -> DataFrame:
-    """One row per group with the exact ``value`` at each named rank, a function of the group's size.
+def order_statistics(rows: DataFrame, group: Sequence[str], value: str, **ranks: str) -> DataFrame:
+    """One row per group with the exact ``value`` at each named rank, a SQL expression of the group's ``size``.
 
     Ranks count from 1. Equal values are tallied before anything is sorted, and no group is held in
     memory, as the built-in exact percentile would do.
     """
-    tallies = stage(rows.groupBy(*group, value).agg(F.count("*").alias("_weight"))).frame
-    sized = with_group_totals(tallies, group, _total=F.sum("_weight"))
-    counted = Sequences.of(sized, group, [value]).annotate(_smaller=total_before(F.col("_weight"))).rows
-    return counted.groupBy(*group).agg(
-        *[F.max(F.when(F.col("_smaller") < rank(F.col("_total")), F.col(value))).alias(name) for name, rank in ranks.items()]
-    )
+    tallies, weight = stage(rows.groupBy(*group, value).count()).frame, F.col("count")
+    counted = Sequences.of(tallies, group, [value]).annotate(smaller=total_before(weight), size=group_total(weight))
+    at_ranks = [F.expr(f"max(if(smaller < {rank}, {value}, NULL)) AS {name}") for name, rank in ranks.items()]
+    return counted.rows.groupBy(*group).agg(*at_ranks)

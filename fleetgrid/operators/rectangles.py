@@ -5,10 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgrid.functions.geo import here, in_rectangle
+from fleetgrid.functions.geo import in_rectangle
 from fleetgrid.operators.boxes import CORNERS
 from fleetgrid.operators.dominance import count_below
-from fleetgrid.operators.skew import lookup_join
+from fleetgrid.operators.skew import crowded_devices, lookup_join
 from fleetgrid.sources.scratch import Staged, stage
 
 # Up to this many rectangles of one device are cheapest to test against each of its points.
@@ -17,7 +17,7 @@ FEW_RECTANGLES = 128
 # Widths in degrees of the squares of each index level, and how many squares wide a rectangle may be.
 _SQUARE_WIDTHS = tuple(8.0**level / 128 for level in range(6))
 _SQUARES_ACROSS = 8
-_MAP_LIMITS = {"lon": 180.0, "lat": 90.0}
+_MAP_LIMITS = {"lon": 180, "lat": 90}
 
 
 @dataclass(frozen=True)
@@ -33,7 +33,7 @@ class RectangleIndex:
     @classmethod
     def of(cls, rectangles: DataFrame) -> "RectangleIndex":
         """Index the rectangles that have an area; a null or NaN bound leaves none."""
-        ends = {axis: (_on_map(f"lo_{axis}", limit), _on_map(f"hi_{axis}", limit)) for axis, limit in _MAP_LIMITS.items()}
+        ends = {axis: (_on_map("lo", axis), _on_map("hi", axis)) for axis in _MAP_LIMITS}
         extent = F.greatest(*[hi - lo for lo, hi in ends.values()])
         width = F.coalesce(*[F.when(extent <= _SQUARES_ACROSS * width, width) for width in _SQUARE_WIDTHS])
         entries = rectangles.withColumn("_width", width)
@@ -49,7 +49,7 @@ class RectangleIndex:
         squares = {f"_{axis}_square": F.floor(F.col(axis) / F.col("_width")) for axis in _MAP_LIMITS}
         probes = positions.withColumn("_width", F.explode(widths)).withColumns(squares)
         keys = ["_width", *squares]
-        return lookup_join(probes, self.entries, keys).where(in_rectangle(here())).drop(*keys)
+        return lookup_join(probes, self.entries, keys).where(in_rectangle()).drop(*keys)
 
 
 def count_in_own_rectangles(points: DataFrame, rectangles: DataFrame, closed: bool) -> DataFrame:
@@ -61,7 +61,7 @@ def count_in_own_rectangles(points: DataFrame, rectangles: DataFrame, closed: bo
     upright = (F.col("lo_lon") <= F.col("hi_lon")) & (F.col("lo_lat") <= F.col("hi_lat"))
     rectangles = rectangles.where(upright & F.isnotnull("device")).select("device", *CORNERS).distinct()
     points = points.select("device", "lon", "lat")
-    crowded = crowded_devices(rectangles)
+    crowded = crowded_devices(rectangles, FEW_RECTANGLES)
     if not crowded.rows:
         return _count_by_testing(points, rectangles, closed)
     tested = _count_by_testing(points, lookup_join(rectangles, crowded, ["device"], "anti"), closed)
@@ -69,11 +69,6 @@ def count_in_own_rectangles(points: DataFrame, rectangles: DataFrame, closed: bo
     return tested.unionByName(_count_by_dominance(*of_crowded, closed))
 
 
-def crowded_devices(rectangles: DataFrame) -> Staged:
-    """The devices with too many rectangles to pair each of them with each of their points."""
-    return stage(rectangles.groupBy("device").count().where(F.col("count") > FEW_RECTANGLES).select("device"))
-
-
 def box_overlaps(boxes: DataFrame) -> DataFrame:
     """Per device, how many other closed boxes are ``overlapping`` its own and how many are ``contained`` in it.
 
@@ -95,13 +90,13 @@ def box_overlaps(boxes: DataFrame) -> DataFrame:
     )
 
 
-def _on_map(bound: str, limit: float) -> Column:
-    return F.least(F.greatest(F.col(bound), F.lit(-limit)), F.lit(limit))
+def _on_map(end: str, axis: str) -> Column:
+    return F.expr(f"least(greatest({end}_{axis}, -{_MAP_LIMITS[axis]}), {_MAP_LIMITS[axis]})")
 
 
 def _count_by_testing(points: DataFrame, rectangles: DataFrame, closed: bool) -> DataFrame:
     on_or_inside = F.expr("lon BETWEEN lo_lon AND hi_lon AND lat BETWEEN lo_lat AND hi_lat")
-    pairs = lookup_join(points, stage(rectangles), ["device"]).where(on_or_inside if closed else in_rectangle(here()))
+    pairs = lookup_join(points, stage(rectangles), ["device"]).where(on_or_inside if closed else in_rectangle())
     return pairs.groupBy("device", *CORNERS).agg(F.count("*").alias("ct"))
 
 

@@ -1,9 +1,10 @@
 """Window computations over ordered groups of any length.
 
 A plain window sorts a whole group in one task, which a single flooding tracker defeats. Here a hot
-group is cut into consecutive *slices* at sampled values of the order itself, so the slices are even
-however the rows are spread over time, and also when a clock is stuck. Each slice is windowed on its
-own, and what a row needs from the other slices comes from a one-row summary of each.
+group is cut into consecutive *slices*, each of which ends with a sampled row, its *fence*. The slices
+are thus even however the rows are spread over time, and also when a clock is stuck. Each slice is
+windowed on its own. A row's predecessor is always at hand, since a copy of each fence opens the next
+slice; whatever reaches further comes from a one-row summary of each slice.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,17 +13,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fleetgrid.operators.skew import HotKeys, key_hash
-
-_IS_SPLIT = "_is_split"
-_SLICE = "_slice"
-_SAMPLED_PER_SLICE = 16
+from fleetgrid.operators.skew import HotKeys
 
 Aggregate = Callable[[Column | str], Column]
 
 
 @dataclass(frozen=True)
-class _Neighbour:
+class _Nearest:
     """The nearest non-null value before or after a row."""
 
     value: Column
@@ -40,34 +37,40 @@ class _Neighbour:
 
 @dataclass(frozen=True)
 class _Running:
-    """An aggregate over all rows before a row."""
+    """An aggregate over a group's rows from the first up to the offset ``until`` from the current one."""
 
     value: Column
     aggregate: Aggregate
     merge: Callable[[Column, Column], Column]
     if_none: int | None = None
+    until: int = -1
 
     def over(self, name: str, window: WindowSpec) -> Column:
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(self.aggregate(name).over(earlier), F.lit(self.if_none))
+        frame = window.rowsBetween(Window.unboundedPreceding, self.until)
+        return F.coalesce(self.aggregate(name).over(frame), F.lit(self.if_none))
 
     def summary(self, name: str, order: Column) -> Column:
         return self.aggregate(name)
 
 
-def previous(value: Column) -> _Neighbour:
+def last_known(value: Column) -> _Nearest:
     """The last non-null ``value`` among the earlier rows of the group."""
-    return _Neighbour(value, look_ahead=False)
+    return _Nearest(value, look_ahead=False)
 
 
-def following(value: Column) -> _Neighbour:
+def next_known(value: Column) -> _Nearest:
     """The first non-null ``value`` among the later rows of the group."""
-    return _Neighbour(value, look_ahead=True)
+    return _Nearest(value, look_ahead=True)
 
 
 def total_before(value: Column) -> _Running:
     """The sum of ``value`` over the earlier rows of the group, 0 for the first."""
-    return _Running(value, F.sum, lambda within, beyond: within + F.coalesce(beyond, F.lit(0)), if_none=0)
+    return _Running(value, F.sum, lambda within, beyond: within + F.zeroifnull(beyond), if_none=0)
+
+
+def group_total(value: Column) -> _Running:
+    """The sum of ``value`` over the whole group."""
+    return _Running(value, F.sum, lambda within, beyond: F.coalesce(beyond, within), until=Window.unboundedFollowing)
 
 
 def least_before(value: Column) -> _Running:
@@ -80,6 +83,16 @@ def greatest_before(value: Column) -> _Running:
     return _Running(value, F.max, F.greatest)
 
 
+def at_start(value: Column | str) -> Column:
+    """An aggregate for :meth:`Sequences.runs`: the value of a run's first row."""
+    return F.min_by(value, "_place")
+
+
+def at_end(value: Column | str) -> Column:
+    """An aggregate for :meth:`Sequences.runs`: the value of a run's last row."""
+    return F.max_by(value, "_place")
+
+
 @dataclass(frozen=True)
 class Sequences:
     """Rows that are grouped and ordered, with hot groups cut into slices. Make one with :meth:`of`."""
@@ -91,113 +104,102 @@ class Sequences:
 
     @classmethod
     def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> "Sequences":
-        """Order the rows of each ``group`` by the non-null columns ``order``, ascending."""
-        fences = _sample_fences(rows, group, order)
-        if fences is None:
-            sliced = rows.withColumns({_IS_SPLIT: F.lit(False), _SLICE: F.lit(0)})
+        """Order the rows of each ``group`` by the non-null columns ``order``, ascending.
+
+        The rows are sampled now and read again later, so they must not change in between.
+        """
+        hot = HotKeys.sampled(rows, group, order)
+        if hot is None:
+            sliced = rows.selectExpr("*", "false AS _is_split", "0 AS _slice", "false AS _is_fence")
         else:
-            sliced = _cut_at(rows, *fences, group, order)
-        return cls(sliced, tuple(group), tuple(order), any_split=fences is not None)
+            sliced = _cut_at_fences(rows, hot, order)
+        return cls(sliced, tuple(group), tuple(order), any_split=hot is not None)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with their annotations."""
-        return self.sliced.drop(_IS_SPLIT, _SLICE)
+        return self.sliced.drop("_is_split", "_slice", "_is_fence")
 
     @property
     def slice_keys(self) -> list[str]:
         """The columns of ``sliced`` that identify a slice; the last one numbers a group's slices in order."""
-        return [*self.group, _IS_SPLIT, _SLICE]
+        return [*self.group, "_slice"]
 
     @property
     def slice_window(self) -> WindowSpec:
         """The window over the ordered rows of one slice."""
         return Window.partitionBy(*self.slice_keys).orderBy(*self.order)
 
-    def where(self, condition: Column) -> "Sequences":
-        """The subsequences of the rows that meet ``condition``; annotating them needs no new shuffle."""
-        return replace(self, sliced=self.sliced.where(condition))
+    def with_previous(self, *columns: str) -> "Sequences":
+        """Add ``before``, a struct of these columns of the preceding row, null for the first of a group.
 
-    def annotate(self, **lookups: _Neighbour | _Running) -> "Sequences":
-        """Add a column for each of :func:`previous`, :func:`following`, :func:`total_before` and the like."""
+        No two rows of a group may be equal in the order.
+        """
+        before = F.lag(F.struct(*columns)).over(self.slice_window)
+        if not self.any_split:
+            return replace(self, sliced=self.sliced.withColumn("before", before))
+        linked = (
+            self.sliced.selectExpr("*", "explode(if(_is_fence, array(0, 1), array(0))) AS _copy")
+            .withColumn("_slice", F.expr("_slice + _copy"))
+            .withColumn("before", before)
+        )
+        return replace(self, sliced=linked.where("_copy = 0").drop("_copy"))
+
+    def annotate(self, **lookups: _Nearest | _Running) -> "Sequences":
+        """Add a column for each of :func:`total_before`, :func:`last_known` and the like."""
         valued = self.sliced.withColumns({name: lookup.value for name, lookup in lookups.items()})
         within = valued.withColumns({name: lookup.over(name, self.slice_window) for name, lookup in lookups.items()})
         if not self.any_split:
             return replace(self, sliced=within)
 
-        order = F.struct(*self.order)
+        order, across_slices = F.struct(*self.order), Window.partitionBy(*self.group).orderBy("_slice")
+        beyond = F.struct(*[lookup.over(name, across_slices).alias(name) for name, lookup in lookups.items()])
+        # One row per part of a hot key, so this broadcast has the same bound as the table of hot keys.
         summaries = (
-            valued.where(_IS_SPLIT)
+            valued.where("_is_split")
             .groupBy(*self.slice_keys)
             .agg(*[lookup.summary(name, order).alias(name) for name, lookup in lookups.items()])
+            .select(*self.slice_keys, beyond.alias("_beyond"))
         )
-        across_slices = Window.partitionBy(*self.group).orderBy(_SLICE)
-        beyond = F.struct(*[lookup.over(name, across_slices).alias(name) for name, lookup in lookups.items()])
-        # One row per slice of a hot group, so the number of shares bounds this broadcast.
-        joined = within.join(F.broadcast(summaries.select(*self.slice_keys, beyond.alias("_beyond"))), self.slice_keys, "left")
         merged = {name: lookup.merge(F.col(name), F.col("_beyond")[name]) for name, lookup in lookups.items()}
+        joined = within.join(F.broadcast(summaries), self.slice_keys, "left")
         return replace(self, sliced=joined.withColumns(merged).drop("_beyond"))
 
-    def runs(self, starts: Column, **totals: tuple[Aggregate, Column]) -> DataFrame:
-        """One row per run of consecutive rows, with the group and the given totals.
+    def runs(self, starts: Column, keep: Column, **totals: tuple[Aggregate, Column | str]) -> DataFrame:
+        """One row, with the group and the given totals, per run of consecutive rows whose totals meet ``keep``.
 
-        ``starts`` is true for the first row of each run. A total is a pair of ``F.sum``, ``F.min``
-        or ``F.max`` and the value that it aggregates.
+        ``starts`` is true for the first row of each run. A total is a pair of an aggregate (``F.sum``,
+        ``F.min``, ``F.max``, :func:`at_start` or :func:`at_end`) and the value that it aggregates.
         """
         so_far = self.slice_window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         pieces = (
-            self.sliced.withColumn("_piece", F.count_if(starts).over(so_far))
+            self.sliced.withColumns({"_piece": F.count_if(starts).over(so_far), "_place": F.row_number().over(so_far)})
             .groupBy(*self.slice_keys, "_piece")
-            .agg(*[aggregate(value).alias(name) for name, (aggregate, value) in totals.items()])
+            .agg(
+                F.expr("_piece = 0 OR bool_or(_is_fence) AS _is_cut"),
+                *[aggregate(value).alias(name) for name, (aggregate, value) in totals.items()],
+            )
         )
-        if not self.any_split:
-            return pieces.select(*self.group, *totals)
-
-        # Piece 0 continues a run of an earlier slice. Only the two outer pieces of each slice meet
-        # those of other slices; the inner ones are whole runs and keep to a lane of their own.
-        piece = F.col("_piece")
-        is_inner = (piece > 0) & (piece < F.max(piece).over(Window.partitionBy(*self.slice_keys)))
-        in_lane = Window.partitionBy(*self.group, "_lane").orderBy(_SLICE, piece)
-        return (
-            pieces.withColumn("_lane", F.when(is_inner, F.col(_SLICE)).otherwise(-1))
-            .withColumn("_run", F.count_if(piece > 0).over(in_lane))
-            .groupBy(*self.group, "_lane", "_run")
-            .agg(*[aggregate(name).alias(name) for name, (aggregate, _) in totals.items()])
-            .select(*self.group, *totals)
-        )
-
-
-def _sample_fences(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, int] | None:
-    """Per hot group the sorted order values at which slices start, and the length of the longest list.
-
-    There is about one fence per share. They are fetched and handed back to Spark as a literal table,
-    so that every branch of a plan and every retried task cuts at the same places.
-    """
-    hot = HotKeys.sampled(rows, group)
-    if not hot.shares:
-        return None
-    spacing = min(_SAMPLED_PER_SLICE, hot.share_rows)
-    sampled = F.array_sort(F.collect_list(F.struct(*order)))
-    fences = (
-        rows.select(key_hash(group).alias("_key"), *order)
-        .where(f"_key IN ({', '.join(f'{key}L' for key in hot.shares)})")
-        .sample(spacing / hot.share_rows, seed=0)
-        .groupBy("_key")
-        .agg(F.filter(sampled, lambda _, place: place % spacing == spacing // 2).alias("_fences"))
-    )
-    fixed = fences.toArrow()
-    longest = max(map(len, fixed["_fences"]), default=0)
-    return (rows.sparkSession.createDataFrame(fixed, fences.schema), longest) if longest else None
-
-
-def _cut_at(rows: DataFrame, fences: DataFrame, longest: int, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Number each row's slice by the count of its group's fences up to it, found by binary search."""
-    sliced = (
-        rows.withColumn("_key", key_hash(group))
-        .join(F.broadcast(fences), "_key", "left")
-        .withColumns({_IS_SPLIT: F.isnotnull("_fences"), _SLICE: F.lit(0)})
-    )
-    for bit in reversed(range(longest.bit_length())):
-        passed = F.get("_fences", F.col(_SLICE) + (2**bit - 1)) <= F.struct(*order)
-        sliced = sliced.withColumn(_SLICE, F.col(_SLICE) + F.when(passed, 2**bit).otherwise(0))
-    return sliced.drop("_key", "_fences")
+        if self.any_split:
+            # Piece 0 continues a run of an earlier slice, and the piece with the fence may go on in a later
+            # one. Only these two meet the pieces of other slices; whole runs keep to a lane of their own.
+            in_lane = Window.partitionBy(*self.group, "_lane").orderBy("_slice", "_piece")
+            pieces = (
+                pieces.where(F.col("_is_cut") | keep)
+                .selectExpr("*", "if(_is_cut, -1, _slice) AS _lane", "_slice AS _place")
+                .withColumn("_run", F.expr("count_if(_piece > 0)").over(in_lane))
+                .groupBy(*self.group, "_lane", "_run")
+                .agg(*[aggregate(name).alias(name) for name, (aggregate, _) in totals.items()])
+            )
+        return pieces.where(keep).select(*self.group, *totals)
+
+
+def _cut_at_fences(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
+    """Number each row's slice by the count of its group's fences before it, found by binary search."""
+    own = f"struct({', '.join(order)})"
+    sliced = hot.attach(rows).selectExpr("*", "_parts IS NOT NULL AS _is_split", "0 AS _slice")
+    for bit in reversed(range((hot.most_parts - 1).bit_length())):
+        stride = f"if(get(_fences, _slice + {2**bit - 1}) < {own}, {2**bit}, 0)"
+        sliced = sliced.withColumn("_slice", F.expr(f"_slice + {stride}"))
+    is_fence = F.expr(f"_is_split AND get(_fences, _slice) <=> {own}")
+    return sliced.withColumn("_is_fence", is_fence).drop("_parts", "_fences")

@@ -9,7 +9,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgrid.functions.grid import whole_quotient
+from fleetgrid.functions.columns import whole_quotient
 from fleetgrid.operators.sequences import Sequences
 from fleetgrid.operators.tracks import TRACK_ORDER
 
@@ -42,7 +42,8 @@ def thin_tracks(points: DataFrame, track: Sequence[str], tolerance: float, piece
         .select(*piece_keys, F.size("path").alias("points"), kept_doc_ids("path").alias("kept"))
     )
     in_order = F.sort_array(F.collect_list(F.struct(*piece_keys[-2:], "kept")))
-    return pieces.groupBy(*track).agg(F.sum("points").alias("points"), F.flatten(in_order["kept"]).alias("kept_doc_ids"))
+    whole_tracks = pieces.groupBy(*track)
+    return whole_tracks.agg(F.sum("points").alias("points"), F.flatten(in_order["kept"]).alias("kept_doc_ids"))
 
 
 def _douglas_peucker(positions: np.ndarray, offsets: np.ndarray, tolerance: float) -> np.ndarray:
@@ -65,6 +66,7 @@ def _douglas_peucker(positions: np.ndarray, offsets: np.ndarray, tolerance: floa
         worst = np.maximum.reduceat(distance, starts)
         farthest = np.minimum.reduceat(np.where(distance == worst[segment], inner, len(positions)), starts)
         splits = worst > tolerance
-        keep[farthest[splits]] = True
-        first, last = np.concatenate([first[splits], farthest[splits]]), np.concatenate([farthest[splits], last[splits]])
+        middle = farthest[splits]
+        keep[middle] = True
+        first, last = np.concatenate([first[splits], middle]), np.concatenate([middle, last[splits]])
     return keep

@@ -7,6 +7,7 @@ sites matters here: no outlying town is overlooked, and the result can only impr
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgrid.functions.columns import double
 from fleetgrid.sources.scratch import stage
 
 Site = tuple[float, float]
@@ -28,25 +29,20 @@ def place_sites(squares: DataFrame, weight: str, sites: int, tolerance: float =
             break
         cost = centred_cost if len(new_means) == sites else None
         assigning, means = means, _add_farthest(squares, weight, new_means, sites)
-    site = F.get(_as_array(means), F.col("site_no"))
-    return squares.withColumn("site_no", _nearest(assigning)["site_no"]).select("*", site["x"].alias("site_x"), site["y"].alias("site_y"))
+    site = f"get({_as_array(means)}, site_no)"
+    assigned = squares.withColumn("site_no", _nearest(assigning)["site_no"])
+    return assigned.selectExpr("*", f"{site}.x AS site_x", f"{site}.y AS site_y")
 
 
-def _as_array(sites: list[Site]) -> Column:
-    listed = ", ".join(f"struct({x!r}D, {y!r}D)" for x, y in sites)
-    return F.expr(f"CAST(array({listed}) AS array<struct<x: double, y: double>>)")
+def _as_array(sites: list[Site]) -> str:
+    listed = ", ".join(f"struct({double(x)}, {double(y)})" for x, y in sites)
+    return f"CAST(array({listed}) AS array<struct<x: double, y: double>>)"
 
 
 def _nearest(sites: list[Site]) -> Column:
     """A struct of the squared ``distance`` to the nearest site and its ``site_no``."""
-    return F.array_min(
-        F.transform(
-            _as_array(sites),
-            lambda site, number: F.struct(
-                ((F.col("x") - site["x"]) ** 2 + (F.col("y") - site["y"]) ** 2).alias("distance"), number.alias("site_no")
-            ),
-        )
-    )
+    candidate = "struct(pow(x - site.x, 2) + pow(y - site.y, 2) AS distance, number AS site_no)"
+    return F.expr(f"array_min(transform({_as_array(sites)}, (site, number) -> {candidate}))")
 
 
 def _add_farthest(squares: DataFrame, weight: str, chosen: list[Site], sites: int) -> list[Site]:

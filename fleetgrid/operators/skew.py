@@ -1,65 +1,88 @@
-"""Finding the keys that hold too many rows for one task, and joining in spite of them."""
+"""Finding the keys that hold too many rows for one task, and joining in spite of them.
+
+A key is *hot* if it has more rows than a *share*: half of what a task of a shuffle would get if all
+keys were alike. A hot key is cut into *parts* of an eighth of a share, so that the tasks stay even
+although the shuffle deals the parts out by their hashes.
+"""
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgrid.session import shuffle_partitions
 from fleetgrid.sources.scratch import Staged, stage
 
+# The session setting for the number of rows up to which a key is never split.
 MIN_SHARE_SETTING = "spark.fleetgrid.minShareRows"
 
 _DEFAULT_MIN_SHARE_ROWS = 50_000
 _SHARES_PER_TASK = 2
-_MAX_SHARES = 65_536
-_SAMPLED_PER_MIN_SHARE = 200
+_MAX_SHARES = 8192
+_PARTS_PER_SHARE = 8
+_SAMPLED_PER_SHARE = 128
 _PAIRING_BLOCK_ROWS = 512
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys with more rows than one fair share of a shuffle.
+    """One row per hot key with its number of ``_parts``, of which no key has more than ``most_parts``.
 
-    ``shares`` maps the hash of each such key to the number of shares that its rows fill. A share is
-    at least one 65,536th of all rows, which bounds the size of the map whatever the size of the data.
+    All keys together have no more than about 65,536 parts, whatever the size of the data. The table is
+    therefore fetched and broadcast as a literal, so every branch of a plan and every retried task sees
+    the same one. It steers the balance of work, never a result.
     """
 
-    share_rows: int
-    shares: dict[int, int]
-
-    @classmethod
-    def sampled(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Estimate the hot keys from a sample. The estimate steers the balance of work, never a result."""
-        rate = min(1.0, _SAMPLED_PER_MIN_SHARE / min_share_rows(rows.sparkSession))
-        sample = rows.select(*keys).sample(rate, seed=0)
-        return cls._among(sample.groupBy(key_hash(keys).alias("key")).agg((F.count("*") / rate).alias("size")))
+    table: DataFrame
+    keys: tuple[str, ...]
+    most_parts: int
 
     @classmethod
-    def counted(cls, sizes: DataFrame, keys: Sequence[str], size: str) -> "HotKeys":
-        """The hot keys of a table that has one row per key with its number of rows."""
-        return cls._among(sizes.select(key_hash(keys).alias("key"), F.col(size).alias("size")))
+    def sampled(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> "HotKeys | None":
+        """Estimate the hot keys in one pass over ``rows``; None if there are none.
+
+        With ``order``, each also gets ``_fences``: the sorted order values of those of its rows that
+        cut it into parts.
+        """
+        spark = rows.sparkSession
+        rate = min(1.0, _SAMPLED_PER_SHARE / _share_rows(spark, 0))
+        sample = stage(rows.sample(rate, seed=0).select(_key_hash(keys), *order))
+        try:
+            in_sample = rate * _share_rows(spark, sample.rows / rate)
+            if sample.rows <= in_sample:
+                return None
+            # Thinned to a fixed number of rows per share, the whole sample has about a million rows at most.
+            per_share = min(_SAMPLED_PER_SHARE, in_sample)
+            per_part = math.ceil(per_share / _PARTS_PER_SHARE)
+            figures = [F.count("*").alias("_rows"), F.ceil(F.count("*") / per_part).alias("_parts")]
+            if order:
+                values = F.array_sort(F.collect_list(F.struct(*order)))
+                figures.append(F.filter(values, lambda _, k: (k > 0) & (k % per_part == 0)).alias("_fences"))
+            per_key = sample.frame.sample(per_share / in_sample, seed=1).groupBy("_key").agg(*figures)
+            return cls._fixed(per_key.where(F.col("_rows") > per_share).drop("_rows"), keys)
+        finally:
+            sample.discard()
 
     @classmethod
-    def _among(cls, sizes: DataFrame) -> "HotKeys":
-        least = min_share_rows(sizes.sparkSession)
-        all_shares = min(_SHARES_PER_TASK * shuffle_partitions(sizes.sparkSession), _MAX_SHARES)
-        share = sizes.select(F.greatest(F.ceil(F.sum("size") / all_shares), F.lit(least))).scalar()
-        hot = sizes.withColumn("share", share).where("size > share").collect()
-        return cls(hot[0].share if hot else least, {row.key: math.ceil(row.size / row.share) for row in hot})
-
-
-def min_share_rows(spark: SparkSession) -> int:
-    """The number of rows up to which a key is never split."""
-    return int(spark.conf.get(MIN_SHARE_SETTING, str(_DEFAULT_MIN_SHARE_ROWS)))
+    def counted(cls, sizes: DataFrame, keys: Sequence[str], size: str) -> "HotKeys | None":
+        """The hot keys of a table that has one row per key with its number of rows; None if there are none."""
+        share = _share_rows(sizes.sparkSession, sizes.select(F.zeroifnull(F.sum(size))).first()[0])
+        parts = F.ceil(F.col(size) * _PARTS_PER_SHARE / share).alias("_parts")
+        return cls._fixed(sizes.where(F.col(size) > share).select(_key_hash(keys), parts), keys)
 
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Add the columns of the table to the rows of hot keys, and nulls to all others."""
+        return rows.select("*", _key_hash(self.keys)).join(F.broadcast(self.table), "_key", "left").drop("_key")
 
-def key_hash(keys: Sequence[str]) -> Column:
-    """What identifies a hot key. A collision only causes an ordinary key to be split as well."""
-    return F.xxhash64(*keys)
+    @classmethod
+    def _fixed(cls, hot: DataFrame, keys: Sequence[str]) -> "HotKeys | None":
+        fetched = hot.toArrow()
+        if not fetched.num_rows:
+            return None
+        table = hot.sparkSession.createDataFrame(fetched, hot.schema)
+        return cls(table, tuple(keys), max(fetched["_parts"].to_pylist()))
 
 
 def lookup_join(
@@ -75,7 +98,15 @@ def lookup_join(
     if lookup.is_broadcastable:
         return rows.join(F.broadcast(lookup.frame), keys, how)
     hot = HotKeys.sampled(rows, keys) if key_size is None else HotKeys.counted(lookup.frame, keys, key_size)
-    return _salted_join(rows, lookup.frame, keys, how, hot) if hot.shares else rows.join(lookup.frame, keys, how)
+    if hot is None:
+        return rows.join(_never_broadcast(lookup.frame), keys, how)
+    return _salted_join(rows, lookup.frame, how, hot)
+
+
+def staged_join(left: Staged, right: Staged, keys: Sequence[str]) -> DataFrame:
+    """An inner :func:`lookup_join` in which the smaller table is the one looked up."""
+    smaller, larger = sorted([left, right], key=lambda table: table.memory_bytes)
+    return lookup_join(larger.frame, smaller, keys)
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
@@ -85,6 +116,11 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
     return lookup_join(rows, per_group, keys, key_size="_size").drop("_size")
 
 
+def crowded_devices(rows: DataFrame, limit: int) -> Staged:
+    """The devices with more than ``limit`` rows: too many to try each of them on each of their points."""
+    return stage(rows.groupBy("device").count().where(F.col("count") > limit).select("device"))
+
+
 def blocked_join(left: DataFrame, right: DataFrame, keys: Sequence[str], crowd: str, condition: Column) -> DataFrame:
     """Join two sides that both have many rows per key, keeping the pairs that meet ``condition``.
 
@@ -100,19 +136,35 @@ def blocked_join(left: DataFrame, right: DataFrame, keys: Sequence[str], crowd:
     return a.repartition(tasks, *keys).join(b.repartition(tasks, *keys), [*same_block, condition])
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot: HotKeys) -> DataFrame:
-    """Spread the rows of each hot key over its shares, and copy only that key's lookup rows to each.
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out before costly parsing if they come from too few files to keep all cores busy."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
 
-    The salt is taken from the input partition, which spreads even identical rows and, unlike a random
-    number, is the same when a lost task is run again.
-    """
-    shares = rows.sparkSession.createDataFrame(pa.table({"_key": list(hot.shares), "_shares": list(hot.shares.values())}))
-    share_count = F.coalesce("_shares", F.lit(1))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        with_shares = side.withColumn("_key", key_hash(keys)).join(F.broadcast(shares), "_key", "left")
-        return with_shares.select(*side.columns, salt.alias("_salt"))
+def _share_rows(spark: SparkSession, total_rows: float) -> int:
+    least = int(spark.conf.get(MIN_SHARE_SETTING, str(_DEFAULT_MIN_SHARE_ROWS)))
+    return max(least, math.ceil(total_rows / min(_SHARES_PER_TASK * shuffle_partitions(spark), _MAX_SHARES)))
+
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    """What identifies a hot key. A collision only causes an ordinary key to be split as well."""
+    return F.xxhash64(*keys).alias("_key")
+
+
+def _never_broadcast(rows: DataFrame) -> DataFrame:
+    """Overrule Spark, which would judge a table that was measured as too large by its compressed files."""
+    return rows.hint("merge")
+
 
-    spread = salted(rows, F.pmod(F.spark_partition_id(), share_count))
-    copied = salted(lookup, F.explode(F.sequence(F.lit(0), share_count - 1)))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+def _salted_join(rows: DataFrame, lookup: DataFrame, how: str, hot: HotKeys) -> DataFrame:
+    """Spread the rows of each hot key over its parts, and copy only that key's lookup rows to each.
+
+    The salt is a hash of the row and its input partition. That spreads even identical rows and,
+    unlike a random number, is the same when a lost task is run again.
+    """
+    parts = F.coalesce("_parts", F.lit(1))
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), parts)
+    salted = hot.attach(rows).select(*rows.columns, salt.alias("_salt"))
+    copied = hot.attach(lookup).select(*lookup.columns, F.explode(F.sequence(F.lit(0), parts - 1)).alias("_salt"))
+    return salted.join(_never_broadcast(copied), [*hot.keys, "_salt"], how).drop("_salt")

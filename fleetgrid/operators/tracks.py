@@ -1,15 +1,15 @@
-"""A device's timed points in order, and the trips, stays and visits that they form."""
+"""A device's timed points in order, and the legs, trips, stays and visits that they form."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgrid.functions.clock import seconds_between
-from fleetgrid.functions.geo import cell_id, great_circle_km, here, in_rectangle
+from fleetgrid.functions.geo import HERE, cell_id, great_circle_km, in_rectangle
 from fleetgrid.functions.positions import is_moving
 from fleetgrid.operators.rectangles import RectangleIndex
-from fleetgrid.operators.sequences import Sequences, following, previous
+from fleetgrid.operators.sequences import Sequences, at_end, at_start
 
 TRACK_ORDER = ("gps_time", "doc_id")
 TRIP_GAP_SECONDS = 600
@@ -20,56 +20,60 @@ def tracks(points: DataFrame, order: Sequence[str] = TRACK_ORDER) -> Sequences:
     return Sequences.of(points, ["device"], order)
 
 
+def legs(points: DataFrame, *columns: str) -> DataFrame:
+    """Each point with ``before``, a struct of these columns of its device's previous point, if there is one."""
+    return tracks(points).with_previous(*columns).rows
+
+
+def gap_seconds() -> Column:
+    """The time since the point ``before``."""
+    return seconds_between("before.gps_time", "gps_time")
+
+
 def trips(points: DataFrame, max_gap_seconds: int = TRIP_GAP_SECONDS) -> DataFrame:
     """The runs of at least two moving points without a longer gap than ``max_gap_seconds``.
 
     Standing points and those without a plausible speed are left out and do not end a trip. A trip has
     ``first_doc_id``, its times, ``points``, ``km``, ``top_kmh``, an ``origin`` and a ``destination``.
     """
-    moving = tracks(points.where(is_moving())).annotate(
-        before=previous(F.struct("gps_time", "lon", "lat")), next_time=following(F.col("gps_time"))
-    )
-    starts = F.isnull("before") | (seconds_between("before.gps_time", "gps_time") > max_gap_seconds)
-    ends = F.isnull("next_time") | (seconds_between("gps_time", "next_time") > max_gap_seconds)
+    moving = tracks(points.where(is_moving())).with_previous("gps_time", "lon", "lat")
+    starts = F.isnull("before") | (gap_seconds() > max_gap_seconds)
     runs = moving.runs(
         starts,
-        first_doc_id=(F.max, F.when(starts, F.col("doc_id"))),
-        started_at=(F.min, F.col("gps_time")),
-        ended_at=(F.max, F.col("gps_time")),
+        keep=F.col("points") >= 2,
+        first_doc_id=(at_start, "doc_id"),
+        started_at=(F.min, "gps_time"),
+        ended_at=(F.max, "gps_time"),
         points=(F.sum, F.lit(1)),
-        km=(F.sum, F.when(~starts, great_circle_km(F.col("before"), here()))),
-        top_kmh=(F.max, F.col("speed_kmh")),
-        from_lon=(F.max, F.when(starts, F.col("lon"))),
-        from_lat=(F.max, F.when(starts, F.col("lat"))),
-        to_lon=(F.max, F.when(ends, F.col("lon"))),
-        to_lat=(F.max, F.when(ends, F.col("lat"))),
+        km=(F.sum, F.when(~starts, great_circle_km("before"))),
+        top_kmh=(F.max, "speed_kmh"),
+        from_lon=(at_start, "lon"),
+        from_lat=(at_start, "lat"),
+        to_lon=(at_end, "lon"),
+        to_lat=(at_end, "lat"),
     )
-    return runs.where(F.col("points") >= 2).selectExpr(
+    return runs.selectExpr(
         *["first_doc_id", "device", "started_at", "ended_at", "points", "km", "top_kmh"],
         "struct(from_lon AS lon, from_lat AS lat) AS origin",
         "struct(to_lon AS lon, to_lat AS lat) AS destination",
     )
 
 
-def cell_tracks(points: DataFrame) -> Sequences:
-    """The tracks with each point's ``cell`` and the ``previous_cell``, that of the point before it."""
-    return tracks(points.withColumn("cell", cell_id())).annotate(previous_cell=previous(F.col("cell")))
-
-
-def visits(points: DataFrame) -> Sequences:
+def visits(points: DataFrame) -> DataFrame:
     """The first point of each run of consecutive points in one ``cell``, with the ``previous_cell``."""
-    return cell_tracks(points).where(~F.equal_null("cell", "previous_cell"))
+    linked = legs(points.withColumn("cell", cell_id()), "cell").withColumn("previous_cell", F.col("before.cell"))
+    return linked.where("NOT cell <=> previous_cell").drop("before")
 
 
-def cell_runs(points: DataFrame, order: Sequence[str], max_gap_seconds: int) -> DataFrame:
-    """The runs of consecutive points in one ``cell`` without a longer gap, with their times and ``points``."""
-    in_order = tracks(points.withColumn("cell", cell_id()), order).annotate(before=previous(F.struct("gps_time", "cell")))
-    starts = ~F.equal_null("cell", "before.cell") | (seconds_between("before.gps_time", "gps_time") > max_gap_seconds)
+def cell_runs(points: DataFrame, order: Sequence[str], min_seconds: int, max_gap_seconds: int) -> DataFrame:
+    """The runs of consecutive points in one ``cell`` that last ``min_seconds`` and have no longer gap."""
+    in_order = tracks(points.withColumn("cell", cell_id()), order).with_previous("gps_time", "cell")
     return in_order.runs(
-        starts,
-        cell=(F.max, F.col("cell")),
-        started_at=(F.min, F.col("gps_time")),
-        ended_at=(F.max, F.col("gps_time")),
+        starts=~F.equal_null("cell", "before.cell") | (gap_seconds() > max_gap_seconds),
+        keep=seconds_between("started_at", "ended_at") >= min_seconds,
+        cell=(F.max, "cell"),
+        started_at=(F.min, "gps_time"),
+        ended_at=(F.max, "gps_time"),
         points=(F.sum, F.lit(1)),
     )
 
@@ -80,13 +84,11 @@ def crossings(points: DataFrame, zones: RectangleIndex) -> DataFrame:
     A point enters the zones that hold it but not the point before, and leaves those that hold the
     point before but not it, so both are one lookup with the two positions swapped.
     """
-    both_ways = "stack(2, 'enter', struct(lon, lat), before, 'leave', before, struct(lon, lat))"
     probes = (
-        tracks(points)
-        .annotate(before=previous(here()))
-        .rows.where(~F.equal_null(here(), "before"))
-        .select("*", F.expr(both_ways).alias("crossing", "inside", "outside"))
+        legs(points, "lon", "lat")
+        .where(f"NOT {HERE} <=> before")
+        .selectExpr("*", f"stack(2, 'enter', {HERE}, before, 'leave', before, {HERE}) AS (crossing, inside, outside)")
         .withColumns({"lon": F.col("inside.lon"), "lat": F.col("inside.lat")})
     )
-    crossed = zones.containing(probes).where(F.isnull("outside") | ~in_rectangle(F.col("outside")))
+    crossed = zones.containing(probes).where(F.isnull("outside") | ~in_rectangle("outside"))
     return crossed.drop("before", "inside", "outside", "lon", "lat")

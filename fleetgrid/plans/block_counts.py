@@ -6,9 +6,18 @@ from pyspark.sql import functions as F
 from fleetgrid import schemas
 from fleetgrid.functions.grid import Steps
 from fleetgrid.functions.positions import ZeroRule, fault
-from fleetgrid.operators.blocks import BLOCK_COLUMNS, JSON_BRACKETS, Grids, decode_listings, occupied_blocks
+from fleetgrid.operators.blocks import (
+    BLOCK_COLUMNS,
+    JSON_BRACKETS,
+    Grids,
+    decode_listings,
+    listing_totals,
+    occupied_blocks,
+    unlistable,
+)
 from fleetgrid.operators.boxes import trimmed_boxes
 from fleetgrid.operators.fixes import flat_fixes, nested_fixes, points, rejects
+from fleetgrid.session import together
 from fleetgrid.sources.stores import Store
 from fleetgrid.sources.tables import Tables
 
@@ -57,8 +66,13 @@ def publish_block_counts(fixes: DataFrame, steps: Steps, rule: ZeroRule, target:
     """
     usable = points(fixes, rule)
     grids = Grids.around(usable, steps)
-    quarantine.replace(rejects(fixes, fault(rule)).unionByName(grids.unlistable(), allowMissingColumns=True))
-    return target.replace(grids.listings(grids.count(usable), JSON_BRACKETS).select("device", "blocks"))
+    set_aside = rejects(fixes, fault(rule)).unionByName(unlistable(grids.shapes.frame), allowMissingColumns=True)
+    documents, _ = together(
+        fixes.sparkSession,
+        lambda: target.replace(grids.listings(grids.count(usable), JSON_BRACKETS)),
+        lambda: quarantine.replace(set_aside),
+    )
+    return documents
 
 
 def block_count_nested(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,21 +85,14 @@ def block_count_nested(spark: SparkSession, data_dir: str) -> DataFrame:
         lon_step=TOWN_STEPS.lon,
         lat_step=TOWN_STEPS.lat,
     )
-    return decode_listings(documents)
+    return decode_listings(documents, JSON_BRACKETS)
 
 
 def block_count_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the flat collection's points per block, and list the stored documents with their totals."""
     source = Tables(spark, data_dir).store("device_data")
     target, quarantine = Store.scratch(spark, "block-counts"), Store.scratch(spark, "quarantine")
-    documents = count_flat_collection(spark, source, target, quarantine, TOWN_STEPS.lon, TOWN_STEPS.lat)
-    counts = F.regexp_extract_all("blocks", F.lit(r"\], (\d+)\]")).cast("array<bigint>")
-    return documents.withColumn("counts", counts).select(
-        "device",
-        "blocks",
-        F.size("counts").cast("long").alias("n_blocks"),
-        F.aggregate("counts", F.lit(0).cast("long"), lambda total, ct: total + ct).alias("counted"),
-    )
+    return listing_totals(count_flat_collection(spark, source, target, quarantine, TOWN_STEPS.lon, TOWN_STEPS.lat))
 
 
 def block_count_sparse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +108,7 @@ def block_count_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     usable = points(Tables(spark, data_dir).all_fixes())
     timeless_origin = [F.when(F.isnull("gps_time"), F.col(name)).alias(name) for name in ("source", "doc_id", "pos")]
     once = usable.select("device", "gps_time", "lon", "lat", *timeless_origin).distinct()
-    return Grids.around(usable, TOWN_STEPS).count(once).select(*BLOCK_COLUMNS)
+    return Grids.around(usable, TOWN_STEPS).occupied(once)
 
 
 def block_count_trimmed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,7 +63,7 @@ def plan_grid_sizes(usable: DataFrame, candidates: Sequence[tuple[float, float]]
             for number, (lon_step, lat_step) in enumerate(candidates, start=1)
         ]
     )
-    counts = [edge_count(F.col(f"lo_{axis}"), F.col(f"hi_{axis}"), F.col(f"{axis}_step")) for axis in ("lon", "lat")]
+    counts = [edge_count(axis, f"{axis}_step") for axis in ("lon", "lat")]
     size = F.when(F.least(*counts) == 0, 0).when(F.greatest(*counts) < _SATURATED_COUNT, F.try_multiply(*counts))
     sized = bounding_boxes(usable).select("*", F.inline(plans)).where("is_valid").withColumn("size", size)
     # A row of size 0 without a device keeps each plan in the result even if there are no points.
@@ -96,7 +96,7 @@ def block_profiles(usable: DataFrame, steps: Steps) -> DataFrame:
     grids = Grids.around(usable, steps)
     ct, counted = F.col("ct"), F.sum("ct")
     entropy = F.when(F.count("*") == 1, 0.0).otherwise(F.log2(counted) - F.sum(ct * F.log2(ct)) / counted)
-    usage = grids.count(usable).groupBy("device").agg(
+    usage = grids.occupied(usable).groupBy("device").agg(
         F.count("*").alias("occupied"),
         counted.alias("counted"),
         (F.max(ct) / counted).alias("top_share"),
@@ -106,6 +106,17 @@ def block_profiles(usable: DataFrame, steps: Steps) -> DataFrame:
     return sizes.join(usage, "device", "left").fillna(0, ["occupied", "counted"])
 
 
+def upload_device_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bounding box over which the main job lays each device's grid, with its number of points."""
+    return bounding_boxes(points(Tables(spark, data_dir).nested_fixes()))
+
+
+def device_grid_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lower corner of every block of each device's grid, without counts, for drawing grids on a map."""
+    grids = Grids.around(points(Tables(spark, data_dir).flat_fixes()), TOWN_STEPS)
+    return grids.all_blocks().select("device", "i", "j", "b_lon", "b_lat")
+
+
 def assign_points_to_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag each flat point with its block, and show which points the grid misses."""
     return point_blocks(points(Tables(spark, data_dir).flat_fixes()), TOWN_STEPS)

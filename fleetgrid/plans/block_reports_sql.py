@@ -1,10 +1,14 @@
 """The results of :mod:`fleetgrid.plans.block_reports` in plain SQL."""
 
 from fleetgrid.functions.grid import Steps
-from fleetgrid.plans.common_sql import BOXES, FLAT_POINTS, NESTED_POINTS, blocks
+from fleetgrid.plans.common_sql import BOX, BOXES, FLAT_POINTS, NESTED_POINTS, blocks
 
 _BLOCKS = f"{BOXES}, {blocks(Steps(0.02, 0.01))}"
 
+UPLOAD_DEVICE_BOXES = f"WITH {NESTED_POINTS} SELECT device, {BOX}, count(*) AS points FROM points GROUP BY device"
+
+DEVICE_GRID_BLOCKS = f"WITH {FLAT_POINTS}, {_BLOCKS} SELECT device, i, j, b_lon, b_lat FROM blocks"
+
 ASSIGN_POINTS_TO_BLOCKS = f"""
 WITH {FLAT_POINTS}, {_BLOCKS}
 SELECT doc_id, device, coalesce(i, -1) AS i, coalesce(j, -1) AS j,
@@ -36,7 +40,8 @@ plans AS (
 ),
 sizes AS (
     SELECT plans.*,
-           CAST(ceil((hi_lon - lo_lon) / lon_step) AS HUGEINT) * CAST(ceil((hi_lat - lo_lat) / lat_step) AS HUGEINT) AS size
+           CAST(ceil((hi_lon - lo_lon) / lon_step) AS HUGEINT)
+           * CAST(ceil((hi_lat - lo_lat) / lat_step) AS HUGEINT) AS size
     FROM plans LEFT JOIN boxes ON is_valid
 )
 SELECT plan_no, lon_step, lat_step, is_valid,
@@ -70,7 +75,8 @@ SELECT own.device, count(*) - 1 AS overlapping,
        count(*) FILTER (other.lo_lon >= own.lo_lon AND other.hi_lon <= own.hi_lon
                         AND other.lo_lat >= own.lo_lat AND other.hi_lat <= own.hi_lat) - 1 AS contained
 FROM boxes own JOIN boxes other
-    ON other.lo_lon <= own.hi_lon AND other.hi_lon >= own.lo_lon AND other.lo_lat <= own.hi_lat AND other.hi_lat >= own.lo_lat
+    ON other.lo_lon <= own.hi_lon AND other.hi_lon >= own.lo_lon
+    AND other.lo_lat <= own.hi_lat AND other.hi_lat >= own.lo_lat
 GROUP BY own.device
 """
 

@@ -45,7 +45,7 @@ TRACK = "WINDOW track AS (PARTITION BY device ORDER BY gps_time, doc_id, pos)"
 
 
 def blocks(steps: Steps, counted: str = "points") -> str:
-    """Given ``boxes``: ``lon_edges``, ``lat_edges``, ``hits`` of the points ``counted``, ``occupied`` and all ``blocks``."""
+    """From ``boxes``: the edges, the ``hits`` of the points ``counted``, the ``occupied`` and all ``blocks``."""
     lon_step, lat_step = f"CAST({steps.lon} AS DOUBLE)", f"CAST({steps.lat} AS DOUBLE)"
     return f"""
 numbered_boxes AS MATERIALIZED (SELECT *, row_number() OVER () AS box_no FROM boxes),

@@ -43,12 +43,11 @@ def trailing_week(summaries: DataFrame) -> DataFrame:
 
 def core_boxes(usable: DataFrame, tail: float) -> DataFrame:
     """Per device and axis the estimated median and the values that cut off the share ``tail`` at each end."""
-    quantiles = [F.percentile_approx(axis, [tail, 0.5, 1 - tail], _QUANTILE_ACCURACY).alias(axis) for axis in ("lon", "lat")]
-    return usable.groupBy("device").agg(F.count("*").alias("points"), *quantiles).select(
-        "device",
-        "points",
-        *[F.col(axis)[place].alias(f"{name}_{axis}") for axis in ("lon", "lat") for place, name in enumerate(("lo", "mid", "hi"))],
-    )
+    axes, shares = ("lon", "lat"), {"lo": tail, "mid": 0.5, "hi": 1 - tail}
+    quantiles = [F.percentile_approx(axis, list(shares.values()), _QUANTILE_ACCURACY).alias(axis) for axis in axes]
+    estimates = [f"{axis}[{place}] AS {name}_{axis}" for axis in axes for place, name in enumerate(shares)]
+    per_device = usable.groupBy("device").agg(F.count("*").alias("points"), *quantiles)
+    return per_device.selectExpr("device", "points", *estimates)
 
 
 def heavy_spots(usable: DataFrame, one_in: int) -> DataFrame:
@@ -97,8 +96,8 @@ def approx_heavy_spots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_nearest_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every device three others with similar counts per map cell, without comparing all pairs."""
-    counts = map_points(Tables(spark, data_dir).flat_fixes()).withColumns(square(CELL)).groupBy("device", "x", "y").count()
-    return nearest_profiles(counts, limit=3)
+    placed = map_points(Tables(spark, data_dir).flat_fixes()).withColumns(square(CELL))
+    return nearest_profiles(placed.groupBy("device", "x", "y").count(), limit=3)
 
 
 def sample_device_points(spark: SparkSession, data_dir: str) -> DataFrame:

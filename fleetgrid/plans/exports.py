@@ -3,16 +3,17 @@
 An export refuses a folder that exists before it writes anything, and never writes a placeholder line.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgrid import schemas
 from fleetgrid.functions.grid import Steps
 from fleetgrid.functions.positions import ZeroRule, fault
-from fleetgrid.functions.tuple_text import device_line, is_writable, pair_text
+from fleetgrid.functions.tuple_text import BOX_LAYOUT, POINT_LAYOUT, is_writable
 from fleetgrid.operators.blocks import axis_edges
 from fleetgrid.operators.boxes import CORNERS, bounding_boxes
 from fleetgrid.operators.fixes import flat_fixes, points, rejects
+from fleetgrid.session import together
 from fleetgrid.sources.folders import Folder
 from fleetgrid.sources.scratch import ScratchFolder
 from fleetgrid.sources.stores import Store
@@ -31,16 +32,18 @@ def export_points(source: Store, folder: Folder, quarantine: Store) -> None:
     """Write a line for each finite position other than (0, 0); all other rows go to ``quarantine``."""
     folder.require_absent()
     fixes = read_flat_fixes(folder.spark, source)
-    quarantine.replace(rejects(fixes, F.coalesce(fault(ZeroRule.EXACT), F.when(~is_writable(), "unwritable_device"))))
-    write_lines(points(fixes, ZeroRule.EXACT).where(is_writable()), device_line(_pair("lon", "lat")), folder)
+    together(folder.spark, lambda: write_point_lines(fixes, folder), lambda: quarantine.replace(unexported(fixes)))
 
 
 def export_boxes(source: Store, folder: Folder, target: Store, quarantine: Store) -> DataFrame:
     """Publish each device's bounding box, zeros kept, as the collection ``target`` and as text lines."""
     folder.require_absent()
     fixes = read_flat_fixes(folder.spark, source)
-    quarantine.replace(rejects(fixes, fault(ZeroRule.KEEP)))
-    stored = target.replace(boxes_with_zeros(fixes))
+    stored, _ = together(
+        folder.spark,
+        lambda: target.replace(boxes_with_zeros(fixes)),
+        lambda: quarantine.replace(rejects(fixes, fault(ZeroRule.KEEP))),
+    )
     write_box_lines(stored, folder)
     return stored
 
@@ -53,8 +56,11 @@ def export_axes(source: Store, folder: Folder, quarantine: Store, lon_step: floa
     steps = Steps(lon_step, lat_step)
     folder.require_absent()
     fixes = read_flat_fixes(folder.spark, source)
-    quarantine.replace(rejects(fixes, fault(ZeroRule.KEEP)))
-    write_lines(axis_edges(boxes_with_zeros(fixes), steps), F.to_json(F.struct("device", "lons", "lats")), folder)
+    together(
+        folder.spark,
+        lambda: write_lines(axis_edges(boxes_with_zeros(fixes), steps), F.to_json(F.struct("*")), folder),
+        lambda: quarantine.replace(rejects(fixes, fault(ZeroRule.KEEP))),
+    )
 
 
 def boxes_with_zeros(fixes: DataFrame) -> DataFrame:
@@ -62,10 +68,19 @@ def boxes_with_zeros(fixes: DataFrame) -> DataFrame:
     return bounding_boxes(points(fixes, ZeroRule.KEEP)).select("device", *CORNERS)
 
 
+def write_point_lines(fixes: DataFrame, folder: Folder) -> None:
+    """Write a line for each finite position other than (0, 0) whose device code a line can hold."""
+    write_lines(points(fixes, ZeroRule.EXACT).where(is_writable()), POINT_LAYOUT.line(), folder)
+
+
+def unexported(fixes: DataFrame) -> DataFrame:
+    """The fixes that :func:`write_point_lines` leaves out, with the reason."""
+    return rejects(fixes, F.coalesce(fault(ZeroRule.EXACT), F.when(~is_writable(), "unwritable_device")))
+
+
 def write_box_lines(boxes: DataFrame, folder: Folder) -> None:
     """Write a line for each box whose device code a line can hold."""
-    line = device_line(pair_text(_pair("lo_lon", "lo_lat"), _pair("hi_lon", "hi_lat")))
-    write_lines(boxes.where(is_writable()), line, folder)
+    write_lines(boxes.where(is_writable()), BOX_LAYOUT.line(), folder)
 
 
 def export_points_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +101,3 @@ def export_device_axes(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = ScratchFolder(spark, "axes")
     export_axes(Tables(spark, data_dir).store("device_data"), folder, Store.scratch(spark, "quarantine"))
     return spark.read.schema(AXES_SCHEMA).json(folder.path)
-
-
-def _pair(first: str, second: str) -> Column:
-    return pair_text(F.col(first), F.col(second))

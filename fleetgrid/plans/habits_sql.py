@@ -19,7 +19,8 @@ QUALIFY row_number() OVER (PARTITION BY device, period ORDER BY n_days DESC, ct
 FOOTPRINT_CHANGE = f"""
 WITH {FLAT_POINTS},
 cells AS (
-    SELECT device, count(*) FILTER (gps_time < TIMESTAMPTZ '2025-03-10 00:00:00+00') AS earlier, count(*) - earlier AS later
+    SELECT device, count(*) FILTER (gps_time < TIMESTAMPTZ '2025-03-10 00:00:00+00') AS earlier,
+           count(*) - earlier AS later
     FROM track_points GROUP BY device, x, y
 ),
 shares AS (

@@ -41,6 +41,7 @@ class DeviceBoxes:
         old = self.table.read().select("device", F.struct(*CORNERS, "points").alias("old"))
         widened = {name: (F.least if name.startswith("lo") else F.greatest)(name, f"old.{name}") for name in CORNERS}
         is_same_box = F.struct(*CORNERS) == F.col("old").dropFields("points")
+        change_kind = F.when(F.isnull("old"), "added").when(is_same_box, "updated").otherwise("regridded")
         return (
             bounding_boxes(new_points)
             .join(old, "device", "left")
@@ -50,7 +51,7 @@ class DeviceBoxes:
                 *CORNERS,
                 (F.col("points") + F.zeroifnull("old.points")).alias("points"),
                 F.lit(load).alias("last_load"),
-                F.when(F.isnull("old"), "added").when(is_same_box, "updated").otherwise("regridded").alias("change_kind"),
+                change_kind.alias("change_kind"),
             )
         )
 
@@ -87,7 +88,7 @@ class BlockCounts:
 
         if "regridded" in changed.measures["kinds"]:
             to_count = to_count.unionByName(of_kind(self._points.read(self._boxes.table.loads()), "regridded"))
-        blocks = Grids.over(changed.frame.select("device", *CORNERS), self._steps).count(to_count).select(*BLOCK_COLUMNS)
+        blocks = Grids.over(changed.frame.select("device", *CORNERS), self._steps).occupied(to_count)
         if "updated" in changed.measures["kinds"]:
             both = blocks.unionByName(of_kind(self.read().select(*BLOCK_COLUMNS), "updated"))
             blocks = both.groupBy("device", "i", "j", "b_lon", "b_lat").agg(F.sum("ct").alias("ct"))
@@ -98,8 +99,9 @@ class BlockCounts:
         """The current blocks, with what the newest load did to their device, or 'kept' if nothing."""
         loads = self._boxes.table.loads()
         change_kind = F.when(F.col("last_load").isin(loads[-1:]), F.col("change_kind")).otherwise("kept")
-        current = self._boxes.table.read().select("device", F.col("last_load").alias("load"), change_kind.alias("change_kind"))
-        return lookup_join(self._blocks.read(loads), stage(current), ["device", "load"]).select(*BLOCK_COLUMNS, "change_kind")
+        current = self._boxes.table.read().withColumns({"load": F.col("last_load"), "change_kind": change_kind})
+        versions = stage(current.select("device", "load", "change_kind"))
+        return lookup_join(self._blocks.read(loads), versions, ["device", "load"]).select(*BLOCK_COLUMNS, "change_kind")
 
 
 class DailyCounts:

@@ -1,18 +1,24 @@
 """The results of :mod:`fleetgrid.plans.ingest` in plain SQL."""
 
-from fleetgrid.plans.common_sql import ALL_POINTS, POINT_LINES
+from fleetgrid.plans.common_sql import ALL_POINTS, BOX_LINES, POINT_LINES
 
-IMPORT_POINT_FILES = rf"""
-WITH {POINT_LINES}
-SELECT file_path, line_no, status,
-       if(status = 'ok', device, NULL) AS device, if(status = 'ok', lon, NULL) AS lon, if(status = 'ok', lat, NULL) AS lat
+
+def _line_report(lines: str, *numbers: str) -> str:
+    values = ", ".join(f"if(status = 'ok', {name}, NULL) AS {name}" for name in ("device", *numbers))
+    return rf"""
+SELECT file_path, line_no, status, {values}
 FROM (
     SELECT *, CASE WHEN regexp_full_match(line, '[ \t\r]*') THEN 'blank'
                    WHEN NOT is_well_formed THEN 'broken'
                    WHEN device = '0000' THEN 'placeholder'
                    ELSE 'ok' END AS status
-    FROM point_lines
+    FROM {lines}
 )
 """
 
+
+IMPORT_POINT_FILES = f"WITH {POINT_LINES} {_line_report('point_lines', 'lon', 'lat')}"
+
+IMPORT_BOX_FILES = f"WITH {BOX_LINES} {_line_report('box_lines', 'lo_lon', 'lo_lat', 'hi_lon', 'hi_lat')}"
+
 FLATTEN_POINTS = f"WITH {ALL_POINTS} SELECT source, doc_id, pos, device, lon, lat, gps_time FROM points"

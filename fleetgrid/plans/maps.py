@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from fleetgrid.functions.clock import utc_hour, utc_weekday
 from fleetgrid.functions.geo import CELL, TILE, offsets_within, square, square_id, square_of_id
-from fleetgrid.functions.grid import whole_quotient
 from fleetgrid.functions.positions import is_moving
 from fleetgrid.operators.boxes import CORNERS
 from fleetgrid.operators.fixes import map_points, track_points
 from fleetgrid.operators.graphs import connected_components
 from fleetgrid.operators.nearest import latest_positions, nearest_positions
-from fleetgrid.operators.ranking import order_statistics
+from fleetgrid.operators.ranking import LOWER_MEDIAN, UPPER_MEDIAN, order_statistics
 from fleetgrid.operators.rectangles import RectangleIndex
 from fleetgrid.operators.siting import place_sites
 from fleetgrid.operators.skew import with_group_totals
@@ -46,13 +45,7 @@ def weekly_traffic(timed: DataFrame) -> DataFrame:
     usage = placed.groupBy(*keys).agg(
         F.count("*").alias("ct"), F.count_distinct("device").alias("devices"), F.count_if(is_moving()).alias("moving")
     )
-    middle = order_statistics(
-        placed.where(is_moving()),
-        keys,
-        "speed_kmh",
-        lower=lambda size: whole_quotient(size + 1, 2),
-        upper=lambda size: whole_quotient(size, 2) + 1,
-    )
+    middle = order_statistics(placed.where(is_moving()), keys, "speed_kmh", lower=LOWER_MEDIAN, upper=UPPER_MEDIAN)
     return usage.join(middle.selectExpr(*keys, "(lower + upper) / 2 AS median_kmh"), keys, "left")
 
 
@@ -90,17 +83,21 @@ def regions(usable: DataFrame, min_devices: int) -> DataFrame:
         F.col("node").alias("a"), square_id(F.col("x") + F.col("dx"), F.col("y") + F.col("dy")).alias("b")
     )
     touching = around.where("a < b").join(busy.selectExpr("node AS b"), "b", "semi")
-    labelled = busy.join(connected_components(touching), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = busy.join(connected_components(touching), "node", "left")
+    members = stage(labelled.withColumn("component", F.coalesce("component", "node"))).frame
     totals = with_group_totals(
-        stage(labelled).frame, ["component"], first=F.min("node"), region_cells=F.count("*"), region_points=F.sum("ct")
+        members, ["component"], first=F.min("node"), region_cells=F.count("*"), region_points=F.sum("ct")
     )
     return totals.select("x", "y", *square_of_id("first", "region_"), "region_cells", "region_points")
 
 
 def site_centres(zones: DataFrame) -> DataFrame:
     """The ``centre`` of each zone that is a site with an area on the map."""
-    is_on_map = "-180 <= lo_lon AND lo_lon < hi_lon AND hi_lon <= 180 AND -90 <= lo_lat AND lo_lat < hi_lat AND hi_lat <= 90"
-    sites = zones.where(F.col("zone_kind") == "site").where(is_on_map)
+    sites = (
+        zones.where("zone_kind = 'site'")
+        .where("-180 <= lo_lon AND lo_lon < hi_lon AND hi_lon <= 180")
+        .where("-90 <= lo_lat AND lo_lat < hi_lat AND hi_lat <= 90")
+    )
     return sites.selectExpr("zone_id", "struct((lo_lon + hi_lon) / 2 AS lon, (lo_lat + hi_lat) / 2 AS lat) AS centre")
 
 

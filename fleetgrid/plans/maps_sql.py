@@ -6,7 +6,8 @@ _CELLS = "cells AS (SELECT x, y, count(*) AS ct, count(DISTINCT device) AS devic
 
 FLEET_HEATMAP_PYRAMID = f"""
 WITH {ALL_POINTS}
-SELECT CAST(zoom AS INTEGER) AS zoom, CAST(floor(x / 2 ** zoom) AS BIGINT) AS x, CAST(floor(y / 2 ** zoom) AS BIGINT) AS y,
+SELECT CAST(zoom AS INTEGER) AS zoom,
+       CAST(floor(x / 2 ** zoom) AS BIGINT) AS x, CAST(floor(y / 2 ** zoom) AS BIGINT) AS y,
        count(*) AS ct, count(DISTINCT device) AS devices
 FROM (SELECT *, unnest(range(7)) AS zoom FROM map_points)
 GROUP BY ALL
@@ -26,7 +27,8 @@ HOTSPOT_SCORES = f"""
 WITH {FLAT_POINTS}, {_CELLS},
 near AS (
     SELECT own.x, own.y, own.devices, count(*) AS near_cells, CAST(sum(other.devices) AS BIGINT) AS near_sum
-    FROM cells own JOIN cells other ON other.x BETWEEN own.x - 1 AND own.x + 1 AND other.y BETWEEN own.y - 1 AND own.y + 1
+    FROM cells own JOIN cells other
+        ON other.x BETWEEN own.x - 1 AND own.x + 1 AND other.y BETWEEN own.y - 1 AND own.y + 1
     GROUP BY ALL
 )
 SELECT x, y, devices, near_cells, near_sum,
@@ -39,7 +41,8 @@ FROM (SELECT *, count(*) OVER () AS n, avg(devices) OVER () AS m, stddev_pop(dev
 ZONE_POINT_COUNTS = f"""
 WITH {FLAT_POINTS},
 held AS (
-    SELECT zone_id, device FROM map_zones JOIN map_points ON lo_lon <= lon AND lon < hi_lon AND lo_lat <= lat AND lat < hi_lat
+    SELECT zone_id, device FROM map_zones JOIN map_points
+        ON lo_lon <= lon AND lon < hi_lon AND lo_lat <= lat AND lat < hi_lat
     WHERE NOT isnan(hi_lon) AND NOT isnan(hi_lat)
 )
 SELECT zone_id, count(device) AS ct, count(DISTINCT device) AS devices
@@ -79,7 +82,8 @@ distances AS (
     SELECT zone_id, device, CAST(floor({km("site_lon", "site_lat", "lon", "lat")} * 1000 + 0.5) AS BIGINT) AS metres
     FROM sites JOIN positions ON lat BETWEEN site_lat - 1 AND site_lat + 1
 )
-SELECT zone_id, CAST(row_number() OVER (PARTITION BY zone_id ORDER BY metres, device) AS INTEGER) AS place, device, metres
+SELECT zone_id, CAST(row_number() OVER (PARTITION BY zone_id ORDER BY metres, device) AS INTEGER) AS place,
+       device, metres
 FROM distances
 WHERE metres <= 50000
 QUALIFY place <= 3

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgrid.functions.clock import HOUR, MICROS_PER_SECOND, micros_between, seconds_between, utc_date
-from fleetgrid.functions.geo import CELL, cell_id, great_circle_km, here, square, square_of_id
+from fleetgrid.functions.geo import CELL, cell_id, great_circle_km, square, square_of_id
 from fleetgrid.functions.positions import is_map_point, names_device
 from fleetgrid.operators.fixes import distinct_points, track_points
-from fleetgrid.operators.sequences import following, previous
+from fleetgrid.operators.sequences import last_known, next_known
 from fleetgrid.operators.simplify import thin_tracks
-from fleetgrid.operators.tracks import TRACK_ORDER, cell_runs, tracks, trips
+from fleetgrid.operators.tracks import TRACK_ORDER, cell_runs, gap_seconds, legs, tracks, trips
 from fleetgrid.sources.scratch import stage
 from fleetgrid.sources.tables import Tables
 
@@ -19,24 +19,26 @@ OFF_AFTER_SECONDS = 12 * HOUR
 
 def dwell_times(timed: DataFrame, off_after_seconds: int = OFF_AFTER_SECONDS) -> DataFrame:
     """Per device and cell its points, its visits, and the time from these points to the next ones."""
-    linked = tracks(timed.withColumn("cell", cell_id())).annotate(
-        previous_cell=previous(F.col("cell")), next_time=following(F.col("gps_time"))
+    # A leg credits its point and a possible visit to the cell in which it ends, and its time to the one it starts in.
+    credited = (
+        legs(timed.withColumn("cell", cell_id()), "gps_time", "cell")
+        .withColumn("gap", micros_between("before.gps_time", "gps_time"))
+        .selectExpr("*", f"if(gap <= {off_after_seconds * MICROS_PER_SECOND}, gap, 0) AS dwell")
+        .selectExpr("device", "stack(2, cell, 1, 0L, NOT cell <=> before.cell, before.cell, 0, dwell, false)")
+        .toDF("device", "cell", "points", "dwell", "is_visit")
     )
-    gap = micros_between("gps_time", "next_time")
-    dwell = F.when(gap <= off_after_seconds * MICROS_PER_SECOND, gap).otherwise(0)
-    per_cell = linked.rows.groupBy("device", "cell").agg(
-        F.count("*").alias("ct"),
-        (F.sum(dwell) / MICROS_PER_SECOND).alias("dwell_seconds"),
-        F.count_if(~F.equal_null("cell", "previous_cell")).alias("visits"),
+    per_cell = credited.where("cell IS NOT NULL").groupBy("device", "cell").agg(
+        F.sum("points").alias("ct"),
+        (F.sum("dwell") / MICROS_PER_SECOND).alias("dwell_seconds"),
+        F.count_if("is_visit").alias("visits"),
     )
     return per_cell.select("device", *square_of_id("cell"), "ct", "dwell_seconds", "visits")
 
 
 def stays(timed: DataFrame, min_seconds: int, off_after_seconds: int = OFF_AFTER_SECONDS) -> DataFrame:
     """The periods of at least ``min_seconds`` in which a device kept reporting from one cell."""
-    runs = cell_runs(timed, [*TRACK_ORDER, "pos"], off_after_seconds)
-    long_runs = runs.where(seconds_between("started_at", "ended_at") >= min_seconds)
-    return long_runs.select("device", "started_at", "ended_at", *square_of_id("cell"), "points")
+    runs = cell_runs(timed, [*TRACK_ORDER, "pos"], min_seconds, off_after_seconds)
+    return runs.select("device", "started_at", "ended_at", *square_of_id("cell"), "points")
 
 
 def flows(trip_rows: DataFrame) -> DataFrame:
@@ -44,7 +46,7 @@ def flows(trip_rows: DataFrame) -> DataFrame:
     ends = [
         index.alias(f"{end}_{axis}")
         for end, position in (("from", "origin"), ("to", "destination"))
-        for axis, index in square(CELL, F.col(position)).items()
+        for axis, index in square(CELL, position).items()
     ]
     return trip_rows.groupBy(*ends).agg(
         F.count("*").alias("trips"),
@@ -55,10 +57,10 @@ def flows(trip_rows: DataFrame) -> DataFrame:
 
 def mileage(timed: DataFrame, top_kmh: float = 250, slack_km: float = 1) -> DataFrame:
     """Per device and date the length of the legs that end on it; legs too fast to be real are ``jumps``."""
-    legs = tracks(timed).annotate(before=previous(F.struct("gps_time", "lon", "lat"))).rows
-    is_jump = F.col("leg_km") > slack_km + top_kmh * (seconds_between("before.gps_time", "gps_time") / HOUR)
+    is_jump = F.col("leg_km") > slack_km + top_kmh * (gap_seconds() / HOUR)
     return (
-        legs.withColumn("leg_km", great_circle_km(F.col("before"), here()))
+        legs(timed, "gps_time", "lon", "lat")
+        .withColumn("leg_km", great_circle_km("before"))
         .groupBy("device", utc_date("gps_time").alias("fix_date"))
         .agg(
             F.count("*").alias("points"),
@@ -74,21 +76,38 @@ def spikes(timed: DataFrame, away_km: float = 10, back_km: float = 5) -> DataFra
     Resent copies are removed first, since a copy would vouch for its original.
     """
     once = stage(distinct_points(timed)).frame
-    before, after = F.col("before"), F.col("after")
+    measured = legs(once, "doc_id", "lon", "lat").withColumn("km", great_circle_km("before"))
+    both_ends = "stack(2, doc_id, true, before.lon, before.lat, before.doc_id, false, lon, lat)"
+    # Long legs are rare, and a spike is where one of them ends and the next begins.
     return (
-        tracks(once)
-        .annotate(before=previous(here()), after=following(here()))
-        .rows.withColumns({"km_before": great_circle_km(before, here()), "km_after": great_circle_km(here(), after)})
-        .where((F.col("km_before") > away_km) & (F.col("km_after") > away_km) & (great_circle_km(before, after) < back_km))
-        .select("doc_id", "device", "km_before", "km_after")
+        measured.where(F.col("km") > away_km)
+        .selectExpr("device", "km", f"{both_ends} AS (doc_id, arrives, lon, lat)")
+        .groupBy("doc_id", "device")
+        .agg(
+            F.expr("max(struct(km, lon, lat)) FILTER (WHERE arrives) AS before"),
+            F.expr("max(struct(km, lon, lat)) FILTER (WHERE NOT arrives) AS after"),
+        )
+        .where(great_circle_km("before", "after") < back_km)
+        .selectExpr("doc_id", "device", "before.km AS km_before", "after.km AS km_after")
+    )
+
+
+def silences(timed: DataFrame, min_seconds: int = OFF_AFTER_SECONDS) -> DataFrame:
+    """The gaps of more than ``min_seconds`` between two points of a device, with how far it moved meanwhile."""
+    long_gaps = legs(timed, "gps_time", "lon", "lat").where(gap_seconds() > min_seconds)
+    return long_gaps.select(
+        "device",
+        F.col("before.gps_time").alias("silent_from"),
+        F.col("gps_time").alias("silent_until"),
+        great_circle_km("before").alias("km"),
     )
 
 
 def interpolate_lost(fixes: DataFrame, max_span_seconds: int) -> DataFrame:
     """Each timed fix without a usable position, placed between the good points around it if they are close in time."""
     timed = fixes.where(names_device() & F.isnotnull("gps_time"))
-    good = F.when(is_map_point(), F.struct("gps_time", "lon", "lat"))
-    framed = tracks(timed.withColumn("good", good)).annotate(before=previous(F.col("good")), after=following(F.col("good")))
+    marked = timed.withColumn("good", F.when(is_map_point(), F.struct("gps_time", "lon", "lat")))
+    framed = tracks(marked).annotate(before=last_known(F.col("good")), after=next_known(F.col("good")))
     span = micros_between("before.gps_time", "after.gps_time")
     repaired = F.coalesce(span <= max_span_seconds * MICROS_PER_SECOND, F.lit(False))
     progress = F.zeroifnull(F.try_divide(micros_between("before.gps_time", "gps_time"), span))
@@ -129,6 +148,11 @@ def position_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spikes(track_points(Tables(spark, data_dir).flat_fixes()))
 
 
+def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each tracker was silent for over twelve hours, and how far its vehicle moved in that time."""
+    return silences(track_points(Tables(spark, data_dir).flat_fixes()))
+
+
 def repair_lost_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate positions for fixes with zero or missing coordinates instead of dropping them."""
     return interpolate_lost(Tables(spark, data_dir).flat_fixes(), max_span_seconds=1800)

@@ -57,7 +57,8 @@ GROUP BY ALL
 DAILY_DISTANCE = f"""
 WITH {FLAT_POINTS},
 legs AS (
-    SELECT *, {_LEG_KM} AS leg_km, 1 + 250 * (micros - lag(micros) OVER track) / 3600e6 AS limit_km FROM track_points {TRACK}
+    SELECT *, {_LEG_KM} AS leg_km, 1 + 250 * (micros - lag(micros) OVER track) / 3600e6 AS limit_km
+    FROM track_points {TRACK}
 )
 SELECT device, CAST(gps_time AS DATE) AS fix_date, count(*) AS points, count(*) FILTER (leg_km > limit_km) AS jumps,
        coalesce(sum(leg_km) FILTER (leg_km <= limit_km), 0) AS km
@@ -65,6 +66,13 @@ FROM legs
 GROUP BY ALL
 """
 
+REPORTING_GAPS = f"""
+WITH {FLAT_POINTS}
+SELECT device, lag(gps_time) OVER track AS silent_from, gps_time AS silent_until, {_LEG_KM} AS km
+FROM track_points {TRACK}
+QUALIFY silent_until > silent_from + INTERVAL 12 HOURS
+"""
+
 POSITION_SPIKES = f"""
 WITH {FLAT_POINTS},
 once AS (SELECT * FROM track_points QUALIFY doc_id = min(doc_id) OVER (PARTITION BY device, gps_time, lon, lat))
@@ -79,7 +87,8 @@ REPAIR_LOST_POSITIONS = f"""
 WITH {FLAT_POINTS},
 timed AS (
     SELECT *, epoch_us(gps_time) AS micros,
-           if(doc_id IN (SELECT doc_id FROM track_points), struct_pack(micros := epoch_us(gps_time), lon, lat), NULL) AS good
+           if(doc_id IN (SELECT doc_id FROM track_points),
+              struct_pack(micros := epoch_us(gps_time), lon, lat), NULL) AS good
     FROM fixes WHERE source = 'flat' AND device <> '0000' AND gps_time IS NOT NULL
 ),
 framed AS (

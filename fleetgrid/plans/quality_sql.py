@@ -2,7 +2,9 @@
 
 from fleetgrid.plans.common_sql import ALL_POINTS, BOX, FAULT, FIXES, FLAT_POINTS
 
-QUARANTINE_BAD_FIXES = f"WITH {FIXES} SELECT source, doc_id, pos, device, {FAULT} AS reason FROM fixes WHERE reason IS NOT NULL"
+QUARANTINE_BAD_FIXES = f"""
+WITH {FIXES} SELECT source, doc_id, pos, device, {FAULT} AS reason FROM fixes WHERE reason IS NOT NULL
+"""
 
 ZERO_RULE_COMPARISON = f"""
 WITH {FLAT_POINTS},

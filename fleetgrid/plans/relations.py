@@ -2,17 +2,18 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetgrid.functions.clock import period_number, period_start
 from fleetgrid.functions.geo import CELL, SPOT, square
 from fleetgrid.operators.fixes import map_points, track_points
 from fleetgrid.operators.graphs import connected_components
-from fleetgrid.operators.overlap import repeated_meetings, shared_squares, similar_footprints
+from fleetgrid.operators.overlap import repeated_meetings, shared_squares, similar_footprints, staged_pairs
 from fleetgrid.operators.ownership import current_bindings, friendships, with_owner
-from fleetgrid.operators.skew import lookup_join, with_group_totals
-from fleetgrid.sources.scratch import stage
+from fleetgrid.operators.skew import lookup_join, staged_join, with_group_totals
+from fleetgrid.session import together
+from fleetgrid.sources.scratch import Staged, stage
 from fleetgrid.sources.tables import Tables
 
 
@@ -24,10 +25,9 @@ def device_cells(usable: DataFrame) -> DataFrame:
 def counts_per_user(timed: DataFrame, owners: DataFrame) -> DataFrame:
     """Per user and cell the points of the devices that the user owned at the time of each point."""
     placed = timed.withColumns(square(CELL)).select("doc_id", "device", "gps_time", "x", "y")
-    return (
-        with_owner(placed, owners)
-        .groupBy("user_id", "x", "y")
-        .agg(F.count("*").alias("ct"), F.count_distinct("device").alias("devices"), F.max("gps_time").alias("last_seen"))
+    per_cell = with_owner(placed, owners).groupBy("user_id", "x", "y")
+    return per_cell.agg(
+        F.count("*").alias("ct"), F.count_distinct("device").alias("devices"), F.max("gps_time").alias("last_seen")
     )
 
 
@@ -52,15 +52,16 @@ def companions(timed: DataFrame, slot_seconds: int, min_slots: int) -> DataFrame
 
 def cells_of_friends(usable: DataFrame, owners: DataFrame, links: DataFrame) -> DataFrame:
     """Per pair of friends the cells of the trackers that each has now, and how many of them both have."""
-    per_user = lookup_join(device_cells(usable), stage(current_bindings(owners)), ["device"])
-    footprints = stage(per_user.selectExpr("user_id AS holder", "x", "y").distinct())
-    sizes = stage(footprints.frame.groupBy("holder").count())
-    pairs = friendships(links)
+    footprints, parts = _user_footprints(usable, owners)
+    pairs = friendships(links).toDF("user_a", "user_b")
     for side in "ab":
-        sized = lookup_join(pairs.withColumn("holder", F.col(side)), sizes, ["holder"])
-        pairs = sized.drop("holder").withColumnRenamed("count", f"size_{side}")
-    return shared_squares(stage(pairs).frame, footprints).selectExpr(
-        "a AS user_a", "b AS user_b", "size_a AS cells_a", "size_b AS cells_b", "shared"
+        joined = lookup_join(pairs.withColumn("user_id", F.col(f"user_{side}")), parts, ["user_id"]).drop("user_id")
+        pairs = joined.withColumnsRenamed({"holder": side, "size": f"size_{side}", "cells": f"cells_{side}"})
+    overlaps = shared_squares(staged_pairs(pairs.select("a", "b", "size_a", "size_b")), footprints)
+    return (
+        lookup_join(pairs, stage(overlaps.select("a", "b", "shared")), ["a", "b"], "left")
+        .groupBy("user_a", "user_b", "cells_a", "cells_b")
+        .agg(F.zeroifnull(F.sum("shared")).alias("shared"))
     )
 
 
@@ -101,3 +102,30 @@ def friend_circles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group app users into circles connected by friendship, with the number of trackers in each."""
     tables = Tables(spark, data_dir)
     return circles(tables.read("friend_links"), tables.read("device_owners"))
+
+
+def _user_footprints(usable: DataFrame, owners: DataFrame) -> tuple[Staged, Staged]:
+    """Each user's cells as up to two disjoint footprints, and the table of these parts by ``user_id``.
+
+    One part is the footprint of the user's most widely shared tracker, which is stored only once
+    however many users have that tracker. The other is what the user's remaining trackers add to it.
+    """
+
+    def with_main_device() -> Staged:
+        bindings = with_group_totals(current_bindings(owners), ["device"], users=F.count("*"))
+        return stage(with_group_totals(bindings, ["user_id"], main=F.expr("max_by(device, struct(users, device))")))
+
+    cells, bindings = together(usable.sparkSession, lambda: stage(device_cells(usable)), with_main_device)
+    further = stage(bindings.frame.where("device != main"))
+    candidates = staged_join(cells, further, ["device"]).selectExpr("user_id", "main AS device", "x", "y")
+    added = lookup_join(candidates, cells, ["device", "x", "y"], "anti")
+    footprints = stage(
+        cells.frame.selectExpr("concat('device ', device) AS holder", "x", "y").unionByName(
+            added.selectExpr("concat('user ', user_id) AS holder", "x", "y").distinct()
+        )
+    )
+    holders = "explode(array(concat('device ', main), concat('user ', user_id))) AS holder"
+    named = bindings.frame.where("device = main").selectExpr("user_id", holders)
+    sizes = stage(footprints.frame.groupBy("holder").agg(F.count("*").alias("size")))
+    parts = lookup_join(named, sizes, ["holder"]).withColumn("cells", F.sum("size").over(Window.partitionBy("user_id")))
+    return footprints, stage(parts)

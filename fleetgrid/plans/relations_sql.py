@@ -14,7 +14,9 @@ owned AS (
     WHERE user_id IS NOT NULL AND bound_at <= gps_time AND (unbound_at IS NULL OR unbound_at > gps_time)
     QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY bound_at DESC, binding_id DESC) = 1
 )
-SELECT user_id, x, y, count(*) AS ct, count(DISTINCT device) AS devices, max(gps_time) AS last_seen FROM owned GROUP BY ALL
+SELECT user_id, x, y, count(*) AS ct, count(DISTINCT device) AS devices, max(gps_time) AS last_seen
+FROM owned
+GROUP BY ALL
 """
 
 SIMILAR_DEVICES = f"""
@@ -34,7 +36,8 @@ SELECT *, shared / combined AS similarity FROM pairs WHERE 5 * shared >= 3 * com
 COLOCATED_DEVICES = f"""
 WITH {FLAT_POINTS},
 sightings AS (
-    SELECT DISTINCT device, floor(lon * 1000) AS x, floor(lat * 1000) AS y, to_timestamp(floor(micros / 600e6) * 600) AS slot
+    SELECT DISTINCT device, floor(lon * 1000) AS x, floor(lat * 1000) AS y,
+           to_timestamp(floor(micros / 600e6) * 600) AS slot
     FROM track_points
 )
 SELECT a.device AS device_a, b.device AS device_b, count(DISTINCT slot) AS slots,

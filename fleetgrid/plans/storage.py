@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgrid.functions.clock import HOUR, period_number, period_start
-from fleetgrid.functions.grid import whole_quotient
-from fleetgrid.functions.positions import ZeroRule, entry_position, fault, has_position, names_device
-from fleetgrid.operators.fixes import map_points, rejects, timed_points
+from fleetgrid.functions.columns import whole_quotient
+from fleetgrid.functions.positions import ZeroRule, entry_points, entry_positions, fault, has_position, names_device
+from fleetgrid.operators.fixes import map_points, points, rejects, timed_points
 from fleetgrid.operators.sequences import Sequences, total_before
 from fleetgrid.operators.skew import lookup_join
+from fleetgrid.session import together
 from fleetgrid.sources.folders import Folder, marking_writer
 from fleetgrid.sources.scratch import ScratchFolder, Staged, stage
 from fleetgrid.sources.stores import Store
@@ -20,6 +21,7 @@ from fleetgrid.sources.tables import Tables
 LOOKED_UP_DEVICE = "990100004102563"
 CITY_CENTRE = {"lo_lon": 12.38, "lo_lat": 18.24, "hi_lon": 12.46, "hi_lat": 18.31}
 RETIRED_BEFORE = datetime(2025, 3, 17, tzinfo=UTC)
+PAGE_POINTS = 1000
 
 AREA_DEGREES = 4
 _AREA_STORE_SCHEMA = "doc_id bigint, device string, lon double, lat double, gps_time timestamp, area_x int, area_y int"
@@ -31,13 +33,11 @@ def positions_of(fixes: DataFrame, device: str) -> DataFrame:
     return found.select("source", "doc_id", "pos", "lon", "lat", "gps_time")
 
 
-def history_pages(uploads: DataFrame, page_size: int) -> DataFrame:
-    """Each device's points in the order of its uploads, cut into pages of ``page_size``.
+def history_pages(lists: DataFrame, page_size: int) -> DataFrame:
+    """Concatenate each device's lists of ``points`` in the order of ``doc_id``, in pages of ``page_size``.
 
-    The lists are never exploded: a running total gives each upload's offset, at which it is sliced.
+    The lists are never exploded: a running total gives each list's offset, at which it is sliced.
     """
-    listed = F.filter(F.transform("data", entry_position), lambda position: has_position(position=position))
-    lists = uploads.select(F.col("devicecode").alias("device"), "doc_id", listed.alias("points")).where(names_device())
     size, offset, page_no = F.array_size("points"), F.col("offset"), F.col("page_no")
     placed = Sequences.of(lists, ["device"], ["doc_id"]).annotate(offset=total_before(size)).rows.where(size > 0)
 
@@ -57,7 +57,7 @@ def pack_by_hour(fixes: DataFrame, target: Store, quarantine: Store) -> DataFram
 
     A document takes the smallest ``doc_id`` and the latest ``received_at`` of its fixes.
     """
-    quarantine.replace(rejects(fixes, F.coalesce(fault(), F.when(F.isnull("gps_time"), "no_clock"))))
+    set_aside = rejects(fixes, F.coalesce(fault(), F.when(F.isnull("gps_time"), "no_clock")))
     in_order = F.sort_array(F.collect_list(F.struct("gps_time", "doc_id", "coordinates", "speed_kmh")))
     data = F.transform(
         in_order,
@@ -72,8 +72,10 @@ def pack_by_hour(fixes: DataFrame, target: Store, quarantine: Store) -> DataFram
         .withColumn("hour", period_number("gps_time", HOUR))
         .groupBy("device", "hour")
         .agg(F.min("doc_id").alias("doc_id"), data.alias("data"), F.max("received_at").alias("received_at"))
+        .selectExpr("doc_id", "device AS devicecode", "data", "received_at")
     )
-    return target.replace(documents.select("doc_id", F.col("device").alias("devicecode"), "data", "received_at"))
+    stored, _ = together(fixes.sparkSession, lambda: target.replace(documents), lambda: quarantine.replace(set_aside))
+    return stored
 
 
 def write_area_store(usable: DataFrame, folder: Folder) -> None:
@@ -140,7 +142,15 @@ def device_lookup(spark: SparkSession, data_dir: str, device: str = LOOKED_UP_DE
 
 def device_point_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Concatenate each device's uploads into one history, in pages of 1000 so that none outgrows a document."""
-    return history_pages(Tables(spark, data_dir).read("location_data"), page_size=1000)
+    uploads = Tables(spark, data_dir).read("location_data").where(names_device("devicecode"))
+    lists = uploads.select(F.col("devicecode").alias("device"), "doc_id", entry_points("data").alias("points"))
+    return history_pages(lists, PAGE_POINTS)
+
+
+def flat_point_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gather each device's flat points into one history in the order of arrival, in pages of 1000."""
+    usable = points(Tables(spark, data_dir).flat_fixes())
+    return history_pages(usable.selectExpr("device", "doc_id", "array(struct(lon, lat)) AS points"), PAGE_POINTS)
 
 
 def pack_nested_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +160,7 @@ def pack_nested_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("devicecode").alias("device"),
         period_start(period_number(F.col("data")[0]["gps_time"], HOUR), HOUR).alias("hour_start"),
         F.size("data").cast("long").alias("n_points"),
-        F.transform("data", entry_position).alias("points"),
+        entry_positions("data").alias("points"),
     )
 
 
@@ -165,8 +175,9 @@ def purge_retired_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the history of trackers that no longer belong to anyone from copies of both collections."""
     tables, copies = Tables(spark, data_dir), ScratchFolder(spark, "copies")
     retired = stage(retired_devices(tables.read("device_owners"), RETIRED_BEFORE))
-    flat, nested = (
-        purge_copy(tables.read(name), copies / name, retired).select(F.lit(source).alias("source"), "*")
-        for source, name in (("flat", "device_data"), ("nested", "location_data"))
-    )
+
+    def purge(source: str, name: str) -> DataFrame:
+        return purge_copy(tables.read(name), copies / name, retired).select(F.lit(source).alias("source"), "*")
+
+    flat, nested = together(spark, lambda: purge("flat", "device_data"), lambda: purge("nested", "location_data"))
     return flat.unionByName(nested)

@@ -6,13 +6,17 @@ DEVICE_LOOKUP = f"""
 WITH {ALL_POINTS} SELECT source, doc_id, pos, lon, lat, gps_time FROM finite WHERE device = '990100004102563'
 """
 
-DEVICE_POINT_LISTS = f"""
-WITH {NESTED_POINTS}
-SELECT device, page_no, CAST(count(*) AS INTEGER) AS n_points, list(struct_pack(lon, lat) ORDER BY doc_id, pos) AS points
+_PAGES = """
+SELECT device, page_no, CAST(count(*) AS INTEGER) AS n_points,
+       list(struct_pack(lon, lat) ORDER BY doc_id, pos) AS points
 FROM (SELECT *, (row_number() OVER (PARTITION BY device ORDER BY doc_id, pos) - 1) // 1000 AS page_no FROM points)
 GROUP BY device, page_no
 """
 
+DEVICE_POINT_LISTS = f"WITH {NESTED_POINTS} {_PAGES}"
+
+FLAT_POINT_LISTS = f"WITH {FLAT_POINTS} {_PAGES}"
+
 PACK_NESTED_DOCUMENTS = f"""
 WITH {FLAT_POINTS}
 SELECT device, date_trunc('hour', gps_time) AS hour_start, count(*) AS n_points,

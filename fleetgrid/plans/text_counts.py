@@ -1,6 +1,7 @@
 """Block counts and audits for points and boxes that come from separate folders of text files."""
 
 from collections.abc import Callable
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +9,12 @@ from pyspark.sql import functions as F
 
 from fleetgrid.functions.grid import Steps
 from fleetgrid.functions.tuple_text import device_line, line_device, line_payload
-from fleetgrid.operators.blocks import TUPLE_BRACKETS, Grids, decode_listings, grid_shapes, is_listable
+from fleetgrid.operators.blocks import TUPLE_BRACKETS, Grids, decode_listings, grid_shapes, is_listable, unlistable
 from fleetgrid.operators.boxes import CORNERS
-from fleetgrid.operators.rectangles import count_in_own_rectangles, crowded_devices
-from fleetgrid.operators.skew import lookup_join
-from fleetgrid.plans.exports import boxes_with_zeros, export_points, read_flat_fixes, write_box_lines
+from fleetgrid.operators.rectangles import FEW_RECTANGLES, count_in_own_rectangles
+from fleetgrid.operators.skew import crowded_devices, lookup_join, spread
+from fleetgrid.plans.exports import boxes_with_zeros, read_flat_fixes, unexported, write_box_lines, write_point_lines
+from fleetgrid.session import together
 from fleetgrid.sources.folders import Folder
 from fleetgrid.sources.scratch import ScratchFolder, stage
 from fleetgrid.sources.stores import Store
@@ -22,7 +24,6 @@ from fleetgrid.sources.text import (
     numbered_lines,
     parse_box_lines,
     parse_point_lines,
-    parsed_once,
     read_lines,
     rejected,
     write_lines,
@@ -38,26 +39,27 @@ def count_text_folders(
 ) -> None:
     """Write one line of blocks and counts for each accepted box line; bad lines go to ``quarantine``.
 
-    A device may have any number of boxes. Equal grids are counted once and written once per line.
+    A device may have any number of boxes, and a repeated box line gives a repeated line of counts.
     """
     steps = Steps(lon_step, lat_step)
     output.require_absent()
-    point_lines = parsed_once(parse_point_lines(read_lines(point_folder)))
-    box_lines = parse_box_lines(read_lines(box_folder))
-    shapes = grid_shapes(accepted(box_lines), steps)
-    grids = Grids(stage(shapes.groupBy(*shapes.columns).agg(F.count("*").alias("copies"))), steps)
-
+    point_lines, box_lines = parse_point_lines(read_lines(point_folder)), parse_box_lines(read_lines(box_folder))
     bad_lines = rejected(point_lines).unionByName(rejected(box_lines))
-    quarantine.replace(bad_lines.unionByName(grids.unlistable(), allowMissingColumns=True))
-    listings = grids.listings(_count_on_any_grids(accepted(point_lines), grids), TUPLE_BRACKETS)
-    per_line = listings.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    write_lines(per_line, device_line(F.col("blocks")), output)
+    set_aside = bad_lines.unionByName(unlistable(grid_shapes(accepted(box_lines), steps)), allowMissingColumns=True)
+
+    def plan_listings() -> DataFrame:
+        grids = Grids.over(accepted(box_lines), steps)
+        return grids.listings(_count_on_any_grids(accepted(point_lines), grids), TUPLE_BRACKETS)
+
+    # The output is committed last, so a complete output means a complete job.
+    listings, _ = together(output.spark, plan_listings, lambda: quarantine.replace(set_aside))
+    write_lines(listings, device_line(F.col("blocks")), output)
 
 
 def read_text_counts(folder: Folder) -> DataFrame:
     """One row per line and block of a folder that :func:`count_text_folders` wrote."""
-    line = F.col("line_text")
-    return decode_listings(read_lines(folder).select(line_device(line).alias("device"), line_payload(line).alias("blocks")))
+    listing = F.struct(line_device("line_text").alias("device"), line_payload("line_text").alias("blocks"))
+    return decode_listings(read_lines(folder).select(F.inline(F.array(listing))), TUPLE_BRACKETS)
 
 
 def run_stages(source: Store, work: Folder, lon_step: float, lat_step: float, until: str = STAGES[-1]) -> Folder:
@@ -70,20 +72,24 @@ def run_stages(source: Store, work: Folder, lon_step: float, lat_step: float, un
     if until not in STAGES:
         raise ValueError(f"unknown stage {until!r}, expected one of {STAGES}")
 
-    def quarantine(name: str) -> Store:
-        return Store.parquet(f"{work.path}/quarantine/{name}")
+    @cache
+    def fixes() -> DataFrame:
+        return read_flat_fixes(work.spark, source)
 
-    point_folder = _once(work / "points", lambda folder: export_points(source, folder, quarantine("fixes")))
+    def export_points(folder: Folder) -> None:
+        Store.parquet(f"{work.path}/quarantine/fixes").replace(unexported(fixes()))
+        write_point_lines(fixes(), folder)
+
+    point_folder = _once(work / "points", export_points)
     if until == "points":
         return point_folder
-    box_folder = _once(
-        work / "boxes", lambda folder: write_box_lines(boxes_with_zeros(read_flat_fixes(work.spark, source)), folder)
-    )
+    box_folder = _once(work / "boxes", lambda folder: write_box_lines(boxes_with_zeros(fixes()), folder))
     if until == "boxes":
         return box_folder
+    quarantine = Store.parquet(f"{work.path}/quarantine/lines")
     return _once(
         work / f"counts-{steps.lon}-{steps.lat}",
-        lambda folder: count_text_folders(point_folder, box_folder, folder, quarantine("lines"), steps.lon, steps.lat),
+        lambda folder: count_text_folders(point_folder, box_folder, folder, quarantine, steps.lon, steps.lat),
     )
 
 
@@ -95,7 +101,7 @@ def restore_files(files: DataFrame, folder: Folder) -> Folder:
 
 def audit_boxes(boxes: DataFrame, points: DataFrame) -> DataFrame:
     """Add to each box its device's ``points``, those ``inside`` or on it, and whether it is ``stale``."""
-    boxes, points = stage(boxes).frame, stage(points).frame
+    boxes, points = together(boxes.sparkSession, lambda: stage(boxes).frame, lambda: stage(points).frame)
     totals = stage(points.groupBy("device").agg(F.count("*").alias("points")))
     inside = stage(count_in_own_rectangles(points, boxes, closed=True).withColumnRenamed("ct", "inside"))
     audited = lookup_join(lookup_join(boxes, totals, ["device"], "left"), inside, ["device", *CORNERS], "left")
@@ -105,8 +111,11 @@ def audit_boxes(boxes: DataFrame, points: DataFrame) -> DataFrame:
 def block_count_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the archived point lines on the grids of the archived box lines, from and to text folders."""
     tables, work = Tables(spark, data_dir), ScratchFolder(spark, "text-count")
-    point_folder = restore_files(tables.read("point_files"), work / "points")
-    box_folder = restore_files(tables.read("box_files"), work / "boxes")
+    point_folder, box_folder = together(
+        spark,
+        lambda: restore_files(tables.read("point_files"), work / "points"),
+        lambda: restore_files(tables.read("box_files"), work / "boxes"),
+    )
     output, quarantine = work / "counts", Store.scratch(spark, "quarantine")
     count_text_folders(point_folder, box_folder, output, quarantine, ARCHIVE_STEPS.lon, ARCHIVE_STEPS.lat)
     return read_text_counts(output)
@@ -123,7 +132,7 @@ def box_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each archived box line with its device's archived points, to find stale and unused boxes."""
     tables = Tables(spark, data_dir)
     boxes = accepted(parse_box_lines(numbered_lines(tables.read("box_files"))))
-    return audit_boxes(boxes, accepted(parse_point_lines(numbered_lines(tables.read("point_files")))))
+    return audit_boxes(boxes, accepted(parse_point_lines(spread(numbered_lines(tables.read("point_files"))))))
 
 
 def _once(stage_folder: Folder, write: Callable[[Folder], None]) -> Folder:
@@ -135,14 +144,14 @@ def _once(stage_folder: Folder, write: Callable[[Folder], None]) -> Folder:
 
 def _count_on_any_grids(points: DataFrame, grids: Grids) -> DataFrame:
     """Like ``Grids.count``, but the points of a device with many grids are not paired with each grid."""
-    crowded = crowded_devices(grids.shapes.frame)
+    crowded = crowded_devices(grids.shapes.frame, FEW_RECTANGLES)
     if not crowded.rows:
         return grids.count(points)
     few, many = (
         Grids(stage(lookup_join(grids.shapes.frame.where(is_listable()), crowded, ["device"], how)), grids.steps)
         for how in ("anti", "semi")
     )
-    blocks = many.all_blocks().drop("ct")
+    blocks = many.all_blocks()
     rectangles = blocks.select(
         "device",
         F.col("b_lon").alias("lo_lon"),
@@ -152,4 +161,5 @@ def _count_on_any_grids(points: DataFrame, grids: Grids) -> DataFrame:
     )
     counts = count_in_own_rectangles(points, rectangles, closed=False)
     by_edge = stage(counts.selectExpr("device", "lo_lon AS b_lon", "lo_lat AS b_lat", "ct").where("ct > 0"))
-    return few.count(points).unionByName(lookup_join(blocks, by_edge, ["device", "b_lon", "b_lat"]))
+    of_many = lookup_join(blocks, by_edge, ["device", "b_lon", "b_lat"]).select("grid", "serial", "ct")
+    return few.count(points).unionByName(of_many)

@@ -34,7 +34,7 @@ def _classified(lines: DataFrame) -> DataFrame:
         & (_is_absent(_member(document, "Data")) | F.forall(entries, _has_valid_gps).eqNullSafe(True))
     )
     status = (
-        F.when(F.isnull(document), F.when(is_blank(line), "blank").otherwise("corrupt"))
+        F.when(F.isnull(document), F.when(is_blank("line_text"), "blank").otherwise("corrupt"))
         .when(~well_typed, "mistyped")
         .when(F.isnotnull(entries), "nested")
         .otherwise("flat")
@@ -55,7 +55,7 @@ def _classified(lines: DataFrame) -> DataFrame:
             "file_path",
             "line_no",
             "status",
-            F.when(~is_loaded, line).alias("line_text"),
+            F.when(F.col("status").isin("corrupt", "mistyped"), line).alias("line_text"),
             *[F.when(is_loaded, value).alias(name) for name, value in fields.items()],
         )
     )

@@ -6,6 +6,8 @@ measured size, which decides whether it may be broadcast.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -19,16 +21,40 @@ from fleetgrid.sources.folders import Folder
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _FIELD_BYTES = 8
 
+# Spark holds its broadcast threshold against compressed files; measured rows may be this many times larger.
+_USUAL_COMPRESSION = 4
+
 
 class ScratchFolder(Folder):
     """A new, uniquely named folder in the shared folder. It is the only kind that can be removed."""
 
     def __init__(self, spark: SparkSession, label: str) -> None:
         super().__init__(spark, f"{_shared_root(spark)}/fleetgrid-{label}-{uuid.uuid4().hex}")
+        for made in _open_scopes:
+            made.add(self)
 
     def remove(self) -> None:
         """Delete the folder with everything that this run wrote to it."""
         self._file_system.delete(self._hadoop_path, True)
+        for made in _open_scopes:
+            made.discard(self)
+
+
+_open_scopes: list[set[ScratchFolder]] = []
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end of the block, the scratch folders that this process made in it.
+
+    The DataFrame that a job returns may read such folders, so write it out inside the block.
+    """
+    _open_scopes.append(set())
+    try:
+        yield
+    finally:
+        for folder in _open_scopes.pop():
+            folder.remove()
 
 
 @dataclass(frozen=True)
@@ -43,8 +69,8 @@ class Staged:
 
     @property
     def is_broadcastable(self) -> bool:
-        """Whether the table's uncompressed size is within the session's broadcast threshold."""
-        return self.memory_bytes <= broadcast_limit(self.frame.sparkSession)
+        """Whether the table's uncompressed size allows a broadcast: 40 MiB with Spark's default threshold."""
+        return self.memory_bytes <= _USUAL_COMPRESSION * broadcast_limit(self.frame.sparkSession)
 
     def discard(self) -> None:
         """Free the storage once nothing that is still to run reads the table."""
@@ -75,7 +101,8 @@ def _bytes_sql(value: str, kind: T.DataType) -> str:
     elif isinstance(kind, T.StructType):
         content = " + ".join(_bytes_sql(f"{value}.`{field.name}`", field.dataType) for field in kind)
     elif isinstance(kind, T.ArrayType):
-        content = f"coalesce(aggregate({value}, 0L, (total, item) -> total + {_bytes_sql('item', kind.elementType)}), 0)"
+        item_bytes = _bytes_sql("item", kind.elementType)
+        content = f"coalesce(aggregate({value}, 0L, (total, item) -> total + {item_bytes}), 0)"
     else:
         content = "0"
     return f"{_FIELD_BYTES}L + {content}"

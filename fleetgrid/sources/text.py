@@ -4,10 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgrid.functions.positions import PLACEHOLDER_DEVICE, all_finite
-from fleetgrid.functions.tuple_text import BOX_LAYOUT, POINT_LAYOUT, is_blank, parse_line
-from fleetgrid.operators.boxes import CORNERS
+from fleetgrid.functions.tuple_text import BOX_LAYOUT, POINT_LAYOUT, Layout, is_blank
 from fleetgrid.sources.folders import Folder, marking_writer
-from fleetgrid.sources.scratch import stage
 
 
 def read_lines(folder: Folder) -> DataFrame:
@@ -36,17 +34,12 @@ def write_lines(rows: DataFrame, line: Column, folder: Folder) -> None:
 
 def parse_point_lines(lines: DataFrame) -> DataFrame:
     """Add ``status``, and ``device``, ``lon`` and ``lat`` where it is 'ok'."""
-    return _parse(lines, POINT_LAYOUT, ("lon", "lat"))
+    return _parse(lines, POINT_LAYOUT)
 
 
 def parse_box_lines(lines: DataFrame) -> DataFrame:
     """Add ``status``, and ``device`` and the four corners where it is 'ok'."""
-    return _parse(lines, BOX_LAYOUT, CORNERS)
-
-
-def parsed_once(parsed: DataFrame) -> DataFrame:
-    """Stage parsed lines, without the text of the good ones, for a job that passes over them several times."""
-    return stage(parsed.withColumn("line_text", F.when(F.col("status") != "ok", F.col("line_text")))).frame
+    return _parse(lines, BOX_LAYOUT)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -60,16 +53,14 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return refused.select("file_path", "line_text", F.col("status").alias("reason"))
 
 
-def _parse(lines: DataFrame, layout: str, names: tuple[str, ...]) -> DataFrame:
-    line = F.col("line_text")
+def _parse(lines: DataFrame, layout: Layout) -> DataFrame:
     # As the output of a generator the match is made once per line, not again by each later filter.
-    matched = lines.select("*", F.inline(F.array(parse_line(line, layout))))
-    values = {"device": F.col("device")} | {name: F.get("numbers", place) for place, name in enumerate(names)}
+    matched = lines.select("*", F.inline(F.array(layout.parse("line_text"))))
     status = (
-        F.when(F.isnull("device") & is_blank(line), "blank")
-        .when(~all_finite(*[values[name] for name in names]), "broken")
+        F.when(F.isnull("device") & is_blank("line_text"), "blank")
+        .when(~all_finite(*layout.numbers), "broken")
         .when(F.col("device") == PLACEHOLDER_DEVICE, "placeholder")
         .otherwise("ok")
     )
-    kept = [F.when(F.col("status") == "ok", value).alias(name) for name, value in values.items()]
-    return matched.withColumn("status", status).select(*lines.columns, "status", *kept)
+    kept = [f"if(status = 'ok', {name}, NULL) AS {name}" for name in ("device", *layout.numbers)]
+    return matched.withColumn("status", status).selectExpr(*lines.columns, "status", *kept)

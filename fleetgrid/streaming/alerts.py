@@ -18,6 +18,7 @@ from fleetgrid.operators.nearest import latest_positions
 from fleetgrid.operators.ranking import top_per_group
 from fleetgrid.operators.rectangles import RectangleIndex
 from fleetgrid.operators.tracks import crossings
+from fleetgrid.session import together
 from fleetgrid.sources.folders import Folder
 from fleetgrid.sources.loads import AppendTable, UpsertTable
 from fleetgrid.sources.scratch import stage
@@ -87,11 +88,10 @@ class ZoneCrossings(OnTimeJob):
         horizon = F.lit(pool.measures["clock"]).cast("long") - ON_TIME_SECONDS * MICROS_PER_SECOND
         is_settled = F.isnull("received_at") | (F.unix_micros("gps_time") < horizon)
         settled = pool.frame.where(is_settled)
-        self._judge(settled, number)
-
         last = latest_positions(settled)
         in_site = self._sites.containing(last).select(*last.columns).distinct()
-        self._carry(number).replace(pool.frame.where(~is_settled).unionByName(in_site, allowMissingColumns=True))
+        carry = pool.frame.where(~is_settled).unionByName(in_site, allowMissingColumns=True)
+        together(batch.sparkSession, lambda: self._judge(settled, number), lambda: self._carry(number).replace(carry))
         pool.discard()
 
     def _judge(self, settled: DataFrame, load: int) -> None:

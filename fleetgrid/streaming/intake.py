@@ -69,12 +69,14 @@ class CollectionMatch(StreamJob):
         span = f"INTERVAL {max_hours} HOURS"
         is_copy = [
             *[F.col(f"flat.{name}") == F.col(f"nested.{name}") for name in SAME_FIX],
-            F.expr(f"nested.received_at >= flat.received_at - {span} AND nested.received_at <= flat.received_at + {span}"),
+            F.expr(f"nested.received_at >= flat.received_at - {span}"),
+            F.expr(f"nested.received_at <= flat.received_at + {span}"),
         ]
         self._matches = flat.join(nested, is_copy, "left").selectExpr(
             "flat.doc_id AS flat_doc_id", "flat.device", "nested.doc_id AS nested_doc_id", "nested.pos"
         )
-        self._table = AppendTable(folder / "matches", "flat_doc_id bigint, device string, nested_doc_id bigint, pos int")
+        schema = "flat_doc_id bigint, device string, nested_doc_id bigint, pos int"
+        self._table = AppendTable(folder / "matches", schema)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"matches": appending(self._matches, self._table)}

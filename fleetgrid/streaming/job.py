@@ -20,6 +20,15 @@ ON_TIME_SECONDS = HOUR
 # The load, after those of all batches, that takes what a job still held when its feed ended.
 FINAL_LOAD = 2**31 - 1
 
+# Session settings that keep the state of a large fleet off the executors' heaps. A job keeps the kind
+# of state store with which it was first started.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """Streaming queries whose tables and checkpoints lie in one folder.
@@ -57,10 +66,14 @@ class StreamJob(ABC):
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
-        queries = self.start(availableNow=True)
+        self.run(availableNow=True)
+
+    def run(self, **trigger: Any) -> None:
+        """Start the queries and wait for their end. If one fails, the others are stopped and its error is raised."""
+        running = queries = self.start(**trigger)
         try:
-            for query in queries:
-                query.awaitTermination()
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
             for query in queries:
                 query.stop()
@@ -88,7 +101,8 @@ class OnTimeJob(StreamJob):
     def __init__(self, timed_points: DataFrame, folder: Folder) -> None:
         super().__init__(folder)
         self._set_aside = rejects(timed_points, _timing_fault())
-        self.on_time = timed_points.where(F.isnull(_timing_fault())).withWatermark("gps_time", f"{ON_TIME_SECONDS + 1} seconds")
+        allowance = f"{ON_TIME_SECONDS + 1} seconds"
+        self.on_time = timed_points.where(F.isnull(_timing_fault())).withWatermark("gps_time", allowance)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"not_on_time": self._appending_files("not_on_time", self._set_aside)}
@@ -108,7 +122,9 @@ def appending(rows: DataFrame, table: AppendTable) -> DataStreamWriter:
     return rows.writeStream.foreachBatch(_once_per_batch(table.has, table.append))
 
 
-def _once_per_batch(has: Callable[[int], bool], write: Callable[[int, DataFrame], None]) -> Callable[[DataFrame, int], None]:
+def _once_per_batch(
+    has: Callable[[int], bool], write: Callable[[int, DataFrame], None]
+) -> Callable[[DataFrame, int], None]:
     def write_batch(batch: DataFrame, number: int) -> None:
         if has(number):
             # The batch was stored just before a stop. It must still run, or its state would not be saved.

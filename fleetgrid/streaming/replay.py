@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from fleetgrid.session import temporary_settings
 from fleetgrid.sources.folders import Folder
 from fleetgrid.sources.scratch import ScratchFolder
-from fleetgrid.streaming.job import StreamJob
+from fleetgrid.streaming.job import STATE_ON_DISK, StreamJob
+
+# Up to this many documents per core, even a state that kept them all would fit on the heap.
+_DOCUMENTS_IN_MEMORY = 500_000
 
 
 def replay(
@@ -24,12 +27,16 @@ def replay(
     feeds, job_folder = ScratchFolder(spark, "feeds"), ScratchFolder(spark, "job")
     position = F.col(order).cast("double")
     positions = reduce(DataFrame.union, [documents.select(position.alias(order)) for documents in collections])
-    cuts = positions.approxQuantile(order, [number / deliveries for number in range(1, deliveries)], 0.01)
-    delivery = sum((F.when(position > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
-    queues = [_Queue(documents, delivery, feeds / str(number)) for number, documents in enumerate(collections)]
+    quantiles = F.percentile_approx(order, [number / deliveries for number in range(1, deliveries + 1)], 100)
+    documents, cuts = positions.select(F.count("*"), quantiles).first()
+    delivery = sum((F.when(position > cut, 1).otherwise(0) for cut in cuts or []), F.lit(0))
+    queues = [_Queue(rows, delivery, feeds / str(number)) for number, rows in enumerate(collections)]
 
     # The next delivery follows at once, so batches that only move the watermark would be wasted.
-    with temporary_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    if documents > _DOCUMENTS_IN_MEMORY * spark.sparkContext.defaultParallelism:
+        settings |= STATE_ON_DISK
+    with temporary_settings(spark, settings):
         for number in range(deliveries):
             job = make_job(*[queue.deliver(number) for queue in queues], job_folder)
             job.catch_up()

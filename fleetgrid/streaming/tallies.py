@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fleetgrid.functions.geo import TILE, square
-from fleetgrid.operators.blocks import BLOCK_COLUMNS, BLOCK_SCHEMA, Grids
+from fleetgrid.operators.blocks import BLOCK_SCHEMA, Grids
 from fleetgrid.operators.boxes import corners
 from fleetgrid.operators.fixes import flat_fixes, nested_fixes, points, timed_points, track_points
 from fleetgrid.operators.nearest import latest_positions
 from fleetgrid.plans.block_counts import TOWN_STEPS
 from fleetgrid.sources.folders import Folder
-from fleetgrid.sources.loads import UpsertTable
+from fleetgrid.sources.loads import AppendTable, UpsertTable
 from fleetgrid.sources.tables import Tables
-from fleetgrid.streaming.job import OnTimeJob, StreamJob, upserting
+from fleetgrid.streaming.job import FINAL_LOAD, OnTimeJob, StreamJob, appending, upserting
 from fleetgrid.streaming.replay import replay
 
 
@@ -24,7 +24,7 @@ class LiveBlockCounts(StreamJob):
 
     def __init__(self, uploads: DataFrame, folder: Folder, grids: Grids) -> None:
         super().__init__(folder)
-        self._counts = grids.count(points(nested_fixes(uploads))).select(*BLOCK_COLUMNS)
+        self._counts = grids.occupied(points(nested_fixes(uploads)))
         self._table = UpsertTable(folder / "blocks", BLOCK_SCHEMA, ["device", "i", "j"])
 
     def writers(self) -> dict[str, DataStreamWriter]:
@@ -93,18 +93,21 @@ class ReportingSessions(OnTimeJob):
             F.count("*").alias("points"),
             *corners(),
         ).drop("session_window")
+        self._table = AppendTable(folder / "sessions", ", ".join(map(" ".join, self._sessions.dtypes)))
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        return super().writers() | {"sessions": self._appending_files("sessions", self._sessions)}
+        return super().writers() | {"sessions": appending(self._sessions, self._table)}
 
     def read(self) -> DataFrame:
-        """The stored sessions and those still open, as of a stop; the open ones are read from the state."""
+        return self._table.read().drop("load")
+
+    def finish(self) -> None:
+        super().finish()
         state = self._read_state("sessions").select("key.device", F.inline(F.array("value")))
         # A state row ends with the aggregates, unnamed but in the order in which they were given.
         totals = self._sessions.columns[1:]
         keys = [f"key{place}" for place in range(1, len(state.columns) - len(totals))]
-        still_open = state.toDF("device", *keys, *totals).drop(*keys)
-        return self._read_files("sessions", self._sessions).unionByName(still_open)
+        self._table.append(FINAL_LOAD, state.toDF("device", *keys, *totals).drop(*keys))
 
 
 def stream_block_counts(spark: SparkSession, data_dir: str) -> DataFrame:

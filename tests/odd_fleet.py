@@ -224,7 +224,13 @@ def _owners(rng):
     codes = [FLOODER] * 40 + list(HOMES) * 2 + [TWIN, "depot1"]
     uses = ("taxi", "family", "", None)
     bindings = [
-        (code, rng.choice((None, *range(1, 9))), rng.choice(instants), rng.choice((None, rng.choice(instants))), rng.choice(uses))
+        (
+            code,
+            rng.choice((None, *range(1, 9))),
+            rng.choice(instants),
+            rng.choice((None, rng.choice(instants))),
+            rng.choice(uses),
+        )
         for code in codes
     ]
     bindings += [("depot2", 1, at(0), at(600), "taxi"), ("late-comer", 2, None, at(DAY), None)]
@@ -242,12 +248,14 @@ def _requests(rng):
     steps = (0.01, 0.01, 0.02, 0.02, 0.05, 0.5, 1e308, 0.0, -0.01, nan, inf, None)
     codes = [FLOODER] * 600 + list(HOMES) * 5
     requests = [(code, *_near_capital(rng), rng.choice(steps), rng.choice(steps)) for code in codes]
-    requests += [*requests[:20], (FLOODER, None, 18.0, 1.0, 1.0), (FLOODER, -inf, 18.0, 1.0, 1.0), ("unknown", 1.0, 1.0, 1.0, 1.0)]
+    requests += [*requests[:20], (FLOODER, None, 18.0, 1.0, 1.0), (FLOODER, -inf, 18.0, 1.0, 1.0)]
+    requests.append(("unknown", 1.0, 1.0, 1.0, 1.0))
     return [(number, *request) for number, request in enumerate(requests)]
 
 
 def _zones(rng):
-    zones = [(rng.choice(("site", "site", "district", None)), *_near_capital(rng), *_near_capital(rng)) for _ in range(60)]
+    kinds = ("site", "site", "district", None)
+    zones = [(rng.choice(kinds), *_near_capital(rng), *_near_capital(rng)) for _ in range(60)]
     zones += [
         ("country", -inf, -inf, inf, inf),
         ("site", -inf, -90.0, 180.0, 90.0),

@@ -2,6 +2,8 @@
 
 import math
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -10,7 +12,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
@@ -43,6 +46,45 @@ def flat_document(doc_id, device, lon, lat, seconds=0, delay=0, speed=0.0) -> di
     }
 
 
+def upload(doc_id, device, positions) -> dict:
+    """A nested document with one entry per position."""
+    entries = [{"gps": {"coordinates": list(position)}, "gps_time": at(0)} for position in positions]
+    return {"doc_id": doc_id, "devicecode": device, "data": entries, "received_at": at(0)}
+
+
+def files_under(folder: Path) -> dict[Path, int]:
+    """Every file with the time of its last change, to show that a folder was left untouched."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def lines_under(folder: Path | str) -> list[str]:
+    """The sorted lines of a text folder."""
+    return sorted(line for part in Path(folder).glob("part-*") for line in part.read_text().splitlines())
+
+
+def write_text_folder(folder: Path, *lines: str) -> str:
+    """Make a text folder of one file."""
+    folder.mkdir(parents=True)
+    (folder / "part-0").write_text("".join(f"{line}\n" for line in lines))
+    return str(folder)
+
+
+@contextmanager
+def stopped_while_writing(folder: str) -> Iterator[None]:
+    """Expect a job to write a Parquet folder of this name, and stop it with the files there but not committed."""
+    write = DataFrameWriter.parquet
+
+    def write_and_stop(writer: DataFrameWriter, path: str) -> None:
+        write(writer, path)
+        if path.endswith(f"/{folder}"):
+            Path(path, "_SUCCESS").unlink(missing_ok=True)
+            raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(DataFrameWriter, "parquet", write_and_stop)
+        yield
+
+
 def arrow_table(rows: list, schema: str) -> pa.Table:
     """Tuples or dicts as a table of the given Spark schema."""
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))

@@ -43,7 +43,7 @@ def judge(text):
     device = None if document.get("DeviceCode") is None else str(document["DeviceCode"])
     status, fixes = ("flat", [document]) if document.get("Data") is None else ("nested", document["Data"])
     positions = [(((fix or {}).get("Gps") or {}).get("Coordinates") or [])[:2] for fix in fixes]
-    usable = [len(pair) == 2 and all(value is not None and 1 <= abs(value) < math.inf for value in pair) for pair in positions]
+    usable = [len(pair) == 2 and all(1 <= abs(value or 0) < math.inf for value in pair) for pair in positions]
     return status, device, len(fixes), 0 if device in (None, "0000") else sum(usable)
 
 
@@ -68,13 +68,15 @@ def test_census_counts_every_path_and_type(spark, data_dir):
     documents = [list(values_below(strict_object(text), None)) for _, _, text in lines_in(data_dir)]
     occurrences = Counter(field for fields in documents for field in fields)
     holders = Counter(field for fields in documents for field in set(fields))
-    assert rows_of(dump_schema_census(spark, data_dir)) == sorted((*field, n, holders[field]) for field, n in occurrences.items())
+    expected = sorted((*field, n, holders[field]) for field, n in occurrences.items())
+    assert rows_of(dump_schema_census(spark, data_dir)) == expected
 
 
 def test_documents_reach_typed_tables_and_bad_lines_the_quarantine(spark, tmp_path):
     # The cut and mistyped lines are made up for the test.
     fix = '"Gps":{"Coordinates":[12.5,18,3]},"GpsTime":"2025-03-03T00:01:00Z","Speed":7.5'
-    texts = [f'{{"_id":"x","DeviceCode":7,{fix}}}', f'{{"DeviceCode":"b","Data":[{{{fix}}},null]}}', '{"cut', '{"Gps":1}', ""]
+    good = [f'{{"_id":"x","DeviceCode":7,{fix}}}', f'{{"DeviceCode":"b","Data":[{{{fix}}},null]}}']
+    texts = [*good, '{"cut', '{"Gps":1}', ""]
     lines = frame(spark, [("f", number, text) for number, text in enumerate(texts, start=1)], schemas.NUMBERED_LINES)
     load_dump(lines, *[Store.parquet(tmp_path / name) for name in ("flat", "nested", "bad")])
 

@@ -158,7 +158,8 @@ def test_service_sites_are_settled_and_beat_the_farthest_first_choice(spark, dat
     assert result[cells.columns].to_numpy().tolist() == cells.sort_values(["x", "y"]).to_numpy().tolist()
     assert result.site_no.nunique() == min(12, len(cells))
     for _, members in result.groupby("site_no"):
-        assert np.allclose(members[["site_x", "site_y"]], np.average(members[["x", "y"]], 0, members.devices), rtol=1e-12)
+        mean = np.average(members[["x", "y"]], 0, members.devices)
+        assert np.allclose(members[["site_x", "site_y"]], mean, rtol=1e-12)
     if cells.empty:
         return
 

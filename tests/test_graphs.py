@@ -2,6 +2,7 @@
 
 import heapq
 import random
+from functools import partial
 
 import numpy as np
 import pytest
@@ -14,16 +15,20 @@ from fleetgrid.operators.routes import cheapest_paths
 from fleetgrid.plans.common_sql import TRACK
 from fleetgrid.plans.habits import parking_places
 from fleetgrid.plans.network import cell_importance, travel_times
+from fleetgrid.session import temporary_settings
 from tests.support import components_of, frame, from_points, metres_between, rows_of
 
 DEGREES_PER_METRE = 1 / 111_194.93
 
 
-def test_components_of_a_long_chain_a_star_and_loops(spark):
+@pytest.mark.parametrize("batch_rows", ["1", "10000"])
+def test_components_of_a_long_chain_a_star_and_loops(spark, batch_rows):
     rng = random.Random(0)
     chain = rng.sample(range(1000, 9000), 500)
     links = [*zip(chain, chain[1:]), *[(0, leaf) for leaf in range(1, 300)], (-5, -6), (-6, -5), (-9, -9)]
-    found = connected_components(frame(spark, links, "a bigint, b bigint"))
+    # With tiny batches no task sees more than a fraction of the links at once, as in a large graph.
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        found = connected_components(frame(spark, links, "a bigint, b bigint"))
     members = found.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes")).collect()
     assert sorted(row.nodes for row in members) == [[-6, -5], list(range(300)), sorted(chain)]
 
@@ -84,10 +89,12 @@ def test_paths_that_wind_through_many_regions(spark):
     rng = random.Random(0)
     cells = [(x, y) for x in range(-6, 6) for y in range(-6, 6)]
     steps = ((0, 1), (1, 0), (0, -1), (-1, 0))
-    links = {((x, y), (x + dx, y + dy)): rng.choice((1, 2, 90)) for x, y in cells for dx, dy in steps if rng.random() < 0.8}
-    table = frame(spark, [(*a, *b, cost) for (a, b), cost in links.items()], "x long, y long, u long, v long, cost long")
+    roads = [((x, y), (x + dx, y + dy)) for x, y in cells for dx, dy in steps]
+    links = {road: rng.choice((1, 2, 90)) for road in roads if rng.random() < 0.8}
+    rows = frame(spark, [(*a, *b, cost) for (a, b), cost in links.items()], "x long, y long, u long, v long, cost long")
+    table = rows.select(square_id().alias("a"), square_id("u", "v").alias("b"), "cost")
     start = frame(spark, [(0, 0)], "x long, y long").select(square_id().alias("cell"))
-    reached = cheapest_paths(table.select(square_id().alias("a"), square_id("u", "v").alias("b"), "cost"), start, region_cells=4)
+    reached = cheapest_paths(table, start, region_cells=4)
     expected = sorted((*cell, total) for cell, total in dijkstra(links, [(0, 0)]).items())
     assert len(expected) > 100 and rows_of(reached.select(*square_of_id("cell"), "cost")) == expected
 
@@ -100,7 +107,8 @@ def assert_places_equal_all_pairs(result, standing):
         is_core = is_near.sum(axis=1) >= 5
         for members in components_of(np.flatnonzero(is_core), np.argwhere(is_near & is_core & is_core[:, None])):
             expected.append((doc_ids[members].min(), device, len(members), lon[members].mean(), lat[members].mean()))
-    assert rows_of(result) == [(*place, *[pytest.approx(v, abs=1e-9) for v in (x, y)]) for *place, x, y in sorted(expected)]
+    near = partial(pytest.approx, abs=1e-9)
+    assert rows_of(result) == [(*place, near(lon), near(lat)) for *place, lon, lat in sorted(expected)]
 
 
 def test_parking_places_equal_clustering_of_all_pairs(spark, data_dir):

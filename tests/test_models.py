@@ -185,7 +185,8 @@ def test_trip_duration_beats_the_median(spark, small_dir):
 
 
 def unexplained_by_segments(spark, data_dir):
-    moving = from_points(data_dir, "SELECT device, hour(gps_time) AS hour FROM track_points WHERE speed_kmh BETWEEN 5 AND 300")
+    query = "SELECT device, hour(gps_time) AS hour FROM track_points WHERE speed_kmh BETWEEN 5 AND 300"
+    moving = from_points(data_dir, query)
     counts = pd.crosstab(moving.device, moving.hour)
     counts = counts[counts.sum(axis=1) >= 20]
     result = to_pandas(segment_devices(spark, data_dir)).set_index("device")
@@ -194,7 +195,8 @@ def unexplained_by_segments(spark, data_dir):
         return 0
     profiles = counts.div(counts.sum(axis=1), axis=0).loc[result.index]
     means = profiles.groupby(result.segment).mean()
-    assert np.allclose(result.distance, np.linalg.norm(profiles.to_numpy() - means.loc[result.segment].to_numpy(), axis=1))
+    from_own_mean = profiles.to_numpy() - means.loc[result.segment].to_numpy()
+    assert np.allclose(result.distance, np.linalg.norm(from_own_mean, axis=1))
     to_nearest = np.linalg.norm(profiles.to_numpy()[:, None] - means.to_numpy(), axis=2).min(axis=1)
     assert np.isclose(result.distance, to_nearest).mean() >= 0.95
     return (result.distance**2).sum() / ((profiles - profiles.mean()) ** 2).to_numpy().sum()
@@ -205,7 +207,8 @@ def test_segments_explain_much_of_the_variation(spark, data_dir):
 
 
 def test_every_device_day_is_scored(spark, data_dir):
-    days = from_points(data_dir, "SELECT device, CAST(gps_time AS DATE) AS fix_date, count(*) AS points FROM track_points GROUP BY ALL")
+    query = "SELECT device, CAST(gps_time AS DATE) AS fix_date, count(*) AS points FROM track_points GROUP BY ALL"
+    days = from_points(data_dir, query)
     result = to_pandas(unusual_device_days(spark, data_dir))
     assert same_rows(result, days, ["device", "fix_date", "points"])
     assert result.new_block_share.between(0, 1).all() and result.new_hour_share.between(0, 1).all()
