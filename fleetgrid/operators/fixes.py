@@ -17,13 +17,19 @@ SAME_FIX = ("device", "gps_time", "lon", "lat")
 
 def flat_fixes(documents: DataFrame) -> DataFrame:
     """One fix per flat document."""
-    return _as_fixes(documents, "flat", pos="0", prefix="")
+    return _as_fixes(documents, "flat", "0", "gps.coordinates", "gps_time", "speed_kmh")
 
 
 def nested_fixes(documents: DataFrame) -> DataFrame:
     """One fix per entry of ``data``; a document without entries gives one with ``has_data`` false."""
-    entries = documents.select("doc_id", "devicecode", "received_at", F.posexplode_outer("data").alias("pos", "entry"))
-    return _as_fixes(entries, "nested", pos="pos", prefix="entry.")
+    entries = documents.selectExpr("*", "posexplode_outer(data) AS (pos, entry)")
+    return _as_fixes(entries, "nested", "pos", "entry.gps.coordinates", "entry.gps_time", "entry.speed_kmh")
+
+
+def nested_positions(documents: DataFrame) -> DataFrame:
+    """:func:`nested_fixes` without time and speed, which Spark would read from the source even if unused."""
+    entries = documents.selectExpr("*", "posexplode_outer(data.gps.coordinates) AS (pos, coordinates)")
+    return _as_fixes(entries, "nested", "pos", "coordinates")
 
 
 def points(fixes: DataFrame, rule: ZeroRule = ZeroRule.AXIS) -> DataFrame:
@@ -57,16 +63,14 @@ def distinct_points(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*SAME_FIX).agg(F.min("doc_id").alias("doc_id"))
 
 
-def _as_fixes(rows: DataFrame, source: str, pos: str, prefix: str) -> DataFrame:
+def _as_fixes(rows: DataFrame, source: str, pos: str, *fields: str) -> DataFrame:
     fixes = rows.selectExpr(
         f"'{source}' AS source",
         "doc_id",
         f"coalesce({pos}, 0) AS pos",
         "devicecode AS device",
         f"{pos} IS NOT NULL AS has_data",
-        f"{prefix}gps.coordinates",
-        f"{prefix}gps_time",
-        f"{prefix}speed_kmh",
+        *fields,
         "received_at",
     )
     return fixes.select("*", evaluated_once(lon="get(coordinates, 0)", lat="get(coordinates, 1)"))

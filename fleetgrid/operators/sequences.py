@@ -163,7 +163,7 @@ class Sequences:
         )
         merged = {name: lookup.merge(F.col(name), F.col("_beyond")[name]) for name, lookup in lookups.items()}
         joined = within.join(F.broadcast(summaries), self.slice_keys, "left")
-        return replace(self, sliced=joined.withColumns(merged).drop("_beyond"))
+        return replace(self, sliced=joined.withColumns(merged).select(*within.columns))
 
     def runs(self, starts: Column, keep: Column, **totals: tuple[Aggregate, Column | str]) -> DataFrame:
         """One row, with the group and the given totals, per run of consecutive rows whose totals meet ``keep``.
@@ -196,10 +196,10 @@ class Sequences:
 
 def _cut_at_fences(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
     """Number each row's slice by the count of its group's fences before it, found by binary search."""
-    own = f"struct({', '.join(order)})"
-    sliced = hot.attach(rows).selectExpr("*", "_parts IS NOT NULL AS _is_split", "0 AS _slice")
+    own = f"struct({', '.join(order)}) AS _own"
+    sliced = hot.attach(rows).selectExpr("*", own, "_parts IS NOT NULL AS _is_split", "0 AS _slice")
     for bit in reversed(range((hot.most_parts - 1).bit_length())):
-        stride = f"if(get(_fences, _slice + {2**bit - 1}) < {own}, {2**bit}, 0)"
-        sliced = sliced.withColumn("_slice", F.expr(f"_slice + {stride}"))
-    is_fence = F.expr(f"_is_split AND get(_fences, _slice) <=> {own}")
-    return sliced.withColumn("_is_fence", is_fence).drop("_parts", "_fences")
+        further = f"_slice | {1 << bit}"
+        sliced = sliced.withColumn("_slice", F.expr(f"if(get(_fences, {further}) < _own, {further}, _slice)"))
+    is_fence = F.expr("get(_fences, _slice + 1) <=> _own")
+    return sliced.withColumn("_is_fence", is_fence).drop("_own", "_parts", "_fences")

@@ -43,8 +43,8 @@ class HotKeys:
     def sampled(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> "HotKeys | None":
         """Estimate the hot keys in one pass over ``rows``; None if there are none.
 
-        With ``order``, each also gets ``_fences``: the sorted order values of those of its rows that
-        cut it into parts.
+        With ``order``, each also gets ``_fences``: sorted order values of its own rows, such that part
+        ``k`` begins after fence ``k``. Part 0 begins with the key's first row instead.
         """
         spark = rows.sparkSession
         rate = min(1.0, _SAMPLED_PER_SHARE / _share_rows(spark, 0))
@@ -59,7 +59,7 @@ class HotKeys:
             figures = [F.count("*").alias("_rows"), F.ceil(F.count("*") / per_part).alias("_parts")]
             if order:
                 values = F.array_sort(F.collect_list(F.struct(*order)))
-                figures.append(F.filter(values, lambda _, k: (k > 0) & (k % per_part == 0)).alias("_fences"))
+                figures.append(F.filter(values, lambda _, place: place % per_part == 0).alias("_fences"))
             per_key = sample.frame.sample(per_share / in_sample, seed=1).groupBy("_key").agg(*figures)
             return cls._fixed(per_key.where(F.col("_rows") > per_share).drop("_rows"), keys)
         finally:

@@ -16,7 +16,7 @@ from fleetgrid.operators.blocks import (
     unlistable,
 )
 from fleetgrid.operators.boxes import trimmed_boxes
-from fleetgrid.operators.fixes import flat_fixes, nested_fixes, points, rejects
+from fleetgrid.operators.fixes import flat_fixes, nested_positions, points, rejects
 from fleetgrid.session import together
 from fleetgrid.sources.stores import Store
 from fleetgrid.sources.tables import Tables
@@ -38,7 +38,7 @@ def count_nested_collection(
 ) -> DataFrame:
     """Replace ``target`` with the block counts of a collection of nested uploads, and return it."""
     steps = Steps(lon_step, lat_step)
-    fixes = source.snapshot(nested_fixes(source.read(spark, schemas.NESTED_DOCUMENTS)))
+    fixes = source.snapshot(nested_positions(source.read(spark, schemas.NESTED_DOCUMENTS)))
     return publish_block_counts(fixes, steps, zero_rule, target, quarantine)
 
 

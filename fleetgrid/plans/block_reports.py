@@ -108,7 +108,7 @@ def block_profiles(usable: DataFrame, steps: Steps) -> DataFrame:
 
 def upload_device_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bounding box over which the main job lays each device's grid, with its number of points."""
-    return bounding_boxes(points(Tables(spark, data_dir).nested_fixes()))
+    return bounding_boxes(points(Tables(spark, data_dir).nested_positions()))
 
 
 def device_grid_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,12 +130,12 @@ def count_requested_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_size_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show before a run how many blocks each candidate pair of steps would produce."""
-    return plan_grid_sizes(points(Tables(spark, data_dir).nested_fixes()), CANDIDATE_STEPS)
+    return plan_grid_sizes(points(Tables(spark, data_dir).nested_positions()), CANDIDATE_STEPS)
 
 
 def top_blocks_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's three most visited blocks: its usual places."""
-    return top_blocks(points(Tables(spark, data_dir).nested_fixes()), TOWN_STEPS, limit=3)
+    return top_blocks(points(Tables(spark, data_dir).nested_positions()), TOWN_STEPS, limit=3)
 
 
 def device_block_profile(spark: SparkSession, data_dir: str) -> DataFrame:

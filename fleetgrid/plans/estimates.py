@@ -86,12 +86,12 @@ def approx_devices_per_tile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_core_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each device's centre and the box around the middle nine tenths of its points on each axis."""
-    return core_boxes(points(Tables(spark, data_dir).all_fixes()), tail=0.05)
+    return core_boxes(points(Tables(spark, data_dir).all_positions()), tail=0.05)
 
 
 def approx_heavy_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The street-level spots with at least one in 2000 of all points, without a count for every spot."""
-    return heavy_spots(map_points(Tables(spark, data_dir).all_fixes()), one_in=2000)
+    return heavy_spots(map_points(Tables(spark, data_dir).all_positions()), one_in=2000)
 
 
 def approx_nearest_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

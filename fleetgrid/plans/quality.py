@@ -67,7 +67,7 @@ def feed_quality(fixes: DataFrame, late_seconds: int = HOUR) -> DataFrame:
 
 def quarantine_bad_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every fix that the block count rejects to a quarantine table, with its document and reason."""
-    stored = Store.scratch(spark, "quarantine").replace(rejects(Tables(spark, data_dir).all_fixes(), fault()))
+    stored = Store.scratch(spark, "quarantine").replace(rejects(Tables(spark, data_dir).all_positions(), fault()))
     return stored.drop("coordinates")
 
 

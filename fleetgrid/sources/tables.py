@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgrid import schemas
-from fleetgrid.operators.fixes import flat_fixes, nested_fixes
+from fleetgrid.operators.fixes import flat_fixes, nested_fixes, nested_positions
 from fleetgrid.sources.stores import Store
 
 TABLE_SCHEMAS = {
@@ -44,6 +44,15 @@ class Tables:
         """The fixes of the nested collection."""
         return nested_fixes(self.read("location_data"))
 
+    def nested_positions(self) -> DataFrame:
+        """The fixes of the nested collection without time and speed."""
+        return nested_positions(self.read("location_data"))
+
+    def all_positions(self) -> DataFrame:
+        """The fixes of both collections without time and speed."""
+        nested = self.nested_positions()
+        return nested.unionByName(self.flat_fixes().select(*nested.columns))
+
     def all_fixes(self) -> DataFrame:
         """The fixes of both collections; one that is stored in both appears twice."""
-        return self.flat_fixes().unionByName(self.nested_fixes())
+        return self.nested_fixes().unionByName(self.flat_fixes())

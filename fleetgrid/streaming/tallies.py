@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from fleetgrid.functions.geo import TILE, square
 from fleetgrid.operators.blocks import BLOCK_SCHEMA, Grids
 from fleetgrid.operators.boxes import corners
-from fleetgrid.operators.fixes import flat_fixes, nested_fixes, points, timed_points, track_points
+from fleetgrid.operators.fixes import flat_fixes, nested_positions, points, timed_points, track_points
 from fleetgrid.operators.nearest import latest_positions
 from fleetgrid.plans.block_counts import TOWN_STEPS
 from fleetgrid.sources.folders import Folder
@@ -24,7 +24,7 @@ class LiveBlockCounts(StreamJob):
 
     def __init__(self, uploads: DataFrame, folder: Folder, grids: Grids) -> None:
         super().__init__(folder)
-        self._counts = grids.occupied(points(nested_fixes(uploads)))
+        self._counts = grids.occupied(points(nested_positions(uploads)))
         self._table = UpsertTable(folder / "blocks", BLOCK_SCHEMA, ["device", "i", "j"])
 
     def writers(self) -> dict[str, DataStreamWriter]:

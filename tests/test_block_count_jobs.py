@@ -68,7 +68,7 @@ def test_a_grid_that_no_document_can_hold_is_reported_and_spares_the_others(spar
     absurd = upload(2, "absurd", [(5.0, 5.0), (1e300, 1e300)])
     flat = upload(3, "flat", [(5.0, 5.0), (1e300, 5.0)])
     assert count_uploads(upload(1, "a", POSITIONS), absurd, flat) == [("a", LISTING), ("flat", "[]")]
-    assert set_aside(spark, stores) == [(None, None, "absurd", "grid_too_large")]
+    assert set_aside(spark, stores) == [(None, None, "absurd", "grid_too_large"), (1, 3, "a", "zero_pair")]
 
 
 def test_bad_steps_stop_the_job_before_any_write(spark, stores, tmp_path):

@@ -8,9 +8,9 @@ from fleetgrid.plans import block_counts, block_reports, maps, movement, relatio
 
 
 @pytest.fixture
-def plan_of(spark, small_dir, capsys):
+def plan_of(spark, odd_dir, capsys):
     def plan(job):
-        job(spark, small_dir).explain(mode="formatted")
+        job(spark, odd_dir).explain(mode="formatted")
         return capsys.readouterr().out
 
     return plan

@@ -58,7 +58,8 @@ def fullest_task(rows):
 
 def test_previous_rows_are_found_across_slices_and_in_even_tasks(flooded):
     linked = Sequences.of(flooded, ["device"], ["clock", "id"]).with_previous("id").rows
-    assert rows_of(linked) == rows_of(flooded.withColumn("before", F.lag(F.struct("id")).over(whole_track())))
+    expected = flooded.select("id", F.lag("id").over(whole_track()))
+    assert rows_of(linked.selectExpr("id", "before.id AS earlier")) == rows_of(expected)
     assert fullest_task(linked) < 2 * ROWS / TASKS
 
 
