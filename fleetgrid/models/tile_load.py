@@ -27,7 +27,7 @@ def forecast_loads(timed: DataFrame, training_start: datetime, training_end: dat
     first, end = (int(instant.timestamp()) // HOUR for instant in (training_start, training_end))
     hours = _with_effects(_hourly_loads(timed, first, end, end + hours_ahead))
     effects = list(_DAMPING_HOURS)
-    products = [[F.expr(f"sum({a} * {b}) FILTER (WHERE is_training)") for b in (*effects, "excess")] for a in effects]
+    products = [[F.expr(f"sum(if(is_training, {a} * {b}, 0))") for b in (*effects, "excess")] for a in effects]
     hours = stage(hours, **{f"sum{i}{j}": total for i, row in enumerate(products) for j, total in enumerate(row)})
 
     equations = np.array([total or 0.0 for total in hours.measures.values()]).reshape(len(effects), -1)

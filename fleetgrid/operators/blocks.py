@@ -33,9 +33,9 @@ def grid_shapes(boxes: DataFrame, steps: Steps) -> DataFrame:
     return boxes.withColumns({f"n_{axis.name}": axis.edge_count() for axis in steps.axes}).drop("hi_lon", "hi_lat")
 
 
-def axis_edges(boxes: DataFrame, steps: Steps) -> DataFrame:
-    """Per box the arrays ``lons`` and ``lats`` of its grid's edges."""
-    return grid_shapes(boxes, steps).select("device", *[axis.edges().alias(f"{axis.name}s") for axis in steps.axes])
+def axis_edges(shapes: DataFrame, steps: Steps) -> DataFrame:
+    """Per grid the arrays ``lons`` and ``lats`` of its edges."""
+    return shapes.select("device", *[axis.edges().alias(f"{axis.name}s") for axis in steps.axes])
 
 
 def grid_size() -> Column:
@@ -48,9 +48,9 @@ def is_listable() -> Column:
     return F.coalesce(grid_size() <= MAX_LISTED_BLOCKS, F.lit(False))
 
 
-def unlistable(shapes: DataFrame) -> DataFrame:
+def too_large(shapes: DataFrame, fits: Column) -> DataFrame:
     """The devices whose grid no string can hold, as rejects; only absurd boxes or steps cause them."""
-    return shapes.where(~is_listable()).select("device", F.lit("grid_too_large").alias("reason"))
+    return shapes.where(~fits).select("device", F.lit("grid_too_large").alias("reason"))
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgrid.functions.columns import whole_quotient
-from fleetgrid.operators.sequences import Sequences
+from fleetgrid.operators.sequences import Sequences, total_before
 from fleetgrid.operators.tracks import TRACK_ORDER
 
 # The helper travels with the tasks, so executors do not need the package installed.
@@ -32,18 +32,17 @@ def thin_tracks(points: DataFrame, track: Sequence[str], tolerance: float, piece
         kept_offsets = np.concatenate([[0], np.cumsum(keep)])[offsets]
         return pa.ListArray.from_arrays(kept_offsets.astype(np.int32), flat.field("doc_id").filter(keep))
 
-    tracks = Sequences.of(points, track, TRACK_ORDER)
-    piece_keys = [*tracks.slice_keys, "piece"]
-    pieces = (
-        tracks.sliced.withColumn("serial", F.row_number().over(tracks.slice_window) - 1)
-        .withColumn("piece", whole_quotient(F.col("serial"), piece_points))
-        .groupBy(*piece_keys)
-        .agg(F.sort_array(F.collect_list(F.struct("serial", "doc_id", "lon", "lat"))).alias("path"))
-        .select(*piece_keys, F.size("path").alias("points"), kept_doc_ids("path").alias("kept"))
+    numbered = Sequences.of(points, track, TRACK_ORDER).annotate(serial=total_before(F.lit(1))).rows
+    return (
+        numbered.groupBy(*track, whole_quotient(F.col("serial"), piece_points).alias("piece"))
+        .agg(F.expr("sort_array(collect_list(struct(serial, doc_id, lon, lat))) AS path"))
+        .select(*track, "piece", F.size("path").alias("points"), kept_doc_ids("path").alias("kept"))
+        .groupBy(*track)
+        .agg(
+            F.sum("points").alias("points"),
+            F.expr("flatten(sort_array(collect_list(struct(piece, kept))).kept) AS kept_doc_ids"),
+        )
     )
-    in_order = F.sort_array(F.collect_list(F.struct(*piece_keys[-2:], "kept")))
-    whole_tracks = pieces.groupBy(*track)
-    return whole_tracks.agg(F.sum("points").alias("points"), F.flatten(in_order["kept"]).alias("kept_doc_ids"))
 
 
 def _douglas_peucker(positions: np.ndarray, offsets: np.ndarray, tolerance: float) -> np.ndarray:

@@ -48,7 +48,7 @@ class HotKeys:
         """
         spark = rows.sparkSession
         rate = min(1.0, _SAMPLED_PER_SHARE / _share_rows(spark, 0))
-        sample = stage(rows.sample(rate, seed=0).select(_key_hash(keys), *order))
+        sample = stage(rows.sample(rate, seed=0).select(*keys, *order))
         try:
             in_sample = rate * _share_rows(spark, sample.rows / rate)
             if sample.rows <= in_sample:
@@ -60,7 +60,7 @@ class HotKeys:
             if order:
                 values = F.array_sort(F.collect_list(F.struct(*order)))
                 figures.append(F.filter(values, lambda _, place: place % per_part == 0).alias("_fences"))
-            per_key = sample.frame.sample(per_share / in_sample, seed=1).groupBy("_key").agg(*figures)
+            per_key = sample.frame.sample(per_share / in_sample, seed=1).groupBy(*keys).agg(*figures)
             return cls._fixed(per_key.where(F.col("_rows") > per_share).drop("_rows"), keys)
         finally:
             sample.discard()
@@ -70,11 +70,13 @@ class HotKeys:
         """The hot keys of a table that has one row per key with its number of rows; None if there are none."""
         share = _share_rows(sizes.sparkSession, sizes.select(F.zeroifnull(F.sum(size))).first()[0])
         parts = F.ceil(F.col(size) * _PARTS_PER_SHARE / share).alias("_parts")
-        return cls._fixed(sizes.where(F.col(size) > share).select(_key_hash(keys), parts), keys)
+        return cls._fixed(sizes.where(F.col(size) > share).select(*keys, parts), keys)
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the columns of the table to the rows of hot keys, and nulls to all others."""
-        return rows.select("*", _key_hash(self.keys)).join(F.broadcast(self.table), "_key", "left").drop("_key")
+        renamed = {key: f"_hot_{key}" for key in self.keys}
+        is_same = [F.equal_null(*pair) for pair in renamed.items()]
+        return rows.join(F.broadcast(self.table.withColumnsRenamed(renamed)), is_same, "left").drop(*renamed.values())
 
     @classmethod
     def _fixed(cls, hot: DataFrame, keys: Sequence[str]) -> "HotKeys | None":
@@ -147,11 +149,6 @@ def _share_rows(spark: SparkSession, total_rows: float) -> int:
     return max(least, math.ceil(total_rows / min(_SHARES_PER_TASK * shuffle_partitions(spark), _MAX_SHARES)))
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    """What identifies a hot key. A collision only causes an ordinary key to be split as well."""
-    return F.xxhash64(*keys).alias("_key")
-
-
 def _never_broadcast(rows: DataFrame) -> DataFrame:
     """Overrule Spark, which would judge a table that was measured as too large by its compressed files."""
     return rows.hint("merge")

@@ -11,9 +11,10 @@ from fleetgrid.operators.blocks import (
     JSON_BRACKETS,
     Grids,
     decode_listings,
+    is_listable,
     listing_totals,
     occupied_blocks,
-    unlistable,
+    too_large,
 )
 from fleetgrid.operators.boxes import trimmed_boxes
 from fleetgrid.operators.fixes import flat_fixes, nested_positions, points, rejects
@@ -66,7 +67,8 @@ def publish_block_counts(fixes: DataFrame, steps: Steps, rule: ZeroRule, target:
     """
     usable = points(fixes, rule)
     grids = Grids.around(usable, steps)
-    set_aside = rejects(fixes, fault(rule)).unionByName(unlistable(grids.shapes.frame), allowMissingColumns=True)
+    unlisted = too_large(grids.shapes.frame, is_listable())
+    set_aside = rejects(fixes, fault(rule)).unionByName(unlisted, allowMissingColumns=True)
     documents, _ = together(
         fixes.sparkSession,
         lambda: target.replace(grids.listings(grids.count(usable), JSON_BRACKETS)),

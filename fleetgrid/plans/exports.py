@@ -10,12 +10,12 @@ from fleetgrid import schemas
 from fleetgrid.functions.grid import Steps
 from fleetgrid.functions.positions import ZeroRule, fault
 from fleetgrid.functions.tuple_text import BOX_LAYOUT, POINT_LAYOUT, is_writable
-from fleetgrid.operators.blocks import axis_edges
+from fleetgrid.operators.blocks import MAX_LISTED_BLOCKS, axis_edges, grid_shapes, too_large
 from fleetgrid.operators.boxes import CORNERS, bounding_boxes
 from fleetgrid.operators.fixes import flat_fixes, points, rejects
 from fleetgrid.session import together
 from fleetgrid.sources.folders import Folder
-from fleetgrid.sources.scratch import ScratchFolder
+from fleetgrid.sources.scratch import ScratchFolder, stage
 from fleetgrid.sources.stores import Store
 from fleetgrid.sources.tables import Tables
 from fleetgrid.sources.text import accepted, parse_point_lines, read_lines, write_lines
@@ -56,10 +56,13 @@ def export_axes(source: Store, folder: Folder, quarantine: Store, lon_step: floa
     steps = Steps(lon_step, lat_step)
     folder.require_absent()
     fixes = read_flat_fixes(folder.spark, source)
+    shapes = stage(grid_shapes(boxes_with_zeros(fixes), steps)).frame
+    fits = F.greatest("n_lon", "n_lat") <= MAX_LISTED_BLOCKS
+    set_aside = rejects(fixes, fault(ZeroRule.KEEP)).unionByName(too_large(shapes, fits), allowMissingColumns=True)
     together(
         folder.spark,
-        lambda: write_lines(axis_edges(boxes_with_zeros(fixes), steps), F.to_json(F.struct("*")), folder),
-        lambda: quarantine.replace(rejects(fixes, fault(ZeroRule.KEEP))),
+        lambda: write_lines(axis_edges(shapes.where(fits), steps), F.to_json(F.struct("*")), folder),
+        lambda: quarantine.replace(set_aside),
     )
 
 

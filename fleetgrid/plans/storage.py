@@ -79,7 +79,7 @@ def pack_by_hour(fixes: DataFrame, target: Store, quarantine: Store) -> DataFram
 
 
 def write_area_store(usable: DataFrame, folder: Folder) -> None:
-    """Store map points in one folder per map area, sorted by position within it.
+    """Store map points in a new folder, with one subfolder per map area that is sorted by position.
 
     Ranges of the sort order, not areas, make the tasks, so a capital that holds most points is spread
     over many files, and their statistics let a query skip most of these too.
@@ -87,8 +87,7 @@ def write_area_store(usable: DataFrame, folder: Folder) -> None:
     areas = {"area_x": F.floor(F.col("lon") / AREA_DEGREES), "area_y": F.floor(F.col("lat") / AREA_DEGREES)}
     order = [*areas, F.floor(F.col("lon") * 16), "lat", "doc_id"]
     placed = usable.select("doc_id", "device", "lon", "lat", "gps_time").withColumns(areas)
-    writer = placed.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy(*areas)
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder.path)
+    placed.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy(*areas).parquet(folder.path)
 
 
 def read_rectangle(folder: Folder, lo_lon: float, lo_lat: float, hi_lon: float, hi_lat: float) -> DataFrame:

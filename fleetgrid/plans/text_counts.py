@@ -1,15 +1,13 @@
 """Block counts and audits for points and boxes that come from separate folders of text files."""
 
-from collections.abc import Callable
 from functools import cache
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgrid.functions.grid import Steps
 from fleetgrid.functions.tuple_text import device_line, line_device, line_payload
-from fleetgrid.operators.blocks import TUPLE_BRACKETS, Grids, decode_listings, grid_shapes, is_listable, unlistable
+from fleetgrid.operators.blocks import TUPLE_BRACKETS, Grids, decode_listings, grid_shapes, is_listable, too_large
 from fleetgrid.operators.boxes import CORNERS
 from fleetgrid.operators.rectangles import FEW_RECTANGLES, count_in_own_rectangles
 from fleetgrid.operators.skew import crowded_devices, lookup_join, spread
@@ -44,8 +42,8 @@ def count_text_folders(
     steps = Steps(lon_step, lat_step)
     output.require_absent()
     point_lines, box_lines = parse_point_lines(read_lines(point_folder)), parse_box_lines(read_lines(box_folder))
-    bad_lines = rejected(point_lines).unionByName(rejected(box_lines))
-    set_aside = bad_lines.unionByName(unlistable(grid_shapes(accepted(box_lines), steps)), allowMissingColumns=True)
+    unlisted = too_large(grid_shapes(accepted(box_lines), steps), is_listable())
+    set_aside = rejected(point_lines).unionByName(rejected(box_lines)).unionByName(unlisted, allowMissingColumns=True)
 
     def plan_listings() -> DataFrame:
         grids = Grids.over(accepted(box_lines), steps)
@@ -80,16 +78,15 @@ def run_stages(source: Store, work: Folder, lon_step: float, lat_step: float, un
         Store.parquet(f"{work.path}/quarantine/fixes").replace(unexported(fixes()))
         write_point_lines(fixes(), folder)
 
-    point_folder = _once(work / "points", export_points)
+    point_folder = (work / "points").write_once(export_points)
     if until == "points":
         return point_folder
-    box_folder = _once(work / "boxes", lambda folder: write_box_lines(boxes_with_zeros(fixes()), folder))
+    box_folder = (work / "boxes").write_once(lambda folder: write_box_lines(boxes_with_zeros(fixes()), folder))
     if until == "boxes":
         return box_folder
     quarantine = Store.parquet(f"{work.path}/quarantine/lines")
-    return _once(
-        work / f"counts-{steps.lon}-{steps.lat}",
-        lambda folder: count_text_folders(point_folder, box_folder, folder, quarantine, steps.lon, steps.lat),
+    return (work / f"counts-{steps.lon}-{steps.lat}").write_once(
+        lambda folder: count_text_folders(point_folder, box_folder, folder, quarantine, steps.lon, steps.lat)
     )
 
 
@@ -135,13 +132,6 @@ def box_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_boxes(boxes, accepted(parse_point_lines(spread(numbered_lines(tables.read("point_files"))))))
 
 
-def _once(stage_folder: Folder, write: Callable[[Folder], None]) -> Folder:
-    """The stage's completed attempt, which is made now if there is none."""
-    if not stage_folder.complete_children():
-        write(stage_folder / f"attempt-{uuid4().hex}")
-    return stage_folder / stage_folder.complete_children()[0]
-
-
 def _count_on_any_grids(points: DataFrame, grids: Grids) -> DataFrame:
     """Like ``Grids.count``, but the points of a device with many grids are not paired with each grid."""
     crowded = crowded_devices(grids.shapes.frame, FEW_RECTANGLES)

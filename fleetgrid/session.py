@@ -17,6 +17,7 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     defaults = {
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})}).getOrCreate()

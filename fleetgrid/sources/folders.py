@@ -1,5 +1,8 @@
 """Folder operations on any file system that Spark can write to."""
 
+from collections.abc import Callable
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _SUCCESS_MARKER = "_SUCCESS"
@@ -34,10 +37,22 @@ class Folder:
         """Whether a write to the folder has been committed, as opposed to merely started."""
         return (self / _SUCCESS_MARKER).exists()
 
-    def complete_children(self) -> list[str]:
-        """The names of the subfolders whose writes have been committed."""
-        markers = self._file_system.globStatus((self / f"*/{_SUCCESS_MARKER}")._hadoop_path) or []
-        return sorted(marker.getPath().getParent().getName() for marker in markers)
+    def complete_below(self, pattern: str) -> list[str]:
+        """The sorted relative paths of the committed folders that match a glob pattern."""
+        markers = self._file_system.globStatus((self / f"{pattern}/{_SUCCESS_MARKER}")._hadoop_path) or []
+        depth = len(pattern.split("/"))
+        return sorted("/".join(marker.getPath().toString().split("/")[-depth - 1 : -1]) for marker in markers)
+
+    def write_once(self, write: Callable[["Folder"], None]) -> "Folder":
+        """The subfolder with the committed attempt at a write, which is made now if there is none.
+
+        Every attempt gets a new subfolder, so what a stopped run left behind is neither read nor removed.
+        """
+        if committed := self.complete_below("attempt=*"):
+            return self / committed[0]
+        attempt = self / f"attempt={uuid4()}"
+        write(attempt)
+        return attempt
 
     def move_to(self, target: "Folder") -> None:
         """Rename the folder to a path that is still free."""

@@ -24,26 +24,28 @@ class AppendTable:
 
     def loads(self) -> list[int]:
         """The numbers of the committed loads, in rising order."""
-        return sorted(int(name.removeprefix("load=")) for name in self.folder.complete_children())
+        return sorted(self._committed("*"))
 
     def has(self, load: int) -> bool:
         """Whether a load has been committed."""
-        return self._folder_of(load).is_complete()
+        return load in self._committed(str(load))
 
     def append(self, load: int, rows: DataFrame) -> None:
         """Write ``rows`` as the given load, unless that load is already committed."""
-        if not self.has(load):
-            writer = marking_writer(rows).partitionBy(*self.partition_by)
-            writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._folder_of(load).path)
+        writer = marking_writer(rows).partitionBy(*self.partition_by)
+        (self.folder / f"load={load}").write_once(lambda attempt: writer.parquet(attempt.path))
 
     def read(self, loads: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given loads, by default all committed ones, with their number as ``load``."""
-        paths = [f"{self.folder.path}/load={load}" for load in (self.loads() if loads is None else loads)]
-        reader = self.folder.spark.read.schema(f"{self.schema}, load int")
-        return reader.option("basePath", self.folder.path).parquet(*paths) if paths else reader.parquet()
-
-    def _folder_of(self, load: int) -> Folder:
-        return self.folder / f"load={load}"
+        committed = self._committed("*")
+        paths = [f"{self.folder.path}/{committed[load]}" for load in (committed if loads is None else loads)]
+        reader = self.folder.spark.read.schema(f"{self.schema}, load int, attempt string")
+        return (reader.option("basePath", self.folder.path) if paths else reader).parquet(*paths).drop("attempt")
+
+    def _committed(self, loads: str) -> dict[int, str]:
+        """The relative path of each committed load whose number matches a glob pattern."""
+        paths = self.folder.complete_below(f"load={loads}/attempt=*")
+        return {int(path.split("/")[0].removeprefix("load=")): path for path in reversed(paths)}
 
 
 @dataclass(frozen=True)

@@ -3,10 +3,10 @@
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgrid.session import temporary_settings
+from fleetgrid.session import shuffle_partitions, temporary_settings
 from fleetgrid.sources.folders import Folder
 from fleetgrid.sources.scratch import ScratchFolder
 from fleetgrid.streaming.job import STATE_ON_DISK, StreamJob
@@ -32,11 +32,7 @@ def replay(
     delivery = sum((F.when(position > cut, 1).otherwise(0) for cut in cuts or []), F.lit(0))
     queues = [_Queue(rows, delivery, feeds / str(number)) for number, rows in enumerate(collections)]
 
-    # The next delivery follows at once, so batches that only move the watermark would be wasted.
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    if documents > _DOCUMENTS_IN_MEMORY * spark.sparkContext.defaultParallelism:
-        settings |= STATE_ON_DISK
-    with temporary_settings(spark, settings):
+    with temporary_settings(spark, _settings_for(spark, documents)):
         for number in range(deliveries):
             job = make_job(*[queue.deliver(number) for queue in queues], job_folder)
             job.catch_up()
@@ -45,6 +41,16 @@ def replay(
     return job.read()
 
 
+def _settings_for(spark: SparkSession, documents: int) -> dict[str, str]:
+    """Size the state for the feed, which Spark cannot do for a stream as it does for a batch job."""
+    # The next delivery follows at once, so batches that only move the watermark would be wasted.
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    cores = spark.sparkContext.defaultParallelism
+    if documents > _DOCUMENTS_IN_MEMORY * cores:
+        return settings | STATE_ON_DISK
+    return settings | {"spark.sql.shuffle.partitions": str(min(shuffle_partitions(spark), cores))}
+
+
 class _Queue:
     """A collection cut into deliveries that wait to be moved into the folder which a stream watches."""
 

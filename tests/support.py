@@ -71,12 +71,12 @@ def write_text_folder(folder: Path, *lines: str) -> str:
 
 @contextmanager
 def stopped_while_writing(folder: str) -> Iterator[None]:
-    """Expect a job to write a Parquet folder of this name, and stop it with the files there but not committed."""
+    """Expect a job to write Parquet to a folder of this name, and stop it with the files there but not committed."""
     write = DataFrameWriter.parquet
 
     def write_and_stop(writer: DataFrameWriter, path: str) -> None:
         write(writer, path)
-        if path.endswith(f"/{folder}"):
+        if f"/{folder}/" in f"{path}/":
             Path(path, "_SUCCESS").unlink(missing_ok=True)
             raise InterruptedError
 

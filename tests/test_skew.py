@@ -1,6 +1,7 @@
 """A key with a third of all rows is spread over the tasks, and splitting it changes no result."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -53,7 +54,7 @@ def whole_track():
 
 
 def fullest_task(rows):
-    return max(rows.select("*", F.spark_partition_id().alias("task")).toArrow()["task"].to_pandas().value_counts())
+    return max(Counter(row[-1] for row in rows.select("*", F.spark_partition_id()).collect()).values())
 
 
 def test_previous_rows_are_found_across_slices_and_in_even_tasks(flooded):

@@ -55,6 +55,13 @@ def test_any_double_survives_the_text(spark, quarantine, work, tmp_path):
     assert rows_of(accepted(parse_point_lines(read_lines(work / "points")))) == sorted(fixes)
 
 
+def test_axes_that_no_line_can_hold_are_reported_and_spare_the_others(spark, quarantine, work, tmp_path):
+    fixes = [("a", 5.0, 5.0), ("absurd", 5.0, 5.0), ("absurd", 1e300, 5.0)]
+    export_axes(store_of(spark, tmp_path / "source", fixes), work / "axes", quarantine)
+    assert lines_under(tmp_path / "axes") == ['{"device":"a","lons":[],"lats":[]}']
+    assert rows_of(quarantine.read(spark, "device string, reason string")) == [("absurd", "grid_too_large")]
+
+
 def test_exported_and_rejected_rows_add_up_to_the_input(spark, odd_dir, quarantine, work):
     tables = Tables(spark, odd_dir)
     export_points(tables.store("device_data"), work / "points", quarantine)
