@@ -20,7 +20,8 @@ from fleetgrid.functions.grid import Steps, is_valid_step
 from fleetgrid.functions.positions import ZeroRule
 from fleetgrid.operators.blocks import Grids
 from fleetgrid.operators.boxes import BOX_SCHEMA
-from fleetgrid.plans import block_counts, exports, ingest, text_counts
+from fleetgrid.operators.fixes import flat_fixes, nested_positions, points, track_points
+from fleetgrid.plans import block_counts, exports, incremental, ingest, storage, text_counts
 from fleetgrid.session import build_session, temporary_settings
 from fleetgrid.sources.folders import Folder
 from fleetgrid.sources.relational import RelationalTable
@@ -104,6 +105,12 @@ _SOURCE = _store("--source", "the collection to read")
 _TARGET = _store("--target", "the collection to replace")
 _QUARANTINE = _store("--quarantine", "the table to replace with the rejected input")
 _OUTPUT = _folder("--output", "a folder that does not exist yet")
+_TABLES = _folder("--tables", "the folder with device_data.parquet and the other tables")
+_LOAD = [
+    ("load", {"type": int, "help": "the load's number; numbers must rise, and repeating one changes nothing"}),
+    _store("--source", "the documents of this load"),
+    _folder("--work", "where the table is kept"),
+]
 _DATABASE = [
     ("--url", {"required": True, "help": "the JDBC address"}),
     ("--table", {"required": True}),
@@ -192,11 +199,35 @@ def _import_table(spark: SparkSession, args: Namespace) -> None:
     ingest.copy_relational_table(spark, table, args.target, args.split_by, args.connections)
 
 
-@_command(
-    ("job", {"choices": standard_jobs(), "metavar": "JOB", "help": "one of %(choices)s"}),
-    _folder("--tables", "the folder with device_data.parquet and the other tables"),
-    _OUTPUT,
-)
+@_command(("device", {"help": "the exact code"}), _TABLES, _OUTPUT)
+def _lookup(spark: SparkSession, args: Namespace) -> None:
+    """Write all reported positions of one device as Parquet."""
+    storage.device_lookup(spark, args.tables, args.device).write.parquet(args.output)
+
+
+@_command(*_LOAD)
+def _merge_boxes(spark: SparkSession, args: Namespace) -> None:
+    """Merge a load of flat documents into a table of bounding boxes."""
+    new_points = points(flat_fixes(args.source.read(spark, schemas.FLAT_DOCUMENTS)))
+    incremental.DeviceBoxes(Folder(spark, args.work)).merge(args.load, new_points)
+
+
+@_command(*_LOAD, *_STEPS_BY_NAME)
+def _refresh_counts(spark: SparkSession, args: Namespace) -> None:
+    """Update a table of block counts with a load of nested uploads."""
+    new_points = points(nested_positions(args.source.read(spark, schemas.NESTED_DOCUMENTS)))
+    counts = incremental.BlockCounts(Folder(spark, args.work), Steps(args.lon_step, args.lat_step))
+    counts.refresh(args.load, new_points)
+
+
+@_command(*_LOAD)
+def _backfill_days(spark: SparkSession, args: Namespace) -> None:
+    """Add a load of flat documents to a table of daily counts."""
+    new_points = track_points(flat_fixes(args.source.read(spark, schemas.FLAT_DOCUMENTS)))
+    incremental.DailyCounts(Folder(spark, args.work)).backfill(args.load, new_points)
+
+
+@_command(("job", {"choices": standard_jobs(), "metavar": "JOB", "help": "one of %(choices)s"}), _TABLES, _OUTPUT)
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run any job with its standard parameters and write the result as Parquet."""
     Folder(spark, args.output).require_absent()

@@ -10,19 +10,17 @@ from fleetgrid.models.periods import TRAINING_END
 from fleetgrid.operators.fixes import track_points
 from fleetgrid.operators.ranking import top_per_group
 from fleetgrid.operators.skew import lookup_join
-from fleetgrid.operators.tracks import legs, visits
+from fleetgrid.operators.tracks import visits
 from fleetgrid.sources.scratch import Staged, stage
 from fleetgrid.sources.tables import Tables
 
 # What is known on entering a cell, from the most specific to the most general, and the weight of its vote.
 _CONTEXTS = {
     "device, previous_cell, cell": 8.0,
-    "device, cell": 3.0,
     "previous_cell, cell": 4.0,
-    "cell": 1.0,
     f"cell - previous_cell, pmod(floor(lon * {3 * CELL}), 3), pmod(floor(lat * {3 * CELL}), 3)": 2.0,
 }
-_STEPS_PER_CONTEXT = 4
+_STEPS_PER_CONTEXT = 3
 
 
 def learn_steps(moves: DataFrame) -> Staged:
@@ -50,10 +48,8 @@ def predict_steps(moves: DataFrame, model: Staged) -> DataFrame:
 
 def next_cells(timed: DataFrame, training_end: datetime) -> DataFrame:
     """Learn from the moves made before ``training_end``, and predict the move that ends each later visit."""
-    known = ["doc_id", "gps_time", "lon", "lat", "previous_cell", "cell"]
-    entries = stage(visits(timed).select("device", *known)).frame
-    linked = legs(entries, *known).where("before IS NOT NULL")
-    moves = stage(linked.selectExpr("device", "before.*", "cell AS next_cell", "gps_time AS next_time")).frame
+    linked = visits(timed, "lon", "lat").where("before IS NOT NULL")
+    moves = linked.selectExpr("device", "before.*", "cell AS next_cell", "gps_time AS next_time")
     model = learn_steps(moves.where(F.col("next_time") < F.lit(training_end)))
     predicted = predict_steps(moves.where(F.col("gps_time") >= F.lit(training_end)), model)
     cells = [*square_of_id("cell"), *square_of_id("next_cell", "next_"), *square_of_id("predicted_cell", "pred_")]

@@ -16,7 +16,7 @@ from fleetgrid.operators.tracks import trips
 from fleetgrid.sources.scratch import stage
 from fleetgrid.sources.tables import Tables
 
-_FOREST = {"numTrees": 30, "maxDepth": 8, "minInstancesPerNode": 5, "featureSubsetStrategy": "0.7", "seed": 0}
+_FOREST = {"numTrees": 12, "maxDepth": 8, "minInstancesPerNode": 5, "featureSubsetStrategy": "0.7", "seed": 0}
 
 
 def trip_durations(trip_rows: DataFrame, training_end: datetime) -> DataFrame:

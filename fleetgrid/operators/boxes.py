@@ -52,9 +52,11 @@ def trimmed_boxes(points: DataFrame, one_in: int) -> DataFrame:
     )
     outer = lookup_join(values, stage(cuts), keys, key_size="total").where("band <= lo_band OR band >= hi_band")
     ends = order_statistics(outer, [*keys, "trimmed"], "value", lo="trimmed + 1", hi="size - trimmed")
-    on_axis = {"lon": "is_lon", "lat": "NOT is_lon"}
     return ends.groupBy("device").agg(
-        *[F.expr(f"max({corner[:2]}) FILTER (WHERE {on_axis[corner[3:]]}) AS {corner}") for corner in CORNERS]
+        F.expr("max(lo) FILTER (WHERE is_lon) AS lo_lon"),
+        F.expr("max(lo) FILTER (WHERE NOT is_lon) AS lo_lat"),
+        F.expr("max(hi) FILTER (WHERE is_lon) AS hi_lon"),
+        F.expr("max(hi) FILTER (WHERE NOT is_lon) AS hi_lat"),
     )
 
 

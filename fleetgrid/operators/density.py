@@ -1,21 +1,25 @@
 """Exact density clustering of each device's points, without comparing all points of a crowded place.
 
 Positions become vectors in metres from the centre of the globe, which needs no special case at the
-poles or the date line. Space is cut into cubes so small that all points in one are neighbours. A full
-cube therefore needs no comparison to be core, and clusters are components of the graph of cubes
-(after Gan and Tao, "DBSCAN revisited").
+poles or the date line. An ordinary device has so few distinct positions, or *spots*, that one task
+clusters them at once. For the others space is cut into cubes so small that all points in one are
+neighbours. A full cube therefore needs no comparison to be core, and clusters are components of the
+graph of cubes (after Gan and Tao, "DBSCAN revisited").
 """
 
 import math
 from functools import reduce
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgrid.functions.geo import EARTH_RADIUS_KM
-from fleetgrid.operators.graphs import connected_components
-from fleetgrid.operators.skew import lookup_join
+from fleetgrid.operators.graphs import connected_components, lowest_connected
+from fleetgrid.operators.skew import crowded_devices, lookup_join
+from fleetgrid.session import together
 from fleetgrid.sources.scratch import stage
 
 _EARTH_RADIUS_M = EARTH_RADIUS_KM * 1000
@@ -26,33 +30,30 @@ _FEW_SPOTS = 32
 _PARTS_PER_SIDE = 4
 
 
-def dense_places(points: DataFrame, radius_m: float, min_neighbours: int) -> DataFrame:
+def dense_places(points: DataFrame, radius_m: float, min_neighbours: int, task_spots: int = 1024) -> DataFrame:
     """One row per cluster of core points, with ``first_doc_id``, ``device``, ``points`` and the mean position.
 
     A core point has at least ``min_neighbours`` points of its device, itself included, within
     ``radius_m``. Core points that are that close belong to one cluster; other points to none.
+    A device with more than ``task_spots`` spots is spread over many tasks.
     """
     reach = 2 * _EARTH_RADIUS_M * math.sin(radius_m / (2 * _EARTH_RADIUS_M))
-    side = reach / math.sqrt(3) * 0.999
     lon, lat = F.radians("lon"), F.radians("lat")
     unit_vector = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
     spots = stage(
         points.groupBy("device", "lon", "lat")
         .agg(F.count("*").alias("weight"), F.min("doc_id").alias("doc_id"))
         .withColumn("at", F.struct(*[(value * _EARTH_RADIUS_M).alias(axis) for axis, value in unit_vector.items()]))
-        .withColumn("cube", _cube_of_side(side))
     ).frame
 
-    cubes = stage(spots.groupBy("device", "cube").agg(F.sum("weight").alias("fill"), F.min("doc_id").alias("node")))
-    spots = lookup_join(spots, cubes, ["device", "cube"], key_size="fill").drop("cube")
-    adjacent = stage(_adjacent_cubes(cubes.frame)).frame
-    core = stage(_core_spots(spots, adjacent, reach, min_neighbours)).frame
-    clusters = stage(connected_components(_touching_cubes(core, adjacent, reach, side)))
-
+    crowded = crowded_devices(spots, task_spots)
+    members = _cluster_in_tasks(lookup_join(spots, crowded, ["device"], "anti"), reach, min_neighbours)
+    if crowded.rows:
+        of_crowded = lookup_join(spots, crowded, ["device"], "semi")
+        members = members.unionByName(_cluster_by_cubes(of_crowded, reach, min_neighbours))
     size = F.sum("weight")
     return (
-        lookup_join(core, clusters, ["node"], "left")
-        .groupBy("device", F.coalesce("component", "node"))
+        members.groupBy("device", "place")
         .agg(
             F.min("doc_id").alias("first_doc_id"),
             size.alias("points"),
@@ -62,6 +63,35 @@ def dense_places(points: DataFrame, radius_m: float, min_neighbours: int) -> Dat
     )
 
 
+def _cluster_in_tasks(spots: DataFrame, reach: float, min_neighbours: int) -> DataFrame:
+    """The core spots of devices with few spots, each with the number of its ``place``."""
+
+    def cluster(own: pa.Table) -> pa.Table:
+        axes = [axis.to_numpy() for axis in own["at"].flatten()]
+        is_near = sum((axis[:, None] - axis) ** 2 for axis in axes) <= reach**2
+        is_core = is_near @ own["weight"].to_numpy() >= min_neighbours
+        links = np.array(np.triu(is_near[is_core][:, is_core]).nonzero())
+        return own.filter(is_core).append_column("place", [lowest_connected(is_core.sum(), links)])
+
+    return spots.groupBy("device").applyInArrow(cluster, spots.selectExpr("*", "bigint(NULL) AS place").schema)
+
+
+def _cluster_by_cubes(spots: DataFrame, reach: float, min_neighbours: int) -> DataFrame:
+    """The core spots of devices with any number of spots, each with the number of its ``place``."""
+    side = reach / math.sqrt(3) * 0.999
+    placed = spots.withColumn("cube", _cube_of_side(side))
+    cubes = stage(placed.groupBy("device", "cube").agg(F.sum("weight").alias("fill"), F.min("doc_id").alias("node")))
+    in_cubes, adjacent = together(
+        spots.sparkSession,
+        lambda: stage(lookup_join(placed, cubes, ["device", "cube"], key_size="fill").drop("cube")).frame,
+        lambda: stage(_adjacent_cubes(cubes.frame)).frame,
+    )
+    core = stage(_core_spots(in_cubes, adjacent, reach, min_neighbours)).frame
+    clusters = stage(connected_components(_touching_cubes(core, adjacent, reach, side)))
+    labelled = lookup_join(core, clusters, ["node"], "left")
+    return labelled.selectExpr(*spots.columns, "coalesce(component, node) AS place")
+
+
 def _cube_of_side(side: float) -> Column:
     return F.struct(*[F.floor(F.col(f"at.{axis}") / side).alias(axis) for axis in _AXES])
 

@@ -20,7 +20,7 @@ from fleetgrid.sources.scratch import Staged, stage
 # A task holds this many Arrow batches of links at a time: a million links with Spark's default batch size.
 _BATCHES_IN_MEMORY = 100
 
-# The helper travels with the tasks, so executors do not need the package installed.
+# The helpers travel with the tasks, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -76,6 +76,16 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
     return scored(nodes.frame.selectExpr("node AS a")).selectExpr("a AS node", "score")
 
 
+def lowest_connected(nodes: int, links: np.ndarray) -> np.ndarray:
+    """Within a task: for each of the nodes 0, 1, ... the lowest one that the two rows of ``links`` connect it with."""
+    root = np.arange(nodes)
+    while ((ends := root[links])[0] != ends[1]).any():
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _undirected(links: DataFrame) -> DataFrame:
     return links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
@@ -86,12 +96,7 @@ def _local_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b, rank_a, rank_b = (column.to_numpy() for column in pa.Table.from_batches(some).columns)
         # The hash of a single 64-bit number is one-to-one, so ranks identify nodes.
         ranks, firsts, ends = np.unique(np.concatenate([rank_a, rank_b]), return_index=True, return_inverse=True)
-        nodes, ends = np.concatenate([a, b])[firsts], ends.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[ends[0]] != root[ends[1]]).any():
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            while (root[root] != root).any():
-                root = root[root]
+        nodes, root = np.concatenate([a, b])[firsts], lowest_connected(len(ranks), ends.reshape(2, -1))
         yield pa.record_batch({"node": nodes, "root": nodes[root], "rank": ranks[root]})
 
 

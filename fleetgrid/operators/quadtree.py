@@ -5,9 +5,10 @@ the greatest depth on its own. Its leaf is then the first block on that path tha
 A path is kept as a number with two bits per level: upper longitude, then upper latitude.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetgrid.functions.columns import evaluated_once
 from fleetgrid.operators.boxes import CORNERS, bounding_boxes
 from fleetgrid.operators.skew import lookup_join
 from fleetgrid.sources.scratch import stage
@@ -32,31 +33,36 @@ def quadtree_leaves(points: DataFrame, capacity: int, max_depth: int = MAX_DEPTH
     for depths in (range(_SUBTREE_DEPTH, max_depth), range(_SUBTREE_DEPTH)):
         blocks = _merge_within_capacity(blocks, depths, capacity)
 
-    leaves = lookup_join(stage(blocks).frame, roots, ["device"], key_size="points")
-    for level in range(1, max_depth + 1):
-        digit = f"if({level} <= depth, shiftright(path, 2 * (depth - {level})) & 3, NULL)"
-        leaves = leaves.withColumns(_halves({"lon": f"{digit} >= 2", "lat": f"{digit} % 2 = 1"}))
-    return leaves.selectExpr("device", "concat('r', lpad(conv(path, 10, 4), depth, '0')) AS block_path", *CORNERS, "ct")
+    leaves = stage(blocks.selectExpr("device", "lpad(conv(path, 10, 4), depth, '0') AS digits", "ct")).frame
+    ranges = evaluated_once(lon=_range_of_leaf("lon", upper_digits="23"), lat=_range_of_leaf("lat", upper_digits="13"))
+    corners = [f"{axis}.{end} AS {end}_{axis}" for end in ("lo", "hi") for axis in ("lon", "lat")]
+    bounded = lookup_join(leaves, roots, ["device"], key_size="points").select("*", ranges)
+    return bounded.selectExpr("device", "concat('r', digits) AS block_path", *corners, "ct")
 
 
-def _middle(axis: str) -> str:
-    return f"(lo_{axis} + hi_{axis}) * 0.5D"
-
-
-def _halves(upper: dict[str, str]) -> dict[str, Column]:
-    """The corners of the upper or lower half on each axis; unchanged where the choice is null."""
-    corners = {}
-    for axis, is_upper in upper.items():
-        corners[f"lo_{axis}"] = F.expr(f"if({is_upper}, {_middle(axis)}, lo_{axis})")
-        corners[f"hi_{axis}"] = F.expr(f"if(NOT {is_upper}, {_middle(axis)}, hi_{axis})")
-    return corners
+def _range_of_leaf(axis: str, upper_digits: str) -> str:
+    """A struct of ``lo`` and ``hi``: the root's range on one axis, halved once for each of the ``digits``."""
+    middle = "(span.lo + span.hi) * 0.5D"
+    return f"""aggregate(
+        array_remove(split(digits, ''), ''),
+        struct(lo_{axis} AS lo, hi_{axis} AS hi),
+        (span, digit) -> if(
+            contains('{upper_digits}', digit),
+            named_struct('lo', {middle}, 'hi', span.hi),
+            named_struct('lo', span.lo, 'hi', {middle})
+        )
+    )"""
 
 
 def _deepest_blocks(rooted: DataFrame, max_depth: int) -> DataFrame:
     """Each device's non-empty blocks of the greatest ``depth``, by their ``path``, with ``ct``."""
-    upper = {axis: f"{axis} >= {_middle(axis)}" for axis in ("lon", "lat")}
-    longer_path = F.expr(f"shiftleft(path, 2) | if({upper['lon']}, 2, 0) | if({upper['lat']}, 1, 0)")
-    descent = _halves(upper) | {"path": longer_path}
+    descent, bits = {}, []
+    for axis, bit in (("lon", 2), ("lat", 1)):
+        middle = f"(lo_{axis} + hi_{axis}) * 0.5D"
+        descent[f"lo_{axis}"] = F.expr(f"if({axis} >= {middle}, {middle}, lo_{axis})")
+        descent[f"hi_{axis}"] = F.expr(f"if({axis} >= {middle}, hi_{axis}, {middle})")
+        bits.append(f"if({axis} >= {middle}, {bit}, 0)")
+    descent["path"] = F.expr(" | ".join(["shiftleft(path, 2)", *bits]))
     # Without checks for null, the code of all levels together stays small enough for the JVM to compile it.
     never_null = [f"zeroifnull({name}) AS {name}" for name in ("lon", "lat", *CORNERS)]
     rooted = rooted.selectExpr("device", "0 AS path", *never_null)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetgrid.operators.skew import HotKeys
+from fleetgrid.sources.scratch import stage
 
 Aggregate = Callable[[Column | str], Column]
 
@@ -145,6 +146,23 @@ class Sequences:
         )
         return replace(self, sliced=linked.where("_copy = 0").drop("_copy"))
 
+    def staged_subsequences(self, condition: Column, *columns: str) -> DataFrame:
+        """Stage the rows that meet ``condition``, each with the previous such row as the struct ``before``.
+
+        A row keeps its group, its order and the given SQL expressions. Only the first and last rows of
+        the slices are shuffled again, to link the slices to each other.
+        """
+        kept = self.sliced.where(condition).selectExpr(*self.slice_keys, "_is_split", *self.order, *columns)
+        before = F.lag(F.struct(*kept.drop(*self.slice_keys, "_is_split").columns))
+        is_last = F.isnull(F.lead(self.order[0]).over(self.slice_window))
+        rows = stage(kept.withColumns({"before": before.over(self.slice_window), "_is_last": is_last})).frame
+        if self.any_split:
+            rows = rows.withColumn("_opens_slice", F.expr("_is_split AND before IS NULL"))
+            ends = rows.where("_opens_slice OR (_is_split AND _is_last)")
+            linked = ends.withColumn("before", before.over(Window.partitionBy(*self.group).orderBy(*self.order)))
+            rows = rows.where("NOT _opens_slice").unionByName(linked.where("_opens_slice"))
+        return rows.drop("_slice", "_is_split", "_is_last", "_opens_slice")
+
     def annotate(self, **lookups: _Nearest | _Running) -> "Sequences":
         """Add a column for each of :func:`total_before`, :func:`last_known` and the like."""
         valued = self.sliced.withColumns({name: lookup.value for name, lookup in lookups.items()})

@@ -92,17 +92,22 @@ def lookup_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join of many, possibly skewed ``rows`` with few rows per key.
 
-    The lookup table is broadcast only if its measured size is within the session's threshold. Beyond
-    that the join is a shuffle in which hot keys are salted. They are found by sampling ``rows``, or
+    The lookup table is broadcast only if its measured size allows that. Otherwise
+    the join is a shuffle in which hot keys are salted. They are found by sampling ``rows``, or
     from the lookup table's column ``key_size`` if it already has the rows per key.
     """
     keys = list(keys)
     if lookup.is_broadcastable:
         return rows.join(F.broadcast(lookup.frame), keys, how)
     hot = HotKeys.sampled(rows, keys) if key_size is None else HotKeys.counted(lookup.frame, keys, key_size)
+    # A hint is needed either way, or Spark might broadcast the table for the size of its compressed files.
+    # Hashing spares the sort of all rows, but only one row per key and a measured size make it safe.
+    can_hash = key_size is not None and lookup.fits_in_memory(parts=shuffle_partitions(rows.sparkSession))
+    strategy = "shuffle_hash" if can_hash else "merge"
     if hot is None:
-        return rows.join(_never_broadcast(lookup.frame), keys, how)
-    return _salted_join(rows, lookup.frame, how, hot)
+        return rows.join(lookup.frame.hint(strategy), keys, how)
+    salted, copied = _salted(rows, lookup.frame, hot)
+    return salted.join(copied.hint(strategy), [*keys, "_salt"], how).drop("_salt")
 
 
 def staged_join(left: Staged, right: Staged, keys: Sequence[str]) -> DataFrame:
@@ -149,12 +154,7 @@ def _share_rows(spark: SparkSession, total_rows: float) -> int:
     return max(least, math.ceil(total_rows / min(_SHARES_PER_TASK * shuffle_partitions(spark), _MAX_SHARES)))
 
 
-def _never_broadcast(rows: DataFrame) -> DataFrame:
-    """Overrule Spark, which would judge a table that was measured as too large by its compressed files."""
-    return rows.hint("merge")
-
-
-def _salted_join(rows: DataFrame, lookup: DataFrame, how: str, hot: HotKeys) -> DataFrame:
+def _salted(rows: DataFrame, lookup: DataFrame, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
     """Spread the rows of each hot key over its parts, and copy only that key's lookup rows to each.
 
     The salt is a hash of the row and its input partition. That spreads even identical rows and,
@@ -164,4 +164,4 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, how: str, hot: HotKeys) ->
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), parts)
     salted = hot.attach(rows).select(*rows.columns, salt.alias("_salt"))
     copied = hot.attach(lookup).select(*lookup.columns, F.explode(F.sequence(F.lit(0), parts - 1)).alias("_salt"))
-    return salted.join(_never_broadcast(copied), [*hot.keys, "_salt"], how).drop("_salt")
+    return salted, copied

@@ -14,6 +14,8 @@ from fleetgrid.operators.sequences import Sequences, at_end, at_start
 TRACK_ORDER = ("gps_time", "doc_id")
 TRIP_GAP_SECONDS = 600
 
+_ENTERS_CELL = "NOT cell <=> before.cell"
+
 
 def tracks(points: DataFrame, order: Sequence[str] = TRACK_ORDER) -> Sequences:
     """Each device's points by the tracker's clock; arrival decides between equal times."""
@@ -59,17 +61,25 @@ def trips(points: DataFrame, max_gap_seconds: int = TRIP_GAP_SECONDS) -> DataFra
     )
 
 
-def visits(points: DataFrame) -> DataFrame:
-    """The first point of each run of consecutive points in one ``cell``, with the ``previous_cell``."""
-    linked = legs(points.withColumn("cell", cell_id()), "cell").withColumn("previous_cell", F.col("before.cell"))
-    return linked.where("NOT cell <=> previous_cell").drop("before")
+def cell_entries(points: DataFrame) -> DataFrame:
+    """The points with which devices enter a ``cell``, coming from ``before.cell`` unless it is their first."""
+    return legs(points.withColumn("cell", cell_id()), "cell").where(_ENTERS_CELL)
+
+
+def visits(points: DataFrame, *columns: str) -> DataFrame:
+    """The first point of each run of points in one ``cell``, with the whole visit ``before`` it.
+
+    A visit has the device, time and ``doc_id`` of that point, its further ``columns`` and the ``previous_cell``.
+    """
+    linked = tracks(points.withColumn("cell", cell_id())).with_previous("cell")
+    return linked.staged_subsequences(F.expr(_ENTERS_CELL), *columns, "cell", "before.cell AS previous_cell")
 
 
 def cell_runs(points: DataFrame, order: Sequence[str], min_seconds: int, max_gap_seconds: int) -> DataFrame:
     """The runs of consecutive points in one ``cell`` that last ``min_seconds`` and have no longer gap."""
     in_order = tracks(points.withColumn("cell", cell_id()), order).with_previous("gps_time", "cell")
     return in_order.runs(
-        starts=~F.equal_null("cell", "before.cell") | (gap_seconds() > max_gap_seconds),
+        starts=F.expr(_ENTERS_CELL) | (gap_seconds() > max_gap_seconds),
         keep=seconds_between("started_at", "ended_at") >= min_seconds,
         cell=(F.max, "cell"),
         started_at=(F.min, "gps_time"),

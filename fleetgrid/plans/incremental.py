@@ -72,8 +72,10 @@ class BlockCounts:
     def __init__(self, folder: Folder, steps: Steps) -> None:
         self._steps = steps
         self._points = AppendTable(folder / "points", "device string, lon double, lat double")
-        self._blocks = AppendTable(folder / "blocks", BLOCK_SCHEMA)
+        self._blocks = AppendTable(folder / f"steps-{float(steps.lon)}-{float(steps.lat)}" / "blocks", BLOCK_SCHEMA)
         self._boxes = DeviceBoxes(folder / "boxes")
+        if self._boxes.table.loads() and not self._blocks.folder.exists():
+            raise ValueError(f"the counts in {folder.path} were made with other steps than {steps}")
 
     def refresh(self, load: int, new_points: DataFrame) -> None:
         """Bring the counts up to date with one more load of points."""

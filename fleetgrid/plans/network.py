@@ -9,14 +9,14 @@ from fleetgrid.operators.fixes import track_points
 from fleetgrid.operators.graphs import page_rank
 from fleetgrid.operators.ranking import LOWER_MEDIAN, order_statistics
 from fleetgrid.operators.routes import cheapest_paths
-from fleetgrid.operators.tracks import legs, visits
+from fleetgrid.operators.tracks import cell_entries, visits
 from fleetgrid.sources.scratch import stage
 from fleetgrid.sources.tables import Tables
 
 
 def rank_cells(timed: DataFrame, iterations: int) -> DataFrame:
     """The PageRank ``score`` of each used cell; a link weighs the distinct devices that moved along it."""
-    arrivals = visits(timed).groupBy(F.col("previous_cell").alias("a"), F.col("cell").alias("b"))
+    arrivals = cell_entries(timed).groupBy(F.col("before.cell").alias("a"), F.col("cell").alias("b"))
     links = stage(arrivals.agg(F.count_distinct("device").alias("weight"))).frame
     scores = page_rank(links.selectExpr("b AS node").distinct(), links.where(F.isnotnull("a")), iterations)
     return scores.select(*square_of_id("node"), "score")
@@ -28,9 +28,9 @@ def times_from_busiest_cell(timed: DataFrame, min_seconds: int = 1, max_seconds:
     A link costs the lower median of the times, within the given range, from entering one cell to
     entering the next.
     """
-    entries = stage(visits(timed).select("device", "gps_time", "doc_id", "cell")).frame
+    entries = visits(timed)
     took = micros_between("before.gps_time", "gps_time").alias("took")
-    moves = legs(entries, "gps_time", "cell").select(F.col("before.cell").alias("a"), F.col("cell").alias("b"), took)
+    moves = entries.select(F.col("before.cell").alias("a"), F.col("cell").alias("b"), took)
     plausible = moves.where(F.col("took").between(min_seconds * MICROS_PER_SECOND, max_seconds * MICROS_PER_SECOND))
     links = order_statistics(plausible, ["a", "b"], "took", cost=LOWER_MEDIAN)
     usage = entries.groupBy("cell").agg(F.count_distinct("device").alias("devices"))

@@ -37,8 +37,8 @@ class AppendTable:
 
     def read(self, loads: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given loads, by default all committed ones, with their number as ``load``."""
-        committed = self._committed("*")
-        paths = [f"{self.folder.path}/{committed[load]}" for load in (committed if loads is None else loads)]
+        committed = self._committed("*" if loads is None else f"{{{','.join(map(str, loads))}}}")
+        paths = [f"{self.folder.path}/{path}" for path in committed.values()]
         reader = self.folder.spark.read.schema(f"{self.schema}, load int, attempt string")
         return (reader.option("basePath", self.folder.path) if paths else reader).parquet(*paths).drop("attempt")
 

@@ -70,7 +70,11 @@ class Staged:
     @property
     def is_broadcastable(self) -> bool:
         """Whether the table's uncompressed size allows a broadcast: 40 MiB with Spark's default threshold."""
-        return self.memory_bytes <= _USUAL_COMPRESSION * broadcast_limit(self.frame.sparkSession)
+        return self.fits_in_memory(parts=1)
+
+    def fits_in_memory(self, parts: int) -> bool:
+        """Whether each of so many equal parts of the table is as small as a table that may be broadcast."""
+        return self.memory_bytes <= parts * _USUAL_COMPRESSION * broadcast_limit(self.frame.sparkSession)
 
     def discard(self) -> None:
         """Free the storage once nothing that is still to run reads the table."""

@@ -7,6 +7,8 @@ import pytest
 
 from fleetgrid.catalog import standard_jobs
 from fleetgrid.cli import main
+from fleetgrid.functions.grid import Steps
+from fleetgrid.plans.incremental import BlockCounts, DailyCounts, DeviceBoxes
 from tests.support import flat_document, lines_under, rows_of, upload, write_tables
 
 POSITIONS = [(5.0, 5.0), (5.6, 5.1)]
@@ -72,6 +74,21 @@ def test_any_job_runs_by_its_name(spark, run, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == [("a", 5.0, 5.0, 5.6, 5.1, 2)]
 
 
+def test_a_lookup_takes_the_device(spark, run, tmp_path):
+    run("lookup a --tables @tables --output @out")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out").select("lon", "lat")) == sorted(POSITIONS * 2)
+
+
+def test_loads_are_applied_once_by_their_number(run, work):
+    for load in (1, 2, 2):
+        run(f"merge-boxes {load} --source @tables/device_data.parquet --work @boxes")
+    run("refresh-counts 1 --lon-step 1 --lat-step 1 --source @tables/location_data.parquet --work @counts")
+    run("backfill-days 1 --source @tables/device_data.parquet --work @days")
+    assert rows_of(DeviceBoxes(work / "boxes").read()) == [("a", 5.0, 5.0, 5.6, 5.1, 4, 2)]
+    assert rows_of(BlockCounts(work / "counts", Steps(1, 1)).read()) == [("a", 0, 0, 5.0, 5.0, 2, "added")]
+    assert DailyCounts(work / "days").read().count() == 2
+
+
 def test_live_commands_catch_up_with_their_feeds(spark, run, tables, tmp_path):
     flat, nested = feed(tables, "device_data"), feed(tables, "location_data")
     run("run upload_device_boxes --tables @tables --output @boxes")

@@ -19,6 +19,7 @@ from fleetgrid.session import temporary_settings
 from tests.support import components_of, frame, from_points, metres_between, rows_of
 
 DEGREES_PER_METRE = 1 / 111_194.93
+STANDING = "doc_id bigint, device string, lon double, lat double"
 
 
 @pytest.mark.parametrize("batch_rows", ["1", "10000"])
@@ -116,7 +117,14 @@ def test_parking_places_equal_clustering_of_all_pairs(spark, data_dir):
     assert_places_equal_all_pairs(parking_places(spark, data_dir), list(standing.itertuples(index=False)))
 
 
-def test_crowded_car_parks_that_barely_touch_or_barely_miss(spark):
+def test_clustering_by_cubes_equals_clustering_of_all_pairs(spark, data_dir):
+    standing = from_points(data_dir, "SELECT doc_id, device, lon, lat FROM map_points WHERE speed_kmh = 0")
+    rows = list(standing.itertuples(index=False))
+    assert_places_equal_all_pairs(dense_places(frame(spark, rows, STANDING), 50, 5, task_spots=0), rows)
+
+
+@pytest.mark.parametrize("task_spots", [0, 1000])
+def test_crowded_car_parks_that_barely_touch_or_barely_miss(spark, task_spots):
     rng = random.Random(0)
     standing = []
     for gap in (49.0, 49.7, 49.95, 50.05):
@@ -126,6 +134,6 @@ def test_crowded_car_parks_that_barely_touch_or_barely_miss(spark):
                 east, north = 0.6 * centre + 5 * np.cos(angle), 0.8 * centre + 5 * np.sin(angle)
                 lon, lat = 20 + east * DEGREES_PER_METRE / np.cos(np.radians(10)), 10 + north * DEGREES_PER_METRE
                 standing.append((len(standing), f"gap {gap}", lon, lat))
-    places = dense_places(frame(spark, standing, "doc_id bigint, device string, lon double, lat double"), 50, 5)
+    places = dense_places(frame(spark, standing, STANDING), 50, 5, task_spots)
     assert_places_equal_all_pairs(places, standing)
     assert places.count() == 5

@@ -81,6 +81,14 @@ def test_lookups_reach_over_many_slices(flooded):
     assert annotated.any_split and rows_of(annotated.rows) == rows_of(expected)
 
 
+@pytest.mark.parametrize("one_in", [2, 1013])
+def test_subsequences_are_linked_also_over_slices_without_a_member(flooded, one_in):
+    is_member = F.col("id") % one_in == 0
+    linked = Sequences.of(flooded, ["device"], ["clock", "id"]).staged_subsequences(is_member)
+    expected = flooded.where(is_member).select("id", F.lag("id").over(whole_track()))
+    assert rows_of(linked.selectExpr("id", "before.id AS earlier")) == rows_of(expected)
+
+
 @pytest.mark.parametrize("one_in", [2, 1013])
 def test_runs_are_whole_however_many_slices_they_span(flooded, one_in):
     linked = Sequences.of(flooded, ["device"], ["clock", "id"]).with_previous("id")

@@ -70,7 +70,9 @@ def test_a_refresh_can_stop_at_each_write_and_touches_only_its_devices(spark, wo
 
     recount = occupied_blocks(load_of(spark, FIRST + SECOND), steps)
     assert rows_of(counts.read()) == rows_of(recount.withColumn("change_kind", F.col("device")))
-    assert spark.read.parquet(f"{work.path}/blocks/load=2").where("device = 'kept'").isEmpty()
+    assert spark.read.parquet(f"{work.path}/*/blocks/load=2/*").where("device = 'kept'").isEmpty()
+    with pytest.raises(ValueError, match="other steps"):
+        BlockCounts(work, Steps(1, 1))
 
 
 def test_a_backfill_rewrites_only_its_dates(spark, work, tmp_path):

@@ -5,9 +5,8 @@ from functools import partial
 import pytest
 
 from fleetgrid.operators.blocks import Grids
-from fleetgrid.operators.fixes import SAME_FIX, points
+from fleetgrid.operators.fixes import points
 from fleetgrid.plans.block_counts import TOWN_STEPS
-from fleetgrid.plans.common_sql import FLAT_POINTS
 from fleetgrid.schemas import FLAT_DOCUMENTS, NESTED_DOCUMENTS
 from fleetgrid.session import temporary_settings
 from fleetgrid.sources.stores import Store
@@ -73,11 +72,7 @@ def test_a_crash_after_storing_a_batch_loses_and_doubles_nothing(spark, odd_dir,
 
 
 def test_each_on_time_fix_is_kept_once_under_the_id_of_a_copy(spark, data_dir):
-    on_time = f"""
-        WITH {FLAT_POINTS} SELECT {", ".join(SAME_FIX)}, doc_id FROM points
-        WHERE received_at BETWEEN gps_time AND gps_time + INTERVAL 1 HOUR
-    """
-    copies = rows_of(sql_database(data_dir).sql(on_time).to_arrow_table())
+    copies = rows_of(sql_database(data_dir).sql(results_sql.ON_TIME_COPIES).to_arrow_table())
     kept = rows_of(intake.stream_dedupe_fixes(spark, data_dir))
     assert [row[:-1] for row in kept] == sorted({row[:-1] for row in copies})
     assert set(kept) <= set(copies)
