@@ -11,38 +11,32 @@ from fleetgrid.operators.fixes import track_points
 from fleetgrid.operators.ranking import top_per_group
 from fleetgrid.operators.sequences import Sequences, total_before
 from fleetgrid.operators.skew import lookup_join
-from fleetgrid.sources.scratch import stage
+from fleetgrid.sources.scratch import Staged, stage
 from fleetgrid.sources.tables import Tables
 
-# A district is 4 by 4 cells.
-_DISTRICT_BITS = 2
-_DISTRICT = ["district_x", "district_y"]
-
 
 def likely_new_cells(timed: DataFrame, training_end: datetime, limit: int) -> DataFrame:
     """Per device up to ``limit`` cells that others used before ``training_end`` and it did not, likeliest first.
 
-    This is a gravity model: a cell attracts by the number of devices that use it, and each district
-    that the device frequents pulls it towards the cells nearby. If those run out, the list is filled
-    with the most used cells anywhere.
+    This is a gravity model: a cell attracts by the number of devices that use it, and each cell that
+    the device frequents pulls it towards the cells next to it. If those run out, the list is filled with
+    the most used cells anywhere.
     """
     training = timed.where(F.col("gps_time") < F.lit(training_end)).withColumns(square(CELL))
     own = stage(training.groupBy("device", "x", "y").count()).frame
-    cells = stage(own.groupBy("x", "y").agg(F.count("*").alias("devices"))).frame
-    scored = (
-        _nearby(own, cells)
-        .unionByName(_most_used(own, cells, limit), allowMissingColumns=True)
-        .unionByName(own, allowMissingColumns=True)
+    chart = _cells_by_use(own)
+    pulls = own.select("*", F.inline(offsets_within(1))).selectExpr(
+        "device", "x + dx AS x", "y + dy AS y", "log1p(count) AS pull", "dx = 0 AND dy = 0 AS is_own"
+    )
+    unvisited = (
+        pulls.unionByName(_most_used(own, chart, limit), allowMissingColumns=True)
         .groupBy("device", "x", "y")
-        .agg(
-            F.round(F.sum("pull"), 9).alias("pull"),
-            F.max("devices").alias("devices"),
-            F.count("count").alias("visited"),
-        )
-        .where("visited = 0")
+        .agg(F.expr("sum(floor(pull * 1e6)) AS pull"), F.count_if("is_own").alias("own"))
+        .where("own = 0")
     )
-    order = [F.desc_nulls_last(F.col("pull") * F.col("devices")), F.desc("devices"), "x", "y"]
-    return top_per_group(scored, ["device"], order, limit).select("device", "place", "x", "y")
+    order = [F.desc_nulls_last(F.col("pull") * F.col("devices")), "rank"]
+    best = top_per_group(lookup_join(unvisited, chart, ["x", "y"], key_size="devices"), ["device"], order, limit)
+    return best.select("device", "place", "x", "y")
 
 
 def recommend_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,21 +44,14 @@ def recommend_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return likely_new_cells(track_points(Tables(spark, data_dir).flat_fixes()), TRAINING_END, limit=5)
 
 
-def _nearby(own: DataFrame, cells: DataFrame) -> DataFrame:
-    """The ``pull`` of each district of a device on the used cells of that and the eight surrounding districts."""
-    district = {name: F.shiftright(axis, _DISTRICT_BITS) for name, axis in zip(_DISTRICT, "xy")}
-    haunts = own.withColumns(district).groupBy("device", *_DISTRICT).agg(
-        F.sum(F.log1p("count")).alias("presence"), F.avg("x").alias("centre_x"), F.avg("y").alias("centre_y")
-    )
-    around = {name: district[name] + F.col(f"d{axis}") for name, axis in zip(_DISTRICT, "xy")}
-    in_reach = stage(cells.select("*", F.inline(offsets_within(1))).withColumns(around).drop("dx", "dy"))
-    pull = F.expr("presence / (4 + pow(x - centre_x, 2) + pow(y - centre_y, 2))")
-    return lookup_join(haunts, in_reach, _DISTRICT).select("device", "x", "y", "devices", pull.alias("pull"))
+def _cells_by_use(own: DataFrame) -> Staged:
+    """Each used cell with its number of ``devices`` and its ``rank`` by that number, from 0."""
+    cells = stage(own.groupBy("x", "y").agg(F.count("*").alias("devices"))).frame
+    by_use = Sequences.of(cells.selectExpr("*", "0 AS fleet", "-devices AS disuse"), ["fleet"], ["disuse", "x", "y"])
+    return stage(by_use.annotate(rank=total_before(F.lit(1))).rows.select("rank", "x", "y", "devices"))
 
 
-def _most_used(own: DataFrame, cells: DataFrame, limit: int) -> DataFrame:
+def _most_used(own: DataFrame, chart: Staged, limit: int) -> DataFrame:
     """Per device enough of the most used cells that ``limit`` remain even if all its own are among them."""
-    by_use = Sequences.of(cells.selectExpr("*", "0 AS fleet", "-devices AS disuse"), ["fleet"], ["disuse", "x", "y"])
-    chart = stage(by_use.annotate(rank=total_before(F.lit(1))).rows.select("rank", "x", "y", "devices"))
     needed = own.groupBy("device").count().selectExpr("device", f"explode(sequence(0, count + {limit - 1})) AS rank")
-    return lookup_join(needed, chart, ["rank"]).drop("rank")
+    return lookup_join(needed, chart, ["rank"]).select("device", "x", "y")

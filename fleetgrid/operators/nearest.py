@@ -26,7 +26,9 @@ def nearest_positions(places: DataFrame, positions: DataFrame, key: str, limit:
     ``places`` has the column ``key`` and a ``centre``. The smallest map square around a centre that
     holds ``limit`` positions bounds the search, so a place in a full town looks only a street far.
     """
-    positions = stage(positions.select("device", "lon", "lat")).frame
+    # Of any number of devices at the very same position, only the first few can be among the nearest.
+    contenders = top_per_group(positions, ["lon", "lat"], ["device"], limit)
+    positions = stage(contenders.select("device", "lon", "lat")).frame
     filled = _in_squares(positions, HERE).groupBy("width", "x", "y").count().where(F.col("count") >= limit)
     diagonal = F.when(F.isnotnull("count"), F.col("width") * (math.sqrt(2) * _METRES_PER_DEGREE))
     # One metre more takes in every position that rounds to the same distance.

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgrid.functions.columns import evaluated_once
 from fleetgrid.functions.positions import names_device
 from fleetgrid.operators.sequences import Sequences, last_known, total_before
 from fleetgrid.operators.skew import crowded_devices, lookup_join
@@ -49,9 +48,21 @@ def with_owner(points: DataFrame, owners: DataFrame) -> DataFrame:
 
 
 def _owners_by_testing(points: DataFrame, bindings: DataFrame) -> DataFrame:
-    lists = stage(bindings.groupBy("device").agg(F.expr("collect_list(struct(claim, until)) AS bindings")))
-    owner = "array_max(filter(bindings, b -> b.claim.since <= micros AND micros < b.until)).claim.user_id"
-    return lookup_join(points, lists, ["device"]).select(*points.columns, evaluated_once(user_id=owner))
+    """Cut each device's time at the ends of its few bindings, and test each point against these periods."""
+    periods = (
+        bindings.groupBy("device")
+        .agg(F.expr("collect_list(struct(claim, until)) AS bindings"))
+        .selectExpr("*", "array_union(bindings.claim.since, bindings.until) AS ends")
+        .selectExpr("*", "explode(ends) AS start")
+        .selectExpr(
+            "device",
+            "start",
+            "array_min(filter(ends, instant -> instant > start)) AS stop",
+            "array_max(filter(bindings, b -> b.claim.since <= start AND start < b.until)).claim.user_id AS user_id",
+        )
+    )
+    owned = lookup_join(points, stage(periods.dropna()), ["device"]).where("start <= micros AND micros < stop")
+    return owned.select(*points.columns, "user_id")
 
 
 def _owners_by_sorting(points: DataFrame, bindings: DataFrame) -> DataFrame:

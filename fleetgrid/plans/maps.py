@@ -70,10 +70,12 @@ def hotspots(usable: DataFrame) -> DataFrame:
 
 
 def zone_usage(usable: DataFrame, zones: DataFrame) -> DataFrame:
-    """Per zone the points that it holds and their distinct devices; zones may nest and overlap."""
-    held = RectangleIndex.of(zones.select("zone_id", *CORNERS)).containing(usable.select("device", "lon", "lat"))
-    usage = held.groupBy("zone_id").agg(F.count("*").alias("ct"), F.count_distinct("device").alias("devices"))
-    return zones.select("zone_id").join(usage, "zone_id", "left").fillna(0, ["ct", "devices"])
+    """Per zone the points that it holds and their distinct devices; equal zones are counted only once."""
+    rectangles = zones.groupBy(*CORNERS).agg(F.min("zone_id").alias("rectangle"))
+    held = RectangleIndex.of(rectangles).containing(usable.select("device", "lon", "lat"))
+    usage = held.groupBy("rectangle").agg(F.count("*").alias("ct"), F.count_distinct("device").alias("devices"))
+    counted = zones.join(rectangles.join(usage, "rectangle"), list(CORNERS), "left")
+    return counted.select("zone_id", "ct", "devices").fillna(0, ["ct", "devices"])
 
 
 def regions(usable: DataFrame, min_devices: int) -> DataFrame:

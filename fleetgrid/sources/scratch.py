@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetgrid.session import broadcast_limit
+from fleetgrid.session import broadcast_limit, is_local
 from fleetgrid.sources.folders import Folder
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -116,7 +116,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(_SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"set {_SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fleetgrid-"))
     return spark.sparkContext.getCheckpointDir()

@@ -6,13 +6,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgrid.session import shuffle_partitions, temporary_settings
+from fleetgrid.session import is_local, local_heap_bytes, shuffle_partitions, temporary_settings
 from fleetgrid.sources.folders import Folder
 from fleetgrid.sources.scratch import ScratchFolder
 from fleetgrid.streaming.job import STATE_ON_DISK, StreamJob
 
-# Up to this many documents per core, even a state that kept them all would fit on the heap.
-_DOCUMENTS_IN_MEMORY = 500_000
+# A state that kept every document, in the versions that Spark retains, would take about half of this.
+_HEAP_BYTES_PER_DOCUMENT = 2000
 
 
 def replay(
@@ -42,13 +42,13 @@ def replay(
 
 
 def _settings_for(spark: SparkSession, documents: int) -> dict[str, str]:
-    """Size the state for the feed, which Spark cannot do for a stream as it does for a batch job."""
+    """Keep the state in memory, which is twice as fast, only if the feed is sure to fit there."""
     # The next delivery follows at once, so batches that only move the watermark would be wasted.
     settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    cores = spark.sparkContext.defaultParallelism
-    if documents > _DOCUMENTS_IN_MEMORY * cores:
-        return settings | STATE_ON_DISK
-    return settings | {"spark.sql.shuffle.partitions": str(min(shuffle_partitions(spark), cores))}
+    if is_local(spark) and documents * _HEAP_BYTES_PER_DOCUMENT <= local_heap_bytes(spark):
+        partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        return settings | {"spark.sql.shuffle.partitions": str(partitions)}
+    return settings | STATE_ON_DISK
 
 
 class _Queue:
