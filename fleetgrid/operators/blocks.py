@@ -26,6 +26,7 @@ TUPLE_BRACKETS = "()"
 MAX_LISTED_BLOCKS = 2**31 // 64
 
 _STRIP_BLOCKS = 16_384
+_TASK_BLOCKS = 1_000_000
 
 
 def grid_shapes(boxes: DataFrame, steps: Steps) -> DataFrame:
@@ -63,10 +64,15 @@ class Grids:
     shapes: Staged
     steps: Steps
 
+    @classmethod
+    def of(cls, shapes: DataFrame, steps: Steps) -> "Grids":
+        """Stage and measure numbered grids."""
+        return cls(stage(shapes, blocks=F.expr("zeroifnull(sum(double(n_lon) * n_lat))")), steps)
+
     @classmethod
     def over(cls, boxes: DataFrame, steps: Steps) -> "Grids":
         """One grid over each box."""
-        return cls(stage(grid_shapes(boxes, steps).withColumn("grid", F.monotonically_increasing_id())), steps)
+        return cls.of(grid_shapes(boxes, steps).withColumn("grid", F.monotonically_increasing_id()), steps)
 
     @classmethod
     def around(cls, points: DataFrame, steps: Steps) -> "Grids":
@@ -101,7 +107,7 @@ class Grids:
         Grids are generated in strips of bounded length, so a box that a stray fix has stretched is
         spread over many tasks.
         """
-        strips = _strips(self.shapes.frame.where("n_lon > 0 AND n_lat > 0"), _STRIP_BLOCKS, counts)
+        strips = _strips(self.shapes.frame.where("n_lon > 0 AND n_lat > 0"), _STRIP_BLOCKS, counts, self._tasks)
         last = f"least(start + {_STRIP_BLOCKS}, n_lon * n_lat) - 1"
         blocks = strips.selectExpr("*", f"explode(sequence(start, {last})) AS serial")
         if counts is not None:
@@ -123,13 +129,20 @@ class Grids:
         endings = "transform(lat_texts, (lat, j) -> concat(lat, zeroifnull(get(cts, int(i * n_lat + j)))))"
         column = f"concat(lon, array_join({endings}, concat('{right}, ', lon)), '{right}')"
         return (
-            _strips(shapes, MAX_LISTED_BLOCKS, counts)
+            _strips(shapes, MAX_LISTED_BLOCKS, counts, self._tasks)
             .withColumns({f"{axis.name}s": axis.edges() for axis in self.steps.axes})
             .select("*", texts)
             .selectExpr("device", f"concat('[', array_join(transform(lon_texts, (lon, i) -> {column}), ', '), ']')")
             .toDF("device", "blocks")
         )
 
+    @property
+    def _tasks(self) -> int:
+        """How many tasks generate blocks. Spark would judge by the few rows before they expand, and use one."""
+        spark = self.shapes.frame.sparkSession
+        wanted = max(int(self.shapes.measures["blocks"] / _TASK_BLOCKS), spark.sparkContext.defaultParallelism)
+        return min(wanted, shuffle_partitions(spark))
+
     def _held(self, points: DataFrame) -> DataFrame:
         return self.locate(points.select("device", "lon", "lat")).where("i IS NOT NULL")
 
@@ -177,13 +190,12 @@ def _occurrences(text: str) -> str:
     return f"(octet_length(blocks) - octet_length(replace(blocks, {text}))) DIV octet_length({text})"
 
 
-def _strips(shapes: DataFrame, length: int, counts: DataFrame | None) -> DataFrame:
+def _strips(shapes: DataFrame, length: int, counts: DataFrame | None, tasks: int) -> DataFrame:
     """One row per ``length`` blocks of a grid from the serial ``start`` on, with the array ``cts`` of their counts.
 
-    The array ends with the last count above zero. The number of tasks is fixed, since Spark would
-    otherwise merge these few rows into one task, not knowing how far they expand.
+    The array ends with the last count above zero.
     """
-    tasks, keys = shuffle_partitions(shapes.sparkSession), ["grid", "start"]
+    keys = ["grid", "start"]
     starts = f"explode(sequence(0, greatest(n_lon * n_lat - 1, 0), {length})) AS start"
     strips = shapes.selectExpr("*", starts).repartition(tasks, *keys)
     if counts is None:

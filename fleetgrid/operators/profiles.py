@@ -12,7 +12,7 @@ from fleetgrid.sources.scratch import stage
 _DRAWS_PER_ORDERING = 3
 
 
-def nearest_profiles(counts: DataFrame, limit: int, orderings: int = 8) -> DataFrame:
+def nearest_profiles(counts: DataFrame, limit: int, orderings: int = 5) -> DataFrame:
     """Up to ``limit`` rows per ``device`` with a similar ``neighbour`` and their exact ``cosine``.
 
     ``counts`` has ``device``, ``x``, ``y`` and ``count``. Only the choice of neighbours is approximate,

@@ -92,9 +92,9 @@ def lookup_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join of many, possibly skewed ``rows`` with few rows per key.
 
-    The lookup table is broadcast only if its measured size allows that. Otherwise
-    the join is a shuffle in which hot keys are salted. They are found by sampling ``rows``, or
-    from the lookup table's column ``key_size`` if it already has the rows per key.
+    The lookup table is broadcast only if its measured size allows that. Otherwise the join is a shuffle
+    in which hot keys are salted. They are found by sampling ``rows``, unless the lookup table has one
+    row per key and its column ``key_size`` already holds the number of ``rows`` with that key.
     """
     keys = list(keys)
     if lookup.is_broadcastable:
@@ -143,10 +143,10 @@ def blocked_join(left: DataFrame, right: DataFrame, keys: Sequence[str], crowd:
     return a.repartition(tasks, *keys).join(b.repartition(tasks, *keys), [*same_block, condition])
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out before costly parsing if they come from too few files to keep all cores busy."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Deal numbered lines out before costly parsing if they come from too few files to keep all cores busy."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(cores, "file_path", "line_no") if len(lines.inputFiles()) < cores else lines
 
 
 def _share_rows(spark: SparkSession, total_rows: float) -> int:

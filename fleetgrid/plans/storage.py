@@ -123,9 +123,10 @@ def purge_copy(documents: DataFrame, copy: Folder, retired: Staged) -> DataFrame
         marking_writer(documents).mode("overwrite").parquet(copy.path)
     before = stage(docs_per_code("docs_before").join(retired.frame, "devicecode", "left"), found=F.count("retired"))
     if before.measures["found"]:
-        survivors = stage(lookup_join(stored(), retired, ["devicecode"], "anti").select(*documents.columns))
-        marking_writer(survivors.frame).mode("overwrite").parquet(copy.path)
-        survivors.discard()
+        survivors = lookup_join(stored(), retired, ["devicecode"], "anti").select(*documents.columns)
+        buffer = ScratchFolder(copy.spark, "survivors")
+        marking_writer(Store.parquet(buffer.path).replace(survivors)).mode("overwrite").parquet(copy.path)
+        buffer.remove()
     return before.frame.join(docs_per_code("docs_after"), "devicecode", "left").select(
         F.col("devicecode").alias("device"),
         F.isnotnull("retired").alias("retired"),

@@ -10,7 +10,7 @@ from fleetgrid.functions.tuple_text import device_line, line_device, line_payloa
 from fleetgrid.operators.blocks import TUPLE_BRACKETS, Grids, decode_listings, grid_shapes, is_listable, too_large
 from fleetgrid.operators.boxes import CORNERS
 from fleetgrid.operators.rectangles import FEW_RECTANGLES, count_in_own_rectangles
-from fleetgrid.operators.skew import crowded_devices, lookup_join, spread
+from fleetgrid.operators.skew import crowded_devices, lookup_join, spread_lines
 from fleetgrid.plans.exports import boxes_with_zeros, read_flat_fixes, unexported, write_box_lines, write_point_lines
 from fleetgrid.session import together
 from fleetgrid.sources.folders import Folder
@@ -24,6 +24,7 @@ from fleetgrid.sources.text import (
     parse_point_lines,
     read_lines,
     rejected,
+    restore_files,
     write_lines,
 )
 
@@ -90,12 +91,6 @@ def run_stages(source: Store, work: Folder, lon_step: float, lat_step: float, un
     )
 
 
-def restore_files(files: DataFrame, folder: Folder) -> Folder:
-    """Write archived text files (``file_text``) out to a text folder again, line for line."""
-    write_lines(files.where(F.col("file_text") != ""), F.regexp_replace("file_text", r"\n\z", ""), folder)
-    return folder
-
-
 def audit_boxes(boxes: DataFrame, points: DataFrame) -> DataFrame:
     """Add to each box its device's ``points``, those ``inside`` or on it, and whether it is ``stale``."""
     boxes, points = together(boxes.sparkSession, lambda: stage(boxes).frame, lambda: stage(points).frame)
@@ -129,7 +124,8 @@ def box_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each archived box line with its device's archived points, to find stale and unused boxes."""
     tables = Tables(spark, data_dir)
     boxes = accepted(parse_box_lines(numbered_lines(tables.read("box_files"))))
-    return audit_boxes(boxes, accepted(parse_point_lines(spread(numbered_lines(tables.read("point_files"))))))
+    point_lines = spread_lines(numbered_lines(tables.read("point_files")))
+    return audit_boxes(boxes, accepted(parse_point_lines(point_lines)))
 
 
 def _count_on_any_grids(points: DataFrame, grids: Grids) -> DataFrame:
@@ -138,7 +134,7 @@ def _count_on_any_grids(points: DataFrame, grids: Grids) -> DataFrame:
     if not crowded.rows:
         return grids.count(points)
     few, many = (
-        Grids(stage(lookup_join(grids.shapes.frame.where(is_listable()), crowded, ["device"], how)), grids.steps)
+        Grids.of(lookup_join(grids.shapes.frame.where(is_listable()), crowded, ["device"], how), grids.steps)
         for how in ("anti", "semi")
     )
     blocks = many.all_blocks()

@@ -22,9 +22,14 @@ def read_whole_files(folder: Folder) -> DataFrame:
 
 def numbered_lines(files: DataFrame) -> DataFrame:
     """Split whole files into ``file_path``, ``line_no`` from 1 and ``line_text``."""
-    body = F.regexp_replace("file_text", r"\n\z", "")
-    lines = files.where(F.col("file_text") != "").select("file_path", F.posexplode(F.split(body, "\n")))
-    return lines.select("file_path", (F.col("pos").cast("long") + 1).alias("line_no"), F.col("col").alias("line_text"))
+    lines = files.where("file_text != ''").select("file_path", F.posexplode(F.split(_without_final_line_feed(), "\n")))
+    return lines.selectExpr("file_path", "pos + 1L AS line_no", "col AS line_text")
+
+
+def restore_files(files: DataFrame, folder: Folder) -> Folder:
+    """Write archived text files (``file_text``) out to a text folder again, line for line."""
+    write_lines(files.where("file_text != ''"), _without_final_line_feed(), folder)
+    return folder
 
 
 def write_lines(rows: DataFrame, line: Column, folder: Folder) -> None:
@@ -53,6 +58,11 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return refused.select("file_path", "line_text", F.col("status").alias("reason"))
 
 
+def _without_final_line_feed() -> Column:
+    text = F.col("file_text")
+    return F.when(text.endswith("\n"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
 def _parse(lines: DataFrame, layout: Layout) -> DataFrame:
     # As the output of a generator the match is made once per line, not again by each later filter.
     matched = lines.select("*", F.inline(F.array(layout.parse("line_text"))))

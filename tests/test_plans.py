@@ -43,7 +43,7 @@ def test_a_rectangle_query_skips_other_areas(plan_of):
 @pytest.mark.parametrize("job", [movement.device_trips, movement.daily_distance, movement.cell_stays])
 def test_tracks_are_scanned_once_also_when_a_device_is_split(plan_of, as_at_scale, job):
     plan = plan_of(job)
-    assert "_fences" in plan and operators(plan).count("Scan") == 1
+    assert "_fences" in plan and "NestedLoop" not in plan and operators(plan).count("Scan") == 1
 
 
 @pytest.mark.parametrize(
