@@ -16,11 +16,11 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    """A session in a time zone far from UTC, since no result may depend on it."""
+    """A session that retries a failed task, in a time zone far from UTC since no result may depend on it."""
     session = build_session(
         "fleetgrid-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={tmp_path_factory.getbasetemp()}/derby.log",
             "spark.log.level": "ERROR",
