@@ -8,6 +8,7 @@ from fleetgrid.operators.sequences import Sequences, last_known, total_before
 from fleetgrid.operators.skew import crowded_devices, lookup_join
 from fleetgrid.sources.scratch import stage
 
+_ACCEPTED = 1
 _NEVER = 2**63 - 1
 _FEW_BINDINGS = 16
 
@@ -20,7 +21,7 @@ def current_bindings(owners: DataFrame) -> DataFrame:
 
 def friendships(links: DataFrame) -> DataFrame:
     """The distinct pairs of users ``a < b`` that an accepted link joins in either direction."""
-    accepted = links.where((F.col("link_state") == 1) & (F.col("user_id") != F.col("friend_id")))
+    accepted = links.where((F.col("link_state") == _ACCEPTED) & (F.col("user_id") != F.col("friend_id")))
     return accepted.selectExpr("least(user_id, friend_id) AS a", "greatest(user_id, friend_id) AS b").distinct()
 
 

@@ -164,7 +164,7 @@ def merge_device_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_block_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the block counts of the nested collection's history, then update them with its newest load."""
     counts = BlockCounts(ScratchFolder(spark, "block-counts"), TOWN_STEPS)
-    for load, new_points in loads_by_arrival(points(Tables(spark, data_dir).nested_fixes()), LOAD_CUTS[-1:]):
+    for load, new_points in loads_by_arrival(points(Tables(spark, data_dir).nested_positions()), LOAD_CUTS[-1:]):
         counts.refresh(load, new_points)
     return counts.read()
 

@@ -105,7 +105,7 @@ def site_centres(zones: DataFrame) -> DataFrame:
 
 def fleet_heatmap_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
     """A heat map of both collections at seven zoom levels."""
-    return heatmap_pyramid(map_points(Tables(spark, data_dir).all_fixes()), zooms=7)
+    return heatmap_pyramid(map_points(Tables(spark, data_dir).all_positions()), zooms=7)
 
 
 def traffic_by_week_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,22 +2,36 @@
 
 GPS = "struct<coordinates: array<double>>"
 
+# One fix per document. Coordinates are longitude, latitude and perhaps more; ``doc_id`` is unique and rises
+# with arrival. ``gps_time`` is the tracker's clock and ``received_at`` the server's.
 FLAT_DOCUMENTS = (
     f"doc_id bigint, devicecode string, gps {GPS}, gps_time timestamp, speed_kmh double, "
     "status_text string, received_at timestamp"
 )
+
+# One upload of many fixes per document.
 NESTED_DOCUMENTS = (
     "doc_id bigint, devicecode string, "
     f"data array<struct<gps: {GPS}, gps_time: timestamp, speed_kmh: double>>, received_at timestamp"
 )
+
+# Archived files of point or box lines, and the lines of a JSON export of both collections.
 TEXT_FILES = "file_path string, file_text string"
 NUMBERED_LINES = "file_path string, line_no bigint, line_text string"
+
+# Which user had which tracker when. The end is exclusive, and null while the binding lasts.
 DEVICE_OWNERS = (
     "binding_id bigint, devicecode string, user_id bigint, bound_at timestamp, unbound_at timestamp, "
     "vehicle_use string"
 )
+
+# ``link_state`` is 0 for requested, 1 for accepted and 2 for removed.
 FRIEND_LINKS = "link_id bigint, user_id bigint, friend_id bigint, link_state int, remark string, created_at timestamp"
+
+# Questions about one block each, which is given by its lower corner and its size.
 BLOCK_REQUESTS = "request_id bigint, devicecode string, b_lon double, b_lat double, lon_step double, lat_step double"
+
+# Named rectangles that may nest and overlap, from a country down to the kind 'site'.
 MAP_ZONES = (
     "zone_id bigint, zone_name string, zone_kind string, lo_lon double, lo_lat double, hi_lon double, hi_lat double"
 )

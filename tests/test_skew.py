@@ -112,6 +112,18 @@ def test_a_salted_join_equals_a_plain_one_in_even_tasks(flooded, how, key_size):
     assert fullest_task(joined) < 2 * ROWS / TASKS
 
 
+@pytest.mark.parametrize(
+    ("threshold", "strategy"), [("1m", "BroadcastHashJoin"), ("1k", "ShuffledHashJoin"), ("1", "SortMergeJoin")]
+)
+def test_the_measured_size_decides_how_a_table_is_joined(spark, flooded, capsys, threshold, strategy):
+    lookup = stage(flooded.groupBy("device").count())
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        joined = lookup_join(flooded, lookup, ["device"], key_size="count")
+        joined.explain(mode="formatted")
+        assert f"{strategy} Inner" in capsys.readouterr().out
+        assert rows_of(joined) == rows_of(flooded.join(lookup.frame, "device"))
+
+
 def test_even_keys_are_not_split(spark, many_tasks):
     assert HotKeys.sampled(spark.range(ROWS).selectExpr("id % 500 AS device"), ["device"]) is None
 
