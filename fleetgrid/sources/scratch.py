@@ -6,7 +6,7 @@ measured size, which decides whether it may be broadcast.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -44,14 +44,14 @@ _open_scopes: list[set[ScratchFolder]] = []
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove, at the end of the block, the scratch folders that this process made in it.
+def scratch_scope() -> Iterator[set[ScratchFolder]]:
+    """Remove, at the end of the block, the scratch folders that this process made in it and left in the given set.
 
     The DataFrame that a job returns may read such folders, so write it out inside the block.
     """
     _open_scopes.append(set())
     try:
-        yield
+        yield _open_scopes[-1]
     finally:
         for folder in _open_scopes.pop():
             folder.remove()
@@ -98,6 +98,14 @@ def stage(frame: DataFrame, **measures: Column) -> Staged:
     return Staged(stored, seen["_rows"], seen["_bytes"] or 0, {name: seen[name] for name in measures}, folder)
 
 
+def stage_job(job: Callable[..., DataFrame], *arguments: Any) -> Staged:
+    """Stage the result of a job, and remove all other scratch tables that the job made on the way."""
+    with scratch_scope() as spent:
+        result = stage(job(*arguments))
+        spent.remove(result.folder)
+    return result
+
+
 def _bytes_sql(value: str, kind: T.DataType) -> str:
     """An expression for the uncompressed size of a value; file sizes understate it many times over."""
     if isinstance(kind, T.StringType | T.BinaryType):
