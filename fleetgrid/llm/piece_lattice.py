@@ -80,7 +80,7 @@ class PieceLattice:
 
     def normalise(self, texts: pa.Array) -> list[str]:
         """The texts as the model segments them, with its marks for spaces. Null counts as empty."""
-        return [self._processor.normalize(text) if text else "" for text in texts.to_pylist()]
+        return [self.processor.normalize(text) if text else "" for text in texts.to_pylist()]
 
     def segment(self, texts: Sequence[str]) -> pa.ListArray:
         """The ids on the best path through each normalised text. Equal stretches between breaks are solved once."""
@@ -244,7 +244,8 @@ class PieceLattice:
         return len(symbols) == bool(left) + bool(right)
 
     @cached_property
-    def _processor(self) -> SentencePieceProcessor:
+    def processor(self) -> SentencePieceProcessor:
+        """The model as the SentencePiece library loads it, which supplies the normalisation."""
         return SentencePieceProcessor(model_proto=self.model)
 
     @cached_property
