@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fleetgrid.llm.arrays import Texts, ragged, slices
 from fleetgrid.llm.corpus import TABLE_SCHEMAS, bounded_sample, declared, spread
 from fleetgrid.llm.ordinal import OrdinalModel, SparseRows
-from fleetgrid.sources.scratch import Staged, stage
+from fleetgrid.sources.scratch import stage
 
 # Words are runs of ASCII letters and digits and of other characters; stems are their first bytes.
 _WORD_BYTES = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
@@ -31,7 +31,7 @@ _SCORE = "severity double, grade int"
 
 @dataclass(frozen=True)
 class Examples:
-    """Labelled documents: their ``grades`` and ``counts`` of the selected ``terms``; the last column counts all words."""
+    """Labelled documents: their ``grades`` and ``counts`` of some ``terms``; the last column counts all words."""
 
     terms: np.ndarray
     counts: SparseRows
@@ -43,18 +43,17 @@ class Examples:
     ) -> "Examples":
         """Count terms in at most ``max_documents`` of the documents that have an integer ``grade`` in ``labels``.
 
-        Spark selects the ``max_terms`` terms that go most clearly with high grades, so only a sparse matrix of at
+        Spark selects the ``max_terms`` terms that go most clearly with raised grades, so only a sparse matrix of at
         most ``max_documents`` by ``max_terms`` counts is fetched. Labels without id or grade are skipped, and of
         several grades for one id the highest holds.
         """
-        grades = bounded_sample(declared(labels, "doc_id bigint, grade int").dropna(), "doc_id", max_documents)
-        labelled = declared(documents).join(F.broadcast(grades), "doc_id")
-        one_each = labelled.groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
-        sample = stage(one_each, lowest=F.min("grade"), mean=F.avg("grade"), highest=F.max("grade"))
+        chosen = bounded_sample(declared(labels, "doc_id bigint, grade int").dropna(), "doc_id", max_documents)
+        labelled = declared(documents).join(F.broadcast(chosen), "doc_id")
+        sample = stage(labelled.groupBy("doc_id", "grade").agg(F.max("text").alias("text")))
         try:
-            terms = _telling_terms(sample, max_terms)
-            cells = sample.frame.mapInArrow(partial(_list_cells, terms), "doc_id bigint, term int, count int").toArrow()
             ids, grades = (column.to_numpy() for column in sample.frame.drop("text").toArrow().sort_by("doc_id"))
+            terms = _telling_terms(sample.frame, grades, max_terms)
+            cells = sample.frame.mapInArrow(partial(_list_cells, terms), "doc_id bigint, term int, count int").toArrow()
         finally:
             sample.discard()
         docs, columns, counts = (c.to_numpy() for c in cells.sort_by([("doc_id", "ascending"), ("term", "ascending")]))
@@ -114,14 +113,13 @@ def without_toxic(documents: DataFrame, model: ToxicityModel, limit: float = 0.5
     return declared(documents, TABLE_SCHEMAS["documents"]).where(model.score("text").severity < limit)
 
 
-def _telling_terms(sample: Staged, max_terms: int) -> np.ndarray:
-    """The terms whose documents have a higher mean grade than chance allows, by the Chernoff bound."""
-    lowest, mean, highest = sample.measures.values()
-    if lowest == highest:
+def _telling_terms(sample: DataFrame, grades: np.ndarray, max_terms: int) -> np.ndarray:
+    """The terms whose documents are above the lowest grade more often than chance allows, by the Chernoff bound."""
+    if len(set(grades)) < 2:
         return np.empty(0, np.int64)
-    tallies = sample.frame.mapInArrow(_tally_terms, "term bigint, documents bigint, grades bigint")
-    usual = (mean - lowest) / (highest - lowest)
-    share = (F.sum("grades") / F.sum("documents") - lowest) / (highest - lowest)
+    marked = spread(sample).withColumn("is_raised", F.col("grade") > int(grades.min()))
+    tallies = marked.mapInArrow(_tally_terms, "term bigint, documents bigint, raised bigint")
+    share, usual = F.sum("raised") / F.sum("documents"), float(np.mean(grades > grades.min()))
     divergence = sum(F.zeroifnull(own * F.log(own / other)) for own, other in [(share, usual), (1 - share, 1 - usual)])
     rated = tallies.groupBy("term").agg(F.when(share > usual, F.sum("documents") * divergence).alias("evidence"))
     best = rated.where(F.col("evidence") >= _LEAST_EVIDENCE).orderBy(F.desc("evidence"), "term").limit(max_terms)
@@ -146,8 +144,8 @@ def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, hashes, _ = _terms(some["text"])
         numbers, terms = pd.factorize(hashes)
         numbers, rows = np.divmod(pd.unique(numbers * len(some) + rows), len(some))
-        grades = np.bincount(numbers, some["grade"].to_numpy()[rows]).astype(np.int64)
-        yield pa.record_batch({"term": terms, "documents": np.bincount(numbers), "grades": grades})
+        raised = np.bincount(numbers[some["is_raised"].to_numpy(zero_copy_only=False)[rows]], minlength=len(terms))
+        yield pa.record_batch({"term": terms, "documents": np.bincount(numbers), "raised": raised})
 
 
 def _term_counts(terms: np.ndarray, texts: pa.Array) -> SparseRows:
