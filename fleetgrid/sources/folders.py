@@ -1,5 +1,6 @@
 """Folder operations on any file system that Spark can write to."""
 
+import re
 from collections.abc import Callable
 from uuid import uuid4
 
@@ -43,6 +44,32 @@ class Folder:
         depth = len(pattern.split("/"))
         return sorted("/".join(marker.getPath().toString().split("/")[-depth - 1 : -1]) for marker in markers)
 
+    def numbers_below(self, name: str) -> list[int]:
+        """The sorted numbers of the subfolders called ``name=NUMBER``, from a single listing."""
+        if not self.exists():
+            return []
+        jvm, entries = self.spark._jvm, self._file_system.listStatus(self._hadoop_path)
+        listed = jvm.org.apache.commons.lang3.ArrayUtils.toString(jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries))
+        return sorted({int(number) for number in re.findall(rf"/{name}=(-?\d+)[,}}]", listed)})
+
+    def write_note(self, name: str, text: str) -> None:
+        """Keep a short text in the folder, in a file that Spark's readers skip."""
+        stream = self._file_system.create((self / f"_{name}")._hadoop_path)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_note(self, name: str) -> str | None:
+        """The text of :meth:`write_note`, if there is one."""
+        if not (note := self / f"_{name}").exists():
+            return None
+        stream = self._file_system.open(note._hadoop_path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def write_once(self, write: Callable[["Folder"], None]) -> "Folder":
         """The subfolder with the committed attempt at a write, which is made now if there is none.
 
@@ -61,6 +88,18 @@ class Folder:
             raise OSError(f"could not move {self.path} to {target.path}")
 
 
+class OwnFolder(Folder):
+    """A folder that this run makes itself. It is the only kind that can be removed."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        self.require_absent()
+
+    def remove(self) -> None:
+        """Delete the folder with everything that this run wrote to it."""
+        self._file_system.delete(self._hadoop_path, True)
+
+
 def marking_writer(frame: DataFrame) -> DataFrameWriter:
     """A writer that marks its folder as complete on commit, even where the cluster turns that off."""
     return frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

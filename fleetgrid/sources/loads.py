@@ -4,14 +4,21 @@ A load is a subfolder that counts only when its write has been committed. A load
 not written again and a half-written one is ignored, so a job can be stopped at any moment and rerun.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgrid.operators.ranking import top_per_group
-from fleetgrid.sources.folders import Folder, marking_writer
+from fleetgrid.sources.folders import Folder, OwnFolder, marking_writer
+
+# Per table, the generations that this process began and has not removed yet.
+_own_generations: dict[str, list[OwnFolder]] = {}
+
+# A query that was planned just before a snapshot still reads the generation before it.
+_KEPT_GENERATIONS = 2
 
 
 @dataclass(frozen=True)
@@ -37,8 +44,8 @@ class AppendTable:
 
     def read(self, loads: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given loads, by default all committed ones, with their number as ``load``."""
-        committed = self._committed("*" if loads is None else f"{{{','.join(map(str, loads))}}}")
-        paths = [f"{self.folder.path}/{path}" for path in committed.values()]
+        patterns = ["*"] if loads is None else map(str, loads)
+        paths = [f"{self.folder.path}/{path}" for pattern in patterns for path in self._committed(pattern).values()]
         reader = self.folder.spark.read.schema(f"{self.schema}, load int, attempt string")
         return (reader.option("basePath", self.folder.path) if paths else reader).parquet(*paths).drop("attempt")
 
@@ -49,52 +56,123 @@ class AppendTable:
 
 
 @dataclass(frozen=True)
-class UpsertTable:
-    """A table in which each load inserts or replaces rows by ``keys``.
+class _Generation:
+    """A ``snapshot`` of the loads in the ranges ``covered``, and the ``changes`` that followed it."""
+
+    number: int
+    covered: list[list[int]]
+    snapshot: AppendTable
+    changes: AppendTable
+
+    def load_ranges(self) -> list[list[int]]:
+        """The first and last number of each run of consecutive loads, up to now."""
+        ranges = [list(pair) for pair in self.covered]
+        for load in self.changes.loads():
+            if ranges and ranges[-1][1] == load - 1:
+                ranges[-1][1] = load
+            else:
+                ranges.append([load, load])
+        return ranges
+
+
+@dataclass(frozen=True)
+class CompactedTable:
+    """A table of rising loads whose rows supersede each other, so that a snapshot can stand in for many loads.
 
-    A load writes only its changes, and reading takes the newest row of each key. After every
-    ``snapshot_every`` loads the merged table is written out, so a read never merges more than that.
+    Each snapshot begins a new *generation* in a folder of its own, and only the newest one is listed or read.
+    A process removes the superseded generations that it began itself. Those of earlier runs are left alone.
     """
 
     folder: Folder
     schema: str
-    keys: Sequence[str]
-    snapshot_every: int = 16
+    partition_by: Sequence[str] = field(default=(), kw_only=True)
+    snapshot_every: int = field(default=16, kw_only=True)
 
     def loads(self) -> list[int]:
         """The numbers of the committed loads, in rising order."""
-        return self._changes.loads()
+        return [load for first, last in self._current().load_ranges() for load in range(first, last + 1)]
+
+    def last_load(self) -> int | None:
+        """The number of the newest committed load."""
+        return max((last for _, last in self._current().load_ranges()), default=None)
 
     def has(self, load: int) -> bool:
         """Whether a load has been committed."""
-        return self._changes.has(load)
+        current = self._current()
+        return any(first <= load <= last for first, last in current.covered) or current.changes.has(load)
+
+    def append(self, load: int, rows: DataFrame) -> None:
+        """Write ``rows`` as the given load, unless that load is already committed."""
+        current = self._current()
+        ranges = current.load_ranges()
+        if any(first <= load <= last for first, last in ranges):
+            return
+        if ranges and load < ranges[-1][1]:
+            raise ValueError(f"load {load} cannot follow load {ranges[-1][1]}")
+        self._begin(current.number)
+        current.changes.append(load, rows)
+
+    def versions(self) -> DataFrame:
+        """The rows of the snapshot and of the loads since, each with the number of the ``load`` that wrote it."""
+        current = self._current()
+        if not current.covered:
+            return current.changes.read()
+        snapshot = current.snapshot.read().drop("load").withColumnRenamed("written_by", "load")
+        return current.changes.read().unionByName(snapshot)
+
+    def compact(self, valid_versions: Callable[[], DataFrame]) -> None:
+        """If a snapshot is due, make it of those :meth:`versions` that are still valid."""
+        current = self._current()
+        if len(current.changes.loads()) < self.snapshot_every:
+            return
+        covered = current.load_ranges()
+        self._begin(current.number + 1).write_note("loads", json.dumps(covered))
+        snapshot = self._generation(current.number + 1, covered).snapshot
+        snapshot.append(covered[-1][1], valid_versions().withColumnRenamed("load", "written_by"))
+        own = _own_generations.get(self.folder.path, [])
+        while len(own) > _KEPT_GENERATIONS:
+            own.pop(0).remove()
+
+    def _current(self) -> _Generation:
+        """The newest generation whose snapshot is committed. The first one needs none."""
+        for number in reversed(self.folder.numbers_below("generation")):
+            if self._generation(number, []).snapshot.loads():
+                return self._generation(number, json.loads(self._folder_of(number).read_note("loads")))
+        return self._generation(0, [])
+
+    def _generation(self, number: int, covered: list[list[int]]) -> _Generation:
+        folder = self._folder_of(number)
+        snapshot = AppendTable(folder / "snapshot", f"written_by int, {self.schema}", self.partition_by)
+        return _Generation(number, covered, snapshot, AppendTable(folder / "changes", self.schema, self.partition_by))
+
+    def _begin(self, number: int) -> Folder:
+        if not (folder := self._folder_of(number)).exists():
+            _own_generations.setdefault(self.folder.path, []).append(OwnFolder(folder.spark, folder.path))
+            folder.create()
+        return folder
+
+    def _folder_of(self, number: int) -> Folder:
+        return self.folder / f"generation={number}"
+
+
+@dataclass(frozen=True)
+class UpsertTable(CompactedTable):
+    """A table in which each load inserts or replaces rows by ``keys``. A load writes only its changes."""
+
+    keys: Sequence[str]
 
     def upsert(self, load: int, changes: DataFrame) -> None:
         """Store one row per changed key as the given load, unless that load is already committed."""
-        committed = self.loads()
-        if load in committed:
-            return
-        if committed and load < committed[-1]:
-            raise ValueError(f"load {load} cannot follow load {committed[-1]}")
-        self._changes.append(load, changes)
-        if (len(committed) + 1) % self.snapshot_every == 0:
-            self._snapshots.append(load, self.read())
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        snapshot = self._snapshots.loads()[-1:]
-        later = [load for load in self.loads() if not snapshot or load > snapshot[0]]
-        versions = self._changes.read(later)
-        if snapshot:
-            versions = versions.unionByName(self._snapshots.read(snapshot))
-        if len(snapshot) + len(later) > 1:
-            versions = top_per_group(versions, self.keys, [F.desc("load")], 1).drop("place")
-        return versions.drop("load")
-
-    @property
-    def _changes(self) -> AppendTable:
-        return AppendTable(self.folder / "changes", self.schema)
-
-    @property
-    def _snapshots(self) -> AppendTable:
-        return AppendTable(self.folder / "snapshots", self.schema)
+        self.append(load, changes)
+        self.compact(self._newest)
+
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current row of every key, or ``only`` of the keys in a table."""
+        return self._newest(only).drop("load")
+
+    def _newest(self, only: DataFrame | None = None) -> DataFrame:
+        current = self._current()
+        versions = self.versions() if only is None else self.versions().join(only, list(self.keys), "semi")
+        if bool(current.covered) + len(current.changes.loads()) <= 1:
+            return versions
+        return top_per_group(versions, self.keys, [F.desc("load")], 1).drop("place")

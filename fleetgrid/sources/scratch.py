@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetgrid.session import broadcast_limit, is_local
-from fleetgrid.sources.folders import Folder
+from fleetgrid.sources.folders import OwnFolder
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _FIELD_BYTES = 8
@@ -25,8 +25,8 @@ _FIELD_BYTES = 8
 _USUAL_COMPRESSION = 4
 
 
-class ScratchFolder(Folder):
-    """A new, uniquely named folder in the shared folder. It is the only kind that can be removed."""
+class ScratchFolder(OwnFolder):
+    """A new, uniquely named folder in the shared folder."""
 
     def __init__(self, spark: SparkSession, label: str) -> None:
         super().__init__(spark, f"{_shared_root(spark)}/fleetgrid-{label}-{uuid.uuid4().hex}")
@@ -34,8 +34,7 @@ class ScratchFolder(Folder):
             made.add(self)
 
     def remove(self) -> None:
-        """Delete the folder with everything that this run wrote to it."""
-        self._file_system.delete(self._hadoop_path, True)
+        super().remove()
         for made in _open_scopes:
             made.discard(self)
 
@@ -98,10 +97,10 @@ def stage(frame: DataFrame, **measures: Column) -> Staged:
     return Staged(stored, seen["_rows"], seen["_bytes"] or 0, {name: seen[name] for name in measures}, folder)
 
 
-def stage_job(job: Callable[..., DataFrame], *arguments: Any) -> Staged:
+def stage_job(job: Callable[..., DataFrame], *arguments: Any, **named: Any) -> Staged:
     """Stage the result of a job, and remove all other scratch tables that the job made on the way."""
     with scratch_scope() as spent:
-        result = stage(job(*arguments))
+        result = stage(job(*arguments, **named))
         spent.remove(result.folder)
     return result
 
