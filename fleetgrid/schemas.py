@@ -36,5 +36,13 @@ MAP_ZONES = (
     "zone_id bigint, zone_name string, zone_kind string, lo_lon double, lo_lat double, hi_lon double, hi_lat double"
 )
 
-# How the document store spells the fields that the tables name in lower case.
-DOCUMENT_STORE_SPELLING = {"devicecode": "DeviceCode", "gps": "Gps", "coordinates": "Coordinates", "data": "Data"}
+# How the document store spells the fields that the tables name in lower case, and its own id of a document.
+DOCUMENT_STORE_SPELLING = {
+    "devicecode": "DeviceCode",
+    "gps": "Gps",
+    "coordinates": "Coordinates",
+    "data": "Data",
+    "gps_time": "GpsTime",
+    "speed_kmh": "Speed",
+}
+DOCUMENT_STORE_ID = "_id"

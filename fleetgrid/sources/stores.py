@@ -4,13 +4,17 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetgrid.schemas import DOCUMENT_STORE_SPELLING
+from fleetgrid.schemas import DOCUMENT_STORE_ID, DOCUMENT_STORE_SPELLING
+from fleetgrid.sources.folders import Folder
 from fleetgrid.sources.scratch import ScratchFolder, stage
 
 _COLUMNAR_FILE_FORMATS = ("parquet", "orc")
+_FILE_FORMATS = (*_COLUMNAR_FILE_FORMATS, "avro", "csv", "json", "text")
+_TABLE_FORMATS = (*_COLUMNAR_FILE_FORMATS, "avro", "delta", "iceberg", "jdbc")
 
 
 @dataclass(frozen=True)
@@ -19,12 +23,14 @@ class Store:
 
     Options belong to the store and not to the session, so one job can use several databases. They
     may hold credentials and are therefore left out of the ``repr``. ``spelling`` maps declared
-    field names to the names that a case-sensitive source uses for them.
+    field names to the names that a case-sensitive source uses for them. ``object_id`` names the
+    field from which documents that have no ``doc_id`` get one.
     """
 
     format: str
     options: Mapping[str, str] = field(repr=False)
     spelling: Mapping[str, str] = field(default_factory=dict, repr=False)
+    object_id: str | None = None
 
     @classmethod
     def parquet(cls, path: str) -> "Store":
@@ -33,13 +39,18 @@ class Store:
 
     @classmethod
     def documents(cls, format: str, options: Mapping[str, str]) -> "Store":
-        """A collection of the document store or a JSON export of it, with its capitalised field names."""
-        return cls(format, options, DOCUMENT_STORE_SPELLING)
+        """A collection of the document store or a JSON export of it, with its capitalised field names.
+
+        Tables in Parquet and the like have the declared names instead.
+        """
+        if format in _TABLE_FORMATS:
+            return cls(format, options)
+        return cls(format, options, DOCUMENT_STORE_SPELLING, DOCUMENT_STORE_ID)
 
     @classmethod
-    def scratch(cls, spark: SparkSession, label: str) -> "Store":
-        """A new Parquet table in the shared scratch folder."""
-        return cls.parquet(ScratchFolder(spark, label).path)
+    def scratch(cls, spark: SparkSession, label: str, format: str = "parquet") -> "Store":
+        """A new table in the shared scratch folder."""
+        return cls(format, {"path": ScratchFolder(spark, label).path})
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The collection under a declared schema; missing fields are null and extra ones ignored."""
@@ -58,14 +69,35 @@ class Store:
         return rows if self.format in _COLUMNAR_FILE_FORMATS else stage(rows).frame
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Replace the whole collection with ``rows`` and return what it then holds."""
-        rows.write.format(self.format).options(**self.options).mode("overwrite").save()
-        return rows.sparkSession.read.format(self.format).options(**self.options).schema(rows.schema).load()
+        """Replace the whole collection with ``rows`` and return what it then holds.
+
+        Overwriting starts by clearing the collection. So unless it is a folder that is not there yet, the rows are
+        staged first: a job that fails leaves the earlier collection as it was, and ``rows`` may be read from it.
+        """
+        spark = rows.sparkSession
+        is_new = self.format in _FILE_FORMATS and not Folder(spark, self.options["path"]).exists()
+        staged = None if is_new else stage(rows)
+        (rows if is_new else staged.frame).write.format(self.format).options(**self.options).mode("overwrite").save()
+        if staged is not None:
+            staged.discard()
+        return spark.read.format(self.format).options(**self.options).schema(rows.schema).load()
 
     def _load(self, reader, schema: str) -> DataFrame:
+        declared = T.DataType.fromDDL(schema)
+        has_object_ids = self.object_id is not None and "doc_id" in declared.names
         stored_schema = re.sub(r"\w+", lambda word: self.spelling.get(word[0], word[0]), schema)
+        stored_schema += f", {self.object_id} string" if has_object_ids else ""
         rows = reader.format(self.format).options(**self.options).schema(stored_schema).load()
         if stored_schema == schema:
             return rows
-        declared = T.DataType.fromDDL(schema)
-        return rows.select(*[rows[place].cast(want.dataType).alias(want.name) for place, want in enumerate(declared)])
+        columns = {want.name: rows[place].cast(want.dataType) for place, want in enumerate(declared)}
+        if has_object_ids:
+            columns["doc_id"] = F.coalesce(columns["doc_id"], _document_number(F.col(self.object_id)))
+        return rows.select(*[column.alias(name) for name, column in columns.items()])
+
+
+def _document_number(object_id: Column) -> Column:
+    """An integer id as it is. Of a 24-digit object id, its leading time and its trailing counter, which rise too."""
+    time_and_counter = F.concat(F.left(object_id, F.lit(8)), F.right(object_id, F.lit(7)))
+    digits = F.when(object_id.rlike(r"\A\p{XDigit}{24}\z"), F.conv(time_and_counter, 16, 10)).otherwise(object_id)
+    return digits.try_cast("bigint")
