@@ -48,10 +48,10 @@ class Axis:
         """The position of the row's edge."""
         return F.expr(self._edge(self.index))
 
-    def edges(self) -> Column:
-        """All edges as an array in rising order."""
-        count = f"n_{self.name}"
-        return F.expr(f"if({count} > 0, transform(sequence(0, {count} - 1), k -> {self._edge('k')}), array())")
+    def edges(self, first: str, count: str) -> Column:
+        """An array of ``count`` edges in rising order from number ``first`` on; both are SQL expressions."""
+        numbers = f"sequence({first}, {first} + {count} - 1)"
+        return F.expr(f"if({count} > 0, transform({numbers}, k -> {self._edge('k')}), array())")
 
     def nearest_edge(self) -> Column:
         """The number of the edge nearest to the point. Only the two blocks that meet there can hold it."""

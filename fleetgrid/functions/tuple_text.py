@@ -3,6 +3,7 @@
 ========  ==========================================================
 point     ``('CODE', (LON, LAT))``
 box       ``('CODE', ((LO_LON, LO_LAT), (HI_LON, HI_LAT)))``
+axes      ``('CODE', ([LON, ...], [LAT, ...]))``
 counts    ``('CODE', [((B_LON, B_LAT), CT), ...])``
 ========  ==========================================================
 
@@ -72,12 +73,12 @@ def device_line(payload: Column) -> Column:
     return F.concat(F.lit("('"), "device", F.lit("', "), payload, F.lit(")"))
 
 
+def axis_line() -> Column:
+    """The line for the row's device and its arrays of edges ``lons`` and ``lats``."""
+    lons, lats = (F.array_join(F.col(name).cast("array<string>"), ", ") for name in ("lons", "lats"))
+    return device_line(F.concat(F.lit("(["), lons, F.lit("], ["), lats, F.lit("])")))
+
+
 def line_device(line: str) -> Column:
     """The code between the quotes of a well-formed line."""
     return F.substring_index(F.substring_index(line, "'", 2), "'", -1)
-
-
-def line_payload(line: str) -> Column:
-    """The payload of a line that :func:`device_line` wrote."""
-    start = F.length(F.substring_index(line, "'", 2)) + len("', ") + 1
-    return F.substring(line, start, F.length(line) - start)

@@ -1,8 +1,8 @@
 """Counting each device's points per block of a grid over a box.
 
 A point finds its block by arithmetic and the counts are combined before they are shuffled, so the
-work grows with points plus blocks and not with their product. Empty blocks are generated last and
-are never shuffled.
+work grows with points plus blocks and not with their product. Empty blocks are generated last, in
+*strips* of bounded size, so a box that a stray fix has stretched is spread over many tasks.
 """
 
 from dataclasses import dataclass
@@ -19,15 +19,13 @@ from fleetgrid.sources.scratch import Staged, stage
 
 BLOCK_COLUMNS = ("device", "i", "j", "b_lon", "b_lat", "ct")
 BLOCK_SCHEMA = "device string, i bigint, j bigint, b_lon double, b_lat double, ct bigint"
-JSON_BRACKETS = "[]"
-TUPLE_BRACKETS = "()"
-
-# A listing is one string, which holds under 2 GiB; an entry takes up to 64 bytes.
-MAX_LISTED_BLOCKS = 2**31 // 64
 
 _STRIP_BLOCKS = 16_384
 _TASK_BLOCKS = 1_000_000
 
+# A strip is so many whole columns of its grid, or a part of one column that is too tall.
+_STRIP_COLUMNS = f"greatest({_STRIP_BLOCKS} DIV greatest(n_lat, 1), 1)"
+
 
 def grid_shapes(boxes: DataFrame, steps: Steps) -> DataFrame:
     """Replace the upper corner of each box by ``n_lon`` and ``n_lat``, its grid's edges per axis."""
@@ -35,8 +33,8 @@ def grid_shapes(boxes: DataFrame, steps: Steps) -> DataFrame:
 
 
 def axis_edges(shapes: DataFrame, steps: Steps) -> DataFrame:
-    """Per grid the arrays ``lons`` and ``lats`` of its edges."""
-    return shapes.select("device", *[axis.edges().alias(f"{axis.name}s") for axis in steps.axes])
+    """Add to each grid the arrays ``lons`` and ``lats`` of its edges."""
+    return shapes.withColumns({f"{axis.name}s": axis.edges("0", f"n_{axis.name}") for axis in steps.axes})
 
 
 def grid_size() -> Column:
@@ -44,22 +42,9 @@ def grid_size() -> Column:
     return F.try_multiply("n_lon", "n_lat")
 
 
-def is_listable() -> Column:
-    """True if the blocks of the row's grid fit into one string."""
-    return F.coalesce(grid_size() <= MAX_LISTED_BLOCKS, F.lit(False))
-
-
-def too_large(shapes: DataFrame, fits: Column) -> DataFrame:
-    """The devices whose grid no string can hold, as rejects; only absurd boxes or steps cause them."""
-    return shapes.where(~fits).select("device", F.lit("grid_too_large").alias("reason"))
-
-
 @dataclass(frozen=True)
 class Grids:
-    """Grids, each with a number ``grid``, its ``device``, ``lo_lon``, ``lo_lat``, ``n_lon`` and ``n_lat``.
-
-    The blocks of a grid are numbered by ``serial`` from 0, in the order of ``i``, then ``j``.
-    """
+    """Grids, each with a number ``grid``, its ``device``, ``lo_lon``, ``lo_lat``, ``n_lon`` and ``n_lat``."""
 
     shapes: Staged
     steps: Steps
@@ -67,7 +52,8 @@ class Grids:
     @classmethod
     def of(cls, shapes: DataFrame, steps: Steps) -> "Grids":
         """Stage and measure numbered grids."""
-        return cls(stage(shapes, blocks=F.expr("zeroifnull(sum(double(n_lon) * n_lat))")), steps)
+        size = F.expr("double(n_lon) * n_lat")
+        return cls(stage(shapes, blocks=F.zeroifnull(F.sum(size)), most_blocks=F.zeroifnull(F.max(size))), steps)
 
     @classmethod
     def over(cls, boxes: DataFrame, steps: Steps) -> "Grids":
@@ -97,44 +83,43 @@ class Grids:
         return self._with_edges(self._held(points)).groupBy(*BLOCK_COLUMNS[:-1]).agg(F.count("*").alias("ct"))
 
     def count(self, points: DataFrame) -> DataFrame:
-        """The non-empty blocks as ``grid``, ``serial`` and ``ct``, for :meth:`all_blocks` and :meth:`listings`."""
-        serial = F.expr("try_add(try_multiply(i, n_lat), j) AS serial")
-        return self._held(points).groupBy("grid", serial).agg(F.count("*").alias("ct"))
+        """The non-empty blocks as ``grid``, ``n_lat``, ``i``, ``j`` and ``ct``, for :meth:`strips`."""
+        return self._held(points).groupBy("grid", "n_lat", "i", "j").agg(F.count("*").alias("ct"))
 
-    def all_blocks(self, counts: DataFrame | None = None) -> DataFrame:
-        """Every block of every grid with its indexes and edges, and with ``ct`` if ``counts`` are given.
+    def strips(self, counts: DataFrame | None = None) -> DataFrame:
+        """Every grid as strips of ``n_i`` by ``n_j`` blocks from the block ``first_i``, ``first_j`` on.
 
-        Grids are generated in strips of bounded length, so a box that a stray fix has stretched is
-        spread over many tasks.
+        A grid without blocks is one empty strip. With ``counts``, a strip has the array ``cts`` of its counts in
+        the order of ``i``, then ``j``, up to the last one above zero.
         """
-        strips = _strips(self.shapes.frame.where("n_lon > 0 AND n_lat > 0"), _STRIP_BLOCKS, counts, self._tasks)
-        last = f"least(start + {_STRIP_BLOCKS}, n_lon * n_lat) - 1"
-        blocks = strips.selectExpr("*", f"explode(sequence(start, {last})) AS serial")
-        if counts is not None:
-            blocks = blocks.selectExpr("*", "zeroifnull(get(cts, int(serial - start))) AS ct")
-        return self._with_edges(blocks.selectExpr("*", "serial DIV n_lat AS i", "serial % n_lat AS j").drop("cts"))
-
-    def listings(self, counts: DataFrame, brackets: str) -> DataFrame:
-        """Per listable grid its ``device`` and ``blocks``, the text of all its blocks and their counts.
-
-        Each edge is turned into text once per grid, not once per block.
-        """
-        left, right = brackets
-        no_edges_if_empty = {name: F.expr(f"if(n_lon * n_lat = 0, 0, {name})") for name in ("n_lon", "n_lat")}
-        shapes = self.shapes.frame.where(is_listable()).withColumns(no_edges_if_empty)
-        texts = evaluated_once(
-            lon_texts=f"transform(lons, edge -> concat('{left}{left}', edge, ', '))",
-            lat_texts=f"transform(lats, edge -> concat(edge, '{right}, '))",
+        keys = ["grid", "first_i", "first_j"]
+        no_edges_if_empty = {name: F.expr(f"if(least(n_lon, n_lat) = 0, 0, {name})") for name in ("n_lon", "n_lat")}
+        strips = (
+            self.shapes.frame.withColumns(no_edges_if_empty)
+            .selectExpr("*", f"explode(sequence(0, greatest(n_lon - 1, 0), {_STRIP_COLUMNS})) AS first_i")
+            .selectExpr("*", f"explode(sequence(0, greatest(n_lat - 1, 0), {_STRIP_BLOCKS})) AS first_j")
+            .repartition(self._tasks, *keys)
+            .withColumn("n_i", F.expr(f"least({_STRIP_COLUMNS}, n_lon - first_i)"))
+            .withColumn("n_j", F.expr(f"least({_STRIP_BLOCKS}, n_lat - first_j)"))
         )
-        endings = "transform(lat_texts, (lat, j) -> concat(lat, zeroifnull(get(cts, int(i * n_lat + j)))))"
-        column = f"concat(lon, array_join({endings}, concat('{right}, ', lon)), '{right}')"
-        return (
-            _strips(shapes, MAX_LISTED_BLOCKS, counts, self._tasks)
-            .withColumns({f"{axis.name}s": axis.edges() for axis in self.steps.axes})
-            .select("*", texts)
-            .selectExpr("device", f"concat('[', array_join(transform(lon_texts, (lon, i) -> {column}), ', '), ']')")
-            .toDF("device", "blocks")
+        if counts is None:
+            return strips
+        marks = (
+            counts.selectExpr("*", f"i - i % {_STRIP_COLUMNS} AS first_i", f"j - j % {_STRIP_BLOCKS} AS first_j")
+            .repartition(self._tasks, *keys)
+            .groupBy(*keys)
+            .agg(F.expr("sort_array(collect_list(struct((i - first_i) * n_lat + j - first_j AS place, ct))) AS marks"))
         )
+        gap = "int(mark.place - coalesce(get(marks, k - 1).place + 1, 0))"
+        cts = f"flatten(transform(marks, (mark, k) -> concat(array_repeat(0L, {gap}), array(mark.ct))))"
+        return strips.join(marks.hint("merge"), keys, "left").select(*strips.columns, evaluated_once(cts=cts))
+
+    def all_blocks(self, counts: DataFrame | None = None) -> DataFrame:
+        """Every block of every grid with its indexes and edges, and with ``ct`` if ``counts`` are given."""
+        blocks = self.strips(counts).where("n_i > 0").selectExpr("*", "explode(sequence(0, n_i * n_j - 1)) AS place")
+        if counts is not None:
+            blocks = blocks.selectExpr("*", "zeroifnull(get(cts, int(place))) AS ct")
+        return self._with_edges(blocks.select("*", *indexes_in_strip()).drop("cts"))
 
     @property
     def _tasks(self) -> int:
@@ -155,57 +140,6 @@ def occupied_blocks(points: DataFrame, steps: Steps) -> DataFrame:
     return Grids.around(points, steps).occupied(points)
 
 
-def decode_listings(listings: DataFrame, brackets: str) -> DataFrame:
-    """Turn ``device`` and ``blocks`` back into one row per block."""
-    left, right = brackets
-    # A listing has no indexes, but the first column of the grid is the entries that start like the first.
-    n_lat = _occurrences("substring(substring_index(blocks, ' ', 1), 2)")
-    entries = F.split(F.expr("substring(blocks, 4)"), rf"\Q{right}, {left}{left}\E")
-    return (
-        listings.where("blocks != '[]'")
-        .select("*", evaluated_once(n_lat=n_lat))
-        .select("device", "n_lat", F.posexplode(entries).alias("serial", "entry"))
-        .selectExpr(
-            "device",
-            "serial DIV n_lat AS i",
-            "serial % n_lat AS j",
-            "double(substring_index(entry, ',', 1)) AS b_lon",
-            f"double(substring_index(substring_index(entry, '{right}', 1), ' ', -1)) AS b_lat",
-            f"bigint(substring_index(substring_index(entry, ' ', -1), '{right}', 1)) AS ct",
-        )
-    )
-
-
-def listing_totals(documents: DataFrame) -> DataFrame:
-    """Add to each JSON listing ``n_blocks``, its length, and ``counted``, the sum of its counts."""
-    counts = r"regexp_extract_all(blocks, r'\], ([1-9][0-9]*+)')"
-    return documents.selectExpr(
-        "*",
-        f"({_occurrences("', '")} + 1) DIV 3 AS n_blocks",
-        f"aggregate({counts}, 0L, (total, ct) -> total + bigint(ct)) AS counted",
-    )
-
-
-def _occurrences(text: str) -> str:
-    return f"(octet_length(blocks) - octet_length(replace(blocks, {text}))) DIV octet_length({text})"
-
-
-def _strips(shapes: DataFrame, length: int, counts: DataFrame | None, tasks: int) -> DataFrame:
-    """One row per ``length`` blocks of a grid from the serial ``start`` on, with the array ``cts`` of their counts.
-
-    The array ends with the last count above zero.
-    """
-    keys = ["grid", "start"]
-    starts = f"explode(sequence(0, greatest(n_lon * n_lat - 1, 0), {length})) AS start"
-    strips = shapes.selectExpr("*", starts).repartition(tasks, *keys)
-    if counts is None:
-        return strips
-    marks = (
-        counts.selectExpr("*", f"serial - serial % {length} AS start")
-        .repartition(tasks, *keys)
-        .groupBy(*keys)
-        .agg(F.expr("sort_array(collect_list(struct(serial, ct))) AS marks"))
-    )
-    gap = "int(mark.serial - coalesce(get(marks, k - 1).serial + 1, start))"
-    cts = f"flatten(transform(marks, (mark, k) -> concat(array_repeat(0L, {gap}), array(mark.ct))))"
-    return strips.join(marks.hint("merge"), keys, "left").select(*strips.columns, evaluated_once(cts=cts))
+def indexes_in_strip() -> list[Column]:
+    """The ``i`` and ``j`` of the block at a ``place`` of the row's strip."""
+    return [F.expr("first_i + place DIV n_j AS i"), F.expr("first_j + place % n_j AS j")]

@@ -6,19 +6,13 @@ from pyspark.sql import functions as F
 from fleetgrid import schemas
 from fleetgrid.functions.grid import Steps
 from fleetgrid.functions.positions import ZeroRule, fault
-from fleetgrid.operators.blocks import (
-    BLOCK_COLUMNS,
-    JSON_BRACKETS,
-    Grids,
-    decode_listings,
-    is_listable,
-    listing_totals,
-    occupied_blocks,
-    too_large,
-)
+from fleetgrid.operators.blocks import BLOCK_COLUMNS, Grids, occupied_blocks
 from fleetgrid.operators.boxes import trimmed_boxes
 from fleetgrid.operators.fixes import flat_fixes, nested_positions, points, rejects
+from fleetgrid.operators.listings import JSON_BRACKETS, STRIP_SCHEMA, Listings, require_listable
+from fleetgrid.operators.skew import lookup_join
 from fleetgrid.session import together
+from fleetgrid.sources.scratch import stage
 from fleetgrid.sources.stores import Store
 from fleetgrid.sources.tables import Tables
 
@@ -36,11 +30,12 @@ def count_nested_collection(
     lon_step: float,
     lat_step: float,
     zero_rule: ZeroRule = ZeroRule.AXIS,
+    strips: Store | None = None,
 ) -> DataFrame:
     """Replace ``target`` with the block counts of a collection of nested uploads, and return it."""
     steps = Steps(lon_step, lat_step)
     fixes = source.snapshot(nested_positions(source.read(spark, schemas.NESTED_DOCUMENTS)))
-    return publish_block_counts(fixes, steps, zero_rule, target, quarantine)
+    return publish_block_counts(fixes, steps, zero_rule, target, quarantine, strips)
 
 
 def count_flat_collection(
@@ -51,50 +46,49 @@ def count_flat_collection(
     lon_step: float,
     lat_step: float,
     zero_rule: ZeroRule = ZeroRule.AXIS,
+    strips: Store | None = None,
 ) -> DataFrame:
     """Replace ``target`` with the block counts of a collection of flat documents, and return it."""
     steps = Steps(lon_step, lat_step)
     fixes = source.snapshot(flat_fixes(source.read(spark, schemas.FLAT_DOCUMENTS)))
-    return publish_block_counts(fixes, steps, zero_rule, target, quarantine)
+    return publish_block_counts(fixes, steps, zero_rule, target, quarantine, strips)
 
 
-def publish_block_counts(fixes: DataFrame, steps: Steps, rule: ZeroRule, target: Store, quarantine: Store) -> DataFrame:
+def publish_block_counts(
+    fixes: DataFrame, steps: Steps, rule: ZeroRule, target: Store, quarantine: Store, strips: Store | None = None
+) -> DataFrame:
     """Store one document per device with points, and set the other fixes aside with a reason.
 
     A document has ``device`` and ``blocks``, the JSON text ``[[[b_lon, b_lat], ct], ...]`` of the
     whole grid, empty blocks included. A device whose points share one longitude or one latitude has
-    no blocks and gets ``[]``.
+    no blocks and gets ``[]``. The same text is kept in ``strips`` of bounded size, for ``Listings``.
+
+    No device is ever left out. If a text would exceed 2 GiB, a ``ValueError`` names its device before
+    ``target`` is touched.
     """
-    usable = points(fixes, rule)
-    grids = Grids.around(usable, steps)
-    unlisted = too_large(grids.shapes.frame, is_listable())
-    set_aside = rejects(fixes, fault(rule)).unionByName(unlisted, allowMissingColumns=True)
-    documents, _ = together(
-        fixes.sparkSession,
-        lambda: target.replace(grids.listings(grids.count(usable), JSON_BRACKETS)),
-        lambda: quarantine.replace(set_aside),
+    spark, usable = fixes.sparkSession, points(fixes, rule)
+    grids = require_listable(Grids.around(usable, steps))
+    listings, _ = together(
+        spark,
+        lambda: Listings.build(grids, grids.count(usable), JSON_BRACKETS, strips or Store.scratch(spark, "strips")),
+        lambda: quarantine.replace(rejects(fixes, fault(rule))),
     )
-    return documents
+    return listings.replace(target)
 
 
 def block_count_nested(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the nested collection's points per block, and decode the stored documents to one row per block."""
-    documents = count_nested_collection(
-        spark,
-        Tables(spark, data_dir).store("location_data"),
-        Store.scratch(spark, "block-counts"),
-        Store.scratch(spark, "quarantine"),
-        lon_step=TOWN_STEPS.lon,
-        lat_step=TOWN_STEPS.lat,
-    )
-    return decode_listings(documents, JSON_BRACKETS)
+    """Count the nested collection's points per block, and decode the stored text to one row per block."""
+    source, (target, quarantine, strips) = Tables(spark, data_dir).store("location_data"), _result_stores(spark)
+    steps = {"lon_step": TOWN_STEPS.lon, "lat_step": TOWN_STEPS.lat}
+    count_nested_collection(spark, source, target, quarantine, **steps, strips=strips)
+    return Listings(strips.read(spark, STRIP_SCHEMA), JSON_BRACKETS).blocks()
 
 
 def block_count_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the flat collection's points per block, and list the stored documents with their totals."""
-    source = Tables(spark, data_dir).store("device_data")
-    target, quarantine = Store.scratch(spark, "block-counts"), Store.scratch(spark, "quarantine")
-    return listing_totals(count_flat_collection(spark, source, target, quarantine, TOWN_STEPS.lon, TOWN_STEPS.lat))
+    source, (target, quarantine, strips) = Tables(spark, data_dir).store("device_data"), _result_stores(spark)
+    stored = count_flat_collection(spark, source, target, quarantine, TOWN_STEPS.lon, TOWN_STEPS.lat, strips=strips)
+    return lookup_join(stored, stage(Listings(strips.read(spark, STRIP_SCHEMA), JSON_BRACKETS).totals()), ["device"])
 
 
 def block_count_sparse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,3 +112,7 @@ def block_count_trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
     usable = points(Tables(spark, data_dir).flat_fixes())
     grids = Grids.over(trimmed_boxes(usable, TRIM_ONE_IN), TOWN_STEPS)
     return grids.all_blocks(grids.count(usable)).select(*BLOCK_COLUMNS)
+
+
+def _result_stores(spark: SparkSession) -> tuple[Store, Store, Store]:
+    return Store.scratch(spark, "counts", "json"), Store.scratch(spark, "quarantine"), Store.scratch(spark, "strips")

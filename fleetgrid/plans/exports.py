@@ -9,19 +9,33 @@ from pyspark.sql import functions as F
 from fleetgrid import schemas
 from fleetgrid.functions.grid import Steps
 from fleetgrid.functions.positions import ZeroRule, fault
-from fleetgrid.functions.tuple_text import BOX_LAYOUT, POINT_LAYOUT, is_writable
-from fleetgrid.operators.blocks import MAX_LISTED_BLOCKS, axis_edges, grid_shapes, too_large
+from fleetgrid.functions.tuple_text import BOX_LAYOUT, POINT_LAYOUT, axis_line, is_writable
+from fleetgrid.operators.blocks import axis_edges, grid_shapes
 from fleetgrid.operators.boxes import CORNERS, bounding_boxes
 from fleetgrid.operators.fixes import flat_fixes, points, rejects
+from fleetgrid.operators.listings import LONGEST_STRING_BYTES, require_one_string
+from fleetgrid.operators.skew import lookup_join
 from fleetgrid.session import together
 from fleetgrid.sources.folders import Folder
 from fleetgrid.sources.scratch import ScratchFolder, stage
 from fleetgrid.sources.stores import Store
 from fleetgrid.sources.tables import Tables
-from fleetgrid.sources.text import accepted, parse_point_lines, read_lines, write_lines
+from fleetgrid.sources.text import (
+    accepted,
+    numbered_lines,
+    parse_box_lines,
+    parse_point_lines,
+    read_lines,
+    read_whole_files,
+    rejected,
+    write_lines,
+)
 
 AXES_SCHEMA = "device string, lons array<double>, lats array<double>"
 
+# An axis of a hundred million distinct edges spends at least this on each.
+_EDGE_BYTES = 9
+
 
 def read_flat_fixes(spark: SparkSession, source: Store) -> DataFrame:
     """The fixes of a flat collection, ready for several passes."""
@@ -52,20 +66,35 @@ def export_axes(source: Store, folder: Folder, quarantine: Store, lon_step: floa
     """Write one line per device with the edges of the grid over its box, zeros kept.
 
     The lines are JSON objects, which unlike the point and box lines can carry any device code.
+    No device is left out; a line of over 2 GiB is refused with a ``ValueError`` before anything is written.
     """
     steps = Steps(lon_step, lat_step)
     folder.require_absent()
     fixes = read_flat_fixes(folder.spark, source)
-    shapes = stage(grid_shapes(boxes_with_zeros(fixes), steps)).frame
-    fits = F.greatest("n_lon", "n_lat") <= MAX_LISTED_BLOCKS
-    set_aside = rejects(fixes, fault(ZeroRule.KEEP)).unionByName(too_large(shapes, fits), allowMissingColumns=True)
+    axes = _with_axes(boxes_with_zeros(fixes), steps)
     together(
         folder.spark,
-        lambda: write_lines(axis_edges(shapes.where(fits), steps), F.to_json(F.struct("*")), folder),
-        lambda: quarantine.replace(set_aside),
+        lambda: write_lines(axes, F.to_json(F.struct("device", "lons", "lats")), folder),
+        lambda: quarantine.replace(rejects(fixes, fault(ZeroRule.KEEP))),
     )
 
 
+def convert_box_folder(
+    box_folder: Folder, output: Folder, quarantine: Store, lon_step: float = 1.0, lat_step: float = 1.0
+) -> DataFrame:
+    """Write the edges over each accepted box line as a line in tuple form, as older readers of axes expect.
+
+    Returns each written ``axis_line`` with the ``file_path`` and ``line_no`` of its box. Bad lines go to
+    ``quarantine``.
+    """
+    steps = Steps(lon_step, lat_step)
+    output.require_absent()
+    lines = stage(parse_box_lines(numbered_lines(read_whole_files(box_folder)))).frame
+    axes = _with_axes(lines.where("status = 'ok'").drop("line_text", "status"), steps)
+    together(output.spark, lambda: write_lines(axes, axis_line(), output), lambda: quarantine.replace(rejected(lines)))
+    return axes.select("file_path", "line_no", "device", axis_line().alias("axis_line"))
+
+
 def boxes_with_zeros(fixes: DataFrame) -> DataFrame:
     """Each device's box around all its finite positions; zeros stretch it."""
     return bounding_boxes(points(fixes, ZeroRule.KEEP)).select("device", *CORNERS)
@@ -104,3 +133,21 @@ def export_device_axes(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = ScratchFolder(spark, "axes")
     export_axes(Tables(spark, data_dir).store("device_data"), folder, Store.scratch(spark, "quarantine"))
     return spark.read.schema(AXES_SCHEMA).json(folder.path)
+
+
+def export_axis_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the archived box files to a folder, and turn their lines into axis lines in tuple form."""
+    work = ScratchFolder(spark, "axis-lines")
+    files = stage(Tables(spark, data_dir).read("box_files").withColumn("file", F.monotonically_increasing_id())).frame
+    files.select("file_text", "file").write.partitionBy("file").text((work / "boxes").path)
+    lines = convert_box_folder(work / "boxes", work / "axes", Store.scratch(spark, "quarantine"))
+    numbered = lines.withColumn("file", F.regexp_extract("file_path", r".*/file=(\d+)/", 1).cast("long"))
+    return lookup_join(numbered.drop("file_path"), stage(files.drop("file_text")), ["file"]).select(*lines.columns)
+
+
+def _with_axes(boxes: DataFrame, steps: Steps) -> DataFrame:
+    line_bytes = F.expr("double(n_lon) + n_lat") * _EDGE_BYTES
+    shapes = stage(grid_shapes(boxes, steps), too_long=F.count_if(line_bytes > LONGEST_STRING_BYTES))
+    if shapes.measures["too_long"]:
+        require_one_string(shapes.frame, line_bytes)
+    return axis_edges(shapes.frame, steps)

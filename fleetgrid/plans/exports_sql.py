@@ -1,6 +1,6 @@
 """The results of :mod:`fleetgrid.plans.exports` in plain SQL."""
 
-from fleetgrid.plans.common_sql import BOX, FLAT_POINTS, IS_WRITABLE
+from fleetgrid.plans.common_sql import BOX, BOX_LINES, FLAT_POINTS, IS_WRITABLE
 
 EXPORT_POINTS_TEXT = f"""
 WITH {FLAT_POINTS} SELECT device, lon, lat FROM finite WHERE (lon <> 0 OR lat <> 0) AND {IS_WRITABLE}
@@ -8,9 +8,15 @@ WITH {FLAT_POINTS} SELECT device, lon, lat FROM finite WHERE (lon <> 0 OR lat <>
 
 EXPORT_DEVICE_BOXES = f"WITH {FLAT_POINTS} SELECT device, {BOX} FROM finite GROUP BY device"
 
-EXPORT_DEVICE_AXES = f"""
-SELECT device,
-       [lo_lon + k * ((lo_lon + 1) - lo_lon) FOR k IN range(CAST(ceil(hi_lon - lo_lon) AS BIGINT))] AS lons,
-       [lo_lat + k * ((lo_lat + 1) - lo_lat) FOR k IN range(CAST(ceil(hi_lat - lo_lat) AS BIGINT))] AS lats
-FROM ({EXPORT_DEVICE_BOXES})
+_LONS, _LATS = (
+    f"[lo_{axis} + k * ((lo_{axis} + 1) - lo_{axis}) FOR k IN range(CAST(ceil(hi_{axis} - lo_{axis}) AS BIGINT))]"
+    for axis in ("lon", "lat")
+)
+
+EXPORT_DEVICE_AXES = f"SELECT device, {_LONS} AS lons, {_LATS} AS lats FROM ({EXPORT_DEVICE_BOXES})"
+
+EXPORT_AXIS_LINES = f"""
+WITH {BOX_LINES}
+SELECT file_path, line_no, device, concat('(''', device, ''', (', {_LONS}::TEXT, ', ', {_LATS}::TEXT, '))') AS axis_line
+FROM box_lines WHERE is_well_formed AND device <> '0000'
 """

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgrid.functions.grid import Steps
-from fleetgrid.functions.tuple_text import device_line, line_device, line_payload
-from fleetgrid.operators.blocks import TUPLE_BRACKETS, Grids, decode_listings, grid_shapes, is_listable, too_large
+from fleetgrid.operators.blocks import Grids
 from fleetgrid.operators.boxes import CORNERS
+from fleetgrid.operators.listings import STRIP_SCHEMA, TUPLE_BRACKETS, Listings, require_listable
 from fleetgrid.operators.rectangles import FEW_RECTANGLES, count_in_own_rectangles
 from fleetgrid.operators.skew import crowded_devices, lookup_join, spread_lines
 from fleetgrid.plans.exports import boxes_with_zeros, read_flat_fixes, unexported, write_box_lines, write_point_lines
@@ -25,40 +25,48 @@ from fleetgrid.sources.text import (
     read_lines,
     rejected,
     restore_files,
-    write_lines,
+    without_accepted_text,
 )
 
 ARCHIVE_STEPS = Steps(lon=0.05, lat=0.025)
 REGION_STEPS = Steps(lon=0.5, lat=0.25)
 STAGES = ("points", "boxes", "counts")
 
+# Readers of a text folder skip names that start with an underscore.
+_STRIP_TABLE = "_strips/table"
+
 
 def count_text_folders(
     point_folder: Folder, box_folder: Folder, output: Folder, quarantine: Store, lon_step: float, lat_step: float
 ) -> None:
     """Write one line of blocks and counts for each accepted box line; bad lines go to ``quarantine``.
 
-    A device may have any number of boxes, and a repeated box line gives a repeated line of counts.
+    A device may have any number of boxes, and a repeated box line gives a repeated line of counts. The same
+    text is kept beside the lines in strips of bounded size. A line of over 2 GiB is refused with a ``ValueError``.
     """
     steps = Steps(lon_step, lat_step)
     output.require_absent()
-    point_lines, box_lines = parse_point_lines(read_lines(point_folder)), parse_box_lines(read_lines(box_folder))
-    unlisted = too_large(grid_shapes(accepted(box_lines), steps), is_listable())
-    set_aside = rejected(point_lines).unionByName(rejected(box_lines)).unionByName(unlisted, allowMissingColumns=True)
-
-    def plan_listings() -> DataFrame:
-        grids = Grids.over(accepted(box_lines), steps)
-        return grids.listings(_count_on_any_grids(accepted(point_lines), grids), TUPLE_BRACKETS)
-
-    # The output is committed last, so a complete output means a complete job.
-    listings, _ = together(output.spark, plan_listings, lambda: quarantine.replace(set_aside))
-    write_lines(listings, device_line(F.col("blocks")), output)
+    point_lines, box_lines = together(
+        output.spark,
+        lambda: stage(without_accepted_text(parse_point_lines(read_lines(point_folder)))).frame,
+        lambda: stage(without_accepted_text(parse_box_lines(read_lines(box_folder)))).frame,
+    )
+    grids = require_listable(Grids.over(accepted(box_lines), steps))
+    counts = _count_on_any_grids(accepted(point_lines), grids)
+
+    # The lines are committed last, so a complete output means a complete job.
+    listings, _ = together(
+        output.spark,
+        lambda: Listings.build(grids, counts, TUPLE_BRACKETS, Store.parquet((output / _STRIP_TABLE).path)),
+        lambda: quarantine.replace(rejected(point_lines).unionByName(rejected(box_lines))),
+    )
+    listings.write_lines(output)
 
 
 def read_text_counts(folder: Folder) -> DataFrame:
     """One row per line and block of a folder that :func:`count_text_folders` wrote."""
-    listing = F.struct(line_device("line_text").alias("device"), line_payload("line_text").alias("blocks"))
-    return decode_listings(read_lines(folder).select(F.inline(F.array(listing))), TUPLE_BRACKETS)
+    strips = Store.parquet((folder / _STRIP_TABLE).path).read(folder.spark, STRIP_SCHEMA)
+    return Listings(strips, TUPLE_BRACKETS).blocks()
 
 
 def run_stages(source: Store, work: Folder, lon_step: float, lat_step: float, until: str = STAGES[-1]) -> Folder:
@@ -134,7 +142,7 @@ def _count_on_any_grids(points: DataFrame, grids: Grids) -> DataFrame:
     if not crowded.rows:
         return grids.count(points)
     few, many = (
-        Grids.of(lookup_join(grids.shapes.frame.where(is_listable()), crowded, ["device"], how), grids.steps)
+        Grids.of(lookup_join(grids.shapes.frame, crowded, ["device"], how), grids.steps)
         for how in ("anti", "semi")
     )
     blocks = many.all_blocks()
@@ -147,5 +155,5 @@ def _count_on_any_grids(points: DataFrame, grids: Grids) -> DataFrame:
     )
     counts = count_in_own_rectangles(points, rectangles, closed=False)
     by_edge = stage(counts.selectExpr("device", "lo_lon AS b_lon", "lo_lat AS b_lat", "ct").where("ct > 0"))
-    of_many = lookup_join(blocks, by_edge, ["device", "b_lon", "b_lat"]).select("grid", "serial", "ct")
-    return few.count(points).unionByName(of_many)
+    of_few = few.count(points)
+    return of_few.unionByName(lookup_join(blocks, by_edge, ["device", "b_lon", "b_lat"]).select(*of_few.columns))

@@ -58,6 +58,11 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return refused.select("file_path", "line_text", F.col("status").alias("reason"))
 
 
+def without_accepted_text(parsed: DataFrame) -> DataFrame:
+    """Clear the text of the 'ok' lines, which only their values are needed of."""
+    return parsed.withColumn("line_text", F.when(F.col("status") != "ok", F.col("line_text")))
+
+
 def _without_final_line_feed() -> Column:
     text = F.col("file_text")
     return F.when(text.endswith("\n"), F.left(text, F.length(text) - 1)).otherwise(text)

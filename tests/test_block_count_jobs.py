@@ -3,13 +3,16 @@
 import json
 from math import nan
 
+import numpy as np
 import pytest
 
 from fleetgrid import schemas
 from fleetgrid.functions.positions import ZeroRule
-from fleetgrid.plans.block_counts import count_flat_collection, count_nested_collection
+from fleetgrid.operators import listings
+from fleetgrid.plans.block_counts import block_count_nested, count_flat_collection, count_nested_collection
+from fleetgrid.sources.scratch import scratch_scope
 from fleetgrid.sources.stores import Store
-from tests.support import files_under, flat_document, frame, rows_of, upload, write_text_folder
+from tests.support import at, files_under, flat_document, frame, rows_of, upload, write_tables, write_text_folder
 
 POSITIONS = [(104.0, 30.0), (104.6, 30.3), (104.2, 30.1), (0.0, 0.0)]
 LISTING = "[[[104.0, 30.0], 2], [[104.0, 30.25], 0], [[104.5, 30.0], 0], [[104.5, 30.25], 1]]"
@@ -64,11 +67,40 @@ def test_the_exact_zero_rule_keeps_positions_near_the_equator(count_uploads):
     assert count_uploads(near_equator, zero_rule=ZeroRule.EXACT) == [("a", "[[[30.0, 0.5], 2]]")]
 
 
-def test_a_grid_that_no_document_can_hold_is_reported_and_spares_the_others(spark, stores, count_uploads):
-    absurd = upload(2, "absurd", [(5.0, 5.0), (1e300, 1e300)])
+def test_a_grid_that_no_string_can_hold_stops_the_job_and_spares_the_earlier_result(count_uploads, tmp_path):
     flat = upload(3, "flat", [(5.0, 5.0), (1e300, 5.0)])
-    assert count_uploads(upload(1, "a", POSITIONS), absurd, flat) == [("a", LISTING), ("flat", "[]")]
-    assert set_aside(spark, stores) == [(None, None, "absurd", "grid_too_large"), (1, 3, "a", "zero_pair")]
+    assert count_uploads(upload(1, "a", POSITIONS), flat) == [("a", LISTING), ("flat", "[]")]
+    before = files_under(tmp_path / "target")
+    with pytest.raises(ValueError, match="device 'absurd' needs"):
+        count_uploads(upload(1, "a", POSITIONS), upload(2, "absurd", [(5.0, 5.0), (1e300, 1e300)]))
+    assert files_under(tmp_path / "target") == before
+
+
+def test_the_exact_length_decides_where_the_number_of_blocks_cannot(count_uploads, monkeypatch):
+    monkeypatch.setattr(listings, "LONGEST_STRING_BYTES", len(LISTING) + 1)
+    assert count_uploads(upload(1, "a", POSITIONS)) == [("a", LISTING)]
+    with pytest.raises(ValueError, match="device 'ab' needs"):
+        count_uploads(upload(1, "ab", POSITIONS))
+
+
+def test_a_stray_fix_on_the_other_side_of_the_globe_loses_no_block(spark, tmp_path):
+    positions = [(12.4, 18.2), (12.41, 18.215), (-170.0, -20.0)]
+    with scratch_scope():
+        blocks = block_count_nested(spark, write_tables(tmp_path, location_data=[upload(1, "a", positions)]))
+        assert blocks.selectExpr("count(*)", "max(i)", "max(j)", "sum(ct)").first() == (9121 * 3822, 9120, 3821, 3)
+
+
+@pytest.mark.parametrize("format", ["json", "parquet"])
+def test_documents_of_many_strips_are_stored_whole(spark, stores, tmp_path, format):
+    corners = {"wide": (301.0, 201.0), 'ta"ll\n': (3.0, 20_001.0), "small": (2.0, 2.0), "flat": (9.0, 1.0)}
+    uploads = [upload(n, code, [(1.0, 1.0), corner]) for n, (code, corner) in enumerate(corners.items())]
+    stores[0].replace(frame(spark, uploads, schemas.NESTED_DOCUMENTS))
+    target = Store(format, {"path": str(tmp_path / "out")})
+    stored = rows_of(count_nested_collection(spark, stores[0], target, stores[2], lon_step=1, lat_step=1))
+    assert stored == sorted(
+        (code, json.dumps([[[x, y], int(x == y == 1)] for x in np.arange(1.0, lon) for y in np.arange(1.0, lat)]))
+        for code, (lon, lat) in corners.items()
+    )
 
 
 def test_bad_steps_stop_the_job_before_any_write(spark, stores, tmp_path):
@@ -88,3 +120,11 @@ def test_a_document_store_is_read_under_its_own_field_names(spark, stores, tmp_p
     target = Store("json", {"path": str(tmp_path / "out")})
     assert rows_of(count_flat_collection(spark, source, target, stores[2], 0.5, 0.25)) == [("a", LISTING)]
     assert [reason for *_, reason in set_aside(spark, stores)] == ["no_device", "zero_pair"]
+
+
+def test_exported_documents_keep_their_id_time_and_speed(spark, tmp_path):
+    fix = {"GpsTime": "2025-03-03T00:01:00Z", "Speed": 7.5}
+    documents = [{"_id": "67bbda4900000000000001d8", **fix}, {"_id": 12, **fix}]
+    source = Store.documents("json", {"path": write_text_folder(tmp_path / "in", *map(json.dumps, documents))})
+    read = source.read(spark, schemas.FLAT_DOCUMENTS).select("doc_id", "gps_time", "speed_kmh")
+    assert rows_of(read) == [(12, at(60), 7.5), (0x67BBDA4900001D8, at(60), 7.5)]

@@ -1,6 +1,5 @@
 """Grids have the edges of ``numpy.arange`` and count like a test of every point against every block."""
 
-import json
 from math import inf, nan
 
 import numpy as np
@@ -10,15 +9,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fleetgrid.functions.grid import Steps
-from fleetgrid.operators.blocks import (
-    BLOCK_COLUMNS,
-    JSON_BRACKETS,
-    TUPLE_BRACKETS,
-    Grids,
-    decode_listings,
-    listing_totals,
-    occupied_blocks,
-)
+from fleetgrid.operators.blocks import BLOCK_COLUMNS, Grids, occupied_blocks
+from fleetgrid.operators.listings import JSON_BRACKETS, TUPLE_BRACKETS, Listings
+from fleetgrid.sources.stores import Store
 from tests.support import frame, rows_of
 
 POINTS = "device string, lon double, lat double"
@@ -95,15 +88,17 @@ def test_listings_decode_to_the_blocks_they_were_made_from(spark, brackets):
     points = [(code, *position) for code, box in corners.items() for position in [box[:2]] * 10 + [box[2:]]]
     rows, steps = frame(spark, points, POINTS), Steps(0.5, 0.25)
     grids = Grids.around(rows, steps)
-    listings = grids.listings(grids.count(rows), brackets)
-    assert dict(rows_of(listings))["flat"] == "[]"
-    assert rows_of(decode_listings(listings, brackets)) == every_point_against_every_block(points, steps)
+    listings = Listings.build(grids, grids.count(rows), brackets, Store.scratch(spark, "strips"))
+    assert dict(rows_of(listings.documents()))["flat"] == "[]"
+    assert rows_of(listings.blocks()) == every_point_against_every_block(points, steps)
+    assert rows_of(listings.totals()) == [("flat", 0, 0), ("one", 1, 11), ("tall", 8, 11), ("wide", 6, 11)]
 
 
-def test_totals_are_read_from_the_listing(spark):
-    listings = [[], [[[1.5, 2.0], 0]], [[[1.5, 2.0], 105], [[1.5, 20.0], 0], [[-3.0, 2.0], 20]]]
-    documents = frame(spark, [(json.dumps(listing),) for listing in listings], "blocks string")
-    assert rows_of(listing_totals(documents).drop("blocks")) == [(0, 0), (1, 0), (3, 125)]
+def test_indexes_survive_the_text_where_edges_coincide(spark):
+    rows, steps = frame(spark, [("a", 1e15, 5.0), ("a", 1e15 + 0.125, 5.015)], POINTS), Steps(0.02, 0.01)
+    grids = Grids.around(rows, steps)
+    listings = Listings.build(grids, grids.count(rows), JSON_BRACKETS, Store.scratch(spark, "strips"))
+    assert rows_of(listings.blocks().select("i", "j")) == [(i, j) for i in range(7) for j in range(2)]
 
 
 def test_absurd_coordinates_do_not_fail_a_sparse_count(spark):

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from fleetgrid import schemas
-from fleetgrid.plans.exports import export_axes, export_boxes, export_points
+from fleetgrid.plans.exports import convert_box_folder, export_axes, export_boxes, export_points
 from fleetgrid.plans.ingest import load_point_files
 from fleetgrid.plans.text_counts import count_text_folders, run_stages
 from fleetgrid.sources.stores import Store
@@ -47,6 +47,13 @@ def test_the_lines_of_the_three_exports(source, quarantine, work, tmp_path):
     ]
 
 
+def test_box_lines_become_axis_lines_in_tuple_form(spark, quarantine, work, tmp_path):
+    write_text_folder(tmp_path / "boxes", "('a', ((1, 5), (2, 5)))", "('a', (1, 5))")
+    written = convert_box_folder(work / "boxes", work / "axes", quarantine, lon_step=0.5)
+    assert lines_under(tmp_path / "axes") == [written.first().axis_line] == ["('a', ([1.0, 1.5], []))"]
+    assert rows_of(quarantine.read(spark, "line_text string")) == [("('a', (1, 5))",)]
+
+
 def test_any_double_survives_the_text(spark, quarantine, work, tmp_path):
     rng = random.Random(0)
     fixes = [("a, (b)", rng.uniform(-1, 1) * 10.0 ** rng.randint(-300, 300), rng.random()) for _ in range(2000)]
@@ -55,11 +62,22 @@ def test_any_double_survives_the_text(spark, quarantine, work, tmp_path):
     assert rows_of(accepted(parse_point_lines(read_lines(work / "points")))) == sorted(fixes)
 
 
-def test_axes_that_no_line_can_hold_are_reported_and_spare_the_others(spark, quarantine, work, tmp_path):
+def test_axes_that_no_line_can_hold_stop_the_export_before_it_writes(spark, quarantine, work, tmp_path):
     fixes = [("a", 5.0, 5.0), ("absurd", 5.0, 5.0), ("absurd", 1e300, 5.0)]
-    export_axes(store_of(spark, tmp_path / "source", fixes), work / "axes", quarantine)
-    assert lines_under(tmp_path / "axes") == ['{"device":"a","lons":[],"lats":[]}']
-    assert rows_of(quarantine.read(spark, "device string, reason string")) == [("absurd", "grid_too_large")]
+    with pytest.raises(ValueError, match="device 'absurd' needs"):
+        export_axes(store_of(spark, tmp_path / "source", fixes), work / "axes", quarantine)
+    assert not (work / "axes").exists()
+
+
+def test_a_grid_of_many_strips_is_one_line(quarantine, work, tmp_path):
+    corners = [("a", 301, 201), ("a", 301, 201), ("b", 3, 20_001), ("c", 2, 2)]
+    write_text_folder(tmp_path / "points")
+    write_text_folder(tmp_path / "boxes", *[repr((code, ((1, 1), (lon, lat)))) for code, lon, lat in corners])
+    count_text_folders(work / "points", work / "boxes", work / "counts", quarantine, 1, 1)
+    assert rows_of(read_lines(work / "counts").select("line_text")) == [
+        (repr((code, [((float(x), float(y)), 0) for x in range(1, lon) for y in range(1, lat)])),)
+        for code, lon, lat in corners
+    ]
 
 
 def test_exported_and_rejected_rows_add_up_to_the_input(spark, odd_dir, quarantine, work):
@@ -76,6 +94,7 @@ def test_an_existing_folder_is_refused_before_anything_is_written(source, quaran
         lambda: export_points(source, taken, quarantine),
         lambda: export_boxes(source, taken, Store.parquet(tmp_path / "target"), quarantine),
         lambda: export_axes(source, taken, quarantine),
+        lambda: convert_box_folder(taken, taken, quarantine),
         lambda: count_text_folders(taken, taken, taken, quarantine, 1, 1),
     ):
         with pytest.raises(FileExistsError):
