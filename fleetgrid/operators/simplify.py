@@ -1,17 +1,23 @@
 """Douglas-Peucker thinning of tracks."""
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgrid.functions.columns import whole_quotient
 from fleetgrid.operators.sequences import Sequences, total_before
+from fleetgrid.operators.skew import lookup_join, with_group_totals
 from fleetgrid.operators.tracks import TRACK_ORDER
+from fleetgrid.sources.scratch import stage
+
+# Splitting a spiral peels off one point per round. Halving once in so many rounds keeps their number logarithmic.
+_ROUNDS_PER_HALVING = 16
 
 # The helper travels with the tasks, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -21,7 +27,8 @@ def thin_tracks(points: DataFrame, track: Sequence[str], tolerance: float, piece
     """Per ``track`` its number of ``points`` and ``kept_doc_ids``, the points that stay, in order.
 
     Each dropped point is within ``tolerance`` degrees of the segment between its kept neighbours. A
-    long track is thinned in pieces of ``piece_points``, at the price of keeping both ends of each.
+    track of more than ``piece_points`` is first split by aggregation, at the same farthest points at which
+    a single task would split it, until the pieces fit into tasks.
     """
 
     @F.arrow_udf("array<bigint>")
@@ -32,19 +39,65 @@ def thin_tracks(points: DataFrame, track: Sequence[str], tolerance: float, piece
         kept_offsets = np.concatenate([[0], np.cumsum(keep)])[offsets]
         return pa.ListArray.from_arrays(kept_offsets.astype(np.int32), flat.field("doc_id").filter(keep))
 
-    numbered = Sequences.of(points, track, TRACK_ORDER).annotate(serial=total_before(F.lit(1))).rows
+    rows = points.select(*track, *TRACK_ORDER, F.struct(*TRACK_ORDER, "lon", "lat").alias("point"))
+    long = stage(rows.groupBy(*track).count().where(F.col("count") > piece_points))
+    short = lookup_join(rows, long, track, "anti", "count") if long.rows else rows
+    whole = F.expr("0L AS piece"), F.expr("count(*) AS points"), F.expr("sort_array(collect_list(point)) AS path")
+    pieces = [short.groupBy(*track).agg(*whole)]
+    if long.rows:
+        pieces += _pieces(lookup_join(rows, long, track, "semi", "count"), track, tolerance, piece_points)
     return (
-        numbered.groupBy(*track, whole_quotient(F.col("serial"), piece_points).alias("piece"))
-        .agg(F.expr("sort_array(collect_list(struct(serial, doc_id, lon, lat))) AS path"))
-        .select(*track, "piece", F.size("path").alias("points"), kept_doc_ids("path").alias("kept"))
+        reduce(DataFrame.unionByName, pieces)
+        .select(*track, "piece", "points", kept_doc_ids("path").alias("kept"))
         .groupBy(*track)
         .agg(
             F.sum("points").alias("points"),
-            F.expr("flatten(sort_array(collect_list(struct(piece, kept))).kept) AS kept_doc_ids"),
+            F.expr("array_distinct(flatten(sort_array(collect_list(struct(piece, kept))).kept)) AS kept_doc_ids"),
         )
     )
 
 
+def _pieces(rows: DataFrame, track: Sequence[str], tolerance: float, piece_points: int) -> Iterator[DataFrame]:
+    """Round by round, the pieces of long tracks that have become short enough or lie within the tolerance.
+
+    Every row knows the ``head`` and ``tail`` of its piece. A split point belongs to the piece that it heads.
+    """
+    numbered = Sequences.of(rows, track, TRACK_ORDER).annotate(serial=total_before(F.lit(1))).rows
+    numbered = stage(numbered.select(*track, F.struct("serial", "point").alias("own"))).frame
+    open_rows, keys = with_group_totals(numbered, track, head=F.min("own"), tail=F.max("own")), [*track, "piece"]
+    for round_number in count(1):
+        open_rows = open_rows.withColumn("piece", F.col("head.serial"))
+        centrality = F.expr("-abs(2 * own.serial - head.serial - tail.serial)")
+        rank = F.struct(_chord_distance(), centrality) if round_number % _ROUNDS_PER_HALVING else centrality
+        splits = open_rows.groupBy(*keys).agg(
+            F.when(F.max(_chord_distance()) > tolerance, F.max(F.struct(rank, "own"))["own"]).alias("split"),
+            F.count("*").alias("size"),
+        )
+        divided = lookup_join(open_rows, stage(splits), keys, key_size="size").selectExpr(
+            *track,
+            "own",
+            "if(own.serial >= split.serial, split, head) AS head",
+            "if(own.serial < split.serial, split, tail) AS tail",
+            "split IS NULL AS is_straight",
+        )
+        is_open = F.expr(f"NOT is_straight AND tail.serial - head.serial > {piece_points}")
+        divided = stage(divided, open=F.count_if(is_open))
+        needed = "collect_list(own.point) FILTER (WHERE NOT is_straight OR own.serial = head.serial)"
+        yield divided.frame.where(~is_open).groupBy(*track, F.col("head.serial").alias("piece")).agg(
+            F.expr("count(*) AS points"), F.expr(f"array_append(sort_array({needed}), any_value(tail.point)) AS path")
+        )
+        if not divided.measures["open"]:
+            return
+        open_rows = divided.frame.where(is_open)
+
+
+def _chord_distance() -> Column:
+    """The distance of the row's point from the segment between the ends of its piece."""
+    (x, y), (u, v) = ([F.expr(f"{to}.point.{a} - head.point.{a}") for a in ("lon", "lat")] for to in ("own", "tail"))
+    along = F.least(F.greatest(F.try_divide(x * u + y * v, u * u + v * v), F.lit(0.0)), F.lit(1.0))
+    return F.hypot(x - along * u, y - along * v)
+
+
 def _douglas_peucker(positions: np.ndarray, offsets: np.ndarray, tolerance: float) -> np.ndarray:
     """Which points to keep of many paths, given as complex numbers; all open segments split at once."""
     keep = np.zeros(len(positions), dtype=bool)

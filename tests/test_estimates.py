@@ -12,7 +12,7 @@ from fleetgrid.plans.common_sql import ALL_POINTS
 from fleetgrid.plans.maps import service_sites
 from fleetgrid.plans.movement import simplify_tracks
 from fleetgrid.sources.tables import Tables
-from tests.support import at, frame, from_points, rows_of, to_pandas
+from tests.support import frame, from_points, rows_of, to_pandas
 
 
 def test_devices_per_tile_are_close_to_the_exact_counts(spark, data_dir):
@@ -144,12 +144,21 @@ def test_thinned_tracks_keep_few_points_within_the_error(spark, data_dir):
     assert sum(map(len, result.kept_doc_ids)) <= 1.02 * textbook
 
 
-def test_a_long_track_is_thinned_in_pieces_that_stay_in_order(spark, as_at_scale):
-    line = [("a", number, at(number), 5 + number / 1000, 5.0) for number in range(400)]
-    track = frame(spark, line, "device string, doc_id bigint, gps_time timestamp, lon double, lat double")
-    (row,) = thin_tracks(track, ["device"], tolerance=0.0005, piece_points=30).collect()
-    assert row.points == 400 and row.kept_doc_ids == sorted({0, 399, *row.kept_doc_ids})
-    assert 400 / 30 < len(row.kept_doc_ids) < 60
+def track_of(spark, points, lon, lat):
+    columns = "'a' AS device", "id AS doc_id", "timestamp_seconds(id) AS gps_time", f"{lon} AS lon", f"{lat} AS lat"
+    return spark.range(points).selectExpr(*columns)
+
+
+@pytest.mark.parametrize("lon", ["5D", "5D + id / 1e4"], ids=["parked", "straight"])
+def test_a_long_track_without_a_bend_keeps_only_its_ends(spark, lon):
+    thinned = thin_tracks(track_of(spark, 60_001, lon, "5D"), ["device"], tolerance=0.0005)
+    assert rows_of(thinned) == [("a", 60_001, (0, 60_000))]
+
+
+def test_splitting_a_long_track_over_tasks_keeps_the_same_points(spark, as_at_scale):
+    track = track_of(spark, 400, "5D + id / 1e3", "5D + sin(id / 30) * (1 + id / 700) / 50")
+    in_pieces, at_once = (rows_of(thin_tracks(track, ["device"], 0.0005, points)) for points in (120, 400))
+    assert in_pieces == at_once and 20 < len(at_once[0][2]) < 100
 
 
 def test_service_sites_are_settled_and_beat_the_farthest_first_choice(spark, data_dir):
