@@ -29,14 +29,19 @@ def square_id(x: Column | str = "x", y: Column | str = "y") -> Column:
     return F.shiftleft(x, _Y_BITS) + F.try_add(y, F.lit(1 << (_Y_BITS - 1)))
 
 
-def square_of_id(number: str, prefix: str = "") -> list[Column]:
+def square_of_id(number: Column | str, prefix: str = "") -> list[Column]:
     """The columns ``x`` and ``y`` of a :func:`square_id`, their names preceded by ``prefix``."""
     return [
-        F.expr(f"shiftright({number}, {_Y_BITS}) AS {prefix}x"),
-        F.expr(f"pmod({number}, {1 << _Y_BITS}) - {1 << (_Y_BITS - 1)} AS {prefix}y"),
+        F.shiftright(number, _Y_BITS).alias(f"{prefix}x"),
+        (F.pmod(number, F.lit(1 << _Y_BITS)) - (1 << (_Y_BITS - 1))).alias(f"{prefix}y"),
     ]
 
 
+def square_text(number: Column) -> Column:
+    """A :func:`square_id` as the text 'x,y'."""
+    return F.concat_ws(",", *square_of_id(number))
+
+
 def cell_id() -> Column:
     """The :func:`square_id` of the cell that holds the row's position."""
     return square_id(**square(CELL))

@@ -14,6 +14,7 @@ _SQUARE = ["x", "y"]
 _MEETING = ["slot", "x", "y"]
 _SIGNATURE_WORDS = 4
 _SMALL_CROWD = 32
+_BANDS_PER_DOUBLING = 2
 
 
 def staged_pairs(pairs: DataFrame) -> Staged:
@@ -40,23 +41,50 @@ def shared_squares(pairs: Staged, footprints: Staged) -> DataFrame:
 def similar_footprints(footprints: Staged, threshold: Fraction, min_size: int) -> DataFrame:
     """All pairs of holders ``a``, ``b`` whose squares ``shared`` are at least ``threshold`` of those ``combined``.
 
+    Holders with the same footprint are merged first, so a depot's fleet is compared with others only once.
+    """
+    checksums = [F.bit_xor(F.xxhash64(F.lit(seed), *_SQUARE)) for seed in (0, 1)]
+    holders = footprints.frame.groupBy("holder").agg(F.count("*").alias("size"), F.array(*checksums).alias("checksum"))
+    holders = stage(holders.where(F.col("size") >= min_size)).frame
+    twins = stage(with_group_totals(holders, ["size", "checksum"], first=F.min("holder"), crowd=F.count("*")))
+    firsts = twins.frame.where("holder = first")
+
+    distinct = lookup_join(footprints.frame, stage(firsts.select("holder")), ["holder"], "semi")
+    alike = firsts.where("crowd > 1").selectExpr("first AS a", "first AS b", "size AS shared", "size AS combined")
+    pairs = _similar_pairs(distinct, footprints, threshold).unionByName(alike)
+    members = twins.frame.select("first", "holder", "crowd")
+    halves = staged_join(stage(pairs), stage(members.selectExpr("first AS a", "holder AS partner")), ["a"])
+    crowds = stage(firsts.select("first", "crowd"))
+    halves = lookup_join(halves.withColumnsRenamed({"a": "partners_first", "b": "first"}), crowds, ["first"])
+    is_new = F.expr("b.partners_first != a.first OR b.partner < a.holder")
+    expanded = blocked_join(members, halves, ["first"], "crowd", is_new)
+    return expanded.selectExpr("b.partner AS a", "a.holder AS b", "shared", "combined")
+
+
+def _similar_pairs(distinct: DataFrame, footprints: Staged, threshold: Fraction) -> DataFrame:
+    """The similar pairs among some of the footprints.
+
     With each footprint sorted from its rarest square on, two similar ones must share one of their
     first few squares (Xiao et al., "Efficient similarity joins for near duplicate detection"). Popular
-    squares thus join nobody. A bitmap of each footprint refutes most remaining pairs inside the join.
+    squares thus join nobody. Nor do footprints of very different sizes, since the join key holds a size band.
+    A bitmap of each footprint refutes most remaining pairs inside the join.
     """
     bit = "pmod(x, 16) * 16 + pmod(y, 16)"
     words = {
         f"word{word}": F.expr(f"bit_or(if(({bit}) DIV 64 = {word}, shiftleft(1L, int(({bit}) % 64)), 0))")
         for word in range(_SIGNATURE_WORDS)
     }
-    members = with_group_totals(footprints.frame, ["holder"], size=F.count("*"), **words)
-    members = with_group_totals(members.where(F.col("size") >= min_size), _SQUARE, holders=F.count("*"))
+    members = with_group_totals(distinct, ["holder"], size=F.count("*"), **words)
+    members = with_group_totals(members, _SQUARE, holders=F.count("*"))
     ranked = Sequences.of(members, ["holder"], ["holders", *_SQUARE]).annotate(rarer=total_before(F.lit(1))).rows
 
     # As the larger of a pair a footprint shares `threshold` of its squares, as the smaller one more.
     prefixes = stage(ranked.where(_reaches("size - rarer", threshold, "size"))).frame
     as_smaller = prefixes.where(_reaches("size - rarer", 2 * threshold / (1 + threshold), "size"))
-    crowds = stage(as_smaller.groupBy(*_SQUARE).agg(F.count("*").alias("crowd")))
+    least_size = f"(size * {threshold.numerator} + {threshold.denominator - 1}) DIV {threshold.denominator}"
+    as_larger = prefixes.withColumn("band", F.explode(F.sequence(_size_band(least_size), _size_band("size"))))
+    as_smaller, keys = as_smaller.withColumn("band", _size_band("size")), [*_SQUARE, "band"]
+    crowds = stage(as_smaller.groupBy(*keys).agg(F.count("*").alias("crowd")))
 
     differing = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in words)
     both_sizes, needed = "a.size + b.size", threshold / (1 + threshold)
@@ -65,8 +93,8 @@ def similar_footprints(footprints: Staged, threshold: Fraction, min_size: int) -
         & _reaches("least(a.size - a.rarer, b.size - b.rarer)", needed, both_sizes)
         & _reaches(f"{both_sizes} - ({differing})", 2 * needed, both_sizes)
     )
-    sides = [lookup_join(side, crowds, _SQUARE, key_size="crowd") for side in (as_smaller, prefixes)]
-    candidates = blocked_join(*sides, _SQUARE, "crowd", is_possible).selectExpr(
+    sides = [lookup_join(side, crowds, keys, key_size="crowd") for side in (as_smaller, as_larger)]
+    candidates = blocked_join(*sides, keys, "crowd", is_possible).selectExpr(
         "a.holder AS a", "b.holder AS b", "a.size AS size_a", "b.size AS size_b"
     )
     verified = shared_squares(staged_pairs(candidates), footprints)
@@ -109,6 +137,10 @@ def repeated_meetings(sightings: DataFrame, min_slots: int) -> DataFrame:
     return per_pair.where(F.col("slots") >= min_slots)
 
 
+def _size_band(size: str) -> Column:
+    return F.expr(f"floor(log2({size}) * {_BANDS_PER_DOUBLING})")
+
+
 def _reaches(amount: str, fraction: Fraction, whole: str) -> Column:
     """Whether ``amount`` is at least ``fraction`` of ``whole``, in exact integer arithmetic."""
     return F.expr(f"({amount}) * {fraction.denominator} >= ({whole}) * {fraction.numerator}")

@@ -38,7 +38,7 @@ def nearest_profiles(counts: DataFrame, limit: int, orderings: int = 5) -> DataF
 
 
 def _sorted_neighbours(profiles: DataFrame, orderings: int) -> DataFrame:
-    """Pair each profile with the next two when sorted by a few squares drawn from it.
+    """Pair each profile with the two before it when sorted by a few squares drawn from it.
 
     The draws favour heavy squares and use the same random numbers for everyone, so alike profiles sort
     together. Sorting, unlike bucketing, yields as few pairs in the capital as in a village.
@@ -57,8 +57,8 @@ def _sorted_neighbours(profiles: DataFrame, orderings: int) -> DataFrame:
     listed = drawn.select(F.struct("holder", "size").alias("one"), F.posexplode("keys").alias("ordering", "key"))
     sortable = stage(listed.select("one", "ordering", "key.*", F.xxhash64("one", "ordering").alias("tie"))).frame
     ordered = Sequences.of(sortable, ["ordering", names[0]], [*names[1:], "tie"])
-    next_two = F.array(*[F.lead("one", offset).over(ordered.slice_window) for offset in (1, 2)])
-    return ordered.sliced.withColumn("next", next_two).select("one", F.explode("next").alias("other")).dropna()
+    linked = ordered.with_previous("one").with_previous("one", "before").rows
+    return linked.select("one", F.explode(F.array("before.one", "before.before.one")).alias("other")).dropna()
 
 
 def _square_leaders(profiles: DataFrame, limit: int) -> DataFrame:

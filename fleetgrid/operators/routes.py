@@ -1,8 +1,8 @@
 """Shortest paths between map cells.
 
 A road network is thousands of links across, so relaxing one link per Spark job would take thousands
-of jobs. The map is cut into square regions instead. Each task relaxes the links of one region to the
-end, and a job only has to carry costs over the borders.
+of jobs. The map is cut into compact regions with a bounded number of links instead. Each task relaxes
+the links of one region to the end, and a job only has to carry costs over the borders.
 """
 
 import sys
@@ -10,11 +10,12 @@ import sys
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgrid.functions.geo import square_id, square_of_id
-from fleetgrid.sources.scratch import stage
+from fleetgrid.operators.skew import lookup_join, share_rows
+from fleetgrid.sources.scratch import Staged, stage
 
 _OFFER_SCHEMA = "cell bigint, cost bigint, is_pending boolean"
 _UNREACHED = np.iinfo(np.int64).max // 2
@@ -28,15 +29,14 @@ def cheapest_paths(links: DataFrame, starts: DataFrame, region_cells: int = 256)
 
     ``links`` lead from cell ``a`` to cell ``b`` at a positive whole ``cost``.
     """
-
-    def region(cell: str) -> Column:
-        return square_id(*[F.floor(index / region_cells) for index in square_of_id(cell)]).alias("region")
-
-    network = stage(links.select(region("a"), "a", "b", "cost")).frame
+    links = stage(links)
+    regions = stage(cell_regions(links, region_cells))
+    network = stage(lookup_join(links.frame.withColumnRenamed("a", "cell"), regions, ["cell"])).frame
+    links.discard()
     pending = F.count_if("is_pending")
     reached = stage(starts.selectExpr("cell", "0L AS cost", "true AS is_pending"), pending=pending)
     while reached.measures["pending"]:
-        entries = reached.frame.where("is_pending").select(region("cell"), "cell", "cost")
+        entries = lookup_join(reached.frame.where("is_pending"), regions, ["cell"]).select("region", "cell", "cost")
         roads = network.join(entries.select("region").distinct(), "region", "semi")
         offers = roads.groupBy("region").cogroup(entries.groupBy("region")).applyInArrow(_relax_region, _OFFER_SCHEMA)
         # At equal cost a cell that has been expanded wins, so only real improvements stay pending.
@@ -47,14 +47,34 @@ def cheapest_paths(links: DataFrame, starts: DataFrame, region_cells: int = 256)
     return reached.frame.drop("is_pending")
 
 
+def cell_regions(links: Staged, region_cells: int) -> DataFrame:
+    """The ``region`` of each ``cell`` that a link leaves.
+
+    Squares of ``region_cells`` by ``region_cells`` cells are cut along a Z-order curve into runs with at most a
+    task's share of the links, so a town is many regions and the country around it few.
+    """
+    x, y = square_of_id("cell")
+    square = square_id(F.floor(x / region_cells), F.floor(y / region_cells))
+    curve = [F.getbit(index, F.lit(bit)) for bit in reversed(range(region_cells.bit_length())) for index in (x, y)]
+    links_before = F.sum("count").over(Window.partitionBy(square).orderBy(*curve)) - F.col("count")
+    run = F.floor(links_before / share_rows(links.frame.sparkSession, links.rows))
+    return links.frame.groupBy(F.col("a").alias("cell")).count().select("cell", F.xxhash64(square, run).alias("region"))
+
+
 def _relax_region(roads: pa.Table, entries: pa.Table) -> pa.Table:
     """The costs from a region's entry cells over its own links; cells whose links lie elsewhere are pending."""
-    a, b, cost = (roads[name].to_numpy() for name in ("a", "b", "cost"))
+    roads = roads.sort_by("cell")
+    a, b, cost = (roads[name].to_numpy() for name in ("cell", "b", "cost"))
     cells, places = np.unique(np.concatenate([a, b, entries["cell"].to_numpy()]), return_inverse=True)
     tails, heads, entered = np.split(places, [len(a), 2 * len(a)])
     best = np.full(len(cells), _UNREACHED)
     best[entered] = entries["cost"].to_numpy()
-    while (shorter := best[tails] + cost < best[heads]).any():
-        np.minimum.at(best, heads[shorter], best[tails[shorter]] + cost[shorter])
+    first_links, frontier = np.searchsorted(tails, np.arange(len(cells) + 1)), entered
+    while len(frontier):
+        degrees = first_links[frontier + 1] - first_links[frontier]
+        leaving = np.arange(degrees.sum()) + np.repeat(first_links[frontier + 1] - np.cumsum(degrees), degrees)
+        offered, ends = best[tails[leaving]] + cost[leaving], heads[leaving]
+        frontier = np.unique(ends[offered < best[ends]])
+        np.minimum.at(best, ends, offered)
     found = best < _UNREACHED
     return pa.table({"cell": cells[found], "cost": best[found], "is_pending": ~np.isin(cells[found], a)})

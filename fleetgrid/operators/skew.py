@@ -47,10 +47,10 @@ class HotKeys:
         ``k`` begins after fence ``k``. Part 0 begins with the key's first row instead.
         """
         spark = rows.sparkSession
-        rate = min(1.0, _SAMPLED_PER_SHARE / _share_rows(spark, 0))
+        rate = min(1.0, _SAMPLED_PER_SHARE / share_rows(spark, 0))
         sample = stage(rows.sample(rate, seed=0).select(*keys, *order))
         try:
-            in_sample = rate * _share_rows(spark, sample.rows / rate)
+            in_sample = rate * share_rows(spark, sample.rows / rate)
             if sample.rows <= in_sample:
                 return None
             # Thinned to a fixed number of rows per share, the whole sample has about a million rows at most.
@@ -68,7 +68,7 @@ class HotKeys:
     @classmethod
     def counted(cls, sizes: DataFrame, keys: Sequence[str], size: str) -> "HotKeys | None":
         """The hot keys of a table that has one row per key with its number of rows; None if there are none."""
-        share = _share_rows(sizes.sparkSession, sizes.select(F.zeroifnull(F.sum(size))).first()[0])
+        share = share_rows(sizes.sparkSession, sizes.select(F.zeroifnull(F.sum(size))).first()[0])
         parts = F.ceil(F.col(size) * _PARTS_PER_SHARE / share).alias("_parts")
         return cls._fixed(sizes.where(F.col(size) > share).select(*keys, parts), keys)
 
@@ -94,12 +94,16 @@ def lookup_join(
 
     The lookup table is broadcast only if its measured size allows that. Otherwise the join is a shuffle
     in which hot keys are salted. They are found by sampling ``rows``, unless the lookup table has one
-    row per key and its column ``key_size`` already holds the number of ``rows`` with that key.
+    row per key and its column ``key_size`` already holds the number of ``rows`` with that key. A
+    stream is never sampled.
     """
     keys = list(keys)
     if lookup.is_broadcastable:
         return rows.join(F.broadcast(lookup.frame), keys, how)
-    hot = HotKeys.sampled(rows, keys) if key_size is None else HotKeys.counted(lookup.frame, keys, key_size)
+    if key_size is not None:
+        hot = HotKeys.counted(lookup.frame, keys, key_size)
+    else:
+        hot = None if rows.isStreaming else HotKeys.sampled(rows, keys)
     # A hint is needed either way, or Spark might broadcast the table for the size of its compressed files.
     # Hashing spares the sort of all rows, but only one row per key and a measured size make it safe.
     can_hash = key_size is not None and lookup.fits_in_memory(parts=shuffle_partitions(rows.sparkSession))
@@ -149,7 +153,8 @@ def spread_lines(lines: DataFrame) -> DataFrame:
     return lines.repartition(cores, "file_path", "line_no") if len(lines.inputFiles()) < cores else lines
 
 
-def _share_rows(spark: SparkSession, total_rows: float) -> int:
+def share_rows(spark: SparkSession, total_rows: float) -> int:
+    """The most rows that a key of a table of this size may have without being hot."""
     least = int(spark.conf.get(MIN_SHARE_SETTING, str(_DEFAULT_MIN_SHARE_ROWS)))
     return max(least, math.ceil(total_rows / min(_SHARES_PER_TASK * shuffle_partitions(spark), _MAX_SHARES)))
 

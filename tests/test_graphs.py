@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from fleetgrid.functions.geo import square_id, square_of_id
 from fleetgrid.operators.density import dense_places
 from fleetgrid.operators.graphs import connected_components
-from fleetgrid.operators.routes import cheapest_paths
+from fleetgrid.operators.routes import cell_regions, cheapest_paths
 from fleetgrid.plans.common_sql import TRACK
 from fleetgrid.plans.habits import parking_places
 from fleetgrid.plans.network import cell_importance, travel_times
 from fleetgrid.session import temporary_settings
+from fleetgrid.sources.scratch import stage
 from tests.support import components_of, frame, from_points, metres_between, rows_of
 
 DEGREES_PER_METRE = 1 / 111_194.93
@@ -100,6 +101,12 @@ def test_paths_that_wind_through_many_regions(spark):
     assert len(expected) > 100 and rows_of(reached.select(*square_of_id("cell"), "cost")) == expected
 
 
+def test_a_town_is_cut_into_regions_with_even_shares_of_its_links(spark, as_at_scale):
+    town = spark.range(1600).selectExpr("id DIV 40 AS x", "id % 40 AS y", "id % 40 + 1 AS v")
+    links = stage(town.select(square_id().alias("a"), square_id("x", "v").alias("b")))
+    assert rows_of(cell_regions(links, region_cells=256).groupBy("region").count().select("count")) == [(200,)] * 8
+
+
 def assert_places_equal_all_pairs(result, standing):
     expected = []
     for device in {point[1] for point in standing}:

@@ -2,11 +2,15 @@
 
 import random
 from collections import Counter
+from fractions import Fraction
+from itertools import combinations
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from fleetgrid.operators.overlap import similar_footprints
+from fleetgrid.operators.profiles import nearest_profiles
 from fleetgrid.operators.ranking import LOWER_MEDIAN, UPPER_MEDIAN, order_statistics
 from fleetgrid.operators.sequences import (
     Sequences,
@@ -134,3 +138,25 @@ def test_medians_of_hot_and_tied_groups(spark, as_at_scale):
     rows = frame(spark, [(name, value) for name, values in groups.items() for value in values], "name string, v double")
     expected = [(name, sorted(own)[(len(own) - 1) // 2], sorted(own)[len(own) // 2]) for name, own in groups.items()]
     assert rows_of(order_statistics(rows, ["name"], "v", lower=LOWER_MEDIAN, upper=UPPER_MEDIAN)) == sorted(expected)
+
+
+def test_a_fleet_with_one_footprint_gives_all_its_pairs(spark, as_at_scale):
+    rng = random.Random(0)
+    footprints = [set(range(10))] * 40 + [set(range(1, 11))] * 3
+    footprints += [set(rng.sample(range(16), rng.randint(4, 16))) for _ in range(40)]
+    rows = [(holder, x, 0) for holder, squares in enumerate(footprints) for x in squares]
+    found = similar_footprints(stage(frame(spark, rows, "holder int, x bigint, y bigint")), Fraction(3, 5), min_size=5)
+    assert rows_of(found.selectExpr("least(a, b)", "greatest(a, b)", "shared", "combined")) == [
+        (a, b, len(one & other), len(one | other))
+        for (a, one), (b, other) in combinations(enumerate(footprints), 2)
+        if min(len(one), len(other)) >= 5 and 5 * len(one & other) >= 3 * len(one | other)
+    ]
+
+
+def test_nearest_profiles_do_not_depend_on_how_a_crowd_is_sliced(spark, request):
+    rng = random.Random(0)
+    rows = [(str(device), x, 0, 40 if x == 0 else rng.randint(1, 9)) for device in range(150) for x in range(6)]
+    counts = frame(spark, rows, "device string, x bigint, y bigint, count bigint")
+    unsliced = rows_of(nearest_profiles(counts, limit=3, orderings=2).drop("cosine"))
+    request.getfixturevalue("as_at_scale")
+    assert rows_of(nearest_profiles(counts, limit=3, orderings=2).drop("cosine")) == unsliced
