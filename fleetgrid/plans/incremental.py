@@ -7,7 +7,7 @@ of it, changes nothing.
 from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgrid.functions.clock import utc_date
@@ -19,12 +19,15 @@ from fleetgrid.operators.fixes import points, track_points
 from fleetgrid.operators.skew import lookup_join
 from fleetgrid.plans.block_counts import TOWN_STEPS
 from fleetgrid.sources.folders import Folder
-from fleetgrid.sources.loads import AppendTable, UpsertTable
+from fleetgrid.sources.loads import AppendTable, CompactedTable, UpsertTable
 from fleetgrid.sources.scratch import ScratchFolder, stage
 from fleetgrid.sources.tables import Tables
 
 LOAD_CUTS = (datetime(2025, 3, 10, tzinfo=UTC), datetime(2025, 3, 16, tzinfo=UTC))
 
+# Stored points and blocks are partitioned by a hash of their device into this many buckets.
+DEVICE_BUCKETS = 16
+
 
 class DeviceBoxes:
     """Each device's bounding box and number of points over all loads so far."""
@@ -66,44 +69,62 @@ class BlockCounts:
     Where the box is unchanged, the new points are added to the stored counts. Where it grew, all its
     edges may move, so the device is recounted from the kept points. A device's current blocks are
     those written by its last load, which leaves none of a superseded grid; committing the boxes, the
-    last step of a load, switches all its devices over at once.
+    last step of a load, switches all its devices over at once. Of the history, a load reads only the
+    ``buckets`` that its devices are in.
     """
 
-    def __init__(self, folder: Folder, steps: Steps) -> None:
-        self._steps = steps
-        self._points = AppendTable(folder / "points", "device string, lon double, lat double")
-        self._blocks = AppendTable(folder / f"steps-{float(steps.lon)}-{float(steps.lat)}" / "blocks", BLOCK_SCHEMA)
+    def __init__(self, folder: Folder, steps: Steps, buckets: int = DEVICE_BUCKETS, snapshot_every: int = 16) -> None:
+        self._steps, self._buckets = steps, buckets
+        self._points = AppendTable(folder / "points", "device string, lon double, lat double, bucket int", ["bucket"])
+        self._blocks = CompactedTable(
+            folder / f"blocks-{float(steps.lon)}-{float(steps.lat)}-{buckets}",
+            f"{BLOCK_SCHEMA}, bucket int",
+            partition_by=["bucket"],
+            snapshot_every=snapshot_every,
+        )
         self._boxes = DeviceBoxes(folder / "boxes")
-        if self._boxes.table.loads() and not self._blocks.folder.exists():
-            raise ValueError(f"the counts in {folder.path} were made with other steps than {steps}")
+        if self._boxes.table.last_load() is not None and not self._blocks.folder.exists():
+            raise ValueError(f"the counts in {folder.path} were made with other steps than {steps}, or other buckets")
 
     def refresh(self, load: int, new_points: DataFrame) -> None:
         """Bring the counts up to date with one more load of points."""
         if self._boxes.table.has(load):
             return
-        self._points.append(load, new_points.select("device", "lon", "lat"))
+        self._points.append(load, self._bucketed(new_points.select("device", "lon", "lat")))
         to_count = self._points.read([load])
-        changed = stage(self._boxes.changes(load, to_count), kinds=F.collect_set("change_kind"))
+        kinds = "regridded", "updated"
+        touched = {kind: F.collect_set(F.when(F.col("change_kind") == kind, self._bucket())) for kind in kinds}
+        changed = stage(self._boxes.changes(load, to_count), **touched)
 
         def of_kind(rows: DataFrame, kind: str) -> DataFrame:
-            return lookup_join(rows, changed, ["device"]).where(F.col("change_kind") == kind).select(*rows.columns)
+            known = lookup_join(rows.where(F.col("bucket").isin(*changed.measures[kind])), changed, ["device"])
+            return known.where(F.col("change_kind") == kind).select(*rows.columns)
 
-        if "regridded" in changed.measures["kinds"]:
+        if changed.measures["regridded"]:
             to_count = to_count.unionByName(of_kind(self._points.read(self._boxes.table.loads()), "regridded"))
         blocks = Grids.over(changed.frame.select("device", *CORNERS), self._steps).occupied(to_count)
-        if "updated" in changed.measures["kinds"]:
-            both = blocks.unionByName(of_kind(self.read().select(*BLOCK_COLUMNS), "updated"))
+        if changed.measures["updated"]:
+            stored = of_kind(self._valid_blocks().select(*BLOCK_COLUMNS, "bucket"), "updated")
+            both = blocks.unionByName(stored.drop("bucket"))
             blocks = both.groupBy("device", "i", "j", "b_lon", "b_lat").agg(F.sum("ct").alias("ct"))
-        self._blocks.append(load, blocks)
+        self._blocks.append(load, self._bucketed(blocks))
         self._boxes.table.upsert(load, changed.frame)
+        self._blocks.compact(lambda: self._bucketed(self._valid_blocks().drop("change_kind")))
 
     def read(self) -> DataFrame:
         """The current blocks, with what the newest load did to their device, or 'kept' if nothing."""
-        loads = self._boxes.table.loads()
-        change_kind = F.when(F.col("last_load").isin(loads[-1:]), F.col("change_kind")).otherwise("kept")
-        current = self._boxes.table.read().withColumns({"load": F.col("last_load"), "change_kind": change_kind})
-        versions = stage(current.select("device", "load", "change_kind"))
-        return lookup_join(self._blocks.read(loads), versions, ["device", "load"]).select(*BLOCK_COLUMNS, "change_kind")
+        change_kind = F.when(F.col("load") == self._boxes.table.last_load(), F.col("change_kind")).otherwise("kept")
+        return self._valid_blocks().select(*BLOCK_COLUMNS, change_kind.alias("change_kind"))
+
+    def _valid_blocks(self) -> DataFrame:
+        versions = stage(self._boxes.table.read().selectExpr("device", "last_load AS load", "change_kind"))
+        return lookup_join(self._blocks.versions(), versions, ["device", "load"])
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("device"), F.lit(self._buckets)).cast("int")
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
 
 
 class DailyCounts:
@@ -130,9 +151,11 @@ class DailyCounts:
         )
         self._contributions.append(load, contribution.hint("rebalance", "fix_date"))
 
-        touched = stage(self._contributions.read([load]).select("fix_date").distinct())
+        # One value per partition of the load. As literals they let the scan skip all other dates.
+        days = self._contributions.read([load]).select(F.collect_set(F.unix_date("fix_date"))).first()[0]
         rebuilt = (
-            lookup_join(self._contributions.read(), touched, ["fix_date"], "semi")
+            self._contributions.read()
+            .where(F.unix_date("fix_date").isin(days))
             .groupBy(*self._KEYS)
             .agg(F.sum("ct").alias("ct"), F.sum("late_ct").alias("late_ct"))
         )

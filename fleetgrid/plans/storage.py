@@ -12,8 +12,9 @@ from fleetgrid.functions.positions import ZeroRule, entry_points, entry_position
 from fleetgrid.operators.fixes import map_points, points, rejects, timed_points
 from fleetgrid.operators.sequences import Sequences, total_before
 from fleetgrid.operators.skew import lookup_join
+from fleetgrid.operators.tracks import TRACK_ORDER
 from fleetgrid.session import together
-from fleetgrid.sources.folders import Folder, marking_writer
+from fleetgrid.sources.folders import Folder
 from fleetgrid.sources.scratch import ScratchFolder, Staged, stage
 from fleetgrid.sources.stores import Store
 from fleetgrid.sources.tables import Tables
@@ -55,25 +56,20 @@ def history_pages(lists: DataFrame, page_size: int) -> DataFrame:
 def pack_by_hour(fixes: DataFrame, target: Store, quarantine: Store) -> DataFrame:
     """Replace ``target`` with one nested document per device and UTC hour of the timed points.
 
-    A document takes the smallest ``doc_id`` and the latest ``received_at`` of its fixes.
+    A document takes the smallest ``doc_id`` and the latest ``received_at`` of its fixes. The hour of a flooding
+    tracker is sorted in slices by different tasks, and only the finished pieces are joined.
     """
     set_aside = rejects(fixes, F.coalesce(fault(), F.when(F.isnull("gps_time"), "no_clock")))
-    in_order = F.sort_array(F.collect_list(F.struct("gps_time", "doc_id", "coordinates", "speed_kmh")))
-    data = F.transform(
-        in_order,
-        lambda fix: F.struct(
-            F.struct(fix["coordinates"].alias("coordinates")).alias("gps"),
-            fix["gps_time"].alias("gps_time"),
-            fix["speed_kmh"].alias("speed_kmh"),
-        ),
-    )
-    documents = (
-        timed_points(fixes)
-        .withColumn("hour", period_number("gps_time", HOUR))
-        .groupBy("device", "hour")
-        .agg(F.min("doc_id").alias("doc_id"), data.alias("data"), F.max("received_at").alias("received_at"))
-        .selectExpr("doc_id", "device AS devicecode", "data", "received_at")
-    )
+    timed = timed_points(fixes).withColumn("hour", period_number("gps_time", HOUR))
+    hours = Sequences.of(timed, ["device", "hour"], TRACK_ORDER)
+    in_order = "sort_array(collect_list(struct(gps_time, doc_id, coordinates, speed_kmh)))"
+    data = f"transform({in_order}, fix -> struct(struct(fix.coordinates) AS gps, fix.gps_time, fix.speed_kmh)) AS data"
+    heading = [F.min("doc_id").alias("doc_id"), F.max("received_at").alias("received_at")]
+    packed = hours.sliced.groupBy(*hours.slice_keys).agg(F.expr(data), *heading)
+    if hours.any_split:
+        pieces = F.sort_array(F.collect_list(F.struct(hours.slice_keys[-1], "data")))
+        packed = packed.groupBy("device", "hour").agg(F.flatten(pieces["data"]).alias("data"), *heading)
+    documents = packed.selectExpr("doc_id", "device AS devicecode", "data", "received_at")
     stored, _ = together(fixes.sparkSession, lambda: target.replace(documents), lambda: quarantine.replace(set_aside))
     return stored
 
@@ -109,24 +105,32 @@ def retired_devices(owners: DataFrame, before: datetime) -> DataFrame:
 def purge_copy(documents: DataFrame, copy: Folder, retired: Staged) -> DataFrame:
     """Delete the retired codes' documents from the stored copy of a collection, and report per code.
 
-    The copy is made from ``documents`` if it is missing or a stopped run left it incomplete. The
-    source is never changed, and a copy without retired codes is not rewritten.
+    The copy is made from ``documents`` if it is missing or a stopped run left it incomplete. It is kept in
+    numbered parts. Only those that hold retired codes are written again, once, and replace the old ones when
+    all are committed. The source is never changed.
     """
 
     def stored() -> DataFrame:
-        return copy.spark.read.schema(documents.schema).parquet(copy.path)
+        return copy.spark.read.schema(f"{documents.schema.toDDL()}, part int").parquet(copy.path)
 
     def docs_per_code(name: str) -> DataFrame:
         return stored().where(F.isnotnull("devicecode")).groupBy("devicecode").agg(F.count("*").alias(name))
 
-    if not copy.is_complete():
-        marking_writer(documents).mode("overwrite").parquet(copy.path)
+    if copy.read_note("state") != "whole":
+        numbered = documents.withColumn("part", F.spark_partition_id())
+        numbered.write.partitionBy("part").mode("overwrite").parquet(copy.path)
     before = stage(docs_per_code("docs_before").join(retired.frame, "devicecode", "left"), found=F.count("retired"))
     if before.measures["found"]:
-        survivors = lookup_join(stored(), retired, ["devicecode"], "anti").select(*documents.columns)
-        buffer = ScratchFolder(copy.spark, "survivors")
-        marking_writer(Store.parquet(buffer.path).replace(survivors)).mode("overwrite").parquet(copy.path)
-        buffer.remove()
+        codes = lookup_join(stored().select("part", "devicecode").distinct(), retired, ["devicecode"], "left")
+        parts = codes.groupBy("part").agg(F.count("retired").alias("gone"), F.count("*").alias("codes"))
+        is_emptied = dict(parts.where("gone > 0").selectExpr("part", "gone = codes").collect())
+        survivors = lookup_join(stored().where(F.col("part").isin(*is_emptied)), retired, ["devicecode"], "anti")
+        copy.write_note("state", "changing")
+        writer = survivors.select(*stored().columns).write.partitionBy("part").mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(copy.path)
+        for part in filter(is_emptied.get, is_emptied):
+            documents.limit(0).write.mode("overwrite").parquet(f"{copy.path}/part={part}")
+    copy.write_note("state", "whole")
     return before.frame.join(docs_per_code("docs_after"), "devicecode", "left").select(
         F.col("devicecode").alias("device"),
         F.isnotnull("retired").alias("retired"),

@@ -9,6 +9,7 @@ from fleetgrid.operators.blocks import occupied_blocks
 from fleetgrid.operators.fixes import SAME_FIX, flat_fixes, nested_fixes, timed_points
 from fleetgrid.plans.incremental import BlockCounts, DailyCounts, DeviceBoxes
 from fleetgrid.plans.storage import pack_by_hour, purge_copy
+from fleetgrid.sources import loads
 from fleetgrid.sources.loads import UpsertTable
 from fleetgrid.sources.scratch import stage
 from fleetgrid.sources.stores import Store
@@ -16,6 +17,7 @@ from fleetgrid.sources.tables import Tables
 from tests.support import at, files_under, flat_document, frame, rows_of, stopped_while_writing
 
 DAY = 86_400
+SECOND_CHANGES = "generation=0/changes/load=2"
 FIRST = [(code, lon, lon) for code in ("kept", "updated", "regridded") for lon in (5.0, 6.2)]
 SECOND = [("updated", 5.1, 5.1), ("regridded", 4.3, 5.0), ("added", 8.0, 8.0), ("added", 8.1, 8.1)]
 
@@ -39,6 +41,65 @@ def test_upserts_keep_the_newest_row_of_each_key_across_snapshots(spark, work):
         table.upsert(1, frame(spark, [], table.schema))
 
 
+def spoil(files):
+    """Fill files with made-up garbage, so that any job which opens one of them fails."""
+    assert files
+    for path in files:
+        path.write_text("not parquet")
+
+
+@pytest.mark.parametrize("format", ["parquet", "json"])
+def test_a_replacement_that_fails_halfway_leaves_the_earlier_collection(spark, tmp_path, format):
+    store = Store(format, {"path": str(tmp_path / "collection")})
+    earlier = store.replace(spark.range(3))
+    with pytest.raises(Exception, match="halfway"):
+        store.replace(spark.range(1000, numPartitions=4).selectExpr("if(id = 900, raise_error('halfway'), id) AS id"))
+    assert rows_of(store.replace(earlier.where("id > 0"))) == [(1,), (2,)]
+
+
+def test_what_a_table_keeps_and_lists_stays_flat_however_many_loads_come(spark, work, tmp_path):
+    folders = []
+    for load in range(24):
+        table = UpsertTable(work, "key int, value int", ["key"], snapshot_every=3)
+        table.upsert(load, spark.sql(f"SELECT {load % 2} AS key, {load} AS value"))
+        folders.append(sum(path.is_dir() for path in tmp_path.rglob("*")))
+    assert folders[-3:] == folders[6:9]
+    table.upsert(5, spark.sql("SELECT 0 AS key, -1 AS value"))
+    assert rows_of(table.read()) == [(0, 22), (1, 23)] and table.loads() == list(range(24))
+
+
+def test_generations_of_an_earlier_run_are_neither_read_nor_removed(spark, work, tmp_path, monkeypatch):
+    table = UpsertTable(work, "key int", ["key"], snapshot_every=1)
+    table.upsert(0, spark.sql("SELECT 0 AS key"))
+    spoil(earlier := list((tmp_path / "generation=0").rglob("*.parquet")))
+    monkeypatch.setattr(loads, "_own_generations", {})
+    for load in range(1, 5):
+        table.upsert(load, spark.sql(f"SELECT {load} AS key"))
+    assert table.read().count() == 5 and all(path.exists() for path in earlier)
+
+
+def test_a_refresh_reads_only_the_buckets_of_its_devices(spark, work, tmp_path):
+    counts, steps = BlockCounts(work, Steps(0.5, 0.5)), Steps(0.5, 0.5)
+    counts.refresh(1, load_of(spark, FIRST))
+    bucket = spark.read.parquet(f"{work.path}/points").where("device = 'kept'").first().bucket
+    contents = {path: path.read_bytes() for path in tmp_path.rglob(f"bucket={bucket}/*.parquet")}
+    spoil(contents)
+    counts.refresh(2, load_of(spark, SECOND))
+    for path, content in contents.items():
+        path.write_bytes(content)
+    assert rows_of(counts.read().drop("change_kind")) == rows_of(occupied_blocks(load_of(spark, FIRST + SECOND), steps))
+
+
+def test_superseded_blocks_are_not_read_after_a_snapshot(spark, work, tmp_path):
+    counts, steps = BlockCounts(work, Steps(0.5, 0.5), snapshot_every=2), Steps(0.5, 0.5)
+    counts.refresh(1, load_of(spark, FIRST))
+    counts.refresh(2, load_of(spark, SECOND))
+    spoil(list(tmp_path.glob("blocks-*/generation=0/**/*.parquet")))
+    counts.refresh(3, load_of(spark, SECOND))
+    recount = occupied_blocks(load_of(spark, FIRST + 2 * SECOND), steps)
+    assert rows_of(counts.read().drop("change_kind")) == rows_of(recount)
+
+
 def test_a_stopped_or_repeated_merge_counts_its_points_once(spark, work):
     boxes = DeviceBoxes(work)
     boxes.merge(1, load_of(spark, FIRST))
@@ -61,7 +122,7 @@ def test_a_refresh_can_stop_at_each_write_and_touches_only_its_devices(spark, wo
     counts = BlockCounts(work, steps)
     counts.refresh(1, load_of(spark, FIRST))
     before = rows_of(counts.read())
-    for folder in ("points/load=2", "blocks/load=2", "changes/load=2"):
+    for folder in ("points/load=2", f"blocks-0.5-0.5-16/{SECOND_CHANGES}", f"boxes/{SECOND_CHANGES}"):
         with stopped_while_writing(folder):
             counts.refresh(2, load_of(spark, SECOND))
         assert rows_of(counts.read()) == before
@@ -70,15 +131,16 @@ def test_a_refresh_can_stop_at_each_write_and_touches_only_its_devices(spark, wo
 
     recount = occupied_blocks(load_of(spark, FIRST + SECOND), steps)
     assert rows_of(counts.read()) == rows_of(recount.withColumn("change_kind", F.col("device")))
-    assert spark.read.parquet(f"{work.path}/*/blocks/load=2/*").where("device = 'kept'").isEmpty()
+    assert spark.read.parquet(f"{work.path}/blocks-0.5-0.5-16/{SECOND_CHANGES}").where("device = 'kept'").isEmpty()
     with pytest.raises(ValueError, match="other steps"):
         BlockCounts(work, Steps(1, 1))
 
 
-def test_a_backfill_rewrites_only_its_dates(spark, work, tmp_path):
+def test_a_backfill_reads_and_rewrites_only_its_dates(spark, work, tmp_path):
     counts, late = DailyCounts(work), load_of(spark, [("a", 5.0, 5.0, DAY, 2 * DAY)])
     counts.backfill(1, load_of(spark, [("a", 5.0, 5.0, 0), ("a", 5.0, 5.0, DAY)]))
     untouched = files_under(tmp_path / "counts" / "fix_date=2025-03-03")
+    spoil(list(tmp_path.glob("contributions/**/fix_date=2025-03-03/*.parquet")))
     for folder in ("load=2", "counts"):
         with stopped_while_writing(folder):
             counts.backfill(2, late)
@@ -94,7 +156,23 @@ def test_a_purge_ends_with_the_same_copy_after_a_stop_or_a_rerun(spark, work):
         purge_copy(documents, work / "copy", retired)
     for _ in range(2):
         purge_copy(documents, work / "copy", retired)
-        assert rows_of(spark.read.parquet(f"{work.path}/copy")) == rows_of(documents)[2:]
+        assert rows_of(spark.read.parquet(f"{work.path}/copy").drop("part")) == rows_of(documents)[2:]
+
+
+def test_a_purge_rewrites_only_the_parts_that_hold_retired_codes(spark, work, tmp_path):
+    documents = spark.range(6, numPartitions=3).selectExpr("id", "if(id < 3, 'kept', 'gone') AS devicecode")
+    retired = frame(spark, [("gone", True)], "devicecode string, retired boolean")
+    purge_copy(documents, work / "copy", stage(retired.limit(0)))
+    untouched = files_under(tmp_path / "copy" / "part=0")
+    report = purge_copy(documents, work / "copy", stage(retired))
+    assert rows_of(report) == [("gone", True, 3, 0), ("kept", False, 3, 3)]
+    assert untouched and files_under(tmp_path / "copy" / "part=0") == untouched
+
+
+def test_the_hour_of_a_stuck_clock_is_packed_in_order_from_slices(spark, as_at_scale, tmp_path):
+    fixes = load_of(spark, [("stuck", 5.0 + number, 5.0) for number in range(300)])
+    (document,) = pack_by_hour(fixes, Store.parquet(tmp_path / "nested"), Store.parquet(tmp_path / "bad")).collect()
+    assert [fix.gps.coordinates[0] for fix in document.data] == [5.0 + number for number in range(300)]
 
 
 def test_packed_documents_flatten_to_the_points_they_came_from(spark, odd_dir, tmp_path):
