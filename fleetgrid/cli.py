@@ -21,6 +21,7 @@ from fleetgrid.functions.positions import ZeroRule
 from fleetgrid.operators.blocks import Grids
 from fleetgrid.operators.boxes import BOX_SCHEMA
 from fleetgrid.operators.fixes import flat_fixes, nested_positions, points, track_points
+from fleetgrid.operators.rectangles import site_index
 from fleetgrid.plans import block_counts, exports, incremental, ingest, storage, text_counts
 from fleetgrid.session import build_session, temporary_settings
 from fleetgrid.sources.folders import Folder
@@ -39,7 +40,10 @@ _COMMANDS: dict[Command, Sequence[Argument]] = {}
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Its arguments are checked before Spark starts, and its scratch tables removed after."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if getattr(options, "finish", False) and options.every is not None:
+        parser.error("a job that keeps running cannot be finished")
     spark = SparkSession.getActiveSession() or build_session(f"fleetgrid {options.command}")
     with scratch_scope():
         options.run(spark, options)
@@ -120,6 +124,7 @@ _LIVE = [
     _store("--feed", "the stream of documents"),
     _folder("--work", "where the job keeps its tables and checkpoints"),
     ("--every", {"metavar": "INTERVAL", "help": "keep running with a batch this often; by default catch up and stop"}),
+    ("--finish", {"action": "store_true", "help": "the feed has ended: catch up and write out all that is held back"}),
 ]
 
 
@@ -173,6 +178,13 @@ def _export_axes(spark: SparkSession, args: Namespace) -> None:
     exports.export_axes(args.source, Folder(spark, args.output), args.quarantine, args.lon_step, args.lat_step)
 
 
+@_command(_folder("--boxes", "box lines"), _OUTPUT, _QUARANTINE, *_UNIT_STEPS)
+def _convert_boxes(spark: SparkSession, args: Namespace) -> None:
+    """Turn box lines into axis lines in tuple form."""
+    folders = Folder(spark, args.boxes), Folder(spark, args.output)
+    exports.convert_box_folder(*folders, args.quarantine, args.lon_step, args.lat_step)
+
+
 @_command(("kind", {"choices": ("points", "boxes")}), _folder("--lines", "the text files"), _TARGET, _QUARANTINE)
 def _import_text(spark: SparkSession, args: Namespace) -> None:
     """Load point or box lines into a typed table, each with its file and line number."""
@@ -237,14 +249,14 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 @_command(*_LIVE)
 def _live_ingest(spark: SparkSession, args: Namespace) -> None:
     """Flatten and validate arriving uploads."""
-    _keep_running(intake.PointIngest(_uploads(spark, args.feed), Folder(spark, args.work)), args.every)
+    _keep_running(intake.PointIngest(_uploads(spark, args.feed), Folder(spark, args.work)), args)
 
 
 @_command(*_LIVE, *_STEPS_BY_NAME, _store("--boxes", "one box per device, which must not change between runs"))
 def _live_counts(spark: SparkSession, args: Namespace) -> None:
     """Count the points of arriving uploads on fixed grids."""
     grids = Grids.over(args.boxes.read(spark, BOX_SCHEMA), Steps(args.lon_step, args.lat_step))
-    _keep_running(tallies.LiveBlockCounts(_uploads(spark, args.feed), Folder(spark, args.work), grids), args.every)
+    _keep_running(tallies.LiveBlockCounts(_uploads(spark, args.feed), Folder(spark, args.work), grids), args)
 
 
 _FLAT_FEED_JOBS = {
@@ -259,21 +271,21 @@ _FLAT_FEED_JOBS = {
 @_command(("job", {"choices": _FLAT_FEED_JOBS}), *_LIVE)
 def _live(spark: SparkSession, args: Namespace) -> None:
     """Run one of the jobs that need nothing but the feed of flat documents."""
-    _keep_running(_FLAT_FEED_JOBS[args.job](_documents(spark, args.feed), Folder(spark, args.work)), args.every)
+    _keep_running(_FLAT_FEED_JOBS[args.job](_documents(spark, args.feed), Folder(spark, args.work)), args)
 
 
 @_command(*_LIVE, _store("--zones", "the map zones"))
 def _live_crossings(spark: SparkSession, args: Namespace) -> None:
     """Raise an event whenever a vehicle enters or leaves a site."""
-    sites = alerts.site_index(args.zones.read(spark, schemas.MAP_ZONES))
-    _keep_running(alerts.ZoneCrossings(_documents(spark, args.feed), Folder(spark, args.work), sites), args.every)
+    sites = site_index(args.zones.read(spark, schemas.MAP_ZONES))
+    _keep_running(alerts.ZoneCrossings(_documents(spark, args.feed), Folder(spark, args.work), sites), args)
 
 
 @_command(*_LIVE, _store("--uploads", "the stream of nested documents"))
 def _live_match(spark: SparkSession, args: Namespace) -> None:
     """Match the feed of flat documents with the feed of uploads."""
     feeds = _documents(spark, args.feed), _uploads(spark, args.uploads)
-    _keep_running(intake.CollectionMatch(*feeds, Folder(spark, args.work)), args.every)
+    _keep_running(intake.CollectionMatch(*feeds, Folder(spark, args.work)), args)
 
 
 def _documents(spark: SparkSession, feed: Store) -> DataFrame:
@@ -284,9 +296,11 @@ def _uploads(spark: SparkSession, feed: Store) -> DataFrame:
     return feed.read_stream(spark, schemas.NESTED_DOCUMENTS)
 
 
-def _keep_running(job: StreamJob, every: str | None) -> None:
+def _keep_running(job: StreamJob, args: Namespace) -> None:
     with temporary_settings(job.folder.spark, STATE_ON_DISK):
-        if every is None:
+        if args.every is None:
             job.catch_up()
         else:
-            job.run(processingTime=every)
+            job.run(processingTime=args.every)
+    if args.finish:
+        job.finish()

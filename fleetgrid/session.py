@@ -40,11 +40,6 @@ def is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
-def local_heap_bytes(spark: SparkSession) -> int:
-    """The size to which the heap of the session's own JVM may grow."""
-    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
-
-
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the plans built and run inside the block, and restore them afterwards."""

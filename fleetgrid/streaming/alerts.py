@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fleetgrid.functions.clock import MICROS_PER_SECOND
-from fleetgrid.functions.positions import all_finite
 from fleetgrid.operators.boxes import BOX_SCHEMA, CORNERS, box_growth
 from fleetgrid.operators.fixes import flat_fixes, points, track_points
 from fleetgrid.operators.nearest import latest_positions
 from fleetgrid.operators.ranking import top_per_group
-from fleetgrid.operators.rectangles import RectangleIndex
+from fleetgrid.operators.rectangles import RectangleIndex, site_index
 from fleetgrid.operators.tracks import crossings
 from fleetgrid.session import together
 from fleetgrid.sources.folders import Folder
@@ -45,7 +44,7 @@ class BoxGrowth(StreamJob):
 
     def _process(self, batch: DataFrame, number: int) -> None:
         if not self._events.has(number):
-            known = stage(self._boxes.read())
+            known = stage(self._boxes.read(only=batch.select("device").distinct()))
             self._events.append(number, box_growth(batch, known))
             known.discard()
         last_events = top_per_group(self._events.read([number]), ["device"], [F.desc("doc_id")], 1)
@@ -103,12 +102,6 @@ class ZoneCrossings(OnTimeJob):
         return Store.parquet(f"{self.folder.path}/carry/{('even', 'odd')[number % 2]}")
 
 
-def site_index(zones: DataFrame) -> RectangleIndex:
-    """An index of the zones that are sites with four finite bounds."""
-    sites = zones.where((F.col("zone_kind") == "site") & all_finite(*CORNERS))
-    return RectangleIndex.of(sites.select("zone_id", *CORNERS))
-
-
 def stream_box_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the flat feed through :class:`BoxGrowth` and return its events."""
     return replay(BoxGrowth, [Tables(spark, data_dir).read("device_data")], order="doc_id")

@@ -9,7 +9,7 @@ from fleetgrid.operators.fixes import SAME_FIX, flat_fixes, nested_fixes, points
 from fleetgrid.sources.folders import Folder
 from fleetgrid.sources.loads import AppendTable
 from fleetgrid.sources.tables import Tables
-from fleetgrid.streaming.job import FINAL_LOAD, OnTimeJob, StreamJob, appending
+from fleetgrid.streaming.job import FINAL_LOAD, OnTimeJob, StreamJob, appending, with_event_time
 from fleetgrid.streaming.replay import replay
 
 
@@ -41,7 +41,8 @@ class FixDeduplication(OnTimeJob):
 
     def __init__(self, documents: DataFrame, folder: Folder) -> None:
         super().__init__(timed_points(flat_fixes(documents)), folder)
-        self._distinct = self.on_time.select(*SAME_FIX, "doc_id").dropDuplicates(list(SAME_FIX))
+        copies = self.on_time.select(*SAME_FIX, "doc_id", "event_time")
+        self._distinct = copies.dropDuplicates([*SAME_FIX, "event_time"]).drop("event_time")
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return super().writers() | {"fixes": self._appending_files("fixes", self._distinct)}
@@ -59,18 +60,16 @@ class CollectionMatch(StreamJob):
     def __init__(self, documents: DataFrame, uploads: DataFrame, folder: Folder, max_hours: int = 24) -> None:
         super().__init__(folder)
         flat, nested = (
-            timed_points(fixes)
-            .where(F.isnotnull("received_at"))
-            .select("doc_id", "pos", *SAME_FIX, "received_at")
-            .withWatermark("received_at", "1 second")
+            with_event_time(timed_points(fixes).where(F.isnotnull("received_at")), "received_at", "1 second")
+            .select("doc_id", "pos", *SAME_FIX, "event_time")
             .alias(name)
             for name, fixes in (("flat", flat_fixes(documents)), ("nested", nested_fixes(uploads)))
         )
         span = f"INTERVAL {max_hours} HOURS"
         is_copy = [
             *[F.col(f"flat.{name}") == F.col(f"nested.{name}") for name in SAME_FIX],
-            F.expr(f"nested.received_at >= flat.received_at - {span}"),
-            F.expr(f"nested.received_at <= flat.received_at + {span}"),
+            F.expr(f"nested.event_time >= flat.event_time - {span}"),
+            F.expr(f"nested.event_time <= flat.event_time + {span}"),
         ]
         self._matches = flat.join(nested, is_copy, "left").selectExpr(
             "flat.doc_id AS flat_doc_id", "flat.device", "nested.doc_id AS nested_doc_id", "nested.pos"

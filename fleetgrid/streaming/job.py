@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fleetgrid.functions.clock import HOUR, seconds_between
+from fleetgrid.functions.clock import DAY, HOUR, MICROS_PER_SECOND, seconds_between
 from fleetgrid.operators.fixes import rejects
 from fleetgrid.session import temporary_settings
 from fleetgrid.sources.folders import Folder
@@ -20,6 +20,10 @@ ON_TIME_SECONDS = HOUR
 # The load, after those of all batches, that takes what a job still held when its feed ended.
 FINAL_LOAD = 2**31 - 1
 
+# Spark's first watermark is the start of 1970, and rows up to it count as late. Event times therefore run ahead by
+# whole days: about 2000 years, which covers every date from the year 1 on.
+_EVENT_TIME_LEAD_MICROS = 730_500 * DAY * MICROS_PER_SECOND
+
 # Session settings that keep the state of a large fleet off the executors' heaps. A job keeps the kind
 # of state store with which it was first started.
 STATE_ON_DISK = {
@@ -102,7 +106,7 @@ class OnTimeJob(StreamJob):
         super().__init__(folder)
         self._set_aside = rejects(timed_points, _timing_fault())
         allowance = f"{ON_TIME_SECONDS + 1} seconds"
-        self.on_time = timed_points.where(F.isnull(_timing_fault())).withWatermark("gps_time", allowance)
+        self.on_time = with_event_time(timed_points.where(F.isnull(_timing_fault())), "gps_time", allowance)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"not_on_time": self._appending_files("not_on_time", self._set_aside)}
@@ -112,6 +116,17 @@ class OnTimeJob(StreamJob):
         return self._read_files("not_on_time", self._set_aside)
 
 
+def with_event_time(rows: DataFrame, instant: str, allowance: str) -> DataFrame:
+    """Add ``event_time``, a shifted copy of an instant, with a watermark that lags it by ``allowance``."""
+    shifted = F.timestamp_micros(F.unix_micros(instant) + _EVENT_TIME_LEAD_MICROS)
+    return rows.withColumn("event_time", shifted).withWatermark("event_time", allowance)
+
+
+def true_instant(event_time: Column | str) -> Column:
+    """The instant that an event time stands for."""
+    return F.timestamp_micros(F.unix_micros(event_time) - _EVENT_TIME_LEAD_MICROS)
+
+
 def upserting(changes: DataFrame, table: UpsertTable) -> DataStreamWriter:
     """A writer that upserts the rows which each batch changes in a streaming aggregate."""
     return changes.writeStream.outputMode("update").foreachBatch(_once_per_batch(table.has, table.upsert))

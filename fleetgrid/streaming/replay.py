@@ -6,14 +6,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgrid.session import is_local, local_heap_bytes, shuffle_partitions, temporary_settings
+from fleetgrid.session import shuffle_partitions, temporary_settings
 from fleetgrid.sources.folders import Folder
 from fleetgrid.sources.scratch import ScratchFolder
 from fleetgrid.streaming.job import STATE_ON_DISK, StreamJob
 
-# A state that kept every document, in the versions that Spark retains, would take about half of this.
-_HEAP_BYTES_PER_DOCUMENT = 2000
-
 
 def replay(
     make_job: Callable[..., StreamJob], collections: Sequence[DataFrame], order: str, deliveries: int = 3
@@ -28,11 +25,11 @@ def replay(
     position = F.col(order).cast("double")
     positions = reduce(DataFrame.union, [documents.select(position.alias(order)) for documents in collections])
     quantiles = F.percentile_approx(order, [number / deliveries for number in range(1, deliveries + 1)], 100)
-    documents, cuts = positions.select(F.count("*"), quantiles).first()
+    cuts = positions.select(quantiles).first()[0]
     delivery = sum((F.when(position > cut, 1).otherwise(0) for cut in cuts or []), F.lit(0))
     queues = [_Queue(rows, delivery, feeds / str(number)) for number, rows in enumerate(collections)]
 
-    with temporary_settings(spark, _settings_for(spark, documents)):
+    with temporary_settings(spark, _settings(spark)):
         for number in range(deliveries):
             job = make_job(*[queue.deliver(number) for queue in queues], job_folder)
             job.catch_up()
@@ -41,14 +38,13 @@ def replay(
     return job.read()
 
 
-def _settings_for(spark: SparkSession, documents: int) -> dict[str, str]:
-    """Keep the state in memory, which is twice as fast, only if the feed is sure to fit there."""
-    # The next delivery follows at once, so batches that only move the watermark would be wasted.
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    if is_local(spark) and documents * _HEAP_BYTES_PER_DOCUMENT <= local_heap_bytes(spark):
-        partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-        return settings | {"spark.sql.shuffle.partitions": str(partitions)}
-    return settings | STATE_ON_DISK
+def _settings(spark: SparkSession) -> dict[str, str]:
+    """State is kept on disk, as the live commands keep it, in no more partitions than there are cores."""
+    return STATE_ON_DISK | {
+        "spark.sql.shuffle.partitions": str(min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)),
+        # The next delivery follows at once, so batches that only move the watermark would be wasted.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
 
 
 class _Queue:

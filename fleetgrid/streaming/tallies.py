@@ -15,7 +15,7 @@ from fleetgrid.plans.block_counts import TOWN_STEPS
 from fleetgrid.sources.folders import Folder
 from fleetgrid.sources.loads import AppendTable, UpsertTable
 from fleetgrid.sources.tables import Tables
-from fleetgrid.streaming.job import FINAL_LOAD, OnTimeJob, StreamJob, appending, upserting
+from fleetgrid.streaming.job import FINAL_LOAD, OnTimeJob, StreamJob, appending, true_instant, upserting
 from fleetgrid.streaming.replay import replay
 
 
@@ -59,14 +59,14 @@ class WindowHeatmap(OnTimeJob):
 
     def __init__(self, documents: DataFrame, folder: Folder) -> None:
         super().__init__(track_points(flat_fixes(documents)), folder)
-        hours = F.window("gps_time", "60 minutes", "15 minutes")
+        hours = F.window("event_time", "60 minutes", "15 minutes")
         seen = self.on_time.withColumns(square(TILE)).select(hours, "x", "y", "device")
         self._counts = (
             seen.withColumn("is_first", F.lit(False))
             .unionByName(seen.distinct().withColumn("is_first", F.lit(True)))
             .groupBy("window", "x", "y")
             .agg(F.count_if(~F.col("is_first")).alias("ct"), F.count_if("is_first").alias("devices"))
-            .select(F.col("window.start").alias("window_start"), "x", "y", "ct", "devices")
+            .select(true_instant("window.start").alias("window_start"), "x", "y", "ct", "devices")
         )
         schema = "window_start timestamp, x bigint, y bigint, ct bigint, devices bigint"
         self._table = UpsertTable(folder / "windows", schema, ["window_start", "x", "y"])
@@ -86,7 +86,7 @@ class ReportingSessions(OnTimeJob):
 
     def __init__(self, documents: DataFrame, folder: Folder, max_gap_seconds: int = 900) -> None:
         super().__init__(timed_points(flat_fixes(documents)), folder)
-        bursts = self.on_time.groupBy("device", F.session_window("gps_time", f"{max_gap_seconds} seconds"))
+        bursts = self.on_time.groupBy("device", F.session_window("event_time", f"{max_gap_seconds} seconds"))
         self._sessions = bursts.agg(
             F.min("gps_time").alias("started_at"),
             F.max("gps_time").alias("ended_at"),

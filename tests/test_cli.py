@@ -89,7 +89,7 @@ def test_loads_are_applied_once_by_their_number(run, work):
     assert DailyCounts(work / "days").read().count() == 2
 
 
-def test_live_commands_catch_up_with_their_feeds(spark, run, tables, tmp_path):
+def test_live_commands_catch_up_with_their_feeds(spark, as_at_scale, run, tables, tmp_path):
     flat, nested = feed(tables, "device_data"), feed(tables, "location_data")
     run("run upload_device_boxes --tables @tables --output @boxes")
     run("live positions --work @a --feed", flat)
@@ -97,10 +97,17 @@ def test_live_commands_catch_up_with_their_feeds(spark, run, tables, tmp_path):
     run("live-counts --lon-step 1 --lat-step 1 --boxes @boxes --work @c --feed", nested)
     run("live-match --work @d --feed", flat, "--uploads", nested)
     run("live-crossings --zones @tables/map_zones.parquet --work @e --feed", flat)
-    stored = {"a/positions/changes": 1, "b/points": 2, "c/blocks/changes": 1, "d/matches": 2, "e/carry/even": 2}
+    stored = {"a/positions": 1, "b/points": 2, "c/blocks": 1, "d/matches": 2, "e/carry/even": 2}
     assert {folder: spark.read.parquet(f"{tmp_path}/{folder}").count() for folder in stored} == stored
 
 
+def test_finishing_a_live_job_writes_out_its_open_sessions(spark, run, tables, tmp_path):
+    with pytest.raises(SystemExit):
+        run("live sessions --finish --every 1s --work @job --feed", feed(tables, "device_data"))
+    run("live sessions --finish --work @job --feed", feed(tables, "device_data"))
+    assert rows_of(spark.read.parquet(f"{tmp_path}/job/sessions").select("device", "points")) == [("a", 2)]
+
+
 def test_the_readme_lists_every_job():
     readme = (Path(__file__).parents[1] / "README.md").read_text()
     assert [name for name in standard_jobs() if f"`{name}`" not in readme] == []

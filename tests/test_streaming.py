@@ -13,7 +13,7 @@ from fleetgrid.sources.stores import Store
 from fleetgrid.sources.tables import TABLE_SCHEMAS, Tables
 from fleetgrid.streaming import alerts, intake, results_sql, tallies
 from fleetgrid.streaming.job import STATE_ON_DISK
-from tests.support import assert_same_rows, at, flat_document, frame, rows_of, sql_database, upload
+from tests.support import assert_same_rows, at, flat_document, frame, rows_of, sql_database, upload, write_tables
 
 FLAT, NESTED = "device_data", "location_data"
 EARLY_IDS = "doc_id < 60"
@@ -92,6 +92,15 @@ def test_a_delayed_point_joins_two_sessions_and_untimely_ones_are_set_aside(spar
     assert rows_of(job.read().select("started_at", "points")) == [(at(0), 3), (at(20_000), 1)]
 
 
+def test_points_dated_1970_or_earlier_are_not_lost(spark, tmp_path):
+    seconds = [-at(0).timestamp() - 10**9, -at(0).timestamp(), 0, 5000]
+    tables = write_tables(tmp_path, device_data=[flat_document(n, "a", 5.0, 5.0, s) for n, s in enumerate(seconds)])
+    assert intake.stream_dedupe_fixes(spark, tables).count() == 4
+    for job in (intake.stream_match_collections, tallies.stream_reporting_sessions, tallies.stream_window_heatmap):
+        expected = sql_database(tables).sql(getattr(results_sql, job.__name__.upper())).to_arrow_table()
+        assert_same_rows(job(spark, tables), expected)
+
+
 def test_rejected_entries_reach_the_quarantine(spark, work, tmp_path):
     uploads = frame(spark, [upload(1, "a", [(5.0, 5.0), (0.0, 0.0)]), upload(2, "a", [])], NESTED_DOCUMENTS)
     job = intake.PointIngest(deliver(uploads, tmp_path / "feed", NESTED_DOCUMENTS), work / "job")
