@@ -1,21 +1,55 @@
 """A census of the field paths and JSON types in lines of schemaless documents.
 
-Documents nest to any depth, which no fixed Spark expression can follow. Each task walks its own
-documents in Python and emits only tallies, so the shuffle is as small as the schema.
+Each line is parsed to a variant and walked level by level inside its row. Only tallies are shuffled, so the
+shuffle is as small as the schema.
 """
 
-import json
 import sys
 from collections import Counter
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
+from fleetgrid.functions.columns import evaluated_once
+from fleetgrid.functions.strict_json import LAST_MEMBER_COUNTS, PARSER_LIMIT, load_object, sole_object
+from fleetgrid.session import temporary_settings
+from fleetgrid.sources.scratch import stage
+
+_JSON_TYPES = {dict: "object", list: "array", str: "string", bytes: "number", bool: "boolean", type(None): "null"}
 _TALLY_SCHEMA = "field_path string, json_type string, occurrences bigint, documents bigint"
+_TALLIES_PER_BATCH = 256
+
+_NODE = """named_struct(
+    'path', {path},
+    'members', try_cast({value} AS map<string, variant>),
+    'items', try_cast({value} AS array<variant>),
+    'value', {value})"""
+
+_CHILDREN = f"""flatten(transform(walk.level, node -> coalesce(
+    transform(map_entries(node.members), m -> {_NODE.format(path="concat_ws('.', node.path, m.key)", value="m.value")}),
+    transform(node.items, item -> {_NODE.format(path="concat(node.path, '[]')", value="item")}),
+    array())))"""
+
+# A field is the text 'type:path', since only arrays of plain values are made distinct in linear time.
+_FIELDS_OF_LEVEL = """transform(walk.level, node -> concat(CASE
+    WHEN node.members IS NOT NULL THEN 'object'
+    WHEN node.items IS NOT NULL THEN 'array'
+    ELSE decode(schema_of_variant(node.value), 'STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'number')
+    END, ':', node.path))"""
+
+# A document has no more levels below its root than opening brackets. The root itself is the first field found.
+_FIELDS = f"""aggregate(
+    sequence(0, least(length(line_text) - length(replace(replace(line_text, '['), '{{')), {PARSER_LIMIT})),
+    named_struct(
+        'level', array({_NODE.format(path="string(NULL)", value="document")}),
+        'found', CAST(array() AS array<string>)),
+    (walk, depth) -> if(
+        size(walk.level) = 0, walk, named_struct('level', {_CHILDREN}, 'found', walk.found || {_FIELDS_OF_LEVEL})),
+    walk -> slice(walk.found, 2, size(walk.found)))"""
 
 # The helpers travel with the tasks, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -25,50 +59,47 @@ def field_census(lines: DataFrame) -> DataFrame:
     """Per ``field_path`` and ``json_type`` the number of values and of ``documents`` that have one.
 
     Paths join member names by '.' and mark array elements by '[]'. Lines that are not exactly one
-    strict JSON object are skipped.
+    strict JSON object are skipped. Only long lines that the JVM's parser refuses meet Python.
     """
-    tallies = lines.select("line_text").mapInArrow(_tally, _TALLY_SCHEMA)
-    return tallies.groupBy("field_path", "json_type").agg(
-        F.sum("occurrences").alias("occurrences"), F.sum("documents").alias("documents")
+    totals = [F.sum(name).alias(name) for name in ("occurrences", "documents")]
+    with temporary_settings(lines.sparkSession, LAST_MEMBER_COUNTS):
+        return stage(_tallies(lines).groupBy("field_path", "json_type").agg(*totals)).frame
+
+
+def _tallies(lines: DataFrame) -> DataFrame:
+    parsed = lines.select("line_text", F.explode(F.array(sole_object(F.col("line_text")))).alias("document"))
+    tallies = (
+        parsed.where("document IS NOT NULL")
+        .select(evaluated_once(fields=_FIELDS))
+        .selectExpr("stack(2, fields, 1L, 0L, array_distinct(fields), 0L, 1L) AS (listed, occurrences, documents)")
+        .selectExpr("explode(listed) AS field", "occurrences", "documents")
+        .withColumn("json_type", F.substring_index("field", ":", 1))
+        .selectExpr("substr(field, length(json_type) + 2) AS field_path", "json_type", "occurrences", "documents")
     )
+    refused = parsed.where(f"length(line_text) > {PARSER_LIMIT} AND document IS NULL").select("line_text")
+    return tallies.union(refused.mapInArrow(_tally_without_limits, _TALLY_SCHEMA))
 
 
-def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    decoder = json.JSONDecoder(parse_int=float, parse_constant=_refuse_constant)
-    for batch in batches:
-        occurrences, documents = Counter(), Counter()
-        for line in batch.column(0).drop_null().to_pylist():
-            try:
-                document = decoder.decode(line)
-            except (ValueError, RecursionError):
-                continue
-            if isinstance(document, dict):
-                fields = _fields(document)
-                occurrences.update(fields)
-                documents.update(set(fields))
-        if occurrences:
+def _tally_without_limits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for line in (line for batch in batches for line in batch["line_text"]):
+        for some in batched(Counter(_fields(load_object(line.as_py()) or {})).items(), _TALLIES_PER_BATCH):
             yield pa.record_batch(
                 {
-                    "field_path": [path.encode(errors="replace").decode() for path, _ in occurrences],
-                    "json_type": [json_type for _, json_type in occurrences],
-                    "occurrences": list(occurrences.values()),
-                    "documents": [documents[field] for field in occurrences],
+                    "field_path": [path.encode(errors="replace").decode() for (path, _), _ in some],
+                    "json_type": [json_type for (_, json_type), _ in some],
+                    "occurrences": [count for _, count in some],
+                    "documents": [1] * len(some),
                 }
             )
 
 
-def _fields(document: dict) -> list[tuple[str, str]]:
+def _fields(document: dict) -> Iterator[tuple[str, str]]:
     """The path and type of every value below the root."""
-    found, pending = [], list(document.items())
+    pending = list(document.items())
     while pending:
         path, value = pending.pop()
-        found.append((path, _JSON_TYPES[type(value)]))
+        yield path, _JSON_TYPES[type(value)]
         if isinstance(value, dict):
             pending.extend((f"{path}.{name}", member) for name, member in value.items())
         elif isinstance(value, list):
             pending.extend((f"{path}[]", element) for element in value)
-    return found
-
-
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")

@@ -4,29 +4,72 @@ Spark's JSON reader converts between strings and numbers and ignores text after
 cannot tell which lines are wrong. Lines are parsed as variants instead, which keep their JSON types.
 """
 
+import json
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgrid.functions.strict_json import LAST_MEMBER_COUNTS, PARSER_LIMIT, is_object, load_object, sole_object
 from fleetgrid.functions.tuple_text import is_blank
 from fleetgrid.session import temporary_settings
 from fleetgrid.sources.scratch import stage
 
 _NUMBER_ARRAY = r"\A(VOID|ARRAY<(VOID|BIGINT|DOUBLE|DECIMAL\(\d+,\d+\))>)\z"
 
+# The members that are read, with the shapes of their values; None stands for a single value.
+_FIX_SHAPE = {"Gps": {"Coordinates": [None]}, "GpsTime": None, "Speed": None}
+_DOCUMENT_SHAPE = {"_id": None, "DeviceCode": None, "Data": [_FIX_SHAPE], **_FIX_SHAPE}
+
+# The helpers travel with the tasks, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def parse_dump(lines: DataFrame) -> DataFrame:
     """Give each line a ``status``: 'blank', 'corrupt', 'mistyped', 'nested' or 'flat'.
 
     Nested and flat lines get the typed fields of their document; corrupt and mistyped ones keep
-    their ``line_text``. Of a repeated member the last counts. Each line is parsed once.
+    their ``line_text``. Of a repeated member the last counts. Each line is parsed once, but for the
+    long ones that the JVM's parser refuses: these are cut down to the members that are read, and judged again.
     """
-    settings = {"spark.sql.variant.allowDuplicateKeys": "true", "spark.sql.session.timeZone": "UTC"}
-    with temporary_settings(lines.sparkSession, settings):
-        return stage(_classified(lines)).frame
-
-
-def _classified(lines: DataFrame) -> DataFrame:
-    line, document = F.col("line_text"), F.col("document")
+    with temporary_settings(lines.sparkSession, LAST_MEMBER_COUNTS | {"spark.sql.session.timeZone": "UTC"}):
+        is_doubtful = F.expr(f"status = 'corrupt' AND zeroifnull(length(line_text)) > {PARSER_LIMIT}")
+        parsed = stage(_classified(lines, F.col("line_text")), doubtful=F.count_if(is_doubtful))
+        if not parsed.measures["doubtful"]:
+            return parsed.frame
+        doubtful = parsed.frame.where(is_doubtful).select("file_path", "line_no", "line_text")
+        abridged = doubtful.mapInArrow(_abridge, f"{doubtful.schema.toDDL()}, abridged string")
+        return parsed.frame.where(~is_doubtful).unionByName(stage(_classified(abridged, F.col("abridged"))).frame)
+
+
+def _abridge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def abridged(document: dict | None) -> str | None:
+        if document is None:
+            return None
+        if isinstance(code := document.get("DeviceCode"), bytes) and code.lstrip(b"-").isdigit():
+            document["DeviceCode"] = code.decode()
+        return _shaped_text(document, _DOCUMENT_SHAPE)
+
+    for batch in batches:
+        texts = [abridged(load_object(line.as_py())) for line in batch["line_text"]]
+        yield batch.append_column("abridged", pa.array(texts, pa.string()))
+
+
+def _shaped_text(value: object, shape: dict | list | None) -> str:
+    """JSON text of the same type as the value, with only what the shape asks for and with numbers as doubles."""
+    if isinstance(value, dict):
+        members = [name for name in shape if name in value] if isinstance(shape, dict) else []
+        return "{" + ",".join(f'"{name}":{_shaped_text(value[name], shape[name])}' for name in members) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(_shaped_text(item, shape[0]) for item in value if isinstance(shape, list)) + "]"
+    return repr(float(value)).replace("inf", "1e999") if isinstance(value, bytes) else json.dumps(value)
+
+
+def _classified(lines: DataFrame, line: Column) -> DataFrame:
+    document = F.col("document")
     entries = F.try_variant_get(document, "$.Data", "array<variant>")
     well_typed = (
         (_is_absent(_member(document, "DeviceCode")) | F.isnotnull("devicecode"))
@@ -47,33 +90,19 @@ def _classified(lines: DataFrame) -> DataFrame:
         "data": F.transform(entries, lambda entry: F.when(~_is_absent(entry), _fix(entry))),
     }
     return (
-        lines.withColumn("wrapped", _wrapped(line))
-        .withColumn("document", _sole_object(F.col("wrapped"), line))
+        lines.withColumn("document", sole_object(line))
         .withColumn("devicecode", _device_code(document, line))
         .withColumn("status", status)
         .select(
             "file_path",
             "line_no",
             "status",
-            F.when(F.col("status").isin("corrupt", "mistyped"), line).alias("line_text"),
+            F.when(F.col("status").isin("corrupt", "mistyped"), F.col("line_text")).alias("line_text"),
             *[F.when(is_loaded, value).alias(name) for name, value in fields.items()],
         )
     )
 
 
-def _wrapped(line: Column) -> Column:
-    """Parse the line as the first element of an array that ends with the line's own hash.
-
-    The parser stops after one value; only a line that is exactly one value leaves the hash second.
-    """
-    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), F.xxhash64(line).cast("string"), F.lit("]")))
-
-
-def _sole_object(wrapped: Column, line: Column) -> Column:
-    value = F.try_variant_get(wrapped, "$[0]", "variant")
-    return F.when((F.try_variant_get(wrapped, "$[1]", "bigint") == F.xxhash64(line)) & _is_object(value), value)
-
-
 def _member(value: Column, path: str) -> Column:
     return F.try_variant_get(value, f"$.{path}", "variant")
 
@@ -82,15 +111,11 @@ def _is_absent(value: Column) -> Column:
     return F.isnull(value) | F.is_variant_null(value)
 
 
-def _is_object(value: Column) -> Column:
-    return F.isnotnull(F.try_variant_get(value, "$", "struct<any_member: variant>"))
-
-
 def _has_valid_gps(holder: Column) -> Column:
     gps, coordinates = _member(holder, "Gps"), _member(holder, "Gps.Coordinates")
     return (
-        (_is_absent(holder) | _is_object(holder))
-        & (_is_absent(gps) | _is_object(gps))
+        (_is_absent(holder) | is_object(holder))
+        & (_is_absent(gps) | is_object(gps))
         & (F.isnull(coordinates) | F.schema_of_variant(coordinates).rlike(_NUMBER_ARRAY))
     )
 

@@ -4,10 +4,14 @@ import json
 import math
 from collections import Counter
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from fleetgrid import schemas
+from fleetgrid.functions.strict_json import load_object
 from fleetgrid.plans.ingest import dump_schema_census, ingest_document_dump, load_dump
 from fleetgrid.sources.stores import Store
-from tests.support import at, frame, rows_of, sql_database
+from tests.support import at, frame, rows_of, sql_database, write_tables
 
 
 def lines_in(data_dir):
@@ -72,6 +76,36 @@ def test_census_counts_every_path_and_type(spark, data_dir):
     assert rows_of(dump_schema_census(spark, data_dir)) == expected
 
 
+@given(st.lists(st.sampled_from([*'{}[]:, "\\', '"a"', '"a":', "1", "01", "-1.5e3", "null", "NaN", '"\\u00e9\t"'])))
+@settings(max_examples=2000, deadline=None)
+def test_the_parser_without_limits_is_as_strict_as_the_standard(pieces):
+    for text in ("".join(pieces), '{"a":' + "".join(pieces) + "}", '{"a":[' + "".join(pieces) + "]}"):
+        expected = strict_object(text) and json.loads(text, parse_int=str.encode, parse_float=str.encode)
+        assert load_object(text) == expected
+
+
+def test_valid_json_beyond_the_limits_of_the_jvm_parser_is_read(spark, tmp_path):
+    # These outsized members and the cut line are made up for the test.
+    name, digits, depth = "n" * 60_000, "9" * 1200, 1100
+    extras = [f'"{name}":1', f'"big":{digits}', f'"deep":{"[" * depth}{"]" * depth}', f'"DeviceCode":{digits}']
+    extras += [f'"Gps":{{"Coordinates":[{digits},5]}}', f'"Data":{"[" * depth}{"]" * depth}', f'"cut":{"[" * 20_000}']
+    texts = [f'{{"DeviceCode":"a","Gps":{{"Coordinates":[5,5]}},{extra}}}' for extra in extras]
+    tables = write_tables(tmp_path, dump_lines=[("f", number, text) for number, text in enumerate(texts)])
+    assert [row[2:] for row in rows_of(ingest_document_dump(spark, tables))] == [
+        *[("flat", "a", 1, 1)] * 3,
+        ("flat", digits, 1, 1),
+        ("flat", "a", 1, 0),
+        ("mistyped", None, None, None),
+        ("corrupt", None, None, None),
+    ]
+    assert set(rows_of(dump_schema_census(spark, tables))) >= {
+        (name, "number", 1, 1),
+        ("big", "number", 1, 1),
+        ("deep" + "[]" * (depth - 1), "array", 1, 1),
+        ("Gps.Coordinates[]", "number", 12, 6),
+    }
+
+
 def test_documents_reach_typed_tables_and_bad_lines_the_quarantine(spark, tmp_path):
     # The cut and mistyped lines are made up for the test.
     fix = '"Gps":{"Coordinates":[12.5,18,3]},"GpsTime":"2025-03-03T00:01:00Z","Speed":7.5'
