@@ -12,7 +12,7 @@ from fleetgrid.operators.density import dense_places
 from fleetgrid.operators.fixes import map_points, track_points
 from fleetgrid.operators.ranking import top_per_group
 from fleetgrid.operators.skew import with_group_totals
-from fleetgrid.sources.scratch import stage
+from fleetgrid.sources.scratch import stage, stage_job
 from fleetgrid.sources.tables import Tables
 
 LATER_PERIOD_START = datetime(2025, 3, 10, tzinfo=UTC)
@@ -65,4 +65,4 @@ def footprint_change(spark: SparkSession, data_dir: str) -> DataFrame:
 def parking_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster each vehicle's standing fixes into its regular parking places, independent of any grid."""
     standing = map_points(Tables(spark, data_dir).flat_fixes()).where(is_standing())
-    return dense_places(standing, radius_m=50, min_neighbours=5)
+    return stage_job(dense_places, standing, radius_m=50, min_neighbours=5).frame

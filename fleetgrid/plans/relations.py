@@ -13,7 +13,7 @@ from fleetgrid.operators.overlap import repeated_meetings, shared_squares, simil
 from fleetgrid.operators.ownership import current_bindings, friendships, with_owner
 from fleetgrid.operators.skew import lookup_join, staged_join, with_group_totals
 from fleetgrid.session import together
-from fleetgrid.sources.scratch import Staged, stage
+from fleetgrid.sources.scratch import Staged, stage, stage_job
 from fleetgrid.sources.tables import Tables
 
 
@@ -95,7 +95,8 @@ def colocated_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 def friends_shared_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many map cells each pair of friends has in common."""
     tables = Tables(spark, data_dir)
-    return cells_of_friends(map_points(tables.flat_fixes()), tables.read("device_owners"), tables.read("friend_links"))
+    inputs = map_points(tables.flat_fixes()), tables.read("device_owners"), tables.read("friend_links")
+    return stage_job(cells_of_friends, *inputs).frame
 
 
 def friend_circles(spark: SparkSession, data_dir: str) -> DataFrame:
