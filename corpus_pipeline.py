@@ -27,9 +27,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the chunks of lines that came before and correct ``n_chars``; a document that loses all its lines goes."""
-    cut = remove_repeated_chunks(docs, carry=["lang", "source", "n_chars"]).where("n_removed = 0 OR n_removed < n_lines")
+    cut = remove_repeated_chunks(docs, carry=["lang", "source", "n_chars"])
+    kept = cut.where("n_removed = 0 OR n_removed < n_lines")
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return declared(cut.withColumn("n_chars", n_chars), TABLE_SCHEMAS["documents"])
+    return declared(kept.withColumn("n_chars", n_chars), TABLE_SCHEMAS["documents"])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
