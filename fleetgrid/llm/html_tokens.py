@@ -136,8 +136,8 @@ class Page:
             self._pieces.append((self._open, "", offset, words, text))
 
     def _add_tag(self, element: _Element, offset: int) -> None:
-        text = " " if element.tag == "br" else "" if element.tag in INLINE_TAGS or element.tag in _CONTROL_TAGS else None
-        self._pieces.append((element, f"<{element.tag}>", offset, 0, text))
+        text = "" if element.tag in INLINE_TAGS or element.tag in _CONTROL_TAGS else None
+        self._pieces.append((element, f"<{element.tag}>", offset, 0, " " if element.tag == "br" else text))
 
     def _start_tag(self, tag: str, attributes: str, offset: int, inside: int) -> None:
         if self._open.tag == "head" and tag not in _HEAD_TAGS:

@@ -103,9 +103,7 @@ def _tile_members(texts: DataFrame, tile_texts: int) -> DataFrame:
     sides = F.ceil(F.greatest(F.count("*") / tile_texts, F.sum(F.least("grams", F.lit(_SIDE_GRAMS))) / _SIDE_GRAMS))
     buckets = stage(entries.groupBy("bucket").agg(F.count("*").alias("size"), sides.alias("sides")).where("size > 1"))
     shared = lookup_join(entries, buckets, ["bucket"], key_size="size")
-    placed = shared.select(
-        "*", F.pmod(F.xxhash64("node"), "sides").alias("own"), F.explode(F.expr("sequence(0, sides - 1)")).alias("other")
-    )
+    placed = shared.selectExpr("*", "pmod(xxhash64(node), sides) AS own", "explode(sequence(0, sides - 1)) AS other")
     tiles = placed.groupBy("bucket", "band", F.least("own", "other"), F.greatest("own", "other")).agg(
         F.expr("sort_array(collect_list(struct(node, own <= other AS is_left))) AS members"),
         F.expr("if(every(own = other), count(*) > 1, any(own < other) AND any(own > other)) AS has_pairs"),
@@ -123,7 +121,7 @@ def _with_texts(members: DataFrame, texts: DataFrame, rows: DataFrame) -> DataFr
 
 
 def _verify(tile: pa.Table, threshold: float, n: int) -> pa.Table:
-    """For each linked text ``a`` of a tile, a text ``b`` that names its tree of links, and the documents linked to it."""
+    """For each linked text ``a`` of a tile, a text ``b`` that names its tree, and the documents linked to it."""
     signatures = tile["signature"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
     is_left, bands = tile["is_left"].to_numpy(), tile["bands"][0].as_py()
     left = np.flatnonzero(is_left)

@@ -12,7 +12,8 @@ shingles AS (
     FROM words JOIN widths ON side = 'document' OR width = least(len(words), 5)
 ),
 items AS (SELECT id, shingle, count(*) OVER (PARTITION BY id) AS n_shingles FROM shingles WHERE side = 'item')
-SELECT shingles.id AS doc_id, items.id AS item_id, count(*) AS n_shared, n_shingles, count(*) / n_shingles AS containment
+SELECT shingles.id AS doc_id, items.id AS item_id, count(*) AS n_shared, n_shingles,
+    count(*) / n_shingles AS containment
 FROM shingles JOIN items USING (shingle)
 WHERE side = 'document'
 GROUP BY shingles.id, items.id, n_shingles

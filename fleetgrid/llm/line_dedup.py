@@ -60,8 +60,8 @@ def remove_repeated_chunks(
     originals = stage(fetched.groupBy("hash", F.col("content").alias("original")).agg(F.min(position).alias("first")))
     is_copy = (F.col("content") == F.col("original")) & (position > F.col("first"))
     copies = lookup_join(fetched, originals, ["hash"]).where(is_copy).select("block", "place", "start", "end")
-    remains = blocks.deliver(copies, partial(_cut_chunks, slots), T.StructType([*result, *rows.schema[2:]]).toNullable())
-    return remains.toDF(*result.names, *carried.names)
+    schema = T.StructType([*result, *rows.schema[2:]]).toNullable()
+    return blocks.deliver(copies, partial(_cut_chunks, slots), schema).toDF(*result.names, *carried.names)
 
 
 def chunk_bounds(lines: Sequence[bytes], window_lines: int = 2, min_lines: int = 2) -> list[int]:

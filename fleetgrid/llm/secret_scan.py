@@ -56,7 +56,9 @@ _UNUSUAL_PAIR_COUNT = 0.01
 _FINDING = pa.struct(
     {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "label": pa.string(), "score": pa.float64()}
 )
-_FINDINGS = "doc_id bigint, findings array<struct<kind: string, start: bigint, end: bigint, label: string, score: double>>"
+_FINDINGS = (
+    "doc_id bigint, findings array<struct<kind: string, start: bigint, end: bigint, label: string, score: double>>"
+)
 
 
 @dataclass(frozen=True)
@@ -94,7 +96,7 @@ class CredentialFormats:
 
 
 def credentials_in(documents: DataFrame) -> DataFrame:
-    """The ``value`` of every credential that a rule is sure of, with the name it is assigned to or its kind as ``label``."""
+    """The ``value`` of every credential that a rule is sure of; its ``label`` is its name in the text, or its kind."""
     return declared(documents, "text string").mapInArrow(_list_credentials, "label string, value string")
 
 

@@ -48,7 +48,7 @@ def remove_repeated_passages(
 
 
 def group_by_prefix(segments: DataFrame, windows: Windows) -> DataFrame:
-    """Give each segment the ``group`` of its suffix: the first of its prefixes of 1, 2, 4, ... words that is rare enough.
+    """Give each segment the ``group`` of its suffix: its first prefix of 1, 2, 4, ... words that is rare enough.
 
     A prefix never has to outgrow an uncrowded anchor, and a crowded window is its own anchor. So no node that is
     deep enough to stand for a repeat lies above the subtrees.

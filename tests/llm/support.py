@@ -43,8 +43,8 @@ def odd_documents(long_words: int = 30_000) -> list[Document]:
         (9006, repeated),
         (9007, prose("one", 70)),
         (9007, prose("other", 70)),
-        (-(2**63), "😀 漢字  \x00 " * 40),
-        (2**63 - 1, "😀 漢字  \x00 " * 41),
+        (-(2**63), "😀 漢字\xa0\u2028\x00 " * 40),
+        (2**63 - 1, "😀 漢字\xa0\u2028\x00 " * 41),
         (9008, long),
         (9009, long[len(long) // 3 : len(long) // 2]),
         (9010, "x" * 3000),

@@ -23,12 +23,15 @@ LAYOUTS = {
         {ARTICLE}<footer>Posted today</footer></article><section id="comments"><article><p>{CHATTER}</article></section>
         </main><aside><p>{CHATTER}</aside><form><label>Mail</label><input></form>""",
     "named divs": f"""{HEAD}</head><div class="cookieNotice">{prose(5, 30)}</div><div class="layout sidebar-left">
-        <div class=post>{ARTICLE}</div><div class="side_widget">{prose(6, 40)}</div></div><div id=footer>Imprint</div>""",
-    "nameless divs": f"""<div class=a>{MENU}</div><div class=b><p>{prose(5, 30)}</div><div class=c><div class=d>{ARTICLE}
-        </div><div class=e><div><b>Reader</b><p>{prose(6, 25)}</div></div></div><div>{MENU} Imprint</div>""",
+        <div class=post>{ARTICLE}</div><div class="side_widget">{prose(6, 40)}</div></div>
+        <div id=footer>Imprint</div>""",
+    "nameless divs": f"""<div class=a>{MENU}</div><div class=b><p>{prose(5, 30)}</div><div class=c>
+        <div class=d>{ARTICLE}</div><div class=e><div><b>Reader</b><p>{prose(6, 25)}</div></div></div>
+        <div>{MENU} Imprint</div>""",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<td>{MENU}<tr><td colspan=3><a href=/>Imprint</a></table>",
     "insets": f"""<article><header><h1>{TITLE}</h1><span>by somebody</span></header><p>{FIRST}<div class="ad"><div>
-        <p>Buy</p>{MENU}</div></div><p>{SECOND}<span hidden>unseen</span><!-- <p>old</p> --><aside>{MENU}</aside><p>End.""",
+        <p>Buy</p>{MENU}</div></div><p>{SECOND}<span hidden>unseen</span><!-- <p>old</p> -->
+        <aside>{MENU}</aside><p>End.""",
     "wrapping form": f"<form><nav>{MENU}</nav><div>{ARTICLE}</div></form>",
     "flat": f"<div>{MENU}</div>{ARTICLE}<div>{MENU}</div>",
 }

@@ -16,7 +16,9 @@ def brute_force(documents):
         return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1)) if words}
 
     sets = {doc_id: grams(text) for doc_id, text in documents}
-    links = {a: [b for b, y in sets.items() if a != b and x and 5 * len(x & y) >= 4 * len(x | y)] for a, x in sets.items()}
+    links = {
+        a: [b for b, y in sets.items() if a != b and x and 5 * len(x & y) >= 4 * len(x | y)] for a, x in sets.items()
+    }
     classes = {}
     for first in sorted(sets):
         waiting = [first]

@@ -45,7 +45,8 @@ def test_every_decision_takes_effect_and_only_the_result_is_left_behind(spark, t
 
 @pytest.mark.parametrize("name, function", STAGES)
 def test_odd_rows(spark, tables, name, function):
-    documents = [document for document in odd_documents() if document[0] not in (9006, 9007)]
+    copies_and_doubled_ids = (9006, 9007, 2**63 - 1)
+    documents = [document for document in odd_documents() if document[0] not in copies_and_doubled_ids]
     result = function(spark, corpus(spark, documents), tables)
     if name == "sentencepiece":
         assert bag(result.select("doc_id", "round_trip").collect()) == bag((doc_id, True) for doc_id, _ in documents)

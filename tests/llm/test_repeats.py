@@ -83,7 +83,8 @@ def test_odd_rows(spark, assert_match, documents):
 def test_a_repeat_needs_the_full_number_of_bytes_inside_one_document(spark):
     text = prose("bytes", 60).encode("ascii", "ignore").decode()
     halves = [(0, text[100:130]), (1, text[130:160])]
-    assert_bytes_match(spark, [*halves, (2, text), (3, f"<{text[:49]}>"), (4, f"<{text[5:55]}>"), (5, text[60:110] * 2)])
+    quotes = [(3, f"<{text[:49]}>"), (4, f"<{text[5:55]}>"), (5, text[60:110] * 2)]
+    assert_bytes_match(spark, [*halves, (2, text), *quotes])
 
 
 def test_passages_match_across_any_white_space_and_the_rest_keeps_its_own(spark):

@@ -72,7 +72,8 @@ def test_empty_table(spark):
 
 
 def test_the_number_of_examples_is_bounded(spark):
-    credentials = spark.createDataFrame([(str(n), made_up("service", n)) for n in range(9)], "label string, value string")
+    examples = [(str(number), made_up("service", number)) for number in range(9)]
+    credentials = spark.createDataFrame(examples, "label string, value string")
     assert len(CredentialFormats.fit(credentials, corpus(spark, []), max_examples=4).automata) == 4
 
 

@@ -48,8 +48,8 @@ def test_the_scan_finds_the_best_of_all_sequences_of_states(chunks):
     chance = np.random.default_rng(chunks)
     sizes = [1, *chance.integers(2, 5, chunks - 1), 1]
     matrices = [chance.random(shape) for shape in zip(sizes, sizes[1:])]
-    paths = product(*map(range, sizes))
-    assert tuple(best_states(matrices)) == max(paths, key=lambda s: sum(m[s[k : k + 2]] for k, m in enumerate(matrices)))
+    best = max(product(*map(range, sizes)), key=lambda path: sum(m[path[k : k + 2]] for k, m in enumerate(matrices)))
+    assert tuple(best_states(matrices)) == best
 
 
 def test_the_product_is_associative():
