@@ -18,7 +18,7 @@ from fleetgrid.llm.html_tokens import HEADING_TAGS, INLINE_TAGS, Page, Token
 # Before any page is seen: the share of words that are content, and of tags that are not, by zone and by kind.
 _CONTENT_WORDS = {"article": 1.0, "page": 1.0, "beside": 0.001, "inset": 0.001, "furniture": 0.001}
 _CONTENT_LINKS = 0.1
-_STRAY_IN_ZONE = {"article": 0.2, "page": 1.0, "inset": 0.001}
+_STRAY_IN_ZONE = {"article": 0.15, "page": 0.15, "inset": 0.001}
 _STRAY_TAGS = {
     **{f"<{tag}>": 0.02 for tag in [*INLINE_TAGS, *HEADING_TAGS, "blockquote", "p", "pre"]},
     **{f"<{tag}>": 0.08 for tag in "caption dd dl dt figcaption figure hr li ol table tbody td th thead tr ul".split()},
@@ -134,12 +134,12 @@ def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page counts a second time with its content undeclared, which teaches the weights for pages like that."""
+    """Each page counts a second time with its article undeclared, which teaches the weights for pages like that."""
     inside, outside = Counter(), Counter()
     for some in slices(batches, "html"):
         for html, start, end in zip(*(column.to_pylist() for column in some)):
             page = Page(html)
-            for token in page.tokens() + page.tokens(use_holder=False):
+            for token in page.tokens() + page.tokens(use_article=False):
                 is_content = start <= token.offset < end and not (token.words and token.zone in _UNSHOWN_ZONES)
                 (inside if is_content else outside)[token.zone, _kind(token)] += _size(token)
     if rows := [(*key, inside[key], outside[key]) for key in inside + outside]:

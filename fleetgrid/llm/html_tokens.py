@@ -2,12 +2,13 @@
 
 A token's *kind* is its tag, or plain or linked words, together with the *zone* that the markup puts it in:
 ``article`` inside the element that is declared as the article, ``furniture`` inside one that is declared as
-a menu, advert or the like, ``inset`` if such furniture lies among the content, ``beside`` outside the element
-that is declared to hold the content, and ``page`` where the markup says nothing.
+a menu, advert or the like, ``inset`` if such furniture lies among the content, ``beside`` outside the article
+or, if none is declared, away from the wordiest paragraphs, and ``page`` everywhere else.
 """
 
+import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
@@ -19,6 +20,7 @@ INLINE_TAGS = frozenset(
 )
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_GROUPING_TAGS = frozenset("blockquote dl figure ol table tbody thead tr ul".split())
 _HEAD_TAGS = frozenset("base link meta".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer form head menu nav".split())
 _CONTROL_TAGS = frozenset("audio button canvas input label object select svg video".split())
@@ -41,7 +43,6 @@ _FURNITURE_WORDS = frozenset(
     "search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _HEADER_WORD = "header"
-_CONTENT_NAMES = frozenset("article content entry main main-content post story".split())
 
 # A class such as has-sidebar or tag-social describes an element without naming it.
 _DESCRIBING_PREFIXES = ("has-", "with-", "no-", "category-", "tag-")
@@ -72,7 +73,11 @@ class _Element:
     start: int
     end: int
     role: str = ""
+    style: str = ""
     words: int = 0
+    blocks: int = 0
+    has_loose_words: bool = False
+    container: "_Element | None" = None
     holds_headline: bool = False
     in_furniture: bool = False
     in_header: bool = False
@@ -80,8 +85,9 @@ class _Element:
     in_link: bool = False
     in_prose: bool = False
 
-    def covers(self, offset: int) -> bool:
-        return self.start <= offset < self.end
+    @property
+    def is_bare_link(self) -> bool:
+        return self.in_link and not self.in_prose
 
 
 class Page:
@@ -93,23 +99,21 @@ class Page:
         self._pieces: list[tuple[_Element, str, int, int, str | None]] = []
         self._parse(html)
         self._inherit()
-        self._article = self._find_article()
-        self._holder = self._article or self._find_holder()
-        self.article = (self._article.start, self._article.end) if self._article else None
-
-    def tokens(self, use_holder: bool = True) -> list[Token]:
-        """The tokens in page order; without ``use_holder`` as if the markup did not tell where the content is."""
-        holder = self._holder if use_holder else None
-        inner_zone = "article" if holder and holder is self._article else "page"
+        self.article = self._find_article()
+
+    def tokens(self, use_article: bool = True) -> list[Token]:
+        """The tokens in page order; without ``use_article`` as if the page declared none."""
+        article = self.article if use_article else None
+        start, end = article or self._find_paragraphs()
         tokens = []
         for element, name, offset, words, text in self._pieces:
-            is_held = holder is not None and holder.covers(offset)
+            is_held = start <= offset < end
             if element.in_furniture or element.in_header and not (is_held and element.in_heading):
                 zone = "inset" if is_held else "furniture"
             else:
-                zone = inner_zone if is_held or holder is None else "beside"
+                zone = ("article" if article else "page") if is_held else "beside"
             if not name:
-                name = "linked words" if element.in_link and not element.in_prose else "words"
+                name = "linked words" if element.is_bare_link else "words"
             tokens.append(Token(zone, name, offset, words, text))
         return tokens
 
@@ -146,7 +150,7 @@ class Page:
             self._close("p", offset)
         while self._open.tag in _IMPLIED_ENDS.get(tag, ()):
             self._close(self._open.tag, offset)
-        element = _Element(tag, self._open, inside, self._root.end, _role(tag, attributes))
+        element = _Element(tag, self._open, inside, self._root.end, *_role_and_style(tag, attributes))
         self._elements.append(element)
         self._add_tag(element, offset)
         if tag not in _VOID_TAGS and not attributes.endswith(("'/", '"/', " /")) and attributes != "/":
@@ -169,11 +173,16 @@ class Page:
                 return element
 
     def _inherit(self) -> None:
-        """Pass roles down the tree, and leave in each element the number of its words that are not furniture."""
-        totals = Counter()
+        """Pass roles down the tree, and leave in each element the number of its words that are not furniture.
+
+        An element's ``container`` is the nearest one, from itself up, that holds several blocks of text.
+        """
+        totals, self._root.container = Counter(), self._root
         for element in reversed(self._elements):
             totals[element] += element.words
             totals[element.parent] += totals[element]
+            element.parent.blocks += totals[element] > 0 and element.tag not in INLINE_TAGS
+            element.parent.has_loose_words |= totals[element] > 0 and element.tag in INLINE_TAGS
             element.holds_headline |= element.tag in ("h1", "main")
             element.parent.holds_headline |= element.holds_headline
         for element in self._elements:
@@ -186,40 +195,52 @@ class Page:
             element.in_heading = parent.in_heading or element.tag in HEADING_TAGS
             element.in_link = parent.in_link or element.tag == "a"
             element.in_prose = parent.in_prose or element.in_heading or element.tag == "p"
+            holds_several = element.blocks + (element.has_loose_words or element.words > 0) > 1
+            element.container = element if holds_several and element.tag not in _GROUPING_TAGS else parent.container
         for element in reversed(self._elements):
             element.parent.words += 0 if element.in_furniture else element.words
 
-    def _find_article(self) -> _Element | None:
-        """Teasers and comments are articles too, so the page's own has the headline or a fair share of the words."""
+    def _find_article(self) -> tuple[int, int] | None:
+        """Teasers and comments are articles too, so the page's own has the headline or most of the words."""
         articles = [element for element in self._elements if element.role == "article" and not element.in_furniture]
         best = max(articles, key=lambda element: (element.holds_headline, element.words), default=None)
-        return best if best and (best.holds_headline or self._is_large(best)) else None
-
-    def _find_holder(self) -> _Element | None:
-        """The tightest large element around a headline, or else the outermost large one that is named as content."""
-        shown = [element for element in self._elements if not element.in_furniture and not element.in_header]
-        large = [e for e in shown if e.tag == "main" or self._is_large(e) and e.tag not in ("html", "body")]
-        around = [element for element in large if element.holds_headline and element.tag != "h1"]
-        return around[-1] if around else next((element for element in large if element.role == "content"), None)
-
-    def _is_large(self, element: _Element) -> bool:
-        return 2 * element.words > self._root.words
-
-
-def _role(tag: str, source: str) -> str:
-    """What an element declares itself to be: furniture, header, article, content, or nothing."""
+        return (best.start, best.end) if best and (best.holds_headline or 2 * best.words > self._root.words) else None
+
+    def _find_paragraphs(self) -> tuple[int, int]:
+        """The range from the headline to the last words of the wordiest family of like sibling containers.
+
+        Comments and teasers come in many small containers, so a family counts for less the more it has.
+        """
+        words, members, starts, ends = Counter(), defaultdict(set), {}, {}
+        headline = heading = None
+        for element, name, offset, count, _ in self._pieces:
+            if name and element.tag in HEADING_TAGS and not element.in_furniture:
+                heading = element.start
+                headline = heading if element.tag == "h1" and not element.in_header else headline
+            elif count:
+                if not (element.in_furniture or element.in_header or element.is_bare_link):
+                    family = element.container.parent, element.container.tag, element.container.style
+                    words[family] += count
+                    members[family].add(element.container)
+                    starts.setdefault(family, headline or heading or offset)
+                    ends[family] = offset + 1
+                heading = heading if element.in_heading or element.in_header and not element.in_furniture else None
+        best = max(words, key=lambda family: words[family] / math.sqrt(len(members[family])), default=None)
+        return (starts[best], ends[best]) if best else (0, self._root.end)
+
+
+def _role_and_style(tag: str, source: str) -> tuple[str, str]:
+    """What an element declares itself to be (furniture, header, article or nothing), and its class."""
     if tag in _FURNITURE_TAGS or tag in _CONTROL_TAGS:
-        return "furniture"
+        return "furniture", ""
     if not source or tag in ("html", "body", "main"):
-        return tag if tag in ("article", "header") else ""
+        return tag if tag in ("article", "header") else "", ""
     attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(source)}
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
     words = {w.lower() for name in names if not name.startswith(_DESCRIBING_PREFIXES) for w in _NAME_WORD.findall(name)}
     is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
     if is_hidden or _HIDING_STYLE.search(attributes.get("style", "")) or words & _FURNITURE_WORDS:
-        return "furniture"
+        return "furniture", ""
     if tag == "header" or _HEADER_WORD in words:
-        return "header"
-    if tag == "article" or attributes.get("role") == "article":
-        return "article"
-    return "content" if _CONTENT_NAMES.intersection(names) else ""
+        return "header", ""
+    return "article" if "article" in (tag, attributes.get("role")) else "", attributes.get("class", "")

@@ -28,6 +28,10 @@ LAYOUTS = {
     "nameless divs": f"""<div class=a>{MENU}</div><div class=b><p>{prose(5, 30)}</div><div class=c>
         <div class=d>{ARTICLE}</div><div class=e><div><b>Reader</b><p>{prose(6, 25)}</div></div></div>
         <div>{MENU} Imprint</div>""",
+    "long nameless comments": f"""<div class=a><p>{prose(5, 30)}</div><div class=b><h1>{TITLE}</h1><div class=c>
+        <p>{FIRST}<p>{SECOND}<p>End.</div><div class=d>{f"<div class=e><b>Reader</b><p>{prose(6, 30)}</div>" * 8}""",
+    "split body": f"""<div class=a><h2>{TITLE}</h2></div><div><div class=b><div>{FIRST}</div><div class=ad>Buy</div>
+        </div><div class=c><img src=x></div><div class=b><p>{SECOND}<p>End.</div></div><div>{prose(5, 30)}""",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<td>{MENU}<tr><td colspan=3><a href=/>Imprint</a></table>",
     "insets": f"""<article><header><h1>{TITLE}</h1><span>by somebody</span></header><p>{FIRST}<div class="ad"><div>
         <p>Buy</p>{MENU}</div></div><p>{SECOND}<span hidden>unseen</span><!-- <p>old</p> -->
@@ -96,7 +100,7 @@ def test_odd_rows(spark):
         *[(3, "u", LAYOUTS["semantic"], TEXT)] * 2,
         (4, "u", "<article>" + "".join(f"<p><b>{block}" for block in long), "\n\n".join(long)),
         (5, "u", "<div>" * 20_000 + "deep 😀", "deep 😀"),
-        (6, "u", "<div>tie one</div><div>tie two</div>", "tie one"),
+        (6, "u", "tie one" + "<div></div>" * 500 + "tie two", "tie one"),
     ]
     rows = pages(spark, [case[:3] for case in cases])
     found = extract_main_text(rows, TokenWeights.fit(label_by_markup(rows))).collect()
