@@ -9,7 +9,7 @@ from fleetgrid.llm.fingerprints import fingerprint_documents
 from fleetgrid.llm.html_extraction import TokenWeights, extract_main_text, label_by_markup
 from fleetgrid.llm.jaccard_join import similarity_classes
 from fleetgrid.llm.line_dedup import remove_repeated_chunks
-from fleetgrid.llm.secret_scan import FORMAT_KIND, RULES, CredentialFormats, credentials_in, scan_secrets
+from fleetgrid.llm.secret_scan import FORMAT_KIND, RULES, credentials_in, infer_formats, scan_secrets
 from fleetgrid.llm.sentence_pieces import encode, load_lattice
 from fleetgrid.llm.substring_dedup import remove_repeated_passages
 from fleetgrid.llm.suffix_array_dedup import remove_repeated_bytes
@@ -74,7 +74,7 @@ def repeated_passages_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def secrets_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number and a digest of the findings of the fixed rules, and the spans of all findings."""
     documents = read_table(spark, data_dir, "documents")
-    scanned = scan_secrets(documents, CredentialFormats.fit(credentials_in(documents), documents))
+    scanned = scan_secrets(documents, infer_formats(credentials_in(documents), documents))
     counts = [F.expr(f"bigint(size(filter(findings, f -> f.kind = '{r.kind}'))) AS n_{r.kind}") for r in RULES]
     by_rules = F.filter("findings", lambda finding: finding.kind != FORMAT_KIND)
     digest = F.sha2(_listed(by_rules), 256).alias("base_sha256")

@@ -9,12 +9,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgrid.llm.arrays import Texts, slices
 from fleetgrid.llm.automata import Automaton
 from fleetgrid.llm.corpus import declared, spread
+from fleetgrid.operators.skew import with_group_totals
+from fleetgrid.sources.scratch import stage
 
 
 @dataclass(frozen=True)
@@ -68,21 +70,6 @@ class CredentialFormats:
     automata: Mapping[str, Automaton]
     background: np.ndarray
 
-    @classmethod
-    def fit(cls, credentials: DataFrame, documents: DataFrame, max_examples: int = 2000) -> "CredentialFormats":
-        """Infer the formats from ``credentials`` (``label``, ``value``), and count byte pairs over all ``documents``.
-
-        At most ``max_examples`` distinct credentials of up to 256 characters are used, shared evenly among the
-        labels. Rows with a null are skipped.
-        """
-        tokens = F.explode(F.regexp_extract_all("value", F.lit(_CANDIDATE.pattern), 0)).alias("value")
-        examples = declared(credentials, "label string, value string").dropna().select("label", tokens)
-        turn = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("value")))
-        ranked = examples.where(F.length("value") <= _LONGEST_EXAMPLE).distinct().withColumn("turn", turn)
-        sample = ranked.where(F.col("turn") <= max_examples).orderBy("turn", "label").limit(max_examples)
-        by_label = sorted(sample.groupBy("label").agg(F.collect_list("value")).collect())
-        return cls({label: Automaton.infer(values) for label, values in by_label}, _background(documents))
-
     def best(self, token: str) -> tuple[float, str | None]:
         """The log-odds of the token's likeliest format against ordinary text, and that format's label."""
         best, best_label = -np.inf, None
@@ -95,6 +82,21 @@ class CredentialFormats:
         return best - float(self.background[spaced[:-1], spaced[1:]].sum()), best_label
 
 
+def infer_formats(credentials: DataFrame, documents: DataFrame, max_examples: int = 2000) -> CredentialFormats:
+    """Infer the formats from ``credentials`` (``label``, ``value``), and count byte pairs over all ``documents``.
+
+    At most ``max_examples`` distinct credentials of up to 256 characters are used, shared about evenly among
+    the labels. Rows with a null are skipped.
+    """
+    tokens = F.explode(F.regexp_extract_all("value", F.lit(_CANDIDATE.pattern), 0)).alias("value")
+    examples = declared(credentials, "label string, value string").dropna().select("label", tokens)
+    distinct = stage(examples.where(F.length("value") <= _LONGEST_EXAMPLE).distinct()).frame
+    turn = F.col("peers") * (F.xxhash64("value") / 2.0**64 + 0.5)
+    sample = with_group_totals(distinct, ["label"], peers=F.count("*")).orderBy(turn, "label").limit(max_examples)
+    by_label = sorted(sample.groupBy("label").agg(F.collect_list("value")).collect())
+    return CredentialFormats({label: Automaton.infer(values) for label, values in by_label}, _background(documents))
+
+
 def credentials_in(documents: DataFrame) -> DataFrame:
     """The ``value`` of every credential that a rule is sure of; its ``label`` is its name in the text, or its kind."""
     return declared(documents, "text string").mapInArrow(_list_credentials, "label string, value string")

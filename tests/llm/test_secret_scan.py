@@ -1,4 +1,4 @@
-"""The fixed rules, and inferred formats on held-out credentials. All credentials are made up for the tests."""
+"""The fixed rules, and inferred formats on held-out credentials."""
 
 import hashlib
 import math
@@ -10,9 +10,10 @@ import pytest
 
 from fleetgrid.llm.automata import Automaton
 from fleetgrid.llm.jobs import secrets_report
-from fleetgrid.llm.secret_scan import CredentialFormats, credentials_in, scan_secrets
+from fleetgrid.llm.secret_scan import credentials_in, infer_formats, scan_secrets
 from tests.llm.support import bag, corpus, odd_documents, plain_corpus, prose, with_clashing_columns
 
+# These formats and every credential below are made up for the tests.
 FORMATS = {
     "service": [("svc_", 0), (string.ascii_letters + string.digits, 30)],
     "licence": [("LIC-", 0), (string.digits, 6), ("-", 0), (string.ascii_uppercase + string.digits, 12)],
@@ -29,7 +30,7 @@ def formats(spark):
     examples = [(label, made_up(label, number)) for label in FORMATS for number in range(400)]
     examples += [(None, made_up("service", 0)), ("service", None), ("short", "abc"), examples[0]]
     credentials = with_clashing_columns(spark.createDataFrame(examples, "label string, value string"))
-    return CredentialFormats.fit(credentials, corpus(spark, odd_documents()))
+    return infer_formats(credentials, corpus(spark, odd_documents()))
 
 
 def test_merging_leaves_few_states_and_keeps_the_mark():
@@ -68,16 +69,17 @@ def test_odd_rows(spark, formats):
 
 def test_empty_table(spark):
     rows = corpus(spark, [])
-    assert scan_secrets(rows, CredentialFormats.fit(credentials_in(rows), rows)).collect() == []
+    assert scan_secrets(rows, infer_formats(credentials_in(rows), rows)).collect() == []
 
 
 def test_the_number_of_examples_is_bounded(spark):
     examples = [(str(number), made_up("service", number)) for number in range(9)]
     credentials = spark.createDataFrame(examples, "label string, value string")
-    assert len(CredentialFormats.fit(credentials, corpus(spark, []), max_examples=4).automata) == 4
+    assert len(infer_formats(credentials, corpus(spark, []), max_examples=4).automata) == 4
 
 
 def test_the_report_of_the_fixed_rules(spark, tmp_path):
+    # Made-up secrets, with the spans that the rules find in them.
     cases = {
         None: "",
         "é😀 API_KEY\" = '0123456789abcdef'": "assign:15:31,hex:15:31",
