@@ -39,7 +39,7 @@ def _multikey_quicksort(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The first rank of the group in which each suffix ends up, and whether that group is left to a trie.
 
-    Each round splits every open group three ways around the key of a random member. Only the part that equals
+    Each pass splits every open group three ways around the key of a random member. Only the part that equals
     the pivot moves on to the next key, which is the next eight bytes as one number.
     """
     keys_at = np.ndarray(len(data), ">u8", data + bytes(_KEY_BYTES), strides=(1,)).astype(np.uint64)

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_MOST_ROUNDS = 1000
+_MOST_STEPS = 1000
 _TOLERANCE = 1e-4
 
 
@@ -82,7 +82,7 @@ class _Likelihood:
 def _minimise(objective: _Likelihood, start: np.ndarray, curvatures: np.ndarray, penalties: np.ndarray) -> np.ndarray:
     """FISTA with a step per parameter, backtracking, and a restart whenever the momentum points uphill."""
     current, ahead, rate, streak = start, start, 1.0, 0
-    for _ in range(_MOST_ROUNDS):
+    for _ in range(_MOST_STEPS):
         loss, gradient = objective(ahead)
         rate *= 1.2
         while True:
