@@ -91,6 +91,20 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_classes(read_table(spark, data_dir, "documents")).select("doc_id", "class_id", "n_links")
 
 
+JOBS = (
+    toxicity_scores,
+    line_chunk_dedup,
+    benchmark_matches,
+    piece_ids,
+    page_texts,
+    repeated_bytes_report,
+    repeated_passages_report,
+    secrets_report,
+    document_fingerprints,
+    similar_documents,
+)
+
+
 def _total_length(spans: str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start)
 

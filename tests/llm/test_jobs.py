@@ -6,6 +6,7 @@ import duckdb
 import pytest
 
 from fleetgrid.llm import jobs, jobs_sql
+from fleetgrid.llm.__main__ import main
 from fleetgrid.llm.corpus import TABLE_SCHEMAS, read_table
 from fleetgrid.llm.sentence_pieces import load_lattice
 from tests.llm import test_fingerprints, test_line_dedup, test_repeats
@@ -54,6 +55,7 @@ def test_piece_ids(spark, small_dir, documents):
     assert bag(found) == bag((doc_id, library.encode(text), True) for doc_id, text in documents)
 
 
-def test_document_fingerprints(spark, small_dir, documents):
+def test_document_fingerprints_from_the_command_line(spark, small_dir, documents, tmp_path):
+    main(["document_fingerprints", "--tables", small_dir, "--output", f"{tmp_path}/out"])
     wanted = [(doc_id, test_fingerprints.by_definition(text)) for doc_id, text in documents]
-    assert bag(jobs.document_fingerprints(spark, small_dir).collect()) == bag(wanted)
+    assert bag(spark.read.parquet(f"{tmp_path}/out").collect()) == bag(wanted)
