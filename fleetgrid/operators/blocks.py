@@ -20,7 +20,7 @@ from fleetgrid.sources.scratch import Staged, stage
 BLOCK_COLUMNS = ("device", "i", "j", "b_lon", "b_lat", "ct")
 BLOCK_SCHEMA = "device string, i bigint, j bigint, b_lon double, b_lat double, ct bigint"
 
-_STRIP_BLOCKS = 16_384
+_STRIP_BLOCKS = 2048
 _TASK_BLOCKS = 1_000_000
 
 # A strip is so many whole columns of its grid, or a part of one column that is too tall.

@@ -2,7 +2,7 @@
 
 Every part of a frequent route is frequent. So each place of a path only has to remember the longest frequent route
 that starts there, and joining it with the one that starts at its end doubles the length that is known. The number
-of rounds is thus logarithmic, and no path is ever gathered in one row.
+of passes is thus logarithmic, and no path is ever gathered in one row.
 """
 
 from functools import reduce

@@ -4,7 +4,7 @@ One stray fix can make that text gigabytes long. So it is built, kept and decode
 carry their indexes. Strips only come together in the last step, and in a text file even that needs no memory.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from fleetgrid.functions.columns import evaluated_once
 from fleetgrid.operators.blocks import Grids, indexes_in_strip
 from fleetgrid.sources.folders import Folder, marking_writer
-from fleetgrid.sources.scratch import stage
 from fleetgrid.sources.stores import Store
 
 JSON_BRACKETS = "[]"
@@ -26,6 +25,7 @@ STRIP_SCHEMA = (
 # No JVM can hold a longer string, whether to write or to read it.
 LONGEST_STRING_BYTES = 2**31 - 2**16
 
+_ROW_GROUPS = {"parquet.block.size": str(4 << 20), "parquet.page.size.row.check.max": "100"}
 _ROW_NUMBERS_PER_PARTITION = 2**33
 _SHORTEST_ENTRY_BYTES = len("[[1.0, 1.0], 0], ")
 _LONGEST_ENTRY_BYTES = len(f"[[{-2.2250738585072014e-308}, {-2.2250738585072014e-308}], {2**63}], ")
@@ -73,10 +73,10 @@ class Listings:
             .withColumn("bytes", F.octet_length("entries"))
         )
         if grids.shapes.measures["most_blocks"] * _LONGEST_ENTRY_BYTES > LONGEST_STRING_BYTES:
-            strips = stage(strips).frame
+            strips = _in_small_row_groups(Store.scratch(strips.sparkSession, "strips")).replace(strips)
             sizes = strips.groupBy("grid", "device").agg(F.expr("sum(bytes + 2) AS bytes"))
             require_one_string(sizes, F.col("bytes") + F.octet_length("device"))
-        return cls(store.replace(strips), brackets)
+        return cls(_in_small_row_groups(store).replace(strips), brackets)
 
     def blocks(self) -> DataFrame:
         """Decode the text to one row per block."""
@@ -146,5 +146,10 @@ def require_listable(grids: Grids) -> Grids:
     return grids
 
 
+def _in_small_row_groups(store: Store) -> Store:
+    """Spark reads thousands of rows of a row group at once, and full strips are large and compress well."""
+    return replace(store, options={**_ROW_GROUPS, **store.options})
+
+
 def _opens_grid() -> Column:
     return F.expr("first_i = 0 AND first_j = 0")

@@ -16,8 +16,8 @@ from fleetgrid.operators.skew import lookup_join, with_group_totals
 from fleetgrid.operators.tracks import TRACK_ORDER
 from fleetgrid.sources.scratch import stage
 
-# Splitting a spiral peels off one point per round. Halving once in so many rounds keeps their number logarithmic.
-_ROUNDS_PER_HALVING = 16
+# Splitting a spiral peels off one point per pass. Halving once in so many passes keeps their number logarithmic.
+_PASSES_PER_HALVING = 16
 
 # The helper travels with the tasks, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -58,17 +58,17 @@ def thin_tracks(points: DataFrame, track: Sequence[str], tolerance: float, piece
 
 
 def _pieces(rows: DataFrame, track: Sequence[str], tolerance: float, piece_points: int) -> Iterator[DataFrame]:
-    """Round by round, the pieces of long tracks that have become short enough or lie within the tolerance.
+    """Pass by pass, the pieces of long tracks that have become short enough or lie within the tolerance.
 
     Every row knows the ``head`` and ``tail`` of its piece. A split point belongs to the piece that it heads.
     """
     numbered = Sequences.of(rows, track, TRACK_ORDER).annotate(serial=total_before(F.lit(1))).rows
     numbered = stage(numbered.select(*track, F.struct("serial", "point").alias("own"))).frame
     open_rows, keys = with_group_totals(numbered, track, head=F.min("own"), tail=F.max("own")), [*track, "piece"]
-    for round_number in count(1):
+    for number in count(1):
         open_rows = open_rows.withColumn("piece", F.col("head.serial"))
         centrality = F.expr("-abs(2 * own.serial - head.serial - tail.serial)")
-        rank = F.struct(_chord_distance(), centrality) if round_number % _ROUNDS_PER_HALVING else centrality
+        rank = F.struct(_chord_distance(), centrality) if number % _PASSES_PER_HALVING else centrality
         splits = open_rows.groupBy(*keys).agg(
             F.when(F.max(_chord_distance()) > tolerance, F.max(F.struct(rank, "own"))["own"]).alias("split"),
             F.count("*").alias("size"),
