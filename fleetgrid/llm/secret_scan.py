@@ -21,21 +21,21 @@ from fleetgrid.sources.scratch import stage
 
 @dataclass(frozen=True)
 class Rule:
-    """Reports ``group`` of the leftmost non-overlapping matches of a pattern, if it has ``min_length`` characters."""
+    """Reports those leftmost non-overlapping matches of a pattern whose ``group`` has ``min_length`` characters."""
 
     kind: str
     pattern: str
     group: int
     min_length: int
 
-    def spans(self, texts: pa.Array) -> Iterator[tuple[int, re.Match]]:
+    def matches(self, texts: pa.Array) -> Iterator[tuple[int, re.Match]]:
         """The row and match of each finding. Arrow's faster engine first picks the texts that have a match."""
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, self.pattern)).to_pylist():
             matches = re.finditer(self.pattern, texts[row].as_py(), re.ASCII)
             yield from ((row, match) for match in matches if len(match[self.group]) >= self.min_length)
 
 
-# The value assigned to a telling name, an access key id, and a long hexadecimal number.
+# An assignment to a telling name, an access key id, and a long hexadecimal number.
 RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 18),
@@ -119,7 +119,7 @@ def scan_secrets(documents: DataFrame, formats: CredentialFormats, min_log_odds:
 def _list_credentials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rule in _LABELLING_RULES:
-            if matches := [match for _, match in rule.spans(batch["text"])]:
+            if matches := [match for _, match in rule.matches(batch["text"])]:
                 labels = [match[1].lower() if rule.group else rule.kind for match in matches]
                 yield pa.record_batch({"label": labels, "value": [match[rule.group] for match in matches]})
 
@@ -148,8 +148,8 @@ def _scan(formats: CredentialFormats, least: float, batches: Iterator[pa.RecordB
     for some in slices(batches):
         findings = [[] for _ in range(len(some))]
         for rule in RULES:
-            for row, match in rule.spans(some["text"]):
-                findings[row].append((rule.kind, *match.span(rule.group), None, None))
+            for row, match in rule.matches(some["text"]):
+                findings[row].append((rule.kind, *match.span(), None, None))
         for own, text in zip(findings, some["text"].to_pylist()):
             for match in _CANDIDATE.finditer(text or ""):
                 score, label = formats.best(match[0])

@@ -82,12 +82,12 @@ def test_the_report_of_the_fixed_rules(spark, tmp_path):
     # Made-up secrets, with the spans that the rules find in them.
     cases = {
         None: "",
-        "é😀 API_KEY\" = '0123456789abcdef'": "assign:15:31,hex:15:31",
-        "token:AKIA0123456789ABCD": "assign:6:24,access:6:24",
+        "é😀 API_KEY\" = '0123456789abcdef'": "assign:3:31,hex:15:31",
+        "token:AKIA0123456789ABCD": "assign:0:24,access:6:24",
         "AKIA0123456789ABC 0123456789abcde passwd=elevenchars": "",
         "password=token =twelve.chars": "",
         "\u017fecret=twelve.chars to\u212aen=twelve.chars secret\t=twelve.chars": "",
-        "G0123456789abcdef0G mysecret : twelve.chars": "hex:1:18,assign:31:43",
+        "G0123456789abcdef0G mysecret : twelve.chars": "hex:1:18,assign:22:43",
     }
     plain_corpus(spark, list(enumerate(cases))).write.parquet(str(tmp_path / "documents.parquet"))
     for row, base in zip(sorted(secrets_report(spark, str(tmp_path)).collect()), cases.values(), strict=True):
