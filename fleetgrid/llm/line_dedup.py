@@ -32,9 +32,9 @@ def remove_repeated_chunks(
 ) -> DataFrame:
     """Remove every chunk of lines that equals, byte for byte, a chunk with a smaller ``doc_id`` or earlier in its text.
 
-    Texts are split at line feeds and cut into chunks by :func:`chunk_bounds`. Only chunks with ``min_lines`` lines
-    that are not blank count, so a single common line stays. Hashes of chunks are counted first. Only the chunks
-    whose hash recurs are fetched and compared, and hot ones are spread over tasks.
+    Texts are split at line feeds and cut into chunks by :func:`chunk_bounds`. A chunk has at least ``min_lines``
+    lines that are not blank, so a single common line stays, as does a text with fewer. Hashes of chunks are counted
+    first. Only the chunks whose hash recurs are fetched and compared, and hot ones are spread over tasks.
 
     Returns one row per input row: ``doc_id``, the remaining ``text``, ``n_lines`` and ``n_removed`` lines of the
     input, the removed chunks as ``spans`` (line numbers from 0, end exclusive), and the columns named in ``carry``.
@@ -69,21 +69,27 @@ def chunk_bounds(lines: Sequence[bytes], window_lines: int = 2, min_lines: int =
 
     A Rabin-Karp hash rolls over the hashes of the last ``window_lines`` lines. A chunk ends where that hash is less
     than at the ``min_lines - 1`` lines on either side. Boundaries thus depend only on nearby lines, not on their
-    position, and chunks have at least ``min_lines`` lines and on average ``2 * min_lines - 1``.
+    position, and chunks have at least ``min_lines`` lines and on average ``2 * min_lines - 1``. Blank lines
+    count nowhere in this, and join the chunk before them.
     """
-    hashes = [xxh3_64_intdigest(line) for line in lines]
+    filled = _filled(lines)
+    hashes = [xxh3_64_intdigest(lines[number]) for number in filled]
     leaving_weight = pow(_ROLLING_BASE, window_lines, _ROLLING_MODULUS)
     rolled, state = [], 0
     for entering, leaving in zip(hashes, [0] * window_lines + hashes):
         rolled.append(state := (state * _ROLLING_BASE + entering - leaving * leaving_weight) % _ROLLING_MODULUS)
     inner = [
-        end
-        for end in range(min_lines, len(lines) - min_lines + 1)
+        filled[end]
+        for end in range(min_lines, len(filled) - min_lines + 1)
         if rolled[end - 1] < min(rolled[end - min_lines : end - 1] + rolled[end : end + min_lines - 1])
     ]
     return [0, *inner, len(lines)]
 
 
+def _filled(lines: Sequence[bytes]) -> list[int]:
+    return [number for number, line in enumerate(lines) if line and not line.isspace()]
+
+
 def _lines(documents: pa.Table) -> list[list[bytes]]:
     return [text.split(b"\n") if text else [] for text in documents["text"].cast(pa.large_binary()).to_pylist()]
 
@@ -96,9 +102,8 @@ def _list_chunks(window_lines: int, min_lines: int, documents: pa.Table) -> pa.T
     chunks = [
         (place, doc_id, start, end, _chunk_hash(b"\n".join(lines[start:end])))
         for place, (doc_id, lines) in enumerate(zip(documents["doc_id"].to_pylist(), _lines(documents)))
-        if doc_id is not None
+        if doc_id is not None and len(_filled(lines)) >= min_lines
         for start, end in pairwise(chunk_bounds(lines, window_lines, min_lines))
-        if sum(1 for line in lines[start:end] if line and not line.isspace()) >= min_lines
     ]
     columns = dict(zip(["place", "doc_id", "start", "end", "hash"], np.array(chunks, np.int64).reshape(-1, 5).T))
     return pa.table({**columns, "block": block_column(documents, len(chunks))})

@@ -69,6 +69,12 @@ def test_bytes_decide_when_hashes_collide(spark, monkeypatch):
     assert bag(remove_repeated_chunks(corpus(spark, documents)).collect()) == bag(brute_force(documents))
 
 
+def test_a_copy_with_blank_lines_between_its_paragraphs_goes_whole(spark):
+    text = "\n\n".join(lines("spaced", 20)) + "\n"
+    found = remove_repeated_chunks(corpus(spark, [(1, text), (2, text)]))
+    assert dict(found.select("doc_id", "text").collect()) == {1: text, 2: ""}
+
+
 def test_a_single_common_line_stays_and_named_columns_are_carried(spark):
     documents = [(n, "\n".join([*lines(n, 3), "", "All rights reserved.", "", *lines(-n, 3)])) for n in range(1, 30)]
     found = remove_repeated_chunks(corpus(spark, documents), carry=["block", "lang", "spans"])
