@@ -4,9 +4,10 @@ One stray fix can make that text gigabytes long. So it is built, kept and decode
 carry their indexes. Strips only come together in the last step, and in a text file even that needs no memory.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgrid.functions.columns import evaluated_once
@@ -113,25 +114,29 @@ class Listings:
         code = F.to_json(F.struct("device"))
         opening = F.when(_opens_grid(), F.concat(F.left(code, F.length(code) - 1), F.lit(',"blocks":"['))).otherwise("")
         piece = F.concat(opening, "entries", F.when(F.col("is_last"), ']"}').otherwise(","))
-        self._line_writer(piece, ending=" ").options(**target.options).mode("overwrite").save()
+        self._write_text(piece, " ", "overwrite", target.options)
         return target.read(self.strips.sparkSession, "device string, blocks string")
 
     def write_lines(self, folder: Folder) -> None:
         """Add the line ``('CODE', listing)`` of each grid to a folder, strip by strip."""
         opening = F.when(_opens_grid(), F.concat(F.lit("('"), "device", F.lit("', ["))).otherwise(", ")
         entries = F.expr("if(is_last, concat(entries, ']'), left(entries, bytes - 1))")
-        self._line_writer(F.concat(opening, entries), ending=")").mode("append").save(folder.path)
+        self._write_text(F.concat(opening, entries), ")", "append", {"path": folder.path})
 
-    def _line_writer(self, piece: Column, ending: str) -> DataFrameWriter:
-        """A writer that puts the pieces of a grid's strips on one line, with ``ending`` after each.
+    def _write_text(self, piece: Column, ending: str, mode: str, options: Mapping[str, str]) -> None:
+        """Write one line per grid: the ``piece`` of each of its strips, followed by ``ending``.
 
-        Spark ends every row with a separator, so ``ending`` takes that role, and line feeds come before the lines.
+        Spark ends every row with a separator. For grids of several strips ``ending`` takes that role, and line feeds
+        come before the lines. The folder is marked as complete only after the last write.
         """
         whole, cut = self._whole_and_cut()
-        in_order = whole.union(cut.repartition("grid").sortWithinPartitions("grid", "first_i", "first_j"))
+        in_order = cut.repartition("grid").sortWithinPartitions("grid", "first_i", "first_j")
         opens_file = F.monotonically_increasing_id() % _ROW_NUMBERS_PER_PARTITION == 0
-        rows = in_order.select(F.concat(F.when(~opens_file & _opens_grid(), "\n").otherwise(""), piece))
-        return marking_writer(rows).format("text").options(lineSep=ending, maxRecordsPerFile=0)
+        pieces = in_order.select(F.concat(F.when(~opens_file & _opens_grid(), "\n").otherwise(""), piece))
+        writer = marking_writer(pieces, completes=False).options(**options)
+        writer.options(lineSep=ending, maxRecordsPerFile=0).save(format="text", mode=mode)
+        lines = whole.select(F.concat(piece, F.lit(ending.strip())))
+        marking_writer(lines).options(**options).option("lineSep", "\n").save(format="text", mode="append")
 
     def _whole_and_cut(self) -> tuple[DataFrame, DataFrame]:
         """Most grids are a single strip, which need not be shuffled."""

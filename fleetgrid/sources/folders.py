@@ -100,6 +100,6 @@ class OwnFolder(Folder):
         self._file_system.delete(self._hadoop_path, True)
 
 
-def marking_writer(frame: DataFrame) -> DataFrameWriter:
-    """A writer that marks its folder as complete on commit, even where the cluster turns that off."""
-    return frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+def marking_writer(frame: DataFrame, completes: bool = True) -> DataFrameWriter:
+    """A writer whose commit marks its folder as complete, or does not, whatever the cluster's default is."""
+    return frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", completes)
