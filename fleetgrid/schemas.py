@@ -36,6 +36,9 @@ MAP_ZONES = (
     "zone_id bigint, zone_name string, zone_kind string, lo_lon double, lo_lat double, hi_lon double, hi_lat double"
 )
 
+# What staff found on a watched vehicle's day: 'normal', 'misused', 'stolen', or null while the review is open.
+DAY_REVIEWS = "review_id bigint, devicecode string, fix_date date, verdict string"
+
 # How the document store spells the fields that the tables name in lower case, and its own id of a document.
 DOCUMENT_STORE_SPELLING = {
     "devicecode": "DeviceCode",

@@ -18,6 +18,8 @@ TABLE_SCHEMAS = {
     "friend_links": schemas.FRIEND_LINKS,
     "block_requests": schemas.BLOCK_REQUESTS,
     "map_zones": schemas.MAP_ZONES,
+    "watch_data": schemas.FLAT_DOCUMENTS,
+    "day_reviews": schemas.DAY_REVIEWS,
 }
 
 

@@ -14,6 +14,7 @@ from fleetgrid.models.trip_duration import predict_trip_duration
 from fleetgrid.models.unusual_days import unusual_device_days
 from fleetgrid.models.vehicle_use import classify_vehicle_use
 from fleetgrid.operators.fixes import track_points
+from fleetgrid.models.watched_days import flag_watched_days
 from fleetgrid.plans.common_sql import TRACK
 from fleetgrid.plans.movement_sql import DEVICE_TRIPS
 from fleetgrid.sources.tables import Tables
@@ -225,3 +226,18 @@ def test_a_night_ride_is_flagged_but_a_roaming_taxi_and_a_stray_fix_are_not(spar
     documents = [flat_document(number, *fix, speed=50.0) for number, fix in enumerate(fixes)]
     flagged = unusual_device_days(spark, write_tables(tmp_path, device_data=documents)).where("is_unusual")
     assert rows_of(flagged.select("device", "fix_date")) == [("stolen", at(6 * DAY).date())]
+
+
+def test_misused_days_of_held_out_vehicles_are_flagged(spark, large_dir):
+    days = to_pandas(flag_watched_days(spark, large_dir))
+    assert not days.duplicated(["device", "fix_date"]).any() and days.risk.between(0, 1).all()
+    checked = days[days.held_out & days.verdict.notna()]
+    was_misused = checked.verdict != "normal"
+    assert checked.is_suspect[was_misused].mean() > 0.5 and was_misused[checked.is_suspect].mean() > 0.7
+
+
+def test_without_a_closed_review_a_watched_day_has_no_risk(spark, tmp_path):
+    reviews = [(1, "a", at(0).date(), None), (2, "a0", at(0).date(), "normal"), (3, "a0", at(0).date(), "stolen")]
+    watched = [flat_document(1, "a", 5.0, 5.0), flat_document(2, "a0", 5.0, 5.0)]
+    days = flag_watched_days(spark, write_tables(tmp_path, watch_data=watched, day_reviews=reviews))
+    assert rows_of(days.drop("fix_date")) == [("a", None, False, None, None), ("a0", "stolen", True, None, None)]
