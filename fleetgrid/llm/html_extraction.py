@@ -134,12 +134,12 @@ def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page counts a second time with its article undeclared, which teaches the weights for pages like that."""
+    """Each page counts a second time as if it declared nothing, which teaches the weights for pages like that."""
     inside, outside = Counter(), Counter()
     for some in slices(batches, "html"):
         for html, start, end in zip(*(column.to_pylist() for column in some)):
             page = Page(html)
-            for token in page.tokens() + page.tokens(use_article=False):
+            for token in page.tokens() + page.tokens(use_markup=False):
                 is_content = start <= token.offset < end and not (token.words and token.zone in _UNSHOWN_ZONES)
                 (inside if is_content else outside)[token.zone, _kind(token)] += _size(token)
     if rows := [(*key, inside[key], outside[key]) for key in inside + outside]:

@@ -21,6 +21,7 @@ INLINE_TAGS = frozenset(
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _GROUPING_TAGS = frozenset("blockquote dl figure ol table tbody thead tr ul".split())
+_WRAPPING_TAGS = frozenset("div form section".split())
 _HEAD_TAGS = frozenset("base link meta".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer form head menu nav".split())
 _CONTROL_TAGS = frozenset("audio button canvas input label object select svg video".split())
@@ -101,15 +102,15 @@ class Page:
         self._inherit()
         self.article = self._find_article()
 
-    def tokens(self, use_article: bool = True) -> list[Token]:
-        """The tokens in page order; without ``use_article`` as if the page declared none."""
-        article = self.article if use_article else None
+    def tokens(self, use_markup: bool = True) -> list[Token]:
+        """The tokens in page order; without ``use_markup`` as if neither the article nor its frame had names."""
+        article = self.article if use_markup else None
         start, end = article or self._find_paragraphs()
         tokens = []
         for element, name, offset, words, text in self._pieces:
             is_held = start <= offset < end
             if element.in_furniture or element.in_header and not (is_held and element.in_heading):
-                zone = "inset" if is_held else "furniture"
+                zone = "inset" if is_held else "furniture" if use_markup else "beside"
             else:
                 zone = ("article" if article else "page") if is_held else "beside"
             if not name:
@@ -187,11 +188,13 @@ class Page:
             element.parent.holds_headline |= element.holds_headline
         for element in self._elements:
             parent = element.parent
-            # A form or a div named after the layout may wrap the whole content.
-            wraps_page = element.tag in ("div", "form") and element.holds_headline
-            role = "" if wraps_page and 2 * totals[element] > totals[self._root] else element.role
-            element.in_furniture = parent.in_furniture or role == "furniture"
-            element.in_header = parent.in_header or role == "header"
+            # A class may describe the article, and a form or a div named after the layout may wrap the whole content.
+            if element.holds_headline and element.tag == "article":
+                element.role = "article"
+            elif element.holds_headline and element.tag in _WRAPPING_TAGS and 2 * totals[element] > totals[self._root]:
+                element.role = "" if element.role in ("furniture", "header") else element.role
+            element.in_furniture = parent.in_furniture or element.role == "furniture"
+            element.in_header = parent.in_header or element.role == "header"
             element.in_heading = parent.in_heading or element.tag in HEADING_TAGS
             element.in_link = parent.in_link or element.tag == "a"
             element.in_prose = parent.in_prose or element.in_heading or element.tag == "p"

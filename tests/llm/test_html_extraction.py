@@ -33,9 +33,9 @@ LAYOUTS = {
     "split body": f"""<div class=a><h2>{TITLE}</h2></div><div><div class=b><div>{FIRST}</div><div class=ad>Buy</div>
         </div><div class=c><img src=x></div><div class=b><p>{SECOND}<p>End.</div></div><div>{prose(5, 30)}""",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<td>{MENU}<tr><td colspan=3><a href=/>Imprint</a></table>",
-    "insets": f"""<article><header><h1>{TITLE}</h1><span>by somebody</span></header><p>{FIRST}<div class="ad"><div>
-        <p>Buy</p>{MENU}</div></div><p>{SECOND}<span hidden>unseen</span><!-- <p>old</p> -->
-        <aside>{MENU}</aside><p>End.""",
+    "insets": f"""<article class="post comments-open"><header><h1>{TITLE}</h1><span>by somebody</span></header>
+        <p>{FIRST}<div class="ad"><div><p>Buy</p>{MENU}</div></div><p>{SECOND}<span hidden>unseen</span>
+        <!-- <p>old</p> --><aside>{MENU}</aside><p>End.""",
     "wrapping form": f"<form><nav>{MENU}</nav><div>{ARTICLE}</div></form>",
     "flat": f"<div>{MENU}</div>{ARTICLE}<div>{MENU}</div>",
 }
