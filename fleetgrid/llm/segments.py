@@ -130,7 +130,9 @@ class SegmentedCorpus:
             "group", "crowded", "text", "first_doc"
         )
         repeats = ordered.mapInArrow(partial(_find_repeats, find), _REPEATS)
-        messages = self.shared.unionByName(repeats, allowMissingColumns=True)
+        # A long run of null arrays takes quadratic time to convert to Arrow; empty ones do not.
+        padded = repeats.withColumns({"marks": F.array(), "crowded": F.array()})
+        messages = self.shared.unionByName(padded, allowMissingColumns=True)
         return self.blocks.deliver(messages, partial(_cut_repeats, self.windows, self.buckets), _REMAINS)
 
 
