@@ -60,7 +60,8 @@ def encode(
     # Staging fixes the row numbers, which a task that is run again might otherwise deal differently.
     giants = rows.where(is_giant).withColumn("row", F.monotonically_increasing_id())
     chunks = stage(giants.mapInArrow(partial(_cut, lattice, chunk_chars), _CHUNKS)).frame
-    chunks = chunks.repartition(tasks, "row", "number")
+    # The join would add this filter to one use of the chunks only, and the two could then not share their shuffle.
+    chunks = chunks.where("row IS NOT NULL AND number IS NOT NULL").repartition(tasks, "row", "number")
     states = chunks.mapInArrow(partial(_transfer, lattice), _MATRICES).groupBy("row").applyInArrow(_scan, _STATES)
     parts = chunks.join(states.hint("merge"), ["row", "number"]).mapInArrow(partial(_trace_back, lattice), _PARTS)
     return whole.unionByName(parts.groupBy("row").applyInArrow(lambda own: _assemble(lattice, own), _ENCODED))
