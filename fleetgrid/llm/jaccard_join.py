@@ -51,7 +51,8 @@ def similarity_classes(
     digested = spread(rows).withColumn("digest", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)))
     signed = stage(_one_per_id(digested.mapInArrow(partial(_sign, banding, n), _SIGNED))).frame
     alike = [F.any_value(name).alias(name) for name in ("grams", "signature")]
-    texts = stage(signed.groupBy("digest").agg(F.min("document").alias("node"), F.count("*").alias("copies"), *alike))
+    distinct = signed.groupBy("digest").agg(F.min("document").alias("first"), F.count("*").alias("copies"), *alike)
+    texts = stage(distinct.withColumn("node", F.col("first.doc_id")))
 
     tiles = _with_texts(_tile_members(texts.frame, tile_texts), texts.frame, rows)
     dealt = tiles.repartition(shuffle_partitions(rows.sparkSession), "tile").groupBy("tile")
@@ -59,7 +60,7 @@ def similarity_classes(
     linked = _classes(stage(verified).frame)
 
     members = lookup_join(signed.select("document", "n_rows", "digest"), texts, ["digest"], key_size="copies")
-    members = members.select("document", "n_rows", "copies", "grams", F.col("node.doc_id").alias("node"))
+    members = members.select("document", "n_rows", "copies", "grams", "node")
     return lookup_join(members, linked, ["node"], "left").selectExpr(
         "document.doc_id",
         "if(grams > 0, coalesce(class_id, node), document.doc_id) AS class_id",
@@ -96,8 +97,9 @@ def _one_per_id(signed: DataFrame) -> DataFrame:
 def _tile_members(texts: DataFrame, tile_texts: int) -> DataFrame:
     """Each ``node`` of each ``tile``, with the tile's ``bands`` and whether the node ``is_left``.
 
-    A bucket is dealt into sides of bounded size. A tile is two sides, or a single left one that is compared with
-    itself. Near copies meet in most bands, and all buckets with the same members share their tiles.
+    A node is a distinct text, named by its first document. A bucket is dealt into sides of bounded size. A tile is
+    two sides, or a single left one that is compared with itself. Near copies meet in most bands, and all buckets
+    with the same members share their tiles.
     """
     entries = texts.select("node", "grams", F.posexplode("signature").alias("band", "bucket"))
     sides = F.ceil(F.greatest(F.count("*") / tile_texts, F.sum(F.least("grams", F.lit(_SIDE_GRAMS))) / _SIDE_GRAMS))
@@ -115,8 +117,9 @@ def _tile_members(texts: DataFrame, tile_texts: int) -> DataFrame:
 def _with_texts(members: DataFrame, texts: DataFrame, rows: DataFrame) -> DataFrame:
     """Add its ``text``, ``signature`` and ``copies`` to each member of a tile. No other text is copied."""
     wanted = stage(members.select("node").distinct())
-    fetched = lookup_join(rows.withColumnRenamed("document", "node"), wanted, ["node"], "semi").dropDuplicates(["node"])
-    described = fetched.join(texts.select("node", "signature", "copies").hint("merge"), "node")
+    fetched = lookup_join(rows.withColumn("node", F.col("document.doc_id")), wanted, ["node"], "semi")
+    details = texts.selectExpr("first AS document", "signature", "copies")
+    described = fetched.dropDuplicates(["document"]).join(details.hint("merge"), "document")
     return members.join(described.hint("merge"), "node")
 
 
@@ -142,7 +145,7 @@ def _verify(tile: pa.Table, threshold: float, n: int) -> pa.Table:
         firsts, seconds = np.nonzero(is_candidate[rows][:, columns] & (similarity >= threshold))
         links = np.stack([left[firsts], right[seconds]])
 
-    ids = tile["node"].combine_chunks().field("doc_id").to_numpy()
+    ids = tile["node"].to_numpy()
     totals = np.bincount(links.ravel(), tile["copies"].to_numpy()[links[::-1].ravel()], len(tile)).astype(np.int64)
     return pa.table({"a": ids, "b": ids[lowest_connected(len(tile), links)], "links": totals}).filter(totals > 0)
 
