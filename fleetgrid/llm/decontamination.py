@@ -119,12 +119,17 @@ def _sketch_below(ceiling: int, width: int) -> Column:
 
 
 def _shared_shingles(texts: DataFrame, items: DataFrame, candidates: Staged, widths: list[int]) -> DataFrame:
-    """For each candidate pair, the exact number of the item's shingles that the document holds."""
+    """For each candidate pair, the exact number of the item's shingles that the document holds.
+
+    A common phrase in a short item can make many documents candidates, so only their shingles that some item has
+    are shuffled.
+    """
     item_shingles = stage(items.select("item", "n_shingles", F.explode("shingles").alias("shingle")))
     wanted = staged_join(candidates, item_shingles, ["item"])
     suspects = _with_words(lookup_join(texts, candidates, ["document"], "semi"))
     held = suspects.select("document", F.explode(F.concat(*[_shingles(F.lit(w)) for w in widths])).alias("shingle"))
-    shared = wanted.join(held.distinct().hint("merge"), ["document", "shingle"], "semi")
+    relevant = lookup_join(held, item_shingles, ["shingle"], "semi").distinct()
+    shared = wanted.join(relevant.hint("merge"), ["document", "shingle"], "semi")
     return shared.groupBy("document", "item", "n_shingles").agg(F.count("*").alias("n_shared"))
 
 
