@@ -92,25 +92,25 @@ class Listings:
             F.expr(f"bigint(substring_index(substring_index(entry, ' ', -1), '{right}', 1)) AS ct"),
         )
 
-    def totals(self) -> DataFrame:
-        """Per grid its ``device``, ``n_blocks``, the length of its listing, and ``counted``, the sum of its counts."""
-        totals = [F.expr("sum(n_i * n_j) AS n_blocks"), F.expr("sum(counted) AS counted")]
-        return self.strips.groupBy("grid", "device").agg(*totals).drop("grid")
-
     def documents(self) -> DataFrame:
-        """Per grid its ``device`` and ``blocks``, its whole listing in one row."""
+        """Per grid its ``device``, its whole listing ``blocks``, the length ``n_blocks`` and the sum ``counted`` of it.
+
+        A listing is only put together if its column is asked for.
+        """
         whole, cut = self._whole_and_cut()
-        joined = "array_join(sort_array(collect_list(struct(first_i, first_j, entries))).entries, ', ') AS entries"
-        listed = whole.select("grid", "device", "entries").union(cut.groupBy("grid", "device").agg(F.expr(joined)))
-        return listed.selectExpr("device", "concat('[', entries, ']') AS blocks")
+        opening, closing = F.when(_opens_grid(), "[").otherwise(", "), F.when(F.col("is_last"), "]").otherwise("")
+        piece, size = F.concat(opening, "entries", closing).alias("blocks"), F.expr("n_i * n_j")
+        pieces = F.sort_array(F.collect_list(F.struct("first_i", "first_j", piece))).blocks
+        joined = cut.groupBy("grid", "device").agg(F.concat_ws("", pieces), F.sum(size), F.sum("counted"))
+        return whole.select("device", piece, size.alias("n_blocks"), "counted").union(joined.drop("grid"))
 
     def replace(self, target: Store) -> DataFrame:
-        """Replace a collection with the :meth:`documents`, and return it.
+        """Replace a collection with ``device`` and ``blocks`` of the :meth:`documents`, and return it.
 
         JSON files are written strip by strip. Any other format takes each document in one row.
         """
         if target.format != "json":
-            return target.replace(self.documents())
+            return target.replace(self.documents().select("device", "blocks"))
         code = F.to_json(F.struct("device"))
         opening = F.when(_opens_grid(), F.concat(F.left(code, F.length(code) - 1), F.lit(',"blocks":"['))).otherwise("")
         piece = F.concat(opening, "entries", F.when(F.col("is_last"), ']"}').otherwise(","))

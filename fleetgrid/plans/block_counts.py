@@ -10,9 +10,7 @@ from fleetgrid.operators.blocks import BLOCK_COLUMNS, Grids, occupied_blocks
 from fleetgrid.operators.boxes import trimmed_boxes
 from fleetgrid.operators.fixes import flat_fixes, nested_positions, points, rejects
 from fleetgrid.operators.listings import JSON_BRACKETS, STRIP_SCHEMA, Listings, require_listable
-from fleetgrid.operators.skew import lookup_join
 from fleetgrid.session import together
-from fleetgrid.sources.scratch import stage
 from fleetgrid.sources.stores import Store
 from fleetgrid.sources.tables import Tables
 
@@ -85,10 +83,13 @@ def block_count_nested(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def block_count_flat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the flat collection's points per block, and list the stored documents with their totals."""
+    """Count the flat collection's points per block, and list the stored documents with their totals.
+
+    The text comes from the stored strips, since parsing a giant document again would take many times its size.
+    """
     source, (target, quarantine, strips) = Tables(spark, data_dir).store("device_data"), _result_stores(spark)
-    stored = count_flat_collection(spark, source, target, quarantine, TOWN_STEPS.lon, TOWN_STEPS.lat, strips=strips)
-    return lookup_join(stored, stage(Listings(strips.read(spark, STRIP_SCHEMA), JSON_BRACKETS).totals()), ["device"])
+    count_flat_collection(spark, source, target, quarantine, TOWN_STEPS.lon, TOWN_STEPS.lat, strips=strips)
+    return Listings(strips.read(spark, STRIP_SCHEMA), JSON_BRACKETS).documents()
 
 
 def block_count_sparse(spark: SparkSession, data_dir: str) -> DataFrame:

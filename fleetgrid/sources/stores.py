@@ -16,6 +16,9 @@ _COLUMNAR_FILE_FORMATS = ("parquet", "orc")
 _FILE_FORMATS = (*_COLUMNAR_FILE_FORMATS, "avro", "csv", "json", "text")
 _TABLE_FORMATS = (*_COLUMNAR_FILE_FORMATS, "avro", "delta", "iceberg", "jdbc")
 
+# Unless these limits are lifted, Spark reads a valid document with a long string or number, or deep nesting, as nulls.
+_JSON_LIMITS = dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1))
+
 
 @dataclass(frozen=True)
 class Store:
@@ -80,14 +83,18 @@ class Store:
         (rows if is_new else staged.frame).write.format(self.format).options(**self.options).mode("overwrite").save()
         if staged is not None:
             staged.discard()
-        return spark.read.format(self.format).options(**self.options).schema(rows.schema).load()
+        return self._addressed(spark.read).schema(rows.schema).load()
+
+    def _addressed(self, reader):
+        defaults = _JSON_LIMITS if self.format == "json" else {}
+        return reader.format(self.format).options(**defaults).options(**self.options)
 
     def _load(self, reader, schema: str) -> DataFrame:
         declared = T.DataType.fromDDL(schema)
         has_object_ids = self.object_id is not None and "doc_id" in declared.names
         stored_schema = re.sub(r"\w+", lambda word: self.spelling.get(word[0], word[0]), schema)
         stored_schema += f", {self.object_id} string" if has_object_ids else ""
-        rows = reader.format(self.format).options(**self.options).schema(stored_schema).load()
+        rows = self._addressed(reader).schema(stored_schema).load()
         if stored_schema == schema:
             return rows
         columns = {want.name: rows[place].cast(want.dataType) for place, want in enumerate(declared)}

@@ -9,7 +9,12 @@ import pytest
 from fleetgrid import schemas
 from fleetgrid.functions.positions import ZeroRule
 from fleetgrid.operators import listings
-from fleetgrid.plans.block_counts import block_count_nested, count_flat_collection, count_nested_collection
+from fleetgrid.plans.block_counts import (
+    block_count_flat,
+    block_count_nested,
+    count_flat_collection,
+    count_nested_collection,
+)
 from fleetgrid.sources.scratch import scratch_scope
 from fleetgrid.sources.stores import Store
 from tests.support import at, files_under, flat_document, frame, rows_of, upload, write_tables, write_text_folder
@@ -90,6 +95,18 @@ def test_a_stray_fix_on_the_other_side_of_the_globe_loses_no_block(spark, tmp_pa
         assert blocks.selectExpr("count(*)", "max(i)", "max(j)", "sum(ct)").first() == (9121 * 3822, 9120, 3821, 3)
 
 
+def test_a_document_of_tens_of_megabytes_is_listed_and_read_back_as_stored(spark, stores, tmp_path):
+    fixes = [("a", 12.4, 18.2), ("a", 12.41, 18.215), ("a", 2.0, 2.0), ("b", 5.0, 5.0)]
+    tables = write_tables(tmp_path, device_data=[flat_document(n, *fix) for n, fix in enumerate(fixes)])
+    source, target = Store.parquet(f"{tables}/device_data.parquet"), Store("json", {"path": str(tmp_path / "out")})
+    with scratch_scope():
+        stored = rows_of(count_flat_collection(spark, source, target, stores[2], 0.02, 0.01))
+        listed = rows_of(block_count_flat(spark, tables))
+    assert [(device, *totals) for device, _, *totals in listed] == [("a", 521 * 1622, 3), ("b", 0, 0)]
+    assert [(device, len(json.loads(blocks))) for device, blocks in stored] == [("a", 521 * 1622), ("b", 0)]
+    assert all(row[:2] == document for row, document in zip(listed, stored))
+
+
 @pytest.mark.parametrize("format", ["json", "parquet"])
 def test_documents_of_many_strips_are_stored_whole(spark, stores, tmp_path, format):
     corners = {"wide": (301.0, 201.0), 'ta"ll\n': (3.0, 20_001.0), "small": (2.0, 2.0), "flat": (9.0, 1.0)}
@@ -122,6 +139,13 @@ def test_a_document_store_is_read_under_its_own_field_names(spark, stores, tmp_p
     assert [reason for *_, reason in set_aside(spark, stores)] == ["no_device", "zero_pair"]
 
 
+def test_outsized_extra_members_do_not_spoil_a_document(spark, tmp_path):
+    extras = ["7" * 1200, "[" * 1100 + "]" * 1100]
+    lines = [f'{{"Extra": {extra}, "DeviceCode": "a"}}' for extra in extras]
+    source = Store.documents("json", {"path": write_text_folder(tmp_path / "in", *lines)})
+    assert rows_of(source.read(spark, schemas.FLAT_DOCUMENTS).select("devicecode")) == [("a",), ("a",)]
+
+
 def test_exported_documents_keep_their_id_time_and_speed(spark, tmp_path):
     fix = {"GpsTime": "2025-03-03T00:01:00Z", "Speed": 7.5}
     documents = [{"_id": "67bbda4900000000000001d8", **fix}, {"_id": 12, **fix}]

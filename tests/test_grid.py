@@ -89,9 +89,10 @@ def test_listings_decode_to_the_blocks_they_were_made_from(spark, brackets):
     rows, steps = frame(spark, points, POINTS), Steps(0.5, 0.25)
     grids = Grids.around(rows, steps)
     listings = Listings.build(grids, grids.count(rows), brackets, Store.scratch(spark, "strips"))
-    assert dict(rows_of(listings.documents()))["flat"] == "[]"
+    assert dict(rows_of(listings.documents().select("device", "blocks")))["flat"] == "[]"
     assert rows_of(listings.blocks()) == every_point_against_every_block(points, steps)
-    assert rows_of(listings.totals()) == [("flat", 0, 0), ("one", 1, 11), ("tall", 8, 11), ("wide", 6, 11)]
+    totals = listings.documents().drop("blocks")
+    assert rows_of(totals) == [("flat", 0, 0), ("one", 1, 11), ("tall", 8, 11), ("wide", 6, 11)]
 
 
 def test_indexes_survive_the_text_where_edges_coincide(spark):
