@@ -298,9 +298,9 @@ def _uploads(spark: SparkSession, feed: Store) -> DataFrame:
 
 def _keep_running(job: StreamJob, args: Namespace) -> None:
     with temporary_settings(job.folder.spark, STATE_ON_DISK):
-        if args.every is None:
+        if args.finish:
+            job.finish()
+        elif args.every is None:
             job.catch_up()
         else:
             job.run(processingTime=args.every)
-    if args.finish:
-        job.finish()

@@ -74,8 +74,7 @@ class ZoneCrossings(OnTimeJob):
     def read(self) -> DataFrame:
         return self._events.read().drop("load")
 
-    def finish(self) -> None:
-        super().finish()
+    def _flush(self) -> None:
         batches = [load for load in self._events.loads() if load != FINAL_LOAD]
         if batches:
             self._judge(self._carry(batches[-1]).read(self.folder.spark, self._CARRY_SCHEMA), FINAL_LOAD)

@@ -83,8 +83,7 @@ class CollectionMatch(StreamJob):
     def read(self) -> DataFrame:
         return self._table.read().drop("load")
 
-    def finish(self) -> None:
-        super().finish()
+    def _flush(self) -> None:
         waiting = self._read_state("matches", joinSide="left").selectExpr("value.doc_id AS flat_doc_id", "value.device")
         unmatched = waiting.join(self.read(), "flat_doc_id", "anti")
         self._table.append(FINAL_LOAD, unmatched.selectExpr("*", "bigint(NULL) AS nested_doc_id", "int(NULL) AS pos"))

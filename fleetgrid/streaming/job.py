@@ -55,18 +55,20 @@ class StreamJob(ABC):
         """The job's result so far."""
 
     def finish(self) -> None:
-        """Write out what the job still holds back, once its feed has ended for good and it has caught up."""
-        (self.folder / "finished").create()
+        """Catch up with a feed that has ended for good, and write out what the job still holds back.
+
+        The job cannot be resumed afterwards, but a call that was interrupted can be repeated.
+        """
+        if not (self.folder / "finished").exists():
+            self.catch_up()
+            (self.folder / "finished").create()
+        self._flush()
 
     def start(self, **trigger: Any) -> list[StreamingQuery]:
         """Start the queries with the arguments of ``DataStreamWriter.trigger``."""
         if (self.folder / "finished").exists():
             raise RuntimeError(f"the job in {self.folder.path} has been finished and cannot be resumed")
-        with temporary_settings(self.folder.spark, self.settings):
-            return [
-                writer.option("checkpointLocation", f"{self.folder.path}/checkpoints/{name}").trigger(**trigger).start()
-                for name, writer in self.writers().items()
-            ]
+        return [self._start(name, writer.trigger(**trigger)) for name, writer in self.writers().items()]
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
@@ -74,13 +76,14 @@ class StreamJob(ABC):
 
     def run(self, **trigger: Any) -> None:
         """Start the queries and wait for their end. If one fails, the others are stopped and its error is raised."""
-        running = queries = self.start(**trigger)
-        try:
-            while running:
-                running = [query for query in running if not query.awaitTermination(timeout=1)]
-        finally:
-            for query in queries:
-                query.stop()
+        await_all(self.start(**trigger))
+
+    def _flush(self) -> None:
+        """Write out the rows that wait for later input, if the job has any. A second call adds nothing."""
+
+    def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
+        with temporary_settings(self.folder.spark, self.settings):
+            return writer.option("checkpointLocation", f"{self.folder.path}/checkpoints/{name}").start()
 
     def _appending_files(self, name: str, rows: DataFrame) -> DataStreamWriter:
         return rows.writeStream.format("parquet").option("path", f"{self.folder.path}/{name}")
@@ -116,6 +119,17 @@ class OnTimeJob(StreamJob):
         return self._read_files("not_on_time", self._set_aside)
 
 
+def await_all(queries: list[StreamingQuery]) -> None:
+    """Wait until all queries have ended or one has failed, and leave none running."""
+    running = queries
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def with_event_time(rows: DataFrame, instant: str, allowance: str) -> DataFrame:
     """Add ``event_time``, a shifted copy of an instant, with a watermark that lags it by ``allowance``."""
     shifted = F.timestamp_micros(F.unix_micros(instant) + _EVENT_TIME_LEAD_MICROS)

@@ -32,8 +32,9 @@ def replay(
     with temporary_settings(spark, _settings(spark)):
         for number in range(deliveries):
             job = make_job(*[queue.deliver(number) for queue in queues], job_folder)
-            job.catch_up()
-    job.finish()
+            if number < deliveries - 1:
+                job.catch_up()
+        job.finish()
     feeds.remove()
     return job.read()
 

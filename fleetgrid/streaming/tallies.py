@@ -12,12 +12,17 @@ from fleetgrid.operators.boxes import corners
 from fleetgrid.operators.fixes import flat_fixes, nested_positions, points, timed_points, track_points
 from fleetgrid.operators.nearest import latest_positions
 from fleetgrid.plans.block_counts import TOWN_STEPS
+from fleetgrid.session import temporary_settings
 from fleetgrid.sources.folders import Folder
 from fleetgrid.sources.loads import AppendTable, UpsertTable
 from fleetgrid.sources.tables import Tables
-from fleetgrid.streaming.job import FINAL_LOAD, OnTimeJob, StreamJob, appending, true_instant, upserting
+from fleetgrid.streaming.job import OnTimeJob, StreamJob, appending, await_all, true_instant, upserting
 from fleetgrid.streaming.replay import replay
 
+# The mark that ends a feed lies thousands of years beyond the year 9999.
+_END_OF_TIME_SECONDS = 10**12
+_END_MARK_SCHEMA = "gps_time timestamp, received_at timestamp"
+
 
 class LiveBlockCounts(StreamJob):
     """Counts the points of arriving uploads on ``grids``, which must stay the same across restarts."""
@@ -85,7 +90,10 @@ class ReportingSessions(OnTimeJob):
     settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
     def __init__(self, documents: DataFrame, folder: Folder, max_gap_seconds: int = 900) -> None:
-        super().__init__(timed_points(flat_fixes(documents)), folder)
+        self._end_marks = folder / "end"
+        self._end_marks.create()
+        marks = folder.spark.readStream.schema(_END_MARK_SCHEMA).parquet(self._end_marks.path)
+        super().__init__(timed_points(flat_fixes(documents)).unionByName(marks, allowMissingColumns=True), folder)
         bursts = self.on_time.groupBy("device", F.session_window("event_time", f"{max_gap_seconds} seconds"))
         self._sessions = bursts.agg(
             F.min("gps_time").alias("started_at"),
@@ -101,13 +109,13 @@ class ReportingSessions(OnTimeJob):
     def read(self) -> DataFrame:
         return self._table.read().drop("load")
 
-    def finish(self) -> None:
-        super().finish()
-        state = self._read_state("sessions").select("key.device", F.inline(F.array("value")))
-        # A state row ends with the aggregates, unnamed but in the order in which they were given.
-        totals = self._sessions.columns[1:]
-        keys = [f"key{place}" for place in range(1, len(state.columns) - len(totals))]
-        self._table.append(FINAL_LOAD, state.toDF("device", *keys, *totals).drop(*keys))
+    def _flush(self) -> None:
+        """Feed in one point at the end of time. The watermark then closes every session but that point's own."""
+        spark, end = self.folder.spark, F.timestamp_seconds(F.lit(_END_OF_TIME_SECONDS))
+        mark = spark.range(1, numPartitions=1).select(end.alias("gps_time"), end.alias("received_at"))
+        mark.write.parquet(self._end_marks.path, mode="append")
+        with temporary_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}):
+            await_all([self._start("sessions", self.writers()["sessions"].trigger(availableNow=True))])
 
 
 def stream_block_counts(spark: SparkSession, data_dir: str) -> DataFrame:

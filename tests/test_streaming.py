@@ -64,8 +64,7 @@ def test_a_crash_after_storing_a_batch_loses_and_doubles_nothing(spark, odd_dir,
             make_job(*feeds, work / "job").catch_up()
         forget_last_commits(tmp_path / "job")
         job = make_job(*feeds, work / "job")
-        job.catch_up()
-    job.finish()
+        job.finish()
     assert_same_rows(job.read(), sql_database(odd_dir).sql(statement).to_arrow_table())
     with pytest.raises(RuntimeError, match="finished"):
         job.catch_up()
@@ -92,6 +91,24 @@ def test_a_delayed_point_joins_two_sessions_and_untimely_ones_are_set_aside(spar
     assert rows_of(job.read().select("started_at", "points")) == [(at(0), 3), (at(20_000), 1)]
 
 
+def test_an_interrupted_finish_can_be_repeated_and_writes_open_sessions_once(spark, work, tmp_path, monkeypatch):
+    def stop():
+        raise InterruptedError
+
+    documents = [flat_document(1, "a", 5.0, 5.0, 0), flat_document(2, "a", 6.0, 7.0, 60)]
+    feed = deliver(frame(spark, documents, FLAT_DOCUMENTS), tmp_path / "feed", FLAT_DOCUMENTS)
+    interrupted = tallies.ReportingSessions(feed, work / "job")
+    monkeypatch.setattr(interrupted, "_flush", stop)
+    with pytest.raises(InterruptedError):
+        interrupted.finish()
+    assert rows_of(interrupted.read()) == []
+    for _ in range(2):
+        job = tallies.ReportingSessions(feed, work / "job")
+        job.finish()
+        assert rows_of(job.read()) == [("a", at(0), at(60), 2, 5.0, 5.0, 6.0, 7.0)]
+    assert rows_of(job.read_set_aside()) == []
+
+
 def test_points_dated_1970_or_earlier_are_not_lost(spark, tmp_path):
     seconds = [-at(0).timestamp() - 10**9, -at(0).timestamp(), 0, 5000]
     tables = write_tables(tmp_path, device_data=[flat_document(n, "a", 5.0, 5.0, s) for n, s in enumerate(seconds)])
