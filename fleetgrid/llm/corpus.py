@@ -30,6 +30,11 @@ def declared(rows: DataFrame, schema: str = TEXTS) -> DataFrame:
     )
 
 
+def decodable(rows: DataFrame, column: str = "text") -> DataFrame:
+    """Turn the bytes of a string column that are not UTF-8 into U+FFFD. Spark lets them through; Python does not."""
+    return rows.withColumn(column, F.make_valid_utf8(column))
+
+
 def row_key() -> Column:
     """A join key for rows of documents that is never null and tells apart different texts under one ``doc_id``."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgrid.llm.arrays import slices
-from fleetgrid.llm.corpus import TABLE_SCHEMAS, bounded_sample, declared, spread
+from fleetgrid.llm.corpus import TABLE_SCHEMAS, bounded_sample, declared, decodable, spread
 from fleetgrid.llm.html_tokens import HEADING_TAGS, INLINE_TAGS, Page, Token
 
 # Before any page is seen: the share of words that are content, and of tags that are not, by zone and by kind.
@@ -31,6 +31,9 @@ _PRIOR_TOKENS = 20
 
 _UNSHOWN_ZONES = ("furniture", "inset")
 
+_TALLIES = "zone string, kind string, inside bigint, outside bigint"
+_LABELLED = "html string, content_start bigint, content_end bigint"
+
 
 @dataclass(frozen=True)
 class TokenWeights:
@@ -50,8 +53,8 @@ class TokenWeights:
         The cost of a tag becomes the number of words per tag at which content and the rest are equally likely,
         if both are Poisson. There are some hundred zones and kinds, whatever the pages. Rows with a null are skipped.
         """
-        pages = declared(labelled, "html string, content_start bigint, content_end bigint").dropna()
-        tallies = pages.mapInArrow(_tally, "zone string, kind string, inside bigint, outside bigint")
+        pages = declared(labelled, _LABELLED).dropna()
+        tallies = decodable(pages, "html").mapInArrow(_tally, _TALLIES)
         totals = tallies.groupBy("zone", "kind").sum("inside", "outside").collect()
         seen = {(zone, kind): (inside, outside) for zone, kind, inside, outside in totals}
 
@@ -75,7 +78,7 @@ class TokenWeights:
 def label_by_markup(pages: DataFrame, max_pages: int = 2000) -> DataFrame:
     """Labelled pages for :meth:`TokenWeights.fit`: those of a sample of ``max_pages`` that declare their article."""
     sample = bounded_sample(declared(pages, "page_id bigint, html string"), "page_id", max_pages)
-    return sample.mapInArrow(_label, "html string, content_start bigint, content_end bigint").dropna()
+    return decodable(sample, "html").mapInArrow(_label, _LABELLED).dropna()
 
 
 def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
@@ -84,8 +87,9 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
     A page that is null, empty or without content gives an empty text. A long page is read whole, in linear time.
     Of regions with equal scores the first wins. Rows are handled on their own, so null ids, null addresses and
     repeated rows pass through. Other columns are ignored, and an empty table gives no rows.
+    Bytes that are not UTF-8 are read as U+FFFD.
     """
-    rows = spread(declared(pages, TABLE_SCHEMAS["pages"]))
+    rows = decodable(spread(declared(pages, TABLE_SCHEMAS["pages"])), "html")
     texts = rows.mapInArrow(partial(_extract, weights), "page_id bigint, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetgrid.llm.arrays import Texts, slices
 from fleetgrid.llm.automata import Automaton
-from fleetgrid.llm.corpus import declared, spread
+from fleetgrid.llm.corpus import declared, decodable, spread
 from fleetgrid.operators.skew import with_group_totals
 from fleetgrid.sources.scratch import stage
 
@@ -99,7 +99,7 @@ def infer_formats(credentials: DataFrame, documents: DataFrame, max_examples: in
 
 def credentials_in(documents: DataFrame) -> DataFrame:
     """The ``value`` of every credential that a rule is sure of; its ``label`` is its name in the text, or its kind."""
-    return declared(documents, "text string").mapInArrow(_list_credentials, "label string, value string")
+    return decodable(declared(documents, "text string")).mapInArrow(_list_credentials, "label string, value string")
 
 
 def scan_secrets(documents: DataFrame, formats: CredentialFormats, min_log_odds: float = 10.0) -> DataFrame:
@@ -112,8 +112,9 @@ def scan_secrets(documents: DataFrame, formats: CredentialFormats, min_log_odds:
     Null and empty texts have no findings, and long texts are scanned whole. Of equally likely formats the first
     label is given. Rows are scanned on their own, so null ids and repeated rows pass through. Other columns are
     ignored, and an empty table gives no rows. Without any format only the rules apply.
+    Bytes that are not UTF-8 are read as U+FFFD, and offsets count in the text as it was read.
     """
-    return spread(declared(documents)).mapInArrow(partial(_scan, formats, min_log_odds), _FINDINGS)
+    return decodable(spread(declared(documents))).mapInArrow(partial(_scan, formats, min_log_odds), _FINDINGS)
 
 
 def _list_credentials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

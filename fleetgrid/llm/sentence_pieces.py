@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from fleetgrid.llm.arrays import lists, slices
-from fleetgrid.llm.corpus import declared, spread
+from fleetgrid.llm.corpus import declared, decodable, spread
 from fleetgrid.llm.piece_lattice import Chunk, PieceLattice, best_states
 from fleetgrid.session import shuffle_partitions
 from fleetgrid.sources.scratch import stage
@@ -50,15 +50,16 @@ def encode(
 
     Null and empty texts have no tokens. Rows are encoded on their own, so null ids and repeated rows pass
     through. Ties between merges go to the leftmost. Other columns are ignored, and an empty table gives no rows.
+    Bytes that are not UTF-8 are read as U+FFFD, and the round trip is judged on the text as it was read.
     """
     if chunk_chars < 2 * lattice.longest:
         raise ValueError(f"a chunk must have at least {2 * lattice.longest} characters")
     rows, tasks = declared(documents), shuffle_partitions(documents.sparkSession)
     is_giant = F.zeroifnull(F.octet_length("text")) > giant_bytes
-    whole = spread(rows.where(~is_giant)).mapInArrow(partial(_encode_whole, lattice), _ENCODED)
+    whole = decodable(spread(rows.where(~is_giant))).mapInArrow(partial(_encode_whole, lattice), _ENCODED)
 
     # Staging fixes the row numbers, which a task that is run again might otherwise deal differently.
-    giants = rows.where(is_giant).withColumn("row", F.monotonically_increasing_id())
+    giants = decodable(rows.where(is_giant)).withColumn("row", F.monotonically_increasing_id())
     chunks = stage(giants.mapInArrow(partial(_cut, lattice, chunk_chars), _CHUNKS)).frame
     # The join would add this filter to one use of the chunks only, and the two could then not share their shuffle.
     chunks = chunks.where("row IS NOT NULL AND number IS NOT NULL").repartition(tasks, "row", "number")

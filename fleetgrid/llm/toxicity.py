@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgrid.llm.arrays import Texts, ragged, slices
-from fleetgrid.llm.corpus import TABLE_SCHEMAS, bounded_sample, declared, spread
+from fleetgrid.llm.corpus import TABLE_SCHEMAS, bounded_sample, declared, decodable, spread
 from fleetgrid.llm.ordinal import OrdinalModel, SparseRows
 from fleetgrid.sources.scratch import stage
 
@@ -48,7 +48,7 @@ class Examples:
         several grades for one id the highest holds.
         """
         chosen = bounded_sample(declared(labels, "doc_id bigint, grade int").dropna(), "doc_id", max_documents)
-        labelled = declared(documents).join(F.broadcast(chosen), "doc_id")
+        labelled = decodable(declared(documents).join(F.broadcast(chosen), "doc_id"))
         sample = stage(labelled.groupBy("doc_id", "grade").agg(F.max("text").alias("text")))
         try:
             ids, grades = (column.to_numpy() for column in sample.frame.drop("text").toArrow().sort_by("doc_id"))
@@ -94,7 +94,7 @@ class ToxicityModel:
             chances = np.concatenate([regression.probabilities(_damped(some)) for some in counts])
             return pa.StructArray.from_arrays([chances @ grades, grades[chances.argmax(axis=1)]], ["severity", "grade"])
 
-        return F.arrow_udf(score_batch, _SCORE)(text)
+        return F.arrow_udf(score_batch, _SCORE)(F.make_valid_utf8(text))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
@@ -103,6 +103,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, limit: float = 0.
     Null and empty texts are scored as texts without words, and long texts as a whole. Each row is scored on its
     own, so null ids and repeated rows pass through. Of equally probable grades the lower is given. Other columns
     are ignored, and an empty table gives no rows. A model fitted without toxic examples gives severity 0.
+    Bytes that are not UTF-8 are read as U+FFFD.
     """
     scored = spread(declared(documents)).select("doc_id", model.score("text").alias("score"))
     return scored.select("doc_id", "score.*", (F.col("score.severity") >= limit).alias("toxic"))
