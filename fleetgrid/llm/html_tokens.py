@@ -56,6 +56,9 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _UNSHOWN_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.I) for tag in _UNSHOWN_TAGS}
 
+# Python refuses numbers of thousands of digits. Eight significant ones already lie beyond all code points.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 class Token(NamedTuple):
     """A tag or a run of ``words`` at an ``offset`` of the HTML. A tag that ends a block has the ``text`` None."""
@@ -130,13 +133,14 @@ class Page:
                 self._end_tag(tag.lower(), markup.start())
             elif (tag := tag.lower()) not in _UNSHOWN_ENDS:
                 self._start_tag(tag, attributes, markup.start(), at)
-            elif not attributes.endswith("/"):
+            elif not _closes_itself(attributes):
                 at = _UNSHOWN_ENDS[tag].search(html, at).end()
         self._add_text(html[at:], at)
 
     def _add_text(self, source: str, offset: int) -> None:
         if source:
-            words = len((text := unescape(source)).split())
+            text = unescape(_LONG_REFERENCE.sub(r"&#\1", source)) if "&" in source else source
+            words = len(text.split())
             self._open.words += words
             self._pieces.append((self._open, "", offset, words, text))
 
@@ -154,7 +158,7 @@ class Page:
         element = _Element(tag, self._open, inside, self._root.end, *_role_and_style(tag, attributes))
         self._elements.append(element)
         self._add_tag(element, offset)
-        if tag not in _VOID_TAGS and not attributes.endswith(("'/", '"/', " /")) and attributes != "/":
+        if tag not in _VOID_TAGS and not _closes_itself(attributes):
             self._open = element
             self._open_tags[tag] += 1
 
@@ -232,6 +236,11 @@ class Page:
         return (starts[best], ends[best]) if best else (0, self._root.end)
 
 
+def _closes_itself(attributes: str) -> bool:
+    """A slash at the end of an unquoted value belongs to that value."""
+    return attributes == "/" or attributes.endswith(("'/", '"/', " /", "\t/", "\n/"))
+
+
 def _role_and_style(tag: str, source: str) -> tuple[str, str]:
     """What an element declares itself to be (furniture, header, article or nothing), and its class."""
     if tag in _FURNITURE_TAGS or tag in _CONTROL_TAGS:

@@ -69,6 +69,16 @@ def test_references_white_space_inline_markup_and_blocks(weights):
     assert main_text(page, weights) == "A &amp; B!\n\nunbroken 1 < 2 é😀 link\n\none\n\ntwo\n\ncell\n\nother"
 
 
+def test_references_of_thousands_of_digits(weights):
+    page = f"<article><p>{FIRST} &#{'0' * 5000}65; &#{'9' * 5000}; &#{'0' * 5000};</article>"
+    assert main_text(page, weights) == f"{FIRST} A \ufffd \ufffd"
+
+
+def test_a_slash_that_ends_an_unquoted_address_does_not_end_a_script(weights):
+    page = f"<article><p>{FIRST}</p><script src=/code/>var a = 1</script><script src='a'/><p>{SECOND}</article>"
+    assert main_text(page, weights) == f"{FIRST}\n\n{SECOND}"
+
+
 def test_words_score_positive_and_tags_negative(weights):
     for zone, kind in [*weights.seen, ("page", "linked words"), ("inset", "<div>")]:
         assert weights.of(zone, kind) < 0 if kind.startswith("<") else weights.of(zone, kind) > 0
