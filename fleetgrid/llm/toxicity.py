@@ -16,7 +16,8 @@ from fleetgrid.llm.corpus import TABLE_SCHEMAS, bounded_sample, declared, decoda
 from fleetgrid.llm.ordinal import OrdinalModel, SparseRows
 from fleetgrid.sources.scratch import stage
 
-# Words are runs of ASCII letters and digits and of other characters; stems are their first bytes.
+# Words are runs of letters, digits and combining marks of any script; stems are their first bytes.
+_WIDE_SEPARATORS = r"[^\x00-\x7F\pL\pN\pM]+"
 _WORD_BYTES = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 _STEM_BYTES = (4, 5)
 
@@ -129,7 +130,7 @@ def _telling_terms(sample: DataFrame, grades: np.ndarray, max_terms: int) -> np.
 
 def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row and hash of every word and stem, in lower case, and the number of words of each row."""
-    texts = Texts.of(pc.utf8_lower(column))
+    texts = Texts.of(pc.replace_substring_regex(pc.utf8_lower(column), _WIDE_SEPARATORS, " "))
     words = texts.words(_WORD_BYTES)
     owners = ragged(words.counts)[0]
     rows, hashes = [owners], [texts.hashes(words.starts, words.ends)]

@@ -59,6 +59,12 @@ def test_odd_rows_are_clean_and_a_long_text_is_read_to_its_end(spark, model):
     assert bag(without_toxic(rows, model).select("doc_id", "text").collect()) == bag(clean)
 
 
+def test_typographic_punctuation_and_spaces_hide_no_insult(spark, model):
+    texts = ['né "xyxxle" - xuxxor!', "né “xyxxle”—xuxxor…", "né\xa0«xyxxle»😀xuxxor"]
+    scores = score_toxicity(corpus(spark, list(enumerate(texts))), model).collect()
+    assert [(row.severity, row.toxic) for row in scores] == [(pytest.approx(scores[0].severity), True)] * 3
+
+
 def test_empty_table(spark, model):
     assert score_toxicity(corpus(spark, []), model).collect() == []
 
