@@ -1,15 +1,16 @@
 """Live jobs that clean the feeds: flattening uploads, removing resent fixes and matching both collections."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from fleetgrid.functions.clock import HOUR, MICROS_PER_SECOND
 from fleetgrid.functions.positions import fault
 from fleetgrid.operators.fixes import SAME_FIX, flat_fixes, nested_fixes, points, rejects, timed_points
 from fleetgrid.sources.folders import Folder
-from fleetgrid.sources.loads import AppendTable
+from fleetgrid.sources.loads import AppendTable, CompactedTable
 from fleetgrid.sources.tables import Tables
-from fleetgrid.streaming.job import FINAL_LOAD, OnTimeJob, StreamJob, appending, with_event_time
+from fleetgrid.streaming.job import FINAL_LOAD, OnTimeJob, StreamJob
 from fleetgrid.streaming.replay import replay
 
 
@@ -55,38 +56,65 @@ class CollectionMatch(StreamJob):
     """Pairs each flat point with its copies in uploads that arrive within ``max_hours`` of it.
 
     A flat point without a copy is appended with null partners once that time has passed in both feeds.
+    Points wait in a Parquet table, and each batch is one join with its recent rows. That costs far less
+    than a join of two streams, which stores, looks up and evicts every point on its own.
     """
 
+    # Sorting is fastest if the first key tells most rows apart, and device codes begin alike.
+    _KEYS = ("gps_micros", "lon", "lat", "device")
+
     def __init__(self, documents: DataFrame, uploads: DataFrame, folder: Folder, max_hours: int = 24) -> None:
         super().__init__(folder)
-        flat, nested = (
-            with_event_time(timed_points(fixes).where(F.isnotnull("received_at")), "received_at", "1 second")
-            .select("doc_id", "pos", *SAME_FIX, "event_time")
-            .alias(name)
-            for name, fixes in (("flat", flat_fixes(documents)), ("nested", nested_fixes(uploads)))
-        )
-        span = f"INTERVAL {max_hours} HOURS"
-        is_copy = [
-            *[F.col(f"flat.{name}") == F.col(f"nested.{name}") for name in SAME_FIX],
-            F.expr(f"nested.event_time >= flat.event_time - {span}"),
-            F.expr(f"nested.event_time <= flat.event_time + {span}"),
-        ]
-        self._matches = flat.join(nested, is_copy, "left").selectExpr(
-            "flat.doc_id AS flat_doc_id", "flat.device", "nested.doc_id AS nested_doc_id", "nested.pos"
-        )
+        self._span = int(max_hours * HOUR * MICROS_PER_SECOND)
+        timed = timed_points(flat_fixes(documents).unionByName(nested_fixes(uploads))).where(F.isnotnull("received_at"))
+        timed = timed.withColumns({"gps_micros": F.unix_micros("gps_time"), "arrived": F.unix_micros("received_at")})
+        self._points = timed.selectExpr("source = 'flat' AS is_flat", "doc_id", "pos", *self._KEYS, "arrived")
+        self._arrivals = CompactedTable(folder / "arrivals", ", ".join(map(" ".join, self._points.dtypes)))
         schema = "flat_doc_id bigint, device string, nested_doc_id bigint, pos int"
         self._table = AppendTable(folder / "matches", schema)
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        return {"matches": appending(self._matches, self._table)}
+        return {"matches": self._points.writeStream.foreachBatch(self._take)}
 
     def read(self) -> DataFrame:
         return self._table.read().drop("load")
 
+    def _take(self, batch: DataFrame, load: int) -> None:
+        self._arrivals.append(load, batch)
+        before, now = self._progress(load)
+        self._match(load, before, is_due=F.col("flat.arrived") < now - self._span)
+        self._arrivals.compact(lambda: self._arrivals.versions().where(self._is_waiting(now)))
+
     def _flush(self) -> None:
-        waiting = self._read_state("matches", joinSide="left").selectExpr("value.doc_id AS flat_doc_id", "value.device")
-        unmatched = waiting.join(self.read(), "flat_doc_id", "anti")
-        self._table.append(FINAL_LOAD, unmatched.selectExpr("*", "bigint(NULL) AS nested_doc_id", "int(NULL) AS pos"))
+        before, _ = self._progress(FINAL_LOAD)
+        self._match(FINAL_LOAD, before, is_due=F.lit(True))
+
+    def _match(self, load: int, before: Column, is_due: Column) -> None:
+        """Append the pairs that a load completes, and the flat points that are due without any copy."""
+        recent = self._arrivals.versions().withColumn("is_new", F.col("load") == load)
+        recent = recent.where(F.col("is_new") | self._is_waiting(before))
+        flat, nested = recent.where("is_flat").alias("flat"), recent.where("NOT is_flat").alias("nested")
+        is_copy = [
+            *[F.col(f"flat.{name}") == F.col(f"nested.{name}") for name in self._KEYS],
+            F.expr("abs(nested.arrived - flat.arrived)") <= self._span,
+        ]
+        is_news = F.when(F.isnull("nested.arrived"), is_due).otherwise(F.expr("flat.is_new OR nested.is_new"))
+        news = flat.join(nested.hint("merge"), is_copy, "left").where(is_news)
+        columns = "flat.doc_id AS flat_doc_id", "flat.device", "nested.doc_id AS nested_doc_id", "nested.pos"
+        self._table.append(load, news.selectExpr(*columns))
+
+    def _progress(self, load: int) -> list[Column]:
+        """The arrival time that both feeds have passed by a second, if any, before a load and with it."""
+        newest = [F.max(F.when(F.col("load") < load, F.col("arrived"))).alias("before"), F.max("arrived").alias("now")]
+        feeds = self._arrivals.versions().groupBy("is_flat").agg(*newest)
+        passed = [f"if(count({name}) = 2, min({name}) - {MICROS_PER_SECOND}, NULL)" for name in ("before", "now")]
+        return [F.lit(micros).cast("long") for micros in feeds.selectExpr(*passed).first()]
+
+    def _is_waiting(self, passed: Column) -> Column:
+        """Flat points wait while a copy may still come, and nested ones while a flat point that they match may wait."""
+        arrived = F.col("arrived")
+        is_recent = (arrived >= passed - self._span) | (~F.col("is_flat") & (arrived >= passed - 2 * self._span))
+        return F.isnull(passed) | is_recent
 
 
 def stream_point_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

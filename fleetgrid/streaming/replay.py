@@ -11,6 +11,8 @@ from fleetgrid.sources.folders import Folder
 from fleetgrid.sources.scratch import ScratchFolder
 from fleetgrid.streaming.job import STATE_ON_DISK, StreamJob
 
+_OPEN_FILES = 4
+
 
 def replay(
     make_job: Callable[..., StreamJob], collections: Sequence[DataFrame], order: str, deliveries: int = 3
@@ -27,7 +29,9 @@ def replay(
     quantiles = F.percentile_approx(order, [number / deliveries for number in range(1, deliveries + 1)], 100)
     cuts = positions.select(quantiles).first()[0]
     delivery = sum((F.when(position > cut, 1).otherwise(0) for cut in cuts or []), F.lit(0))
-    queues = [_Queue(rows, delivery, feeds / str(number)) for number, rows in enumerate(collections)]
+    # With a file open for each delivery, the documents need not be sorted.
+    with temporary_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES)}):
+        queues = [_Queue(rows, delivery, feeds / str(number)) for number, rows in enumerate(collections)]
 
     with temporary_settings(spark, _settings(spark)):
         for number in range(deliveries):

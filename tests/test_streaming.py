@@ -1,5 +1,6 @@
 """Live jobs give the same result however their feed is cut and wherever they are stopped."""
 
+from dataclasses import replace
 from functools import partial
 
 import pytest
@@ -12,7 +13,7 @@ from fleetgrid.session import temporary_settings
 from fleetgrid.sources.stores import Store
 from fleetgrid.sources.tables import TABLE_SCHEMAS, Tables
 from fleetgrid.streaming import alerts, intake, results_sql, tallies
-from fleetgrid.streaming.job import STATE_ON_DISK
+from fleetgrid.streaming.job import STATE_ON_DISK, await_all
 from tests.support import assert_same_rows, at, flat_document, frame, rows_of, sql_database, upload, write_tables
 
 FLAT, NESTED = "device_data", "location_data"
@@ -70,6 +71,35 @@ def test_a_crash_after_storing_a_batch_loses_and_doubles_nothing(spark, odd_dir,
         job.catch_up()
 
 
+def test_points_are_matched_promptly_without_a_state_entry_for_each(spark, work, tmp_path):
+    day = 24 * 3600
+    # Per batch the id, longitude and arrival of flat documents and of uploads, and the rows that it adds.
+    batches = [
+        ([(1, 5.0, 0), (2, 6.0, 0)], [], []),
+        ([(3, 7.0, day)], [(1, 7.0, 0), (2, 5.0, day), (3, 6.0, day + 1)], [(1, "a", 2, 0), (3, "a", 1, 0)]),
+        ([(4, 8.0, 2 * day)], [(4, 9.0, 2 * day)], [(2, "a", None, None)]),
+        ([(5, 9.0, 3 * day), (6, 4.0, 5 * day)], [(5, 3.0, 5 * day)], [(4, "a", None, None), (5, "a", 4, 0)]),
+    ]
+    expected = []
+    for flat, nested, added in batches:
+        documents = [flat_document(doc_id, "a", lon, 5.0, delay=arrival) for doc_id, lon, arrival in flat]
+        uploads = [upload(doc_id, "a", [(lon, 5.0)]) | {"received_at": at(arrival)} for doc_id, lon, arrival in nested]
+        job = intake.CollectionMatch(
+            deliver(frame(spark, documents, FLAT_DOCUMENTS), tmp_path / FLAT, FLAT_DOCUMENTS),
+            deliver(frame(spark, uploads, NESTED_DOCUMENTS), tmp_path / NESTED, NESTED_DOCUMENTS),
+            work / "job",
+        )
+        job._arrivals = replace(job._arrivals, snapshot_every=1)
+        await_all(queries := job.start(availableNow=True))
+        assert not queries[0].lastProgress.stateOperators
+        expected += added
+        assert rows_of(job.read()) == sorted(expected)
+    assert rows_of(job._arrivals.versions().select("is_flat", "doc_id")) == [(False, 5), (True, 6)]
+    for _ in range(2):
+        job.finish()
+        assert rows_of(job.read()) == sorted([*expected, (6, "a", None, None)])
+
+
 def test_each_on_time_fix_is_kept_once_under_the_id_of_a_copy(spark, data_dir):
     copies = rows_of(sql_database(data_dir).sql(results_sql.ON_TIME_COPIES).to_arrow_table())
     kept = rows_of(intake.stream_dedupe_fixes(spark, data_dir))
