@@ -2,8 +2,8 @@
 
 import math
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -57,6 +57,20 @@ def files_under(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
+def shuffled_by(spark: SparkSession, job: Callable[[], DataFrame]) -> tuple[list[tuple], int]:
+    """The rows of a job, and the bytes of the shuffle files that it wrote."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files() -> set[Path]:
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    before, rows, written = shuffle_files(), rows_of(job()), 0
+    for path in shuffle_files() - before:
+        with suppress(FileNotFoundError):
+            written += path.stat().st_size
+    return rows, written
+
+
 def lines_under(folder: Path | str) -> list[str]:
     """The sorted lines of a text folder."""
     return sorted(line for part in Path(folder).glob("part-*") for line in part.read_text().splitlines())
