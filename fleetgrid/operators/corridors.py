@@ -1,23 +1,34 @@
 """The sequences of map cells, of any length, that many devices drive in the same order.
 
-Every part of a frequent route is frequent. So each place of a path only has to remember the longest frequent route
-that starts there, and joining it with the one that starts at its end doubles the length that is known. The number
-of passes is thus logarithmic, and no path is ever gathered in one row.
+Each place of a path is sent once, with the next few cells, to the task for the first of these cells, which counts
+all routes that begin so (Berberich and Bedathur, "Computing n-gram statistics in MapReduce"). Every part of a
+frequent route is frequent, so only places whose cells were frequent to the last take part in another pass, which
+looks four times as far. The number of passes is thus logarithmic, and a long path is never gathered in one row.
 """
 
+import math
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgrid.functions.geo import cell_id
 from fleetgrid.functions.positions import is_moving
 from fleetgrid.operators.sequences import total_before
-from fleetgrid.operators.skew import lookup_join
+from fleetgrid.operators.skew import lookup_join, share_rows
 from fleetgrid.operators.tracks import TRIP_GAP_SECONDS, gap_seconds, tracks
+from fleetgrid.session import shuffle_partitions
 from fleetgrid.sources.scratch import stage
 
-_START = ["device", "trip", "place"]
+_TRIP = ["device", "trip"]
+_START = [*_TRIP, "place"]
+_STRETCH = [*_TRIP, "stretch"]
+_FIRST_REACH = 16
+_REACH_FACTOR = 4
+_SHARES_PER_BUCKET = 8
+_SAMPLED_PER_BUCKET = 128
 
 
 def trip_paths(timed: DataFrame) -> DataFrame:
@@ -29,28 +40,108 @@ def trip_paths(timed: DataFrame) -> DataFrame:
     return counted.where(advances).withColumn("trip", F.col("trip") + starts.cast("int")).select(*_START, "cell")
 
 
-def closed_routes(paths: DataFrame, min_devices: int) -> DataFrame:
+def closed_routes(paths: DataFrame, min_devices: int, min_cells: int = 1) -> DataFrame:
     """Each frequent ``route`` with its ``devices`` and ``trips``, unless a longer one around it has as many devices."""
-    starts, known, levels = stage(paths.select(*_START, F.array("cell").alias("ahead"))), 0, []
+    shortest, reach, levels = min_cells, max(min_cells, _FIRST_REACH), []
+    pending = _stretches(paths.select(*_START, F.array("cell").alias("cells")), reach)
+    pending = pending.withColumn("offsets", F.expr("sequence(0, own - 1)"))
     while True:
-        longer = starts.frame.where(F.size("ahead") > known).selectExpr(
-            *_START, f"explode(transform(sequence({known + 1}, size(ahead)), n -> slice(ahead, 1, n))) AS route"
+        stretches = stage(pending, starts=F.zeroifnull(F.sum(F.array_size("offsets"))))
+        starts = stretches.frame.selectExpr("*", "explode(offsets) AS skipped").selectExpr(
+            *_TRIP, "place + skipped AS place", f"slice(cells, skipped + 1, {reach}) AS ahead"
         )
-        known = max(1, 2 * known)
-        per_device = longer.groupBy("route", "device").agg(F.count_distinct("trip").alias("trips"))
-        counts = per_device.groupBy("route").agg(F.count("*").alias("devices"), F.sum("trips").alias("trips"))
-        frequent = stage(counts.where(F.col("devices") >= min_devices), open=F.count_if(F.size("route") == known))
-        levels.append(frequent.frame)
+        counted = _frequent_beginnings(starts, stretches.measures["starts"], shortest, min_devices)
+        frequent = stage(counted, open=F.count_if(F.size("route") == reach))
+        levels.append(frequent.frame.withColumn("known", F.lit(shortest - 1)))
         if not frequent.measures["open"]:
             break
-        settled = starts.frame.select(*_START, F.slice("ahead", 1, known // 2).alias("route")).where("size(route) > 0")
-        confirmed = lookup_join(longer, frequent, ["route"], "semi").unionByName(settled)
-        longest = confirmed.groupBy(*_START).agg(F.max("route").alias("route"))
-        sequels = longest.withColumn("place", F.col("place") - known).withColumnRenamed("route", "sequel")
-        ahead = f"if(size(route) = {known}, route || coalesce(sequel, array()), route) AS ahead"
-        spent, starts = starts, stage(longest.join(sequels.hint("merge"), _START, "left").selectExpr(*_START, ahead))
-        spent.discard()
-    starts.discard()
+        # A collision of hashes only lets a start take part in vain.
+        heads = stage(frequent.frame.where(F.size("route") == reach).select(F.xxhash64("route").alias("head")))
+        whole = starts.where(F.size("ahead") == reach).select(*_START, F.xxhash64("ahead").alias("head"))
+        shortest, reach = reach + 1, reach * _REACH_FACTOR
+        going_on = lookup_join(whole, heads, ["head"], "semi").withColumn("stretch", F.expr(f"place DIV {reach}"))
+        wanted = stage(going_on.groupBy(*_STRETCH).agg(F.collect_list("place").alias("places"))).frame
+        pieces = stretches.frame.selectExpr(*_START, "slice(cells, 1, own) AS cells")
+        pieces = stage(lookup_join(pieces, stage(wanted.select(*_TRIP).distinct()), _TRIP, "semi")).frame
+        pending = _stretches(pieces, reach).join(wanted.hint("merge"), _STRETCH, "left")
+        pending = pending.withColumn("offsets", F.expr("transform(places, start -> int(start - place))")).drop("places")
+        stretches.discard()
+    stretches.discard()
     routes = reduce(DataFrame.unionByName, levels)
-    parts = "explode(array(slice(route, 1, size(route) - 1), slice(route, 2, size(route)))) AS route"
-    return routes.join(routes.selectExpr(parts, "devices").distinct().hint("merge"), ["route", "devices"], "anti")
+    parts = "slice(route, 1, known), slice(route, 1, size(route) - 1), slice(route, 2, size(route))"
+    hidden = routes.selectExpr(f"explode(array({parts})) AS route", "devices").where(F.size("route") >= min_cells)
+    return routes.drop("known").join(hidden.distinct().hint("merge"), ["route", "devices"], "anti")
+
+
+def _stretches(pieces: DataFrame, reach: int) -> DataFrame:
+    """Join pieces of paths into stretches of up to ``reach`` ``own`` cells, followed by the ``cells`` of the next."""
+    copies = pieces.selectExpr("*", "explode(array(0, 1)) AS back")
+    stretches = copies.groupBy(*_TRIP, F.expr(f"place DIV {reach} - back AS stretch")).agg(
+        F.min("place").alias("place"),
+        F.expr("int(sum(if(back = 0, size(cells), 0))) AS own"),
+        F.expr("flatten(sort_array(collect_list(struct(place, cells))).cells) AS cells"),
+    )
+    return stretches.where("own > 0")
+
+
+def _frequent_beginnings(starts: DataFrame, rows: int, shortest: int, min_devices: int) -> DataFrame:
+    """The frequent routes of ``shortest`` or more cells with which the cells ``ahead`` of the ``rows`` starts begin.
+
+    A route may be left out if a longer one that begins with it has as many devices. Starts with the same head
+    are counted in one bucket. If they are too many for that, each of their routes is a row of an aggregation.
+    """
+    spark = starts.sparkSession
+    starts = starts.where(F.size("ahead") >= shortest)
+    starts = starts.select(*_TRIP, "ahead", F.xxhash64(F.slice("ahead", 1, shortest)).alias("head"))
+    bucket_rows = _SHARES_PER_BUCKET * share_rows(spark, 0)
+    buckets = max(4 * shuffle_partitions(spark), math.ceil(rows / bucket_rows))
+    rate = min(1.0, _SAMPLED_PER_BUCKET / bucket_rows)
+    crowded = stage(starts.sample(rate, seed=0).groupBy("head").count().where(F.col("count") > rate * bucket_rows))
+    if not crowded.rows:
+        return _counted_in_buckets(starts, buckets, shortest, min_devices)
+    beginnings = lookup_join(starts, crowded, ["head"], "semi").selectExpr(
+        *_TRIP, "ahead", f"explode(sequence({shortest}, size(ahead))) AS length"
+    )
+    per_device = beginnings.groupBy(F.expr("slice(ahead, 1, length) AS route"), "device")
+    per_route = per_device.agg(F.count_distinct("trip").alias("trips")).groupBy("route")
+    counts = per_route.agg(F.count("*").alias("devices"), F.sum("trips").alias("trips"))
+    others = _counted_in_buckets(lookup_join(starts, crowded, ["head"], "anti"), buckets, shortest, min_devices)
+    return others.unionByName(counts.where(F.col("devices") >= min_devices))
+
+
+def _counted_in_buckets(starts: DataFrame, buckets: int, shortest: int, min_devices: int) -> DataFrame:
+    """Split the starts of each bucket by one cell after the other, for as long as enough devices stay together."""
+
+    def changes(values: np.ndarray) -> np.ndarray:
+        return np.append(True, values[1:] != values[:-1])
+
+    def count(bucket: pa.Table) -> pa.Table:
+        ahead, trip = bucket["ahead"].combine_chunks(), bucket["trip"].to_numpy()
+        cells, sizes = ahead.flatten(), ahead.value_lengths().to_numpy()
+        device = bucket["device"].combine_chunks().dictionary_encode().indices.to_numpy()
+        codes, begins = cells.dictionary_encode().indices.to_numpy(), np.cumsum(sizes) - sizes
+        # Stable sorts keep the starts of each route in this order, so that a change marks a new device or trip.
+        rows, route = np.lexsort((trip, device)), np.zeros(len(sizes), np.int64)
+        found, shorter = [], np.zeros((1, 4), np.int64)
+        for length in range(1, sizes.max() + 1):
+            keys = route * len(codes) + codes[begins[rows] + length - 1]
+            order = np.argsort(keys, kind="stable")
+            rows, parent, new_route = rows[order], route[order], changes(keys[order])
+            new_device, firsts = new_route | changes(device[rows]), np.flatnonzero(new_route)
+            devices = np.add.reduceat(new_device, firsts, dtype=np.int64)
+            trips = np.add.reduceat(new_device | changes(trip[rows]), firsts, dtype=np.int64)
+            found.append(np.delete(shorter, parent[firsts][devices == shorter[parent[firsts], 0]], axis=0))
+            is_frequent, route = devices >= min_devices, np.cumsum(new_route) - 1
+            shorter = np.column_stack([devices, trips, begins[rows[firsts]], np.full_like(firsts, length)])[is_frequent]
+            goes_on = is_frequent[route] & (sizes[rows] > length)
+            rows, route = rows[goes_on], np.cumsum(is_frequent)[route[goes_on]] - 1
+            if not len(rows):
+                break
+        found = np.concatenate([*found, shorter])
+        devices, trips, begins, lengths = found[found[:, 3] >= shortest].T
+        bounds = np.append(0, np.cumsum(lengths))
+        taken = cells.take(np.repeat(begins - bounds[:-1], lengths) + np.arange(bounds[-1]))
+        return pa.table({"route": pa.ListArray.from_arrays(bounds, taken), "devices": devices, "trips": trips})
+
+    dealt = starts.select(*_TRIP, "ahead", F.pmod("head", F.lit(buckets)).alias("bucket"))
+    return dealt.groupBy("bucket").applyInArrow(count, "route array<bigint>, devices bigint, trips bigint")

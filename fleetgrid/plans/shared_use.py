@@ -103,9 +103,9 @@ def site_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet's corridors: runs of three or more map cells that at least five vehicles drive in the same order."""
-    routes = closed_routes(trip_paths(track_points(Tables(spark, data_dir).flat_fixes())), min_devices=5)
+    routes = closed_routes(trip_paths(track_points(Tables(spark, data_dir).flat_fixes())), min_devices=5, min_cells=3)
     text, cells = F.array_join(F.transform("route", square_text), ";"), F.size("route").cast("long")
-    return routes.where(cells >= 3).select(text.alias("route"), cells.alias("cells"), "devices", "trips")
+    return routes.select(text.alias("route"), cells.alias("cells"), "devices", "trips")
 
 
 def shareable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
