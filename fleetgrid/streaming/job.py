stream_window_heatmap: count points and devices from one scan

Symptom: Each batch was scanned once for the point counts and again for the device counts, and every point was shuffled and looked up in the state store four times, once per window.
Evidence: On 2.63 million documents the job read 13,834,021 rows, shuffled 213 MB and took 144 CPU seconds; the stages with the streaming distinct took 109 of 152 task seconds.
Fix: One scan reduces a batch to a row per device, tile and quarter of an hour, and both figures of the touched windows are summed from a compacted table of those rows, in tasks that grow in number with the batch. Work folders of the earlier version are refused; begin a new one.
Effect: at 1 GB of input CPU 2375 -> 515 s, shuffle 1.86 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 2.64 GB, longest task 79 -> 11 s, peak JVM execution memory of a task 107 -> 101 MB; at 6 GB of input CPU 14065 -> 1767 s, shuffle 10.32 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 19.27 -> 15.68 GB, longest task 536 -> 18 s, peak JVM execution memory of a task 113 -> 369 MB; with hot keys, at 1 GB of input CPU 2360 -> 607 s, shuffle 1.82 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 2.62 GB, longest task 67 -> 17 s, peak JVM execution memory of a task 107 -> 101 MB.

@@ -136,9 +136,12 @@ def true_instant(event_time: Column | str) -> Column:
     return F.timestamp_micros(F.unix_micros(event_time) - _EVENT_TIME_LEAD_MICROS)
 
 
-def upserting(changes: DataFrame, table: UpsertTable) -> DataStreamWriter:
-    """A writer that upserts the rows which each batch changes in a streaming aggregate."""
-    return changes.writeStream.outputMode("update").foreachBatch(_once_per_batch(table.has, table.upsert))
+def upserting(
+    rows: DataFrame, table: UpsertTable, changes_of: Callable[[DataFrame, int], DataFrame] = lambda batch, _: batch
+) -> DataStreamWriter:
+    """A writer that upserts the ``changes_of`` each numbered batch; a streaming aggregate's batch is its changes."""
+    upsert = _once_per_batch(table.has, lambda number, batch: table.upsert(number, changes_of(batch, number)))
+    return rows.writeStream.outputMode("update").foreachBatch(upsert)
 
 
 def appending(rows: DataFrame, table: AppendTable) -> DataStreamWriter:

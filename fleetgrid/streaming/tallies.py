@@ -1,28 +1,33 @@
 """Live jobs that keep aggregates current: block counts, the heat map, last positions and sessions."""
 
+import json
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from fleetgrid.functions.clock import HOUR, period_number, period_start
 from fleetgrid.functions.geo import TILE, square
 from fleetgrid.operators.blocks import BLOCK_SCHEMA, Grids
 from fleetgrid.operators.boxes import corners
 from fleetgrid.operators.fixes import flat_fixes, nested_positions, points, timed_points, track_points
 from fleetgrid.operators.nearest import latest_positions
 from fleetgrid.plans.block_counts import TOWN_STEPS
-from fleetgrid.session import temporary_settings
+from fleetgrid.session import shuffle_partitions, temporary_settings
 from fleetgrid.sources.folders import Folder
-from fleetgrid.sources.loads import AppendTable, UpsertTable
+from fleetgrid.sources.loads import AppendTable, CompactedTable, UpsertTable
 from fleetgrid.sources.tables import Tables
-from fleetgrid.streaming.job import OnTimeJob, StreamJob, appending, await_all, true_instant, upserting
+from fleetgrid.streaming.job import ON_TIME_SECONDS, OnTimeJob, StreamJob, appending, await_all, true_instant, upserting
 from fleetgrid.streaming.replay import replay
 
 # The mark that ends a feed lies thousands of years beyond the year 9999.
 _END_OF_TIME_SECONDS = 10**12
 _END_MARK_SCHEMA = "gps_time timestamp, received_at timestamp"
 
+_QUARTERS_PER_WINDOW = 4
+_QUARTER_SECONDS = HOUR // _QUARTERS_PER_WINDOW
+
 
 class LiveBlockCounts(StreamJob):
     """Counts the points of arriving uploads on ``grids``, which must stay the same across restarts."""
@@ -58,30 +63,65 @@ class LatestPositions(StreamJob):
 class WindowHeatmap(OnTimeJob):
     """Keeps points and exact distinct devices per map tile for hours that start every quarter of an hour.
 
-    A stream cannot count distinct values, so each device's first point in a window and tile is counted
-    instead. The state is then keyed by device too, and no tile has to hold its set of devices.
+    Each batch is reduced to *visits*: a device's number of points in one tile and quarter of an hour. Both
+    figures of the windows that it touches are then summed from a table of recent visits. That costs far less
+    than a streaming ``distinct``, which shuffles and looks up every point once for each of its windows.
     """
 
+    _VISIT = ("quarter", "x", "y", "device")
+
     def __init__(self, documents: DataFrame, folder: Folder) -> None:
         super().__init__(track_points(flat_fixes(documents)), folder)
-        hours = F.window("event_time", "60 minutes", "15 minutes")
-        seen = self.on_time.withColumns(square(TILE)).select(hours, "x", "y", "device")
-        self._counts = (
-            seen.withColumn("is_first", F.lit(False))
-            .unionByName(seen.distinct().withColumn("is_first", F.lit(True)))
-            .groupBy("window", "x", "y")
-            .agg(F.count_if(~F.col("is_first")).alias("ct"), F.count_if("is_first").alias("devices"))
-            .select(true_instant("window.start").alias("window_start"), "x", "y", "ct", "devices")
-        )
+        quarter = period_number("event_time", _QUARTER_SECONDS)
+        self._points = self.on_time.withColumns(square(TILE) | {"quarter": quarter}).select(*self._VISIT)
+        self._visits = CompactedTable(folder / "visits", "quarter bigint, x bigint, y bigint, device string, ct bigint")
         schema = "window_start timestamp, x bigint, y bigint, ct bigint, devices bigint"
         self._table = UpsertTable(folder / "windows", schema, ["window_start", "x", "y"])
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        return super().writers() | {"windows": upserting(self._counts, self._table)}
+        return super().writers() | {"windows": upserting(self._points, self._table, self._changed_windows)}
 
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def _changed_windows(self, batch: DataFrame, load: int) -> DataFrame:
+        """Store the visits of a batch, and count the windows and tiles that hold any of them."""
+        # Tasks follow the batch's input splits, so a larger batch makes more of them and not larger ones.
+        splits = max(batch.rdd.getNumPartitions(), 1)
+        first_quarter = self._store_visits(batch, load, splits)
+        since = F.greatest(first_quarter - (_QUARTERS_PER_WINDOW - 1), self._kept_from())
+        visits = self._visits.versions().where(F.col("quarter") >= since)
+        windows = _window_counts(visits, tasks=max(splits, shuffle_partitions(batch.sparkSession)))
+        changed = windows.where((F.col("start") >= since) & (F.col("load") == load))
+        window_start = true_instant(period_start(F.col("start"), _QUARTER_SECONDS))
+        return changed.select(window_start.alias("window_start"), "x", "y", "ct", "devices")
+
+    def _store_visits(self, batch: DataFrame, load: int, tasks: int) -> Column:
+        """Append the visits of a batch, unless that was done before a stop, and return their earliest quarter."""
+        earliest = F.min("quarter").alias("earliest")
+        if self._visits.has(load):
+            return F.lit(batch.select(earliest).first()[0]).cast("long")
+        self._visits.compact(self._open_visits)
+        seen = Observation()
+        visits = batch.groupBy(*self._VISIT).agg(F.count("*").alias("ct")).observe(seen, earliest)
+        spread = {"spark.sql.shuffle.partitions": str(tasks), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+        with temporary_settings(batch.sparkSession, spread):
+            # In sorted files, later batches skip the pages of the quarters that they do not need.
+            self._visits.append(load, visits.sortWithinPartitions("quarter"))
+        return F.lit(seen.get["earliest"]).cast("long")
+
+    def _open_visits(self) -> DataFrame:
+        """Close the windows that no on-time point can reach any more, and return the visits of the others."""
+        visits, reach = self._visits.versions(), ON_TIME_SECONDS // _QUARTER_SECONDS + _QUARTERS_PER_WINDOW
+        self.folder.write_note("kept_from", json.dumps(visits.select(F.max("quarter") - reach).first()[0]))
+        kept = visits.where(F.col("quarter") >= self._kept_from())
+        return kept.groupBy(*self._VISIT).agg(F.sum("ct").alias("ct"), F.max("load").alias("load"))
+
+    def _kept_from(self) -> Column:
+        """The quarter, if any, before which visits have been given up. Windows that start before it are final."""
+        note = self.folder.read_note("kept_from")
+        return F.lit(None if note is None else json.loads(note)).cast("long")
+
 
 class ReportingSessions(OnTimeJob):
     """Appends each device's bursts of reporting once no on-time point can extend or join them any more."""
@@ -138,3 +178,21 @@ def stream_window_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the flat feed through :class:`ReportingSessions` and return all sessions with their boxes."""
     return replay(ReportingSessions, [Tables(spark, data_dir).read("device_data")], order="received_at")
+
+
+def _window_counts(visits: DataFrame, tasks: int) -> DataFrame:
+    """Per tile and window that begins with the quarter ``start``: ``ct``, ``devices`` and the newest visit's ``load``.
+
+    A device counts with its first visit to a tile in a window, so no tile has to hold its set of devices.
+    """
+    keys = ("x", "y", "device")
+    before = F.lag("quarter").over(Window.partitionBy(*keys).orderBy("quarter"))
+    starts = F.array(*[F.col("quarter") - back for back in range(_QUARTERS_PER_WINDOW)])
+    is_first = F.isnull("before") | (F.col("before") < F.col("start"))
+    return (
+        visits.repartition(tasks, *keys)
+        .withColumn("before", before)
+        .withColumn("start", F.explode(starts))
+        .groupBy("start", "x", "y")
+        .agg(F.sum("ct").alias("ct"), F.count_if(is_first).alias("devices"), F.max("load").alias("load"))
+    )

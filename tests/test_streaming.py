@@ -4,6 +4,7 @@ from dataclasses import replace
 from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from fleetgrid.operators.blocks import Grids
 from fleetgrid.operators.fixes import points
@@ -19,6 +20,7 @@ from tests.support import assert_same_rows, at, flat_document, frame, rows_of, s
 FLAT, NESTED = "device_data", "location_data"
 EARLY_IDS = "doc_id < 60"
 EARLY_ARRIVALS = "coalesce(received_at < TIMESTAMP '2025-03-09 07:00:00Z', true)"
+ODD_SET_ASIDE = [(900, "no_arrival"), (901, "late"), (901, "late")]
 
 # Per job its feeds, which documents come in the first of two batches, and the SQL of its result.
 JOBS = {
@@ -38,6 +40,22 @@ def deliver(rows, inbox, schema):
     return Store.parquet(inbox).read_stream(rows.sparkSession, schema)
 
 
+def deliver_flat(spark, documents, inbox):
+    return deliver(frame(spark, documents, FLAT_DOCUMENTS), inbox, FLAT_DOCUMENTS)
+
+
+def stated_by(statement, folder, **tables):
+    return sql_database(write_tables(folder, **tables)).sql(statement).to_arrow_table()
+
+
+def odd_documents(seconds):
+    """Faulty documents made up for the tests, and one good fix that comes twice under the same id."""
+    good = flat_document(900, "odd", 5.0, 5.0, seconds)
+    with_nulls = [good | {name: None} for name in ("devicecode", "gps", "gps_time", "received_at")]
+    late = flat_document(901, "odd", 5.0, 5.0, seconds - 3601, delay=3601)
+    return [good, good, late, late, *with_nulls, good | {"gps": {"coordinates": []}}]
+
+
 def with_fixed_inputs(job_type, tables):
     if job_type is tallies.LiveBlockCounts:
         return partial(job_type, grids=Grids.around(points(tables.flat_fixes()), TOWN_STEPS))
@@ -100,6 +118,43 @@ def test_points_are_matched_promptly_without_a_state_entry_for_each(spark, work,
         assert rows_of(job.read()) == sorted([*expected, (6, "a", None, None)])
 
 
+def test_the_heat_map_counts_points_and_devices_from_one_scan_of_each_batch(spark, work, tmp_path):
+    batches = [
+        [flat_document(n, "a", 5.0, 5.0, seconds) for n, seconds in enumerate([0, 1, 899, 900, 4500])],
+        [],
+        [flat_document(5, "a", 5.0, 5.0, 901, 3600), flat_document(6, "", 6.0, 5.0, 4600), *odd_documents(4600)],
+    ]
+    arrived = []
+    for documents in batches:
+        job = tallies.WindowHeatmap(deliver_flat(spark, documents, tmp_path / "feed"), work / "job")
+        queries = dict(zip(job.writers(), job.start(availableNow=True)))
+        await_all(list(queries.values()))
+        assert sum(progress.numInputRows for progress in queries["windows"].recentProgress) <= len(documents)
+        arrived += documents
+        assert_same_rows(job.read(), stated_by(results_sql.STREAM_WINDOW_HEATMAP, tmp_path, device_data=arrived))
+    assert rows_of(job.read_set_aside().select("doc_id", "reason")) == ODD_SET_ASIDE
+
+
+def test_the_heat_map_gives_up_old_visits_and_survives_a_stop_between_its_tables(spark, work, tmp_path, monkeypatch):
+    def stop(*_, **__):
+        raise InterruptedError("this failure is made up for the test")
+
+    batches = [
+        [flat_document(n, "a", 5.0, 5.0, seconds) for n, seconds in enumerate([0, 1, 29_700, 29_701, 36_000])],
+        [flat_document(5, "a", 5.0, 5.0, 32_400, delay=3600), flat_document(6, "b", 5.0, 5.0, 72_000)],
+    ]
+    out_of_order = [flat_document(7, "c", 5.0, 5.0, 2)]
+    for documents in [*batches, out_of_order]:
+        job = tallies.WindowHeatmap(deliver_flat(spark, documents, tmp_path / "feed"), work / "job")
+        job._visits = replace(job._visits, snapshot_every=1)
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up"):
+            patch.setattr(tallies, "_window_counts", stop)
+            job.catch_up()
+        job.catch_up()
+    assert rows_of(job._visits.versions().select("device")) == [("b",), ("c",)]
+    assert_same_rows(job.read(), stated_by(results_sql.STREAM_WINDOW_HEATMAP, tmp_path, device_data=sum(batches, [])))
+
+
 def test_each_on_time_fix_is_kept_once_under_the_id_of_a_copy(spark, data_dir):
     copies = rows_of(sql_database(data_dir).sql(results_sql.ON_TIME_COPIES).to_arrow_table())
     kept = rows_of(intake.stream_dedupe_fixes(spark, data_dir))
