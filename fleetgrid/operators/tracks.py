@@ -101,4 +101,5 @@ def crossings(points: DataFrame, zones: RectangleIndex) -> DataFrame:
         .withColumns({"lon": F.col("inside.lon"), "lat": F.col("inside.lat")})
     )
     crossed = zones.containing(probes).where(F.isnull("outside") | ~in_rectangle("outside"))
-    return crossed.drop("before", "inside", "outside", "lon", "lat")
+    own = F.expr("if(crossing = 'enter', inside, outside)")
+    return crossed.withColumns({"lon": own["lon"], "lat": own["lat"]}).drop("before", "inside", "outside")

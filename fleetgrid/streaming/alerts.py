@@ -55,8 +55,8 @@ class ZoneCrossings(OnTimeJob):
     """Appends an event whenever a device enters or leaves one of the ``sites``.
 
     A point is held back until no earlier one can still arrive on time, so no event is ever withdrawn.
-    Each batch hands the next one these points, and the last judged point of each device that is in a
-    site. It reads that carry from one of two tables and writes the other, so it can be repeated.
+    Each batch hands the next one these points, and for each device that is in a site the point of its last
+    crossing. It reads that carry from one of two tables and writes the other, so it can be repeated.
     """
 
     _CARRY_SCHEMA = "doc_id bigint, device string, gps_time timestamp, lon double, lat double, received_at timestamp"
@@ -77,25 +77,36 @@ class ZoneCrossings(OnTimeJob):
     def _flush(self) -> None:
         batches = [load for load in self._events.loads() if load != FINAL_LOAD]
         if batches:
-            self._judge(self._carry(batches[-1]).read(self.folder.spark, self._CARRY_SCHEMA), FINAL_LOAD)
+            held = self._carry(batches[-1]).read(self.folder.spark, self._CARRY_SCHEMA)
+            self._append(FINAL_LOAD, self._judge(held))
 
     def _process(self, batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
         if number > 0:
-            batch = batch.unionByName(self._carry(number - 1).read(batch.sparkSession, self._CARRY_SCHEMA))
-        pool = stage(batch, clock=F.max(F.unix_micros("received_at")))
+            batch = batch.unionByName(self._carry(number - 1).read(spark, self._CARRY_SCHEMA))
+        # With the time stored as a number, the scan for the newest points skips the pages that have none.
+        numbered = batch.withColumn("gps_micros", F.unix_micros("gps_time")).drop("gps_time")
+        pool = stage(numbered, clock=F.max(F.unix_micros("received_at")))
+        pooled = pool.frame.withColumn("gps_time", F.timestamp_micros("gps_micros"))
         horizon = F.lit(pool.measures["clock"]).cast("long") - ON_TIME_SECONDS * MICROS_PER_SECOND
-        is_settled = F.isnull("received_at") | (F.unix_micros("gps_time") < horizon)
-        settled = pool.frame.where(is_settled)
-        last = latest_positions(settled)
+        is_settled = F.isnull("received_at") | (F.col("gps_micros") < horizon)
+        found = stage(self._judge(pooled.where(is_settled).select(*batch.columns)))
+        # A device is still in the sites of its last crossing. A carried point opens its track and so is one of these.
+        last = latest_positions(found.frame)
         in_site = self._sites.containing(last).select(*last.columns).distinct()
-        carry = pool.frame.where(~is_settled).unionByName(in_site, allowMissingColumns=True)
-        together(batch.sparkSession, lambda: self._judge(settled, number), lambda: self._carry(number).replace(carry))
+        carry = pooled.where(~is_settled).select(*batch.columns).unionByName(in_site, allowMissingColumns=True)
+        together(spark, lambda: self._append(number, found.frame), lambda: self._carry(number).replace(carry))
+        found.discard()
         pool.discard()
 
-    def _judge(self, settled: DataFrame, load: int) -> None:
-        """Append the crossings of settled points; one without ``received_at`` was judged by an earlier batch."""
-        found = crossings(settled, self._sites).where(F.isnotnull("received_at"))
-        self._events.append(load, found.select("doc_id", "zone_id", "device", "gps_time", "crossing"))
+    def _judge(self, settled: DataFrame) -> DataFrame:
+        """Each settled point once per site that it enters or leaves."""
+        return crossings(settled, self._sites).select(*settled.columns, "zone_id", "crossing")
+
+    def _append(self, load: int, found: DataFrame) -> None:
+        """Append the new crossings; a point without ``received_at`` was judged by an earlier batch."""
+        news = found.where(F.isnotnull("received_at"))
+        self._events.append(load, news.select("doc_id", "zone_id", "device", "gps_time", "crossing"))
 
     def _carry(self, number: int) -> Store:
         return Store.parquet(f"{self.folder.path}/carry/{('even', 'odd')[number % 2]}")

@@ -8,8 +8,9 @@ from pyspark.errors import StreamingQueryException
 
 from fleetgrid.operators.blocks import Grids
 from fleetgrid.operators.fixes import points
+from fleetgrid.operators.nearest import latest_positions
 from fleetgrid.plans.block_counts import TOWN_STEPS
-from fleetgrid.schemas import FLAT_DOCUMENTS, NESTED_DOCUMENTS
+from fleetgrid.schemas import FLAT_DOCUMENTS, MAP_ZONES, NESTED_DOCUMENTS
 from fleetgrid.session import temporary_settings
 from fleetgrid.sources.stores import Store
 from fleetgrid.sources.tables import TABLE_SCHEMAS, Tables
@@ -155,6 +156,30 @@ def test_the_heat_map_gives_up_old_visits_and_survives_a_stop_between_its_tables
     assert_same_rows(job.read(), stated_by(results_sql.STREAM_WINDOW_HEATMAP, tmp_path, device_data=sum(batches, [])))
 
 
+def test_the_sites_that_a_device_is_in_are_carried_from_its_crossings_alone(spark, work, tmp_path, monkeypatch):
+    searched = set()
+
+    def noting_ids(rows):
+        searched.update(doc_id for (doc_id,) in rows_of(rows.select("doc_id")))
+        return latest_positions(rows)
+
+    monkeypatch.setattr(alerts, "latest_positions", noting_ids)
+    zones = [(1, "yard", "site", 4.0, 4.0, 6.0, 6.0), (2, "depot", "site", 5.5, 4.0, 8.0, 6.0)]
+    sites = alerts.site_index(frame(spark, zones, MAP_ZONES))
+    # The device enters both sites, leaves the yard, stays in the depot for two batches, leaves it and comes back.
+    lons = [3.0, 5.0, 5.1, 5.6, 7.0, 7.1, 7.2, 7.3, 7.4, 9.0, 9.1, 9.2, 5.7]
+    track = [flat_document(n, "a", lon, 5.0, 7200 * n) for n, lon in enumerate(lons)]
+    batches = [track[:1] + odd_documents(10) + track[1:7], [], track[7:9], track[9:12], track[12:]]
+    for documents in batches:
+        job = alerts.ZoneCrossings(deliver_flat(spark, documents, tmp_path / "feed"), work / "job", sites)
+        job.catch_up()
+    job.finish()
+    tables = {"device_data": sum(batches, []), "map_zones": zones}
+    assert_same_rows(job.read(), stated_by(results_sql.STREAM_ZONE_CROSSINGS, tmp_path, **tables))
+    assert rows_of(job.read_set_aside().select("doc_id", "reason")) == ODD_SET_ASIDE
+    assert searched == {1, 3, 4, 9, 900}
+
+
 def test_each_on_time_fix_is_kept_once_under_the_id_of_a_copy(spark, data_dir):
     copies = rows_of(sql_database(data_dir).sql(results_sql.ON_TIME_COPIES).to_arrow_table())
     kept = rows_of(intake.stream_dedupe_fixes(spark, data_dir))
