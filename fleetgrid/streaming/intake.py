stream_dedupe_fixes: stop redoing state work for fixes already seen

Symptom: Each restart rebuilt the deduplication state by storing and evicting the fixes of earlier batches again, with an extra lookup for every store and eviction, so equal batches cost more and more.
Evidence: On 2.63 million documents three batches of about 820,000 points took 10, 19 and 29 task seconds to deduplicate; the job took 75 CPU seconds and 0.59 GB of disk.
Fix: A run that catches up and stops now leaves its state as a snapshot, while a job that keeps running still uses changelogs. The extra lookups are switched off; they only fed the state row count in Spark's progress reports, which this job no longer gives. Existing work folders resume as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1570 -> 940 s, shuffle 1.04 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 3.36 GB, longest task 44 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7690 -> 4244 s, shuffle 6.18 -> 6.18 GB, spill 0.00 -> 0.00 GB, read 20.19 -> 20.19 GB, longest task 284 -> 96 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1493 -> 1060 s, shuffle 1.01 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 3.34 GB, longest task 44 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from fleetgrid.functions.clock import HOUR, MICROS_PER_SECOND
 from fleetgrid.functions.positions import fault
 from fleetgrid.operators.fixes import SAME_FIX, flat_fixes, nested_fixes, points, rejects, timed_points
+from fleetgrid.session import temporary_settings
 from fleetgrid.sources.folders import Folder
 from fleetgrid.sources.loads import AppendTable, CompactedTable
 from fleetgrid.sources.tables import Tables
@@ -40,6 +41,9 @@ class PointIngest(StreamJob):
 class FixDeduplication(OnTimeJob):
     """Appends each on-time fix once, however often its device sends it."""
 
+    # To report the size of the state, Spark would look every fix up again when it stores it and when it evicts it.
+    settings = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
+
     def __init__(self, documents: DataFrame, folder: Folder) -> None:
         super().__init__(timed_points(flat_fixes(documents)), folder)
         copies = self.on_time.select(*SAME_FIX, "doc_id", "event_time")
@@ -51,6 +55,15 @@ class FixDeduplication(OnTimeJob):
     def read(self) -> DataFrame:
         return self._read_files("fixes", self._distinct)
 
+    def catch_up(self) -> None:
+        """Process everything that has arrived, and leave the state as a snapshot that the next run can simply load.
+
+        From changelogs, which suit a job that keeps running, it would store and evict the earlier fixes all over again.
+        """
+        as_snapshots = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false"}
+        with temporary_settings(self.folder.spark, as_snapshots):
+            super().catch_up()
+
 
 class CollectionMatch(StreamJob):
     """Pairs each flat point with its copies in uploads that arrive within ``max_hours`` of it.

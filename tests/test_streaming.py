@@ -187,6 +187,23 @@ def test_each_on_time_fix_is_kept_once_under_the_id_of_a_copy(spark, data_dir):
     assert set(kept) <= set(copies)
 
 
+def test_deduplication_resumes_from_a_snapshot_without_repeating_earlier_batches(spark, work, tmp_path):
+    resent = [flat_document(2, "a", 5.0, 5.0, delay=3600), flat_document(3, "a", 6.0, 5.0, delay=3600)]
+    with temporary_settings(spark, STATE_ON_DISK | {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        for documents in ([flat_document(1, "a", 5.0, 5.0), *odd_documents(60)], [], resent):
+            job = intake.FixDeduplication(deliver_flat(spark, documents, tmp_path / "feed"), work / "job")
+            job.catch_up()
+        state = tmp_path / "job/checkpoints/fixes/state"
+        assert list(state.rglob("*.zip")) and not list(state.rglob("*.changelog"))
+        # The last batch is repeated with changelogs, as a job that keeps running would do it.
+        forget_last_commits(tmp_path / "job")
+        job.run(availableNow=True)
+        deliver_flat(spark, resent, tmp_path / "feed")
+        job.finish()
+    assert rows_of(job.read().select("device", "lon", "doc_id")) == [("a", 5.0, 1), ("a", 6.0, 3), ("odd", 5.0, 900)]
+    assert rows_of(job.read_set_aside().select("doc_id", "reason")) == ODD_SET_ASIDE
+
+
 def test_a_delayed_point_joins_two_sessions_and_untimely_ones_are_set_aside(spark, work, tmp_path):
     batches = [[(1, 0, 0), (2, 1800, 0), (3, 30_000, -28_000)], [(4, 900, 3600), (5, 1000, 3601), (6, 20_000, 0)]]
     for batch in batches:
